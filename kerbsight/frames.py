@@ -55,13 +55,14 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns so that they are computed once per row.
+    """Add or replace costly columns so that they are computed once per row.
 
     A filter is pushed through `withColumns` by copying a column's expression to every place that
     names it. It is not pushed through a generator.
     """
     record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(record)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -70,6 +71,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by their bytes, which would leave such a step to few tasks.
     """
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, min(shuffle_partitions, 4 * cores)), *keys)
+    return rows.repartition(max(cores, min(shuffle_partitions(spark), 4 * cores)), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 HOURS_PER_WEEK = 168
 
+_EPOCH = date(1970, 1, 1)
+_ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def wall_time(moment: date | datetime) -> Column:
     """A literal time; a date stands for its midnight."""
@@ -54,11 +57,9 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 on the same clock."""
-    seconds = (time - wall_time(date(1970, 1, 1))).cast("decimal(19,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return F.call_function("div", time - wall_time(_EPOCH), F.expr(_ONE_MICROSECOND))
 
 
 def utc_wall_time(instant: Column) -> Column:
     """What a UTC clock shows at a zoned timestamp."""
-    one_microsecond = F.expr("INTERVAL '0.000001' SECOND")
-    return wall_time(date(1970, 1, 1)) + one_microsecond * F.unix_micros(instant)
+    return wall_time(_EPOCH) + F.expr(_ONE_MICROSECOND) * F.unix_micros(instant)

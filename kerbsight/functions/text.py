@@ -4,9 +4,14 @@ Spark's own casts are lenient: they trim padding, and read `2025-7` as a time an
 number. So a pattern checks the form first, and the cast only checks the range.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The fields of an export that stand for null, quoted or not. NULL in capitals is not one of them.
+NULL_TOKENS = ("", "null")
+
 _INTEGER = r"[+-]?\d++"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _SECONDS = r":[0-5]\d(?:\.\d{1,6})?"
@@ -22,14 +27,41 @@ _EXPORT_FORMS = {
 _UTC_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _ISO_WALL_TIME = rf"\A{_DATE}(?:\z|[T ]\d\d:\d\d(?:{_SECONDS})?(?={_UTC_OFFSET}?\z))"
 
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,]*+)(?=,)'
+# Quotes protect commas only when they enclose a whole field. `from_csv` closes an open quote by
+# itself, and so would read a line that was cut off inside "12" as one that ends in 1.
+CSV_FIELD = r'(?>"(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
 def export_value(text: Column, data_type: str) -> Column:
-    """A field of an export as a value of `data_type`."""
+    """The text of a field as a value of `data_type`."""
     return F.when(text.rlike(rf"\A(?:{_EXPORT_FORMS[data_type]})\z"), text.try_cast(data_type))
 
 
+def export_texts(line: Column, data_types: Iterable[str]) -> Column:
+    """The unquoted fields after a line's first, if each is null or has the form of its type.
+
+    One pattern checks the whole line, which is several times faster than a pattern per field. No
+    valid value contains a comma or a quote, so a plain split is enough after that.
+    """
+    values = ("|".join((_EXPORT_FORMS[data_type], *NULL_TOKENS)) for data_type in data_types)
+    fields = ",".join(f'(?:{value}|"(?:{value})")' for value in values)
+    matched = F.get(F.regexp_extract_all(line, F.lit(rf"\A{CSV_FIELD},({fields})\z")), 0)
+    return F.split(F.replace(matched, F.lit('"')), ",")
+
+
+def csv_fields(line: Column) -> Column:
+    """All fields of a line, whatever they hold, with their quotes still on."""
+    quoted_split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
+    return F.when(line.contains('"'), quoted_split).otherwise(F.split(line, ","))
+
+
+def csv_field_text(field: Column) -> Column:
+    """A field without its quotes, or null if it stands for null."""
+    is_null = field.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS))
+    unquoted = F.when(field.startswith('"'), F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
+    return F.when(~is_null, unquoted.otherwise(field))
+
+
 def segment_number(text: Column) -> Column:
     """The 64-bit integer in a client's segment id; padding and leading zeros are allowed."""
     return F.regexp_extract(text, rf"\A\s*+({_INTEGER})\s*+\z", 1).try_cast("bigint")
@@ -41,20 +73,3 @@ def iso_wall_time(text: Column) -> Column:
     An offset is accepted but not applied: parking follows the local hour, so 08:30+02:00 is 08:30.
     """
     return F.regexp_extract(text, _ISO_WALL_TIME, 0).try_cast("timestamp_ntz")
-
-
-def csv_fields(line: Column) -> Column:
-    """A line's comma-separated fields, with their quotes still on.
-
-    Quotes protect commas only when they enclose a whole field. Unlike `from_csv`, this does not
-    close an open quote, so a line cut off inside `"12"` cannot pass for one that ends in 1.
-    """
-    terminated = F.concat(line, F.lit(","))
-    quoted_split = F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"))
-    return F.when(line.contains('"'), quoted_split).otherwise(F.split(line, ","))
-
-
-def csv_field_text(field: Column) -> Column:
-    """A field without its quotes; null if it is empty or the lower-case word `null`."""
-    content = F.regexp_extract(field, r'(?s)\A("?)(?:null|(.*))\1\z', 2)
-    return F.nullif(content, F.lit(""))

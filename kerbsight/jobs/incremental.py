@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.concurrency import map_concurrently
-from kerbsight.frames import Sources
+from kerbsight.frames import Sources, empty_table
 from kerbsight.functions.rules import is_complete, is_plausible
 from kerbsight.operators.cleaning import valid_rows
 from kerbsight.operators.demand import hourly_traffic
@@ -199,7 +199,10 @@ def _insert_unseen(batch: Batch, table: Table, arrived: DataFrame) -> DataFrame:
 
 
 def _insert_valid(batch: Batch, raw: DataFrame, feed: Feed) -> DataFrame:
-    return _insert_unseen(batch, _SOURCE_TABLES[feed], valid_rows(raw.select(*feed.columns), feed))
+    table = _SOURCE_TABLES[feed]
+    if raw.isEmpty():
+        return empty_table(raw.sparkSession, table.schema)
+    return _insert_unseen(batch, table, valid_rows(raw.select(*feed.columns), feed))
 
 
 def _absorb_sources(batch: Batch, raw: Sources) -> DataFrame:

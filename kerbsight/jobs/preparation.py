@@ -10,7 +10,7 @@ from kerbsight.concurrency import map_concurrently
 from kerbsight.frames import Sources, literal_table
 from kerbsight.functions.rules import is_complete
 from kerbsight.operators.audit import rejections
-from kerbsight.operators.cleaning import clean_rows, merge, plausible_rows
+from kerbsight.operators.cleaning import clean_sources, plausible_rows, with_roads, with_weather
 from kerbsight.operators.csv_lines import type_lines
 from kerbsight.schemas import FEEDS, OBSERVATIONS, WEATHER, Feed
 from kerbsight.sources import scratch
@@ -66,22 +66,33 @@ def load_exports(spark: SparkSession, paths: SourcePaths, output: str) -> DataFr
 def build_training_table(spark: SparkSession, paths: SourcePaths, output: str) -> BuiltTable:
     """Clean and merge the three sources, and write the result in place of an earlier one.
 
-    The two large sources are counted as they flow into the join, not in a pass of their own.
+    The two large sources are counted as they flow into their join, not in a pass of their own. It
+    is an outer join, which reads both sides to their end and shows the counts that it loses.
     """
-    raw = read_sources(spark, paths)
-    clean = Sources(*map(clean_rows, raw))
-    meters = {OBSERVATIONS: Observation(), WEATHER: Observation()}
-    metered = clean.transform(
-        lambda rows, feed: rows.observe(meters[feed], F.count("*").alias("rows")) if feed in meters else rows
-    )
-    table = replace_table(merge(metered.transform(plausible_rows), raw.observations), output)
-    row_count = table.count()
-    # Spark abandons a join once one side proves empty, and its meters with it.
-    counts = {
-        feed.name: meters[feed].get["rows"] if row_count and feed in meters else rows.count()
-        for feed, rows in clean.by_feed()
-    }
+    meters, lost = {OBSERVATIONS: Observation(), WEATHER: Observation()}, Observation()
+
+    def metered(rows: DataFrame, feed: Feed) -> DataFrame:
+        return rows.observe(meters[feed], F.count("*").alias("rows")) if feed in meters else rows
+
+    with scratch.scope(spark):
+        raw = read_sources(spark, paths)
+        clean = clean_sources(raw)
+        observations, roads, weather = clean.transform(metered).transform(plausible_rows)
+        has_count, has_weather = F.isnotnull("available"), F.isnotnull("temp_c")
+        pairs = with_weather(observations, weather, "full")
+        matched = pairs.observe(lost, F.count_if(~has_weather).alias("rows")).where(
+            has_count & has_weather
+        )
+        table = replace_table(with_roads(matched, roads, keys_like=raw.observations), output)
+        row_count = table.count()
+        # Spark abandons a join whose result proves empty, and its meters with it.
+        counts = {
+            feed.name: meters[feed].get["rows"] if row_count and feed in meters else rows.count()
+            for feed, rows in clean.by_feed()
+        }
     log.info("Merged the clean rows %s into %d training rows", counts, row_count)
+    if row_count:
+        log.info("%d valid counts had no weather", lost.get["rows"])
     return BuiltTable(table, row_count, counts)
 
 

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 
 from kerbsight.frames import Sources
 from kerbsight.functions.rules import is_complete, is_plausible
-from kerbsight.operators.joins import lookup_join
-from kerbsight.schemas import MOMENT, ROW_NO, SEGMENT, Feed
+from kerbsight.operators.joins import has_hot_key, lookup_join
+from kerbsight.schemas import OBSERVED_AT, ROW_NO, SEGMENT, TRAINING_COLUMNS, Feed
 
+# Time comes first because Spark sorts fastest on a leading column with few ties.
+_MOMENT_KEY = [OBSERVED_AT, SEGMENT]
 
-def clean_rows(raw: DataFrame) -> DataFrame:
-    """The distinct rows without a null or NaN.
 
-    The export's index goes first, since it would keep a row that was sent twice apart from itself.
-    Rows that share a key but differ in a value all stay.
-    """
-    return raw.drop(ROW_NO).where(is_complete(raw)).distinct()
+def complete_rows(raw: DataFrame) -> DataFrame:
+    """The rows without a null or NaN, less the export's index, which would keep repeats apart."""
+    return raw.drop(ROW_NO).where(is_complete(raw))
 
 
 def plausible_rows(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -24,31 +23,52 @@ def plausible_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def usable_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The complete and plausible rows, repeats included, which takes no shuffle."""
-    return plausible_rows(raw.drop(ROW_NO).where(is_complete(raw)), feed)
+    return plausible_rows(complete_rows(raw), feed)
 
 
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The complete, distinct and plausible rows."""
+    """The distinct usable rows. Rows that share a key but differ in a value all stay."""
     return usable_rows(raw, feed).distinct()
 
 
-def merge(valid: Sources, keys_like: DataFrame | None = None) -> DataFrame:
-    """Give each count its segment's road measures and the weather of exactly its moment.
+def clean_sources(raw: Sources) -> Sources:
+    """The complete, distinct rows of each source, laid out for merging.
+
+    Counts and weather are shuffled once, by moment, which serves both their de-duplication and
+    their join. That would put a flood of rows for a single moment into one task, so if there is
+    one, copies are combined before they move and the join gets a shuffle of its own.
+    """
+    observations, roads, weather = map(complete_rows, raw)
+    moments = raw.observations.select(_MOMENT_KEY).union(raw.weather.select(_MOMENT_KEY))
+    if not has_hot_key(complete_rows(moments), _MOMENT_KEY):
+        observations = observations.repartition(*_MOMENT_KEY)
+        weather = weather.repartition(*_MOMENT_KEY)
+    return Sources(observations.distinct(), roads.distinct(), weather.distinct())
+
+
+def with_weather(observations: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
+    """Pair each count with the readings of its segment at exactly its time."""
+    return observations.join(weather, _MOMENT_KEY, how)
+
+
+def with_roads(rows: DataFrame, roads: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Complete counts that have their weather with the road rows of their segment.
+
+    `keys_like` is a cheap table in which to look for busy segments.
+    """
+    merged = lookup_join(rows, roads, [SEGMENT], keys_like=keys_like)
+    return merged.select(*TRAINING_COLUMNS, *merged.drop(*TRAINING_COLUMNS).columns)
+
+
+def merge(valid: Sources, keys_like: DataFrame) -> DataFrame:
+    """Give each count the weather of its moment and its segment's road measures.
 
     A count that lacks either is lost, and differing rows under one key multiply it. Weather comes
-    first: that key spreads even a busy segment evenly, and the rows are still narrow. `keys_like`
-    is where to look for busy segments, if that is cheaper than in the valid counts.
+    first: that key spreads even a busy segment evenly, and the rows are still narrow.
     """
-    observations, roads, weather = valid
-    merged = lookup_join(
-        observations.join(weather, list(MOMENT)),
-        roads,
-        [SEGMENT],
-        keys_like=observations if keys_like is None else keys_like,
-    )
-    return merged.select(*dict.fromkeys(observations.columns + roads.columns + weather.columns))
+    return with_roads(with_weather(valid.observations, valid.weather), valid.roads, keys_like)
 
 
 def training_table(raw: Sources) -> DataFrame:
     """Clean the three sources and merge them into the table that all training starts from."""
-    return merge(raw.transform(valid_rows), keys_like=raw.observations)
+    return merge(clean_sources(raw).transform(plausible_rows), keys_like=raw.observations)

@@ -1,39 +1,38 @@
-"""Typing the unparsed lines of CSV exports, whether they come from files, a stream or a table."""
+"""Typing the unparsed lines of CSV exports, whether they come from files, a stream or a table.
 
-from functools import reduce
-from operator import and_
+An archive is a table with the files of all feeds, one row per line: `line_id`, `file_id`, `feed`,
+`line_no` and `raw_line`.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.frames import Sources, union_all, with_columns_once
-from kerbsight.functions.text import csv_field_text, csv_fields, export_value
-from kerbsight.schemas import COLUMN_TYPES, FEEDS, ROW_NO, TRAINING_COLUMNS, Feed
+from kerbsight.frames import Sources, with_columns_once
+from kerbsight.functions.lookups import look_up
+from kerbsight.functions.text import (
+    NULL_TOKENS,
+    csv_field_text,
+    csv_fields,
+    export_texts,
+    export_value,
+)
+from kerbsight.schemas import COLUMN_TYPES, FEEDS, ROW_NO, Feed
 
-# The types that inference tries, narrowest first, with the names it reports.
-_INFERRED_NAMES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp_ntz": "timestamp"}
+# The types that inference tries, in this order, with the names that it reports.
+_TYPE_NAMES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp_ntz": "timestamp"}
 
 
 def type_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Replace `raw_line` by `well_formed`, the export's index and the feed's typed columns.
+    """Replace `raw_line` by the export's index, `well_formed` and the feed's typed columns.
 
     A line is malformed if it has the wrong number of fields or a value does not fit its declared
     type. None of its values can be trusted then, so all are null. The index is never held against
     a line.
     """
-    typed = with_columns_once(
-        _field_texts(lines, feed),
-        {name: export_value(F.col(f"{name}_text"), COLUMN_TYPES[name]) for name in feed.columns},
-    )
-    fits = [F.isnull(f"{name}_text") | F.isnotnull(name) for name in feed.columns]
-    judged = typed.withColumn("well_formed", reduce(and_, fits, F.col("has_all_fields")))
-    well_formed = F.col("well_formed")
-    return judged.select(
-        *lines.drop("raw_line").columns,
-        well_formed,
-        export_value(F.col(f"{ROW_NO}_text"), "bigint").alias(ROW_NO),
-        *(F.when(well_formed, F.col(name)).alias(name) for name in feed.columns),
-    )
+    index = export_value(csv_field_text(F.substring_index("raw_line", ",", 1)), "bigint")
+    return _typed(lines.withColumn(ROW_NO, index), F.lit(feed.name), [feed])
 
 
 def well_formed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -41,71 +40,74 @@ def well_formed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     return type_lines(lines, feed).where("well_formed").drop("well_formed")
 
 
+def data_lines(archive: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """An archive's lines of the given feeds, without headers and empty lines."""
+    is_wanted = F.col("feed").isin([feed.name for feed in feeds])
+    return archive.where(is_wanted & (F.col("line_no") != 1) & (F.col("raw_line") != ""))
+
+
 def type_archive(archive: DataFrame) -> DataFrame:
-    """Type every data line of an archive that holds the files of all feeds, one row per line."""
-    typed = union_all(
-        type_lines(data_lines(archive, feed).select("line_id", "feed", "raw_line"), feed)
-        for feed in FEEDS
-    )
-    return typed.select("line_id", "feed", "well_formed", *TRAINING_COLUMNS)
+    """Type all data lines of an archive in one scan. Columns that a line's feed lacks are null."""
+    return _typed(data_lines(archive).select("line_id", "feed", "raw_line"), F.col("feed"), FEEDS)
 
 
 def archived_sources(archive: DataFrame) -> Sources:
     """The well-formed lines of an archive as three raw source tables."""
     return Sources(
-        *(well_formed_rows(data_lines(archive, feed).select("raw_line"), feed) for feed in FEEDS)
-    )
-
-
-def data_lines(archive: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's lines of an archive, without headers and empty lines."""
-    return archive.where(
-        (F.col("feed") == feed.name) & (F.col("line_no") != 1) & (F.col("raw_line") != "")
+        *(well_formed_rows(data_lines(archive, [feed]).select("raw_line"), feed) for feed in FEEDS)
     )
 
 
 def infer_column_types(archive: DataFrame) -> DataFrame:
-    """For each file and column: the narrowest type of its values, and how many break the schema."""
-    fields = union_all(_named_fields(data_lines(archive, feed), feed) for feed in FEEDS)
-    tallies = fields.groupBy("file_id", "feed", "column_name", "declared_type").agg(
+    """For each file and column: the narrowest type of its values, and how many break the schema.
+
+    Only lines with the right number of fields count, since columns are matched by position.
+    """
+    names = look_up(F.col("feed"), {feed.name: list(feed.columns) for feed in FEEDS})
+    split = with_columns_once(data_lines(archive), {"fields": csv_fields(F.col("raw_line"))})
+    fields = split.where(F.size("fields") == F.size(names) + 1).select(
+        "file_id", "feed", F.posexplode(F.slice("fields", 2, F.size(names))).alias("place", "field")
+    )
+    texts = fields.withColumn("text", csv_field_text(F.col("field")))
+    tallies = texts.groupBy("file_id", "feed", "place").agg(
+        F.get(names, "place").alias("column_name"),
         F.count("text").alias("value_count"),
-        *(F.count(export_value(F.col("text"), kind)).alias(kind) for kind in _INFERRED_NAMES),
+        *(F.count(export_value(F.col("text"), kind)).alias(kind) for kind in _TYPE_NAMES),
     )
+
     values = F.col("value_count")
-    fitting_types = [
-        F.when((values > 0) & (F.col(kind) == values), name) for kind, name in _INFERRED_NAMES.items()
-    ]
-    declared_fits = [F.when(F.col("declared_type") == kind, F.col(kind)) for kind in _INFERRED_NAMES]
+    fitting = [F.when(F.col(kind) == values, name) for kind, name in _TYPE_NAMES.items()]
+    inferred_type = F.coalesce(F.when(values > 0, F.coalesce(*fitting)), F.lit("string"))
+    fits_by_column = {name: F.col(kind) for name, kind in COLUMN_TYPES.items()}
     return tallies.select(
         "file_id",
         "feed",
         "column_name",
-        values,
-        F.coalesce(*fitting_types, F.lit("string")).alias("inferred_type"),
-        (values - F.coalesce(*declared_fits)).alias("misfit_count"),
+        "value_count",
+        inferred_type.alias("inferred_type"),
+        (values - look_up(F.col("column_name"), fits_by_column)).alias("misfit_count"),
     )
 
 
-def _field_texts(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add `has_all_fields`, and a `<column>_text` for each field, matched by position."""
-    names = (ROW_NO, *feed.columns)
-    split = with_columns_once(lines, {"fields": csv_fields(F.col("raw_line"))})
-    texts = {
-        f"{name}_text": csv_field_text(F.get("fields", position))
-        for position, name in enumerate(names)
+def _typed(lines: DataFrame, feed_name: Column, feeds: Sequence[Feed]) -> DataFrame:
+    """Type each line by the schema of the one of `feeds` that `feed_name` names."""
+    texts: dict[str, list[Column]] = {}
+    split = lines
+    for feed in feeds:
+        fields = export_texts(F.col("raw_line"), (COLUMN_TYPES[name] for name in feed.columns))
+        split = split.withColumn(feed.name, F.when(feed_name == feed.name, fields))
+        for place, name in enumerate(feed.columns):
+            texts.setdefault(name, []).append(F.get(feed.name, place))
+
+    # A value of the right form can still be out of range, or a day that does not exist.
+    text_of = {name: F.coalesce(*per_feed) for name, per_feed in texts.items()}
+    overflows = [F.isnull(name) & ~text.isin(*NULL_TOKENS) for name, text in text_of.items()]
+    judged = split.withColumns(
+        {name: text.try_cast(COLUMN_TYPES[name]) for name, text in text_of.items()}
+    ).withColumn("well_formed", F.greatest(*overflows).eqNullSafe(False))
+
+    well_formed = F.col("well_formed")
+    verdict = {"well_formed": well_formed} | {
+        name: F.when(well_formed, F.col(name)) for name in text_of
     }
-    return with_columns_once(split, {"has_all_fields": F.size("fields") == len(names), **texts})
-
-
-def _named_fields(lines: DataFrame, feed: Feed) -> DataFrame:
-    """One row per field of the lines that have the right number of them."""
-    fields = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(COLUMN_TYPES[name]).alias("declared_type"),
-            F.col(f"{name}_text").alias("text"),
-        )
-        for name in feed.columns
-    ]
-    whole = _field_texts(lines, feed).where("has_all_fields")
-    return whole.select("file_id", "feed", F.inline(F.array(*fields)))
+    return with_columns_once(judged, verdict).select(*lines.drop("raw_line").columns, *verdict)

@@ -18,6 +18,7 @@ from kerbsight.operators.metrics import as_tallies, exact_auc, score_quality
 from kerbsight.operators.profiles import encode
 from kerbsight.schemas import LABEL, PROBABILITY, RATIO
 
+SCRAMBLE_SEED = 42
 ROWS_PER_RING = 2_000
 
 
@@ -116,7 +117,7 @@ def eliminate_features(
     return literal_table(fold.history.sparkSession, fits, schema)
 
 
-def permutation_drops(encoded: DataFrame, forest: Forest, seed: int = 42) -> DataFrame:
+def permutation_drops(encoded: DataFrame, forest: Forest, seed: int = SCRAMBLE_SEED) -> DataFrame:
     """For each feature, the AUC lost when its values are dealt out at random among the rows.
 
     One pass scores all variants. A row that is dealt the value it already has is not scored again,
@@ -124,7 +125,7 @@ def permutation_drops(encoded: DataFrame, forest: Forest, seed: int = 42) -> Dat
     """
     features, row_count = forest.features, encoded.count()
     positions = F.sequence(F.lit(1), F.lit(len(features)))
-    rows = _with_donor(encoded.select("*", feature_array(features).alias("own")), row_count, seed)
+    rows = with_donors(encoded, features, row_count, seed)
     changed = F.filter(positions, lambda at: F.element_at("own", at) != F.element_at("donor", at))
 
     # Variant 0 is the row as it is; variant n has the donor's value at position n.
@@ -150,14 +151,17 @@ def permutation_drops(encoded: DataFrame, forest: Forest, seed: int = 42) -> Dat
     return drops.withColumn("auc_drop", F.col("baseline_auc") - F.col("shuffled_auc"))
 
 
-def _with_donor(rows: DataFrame, row_count: int, seed: int) -> DataFrame:
-    """Add `donor`, a random permutation of the column `own` over the whole table.
+def with_donors(
+    rows: DataFrame, features: Sequence[str], row_count: int, seed: int = SCRAMBLE_SEED
+) -> DataFrame:
+    """Add a row's features as the array `own`, and a random permutation of these as `donor`.
 
     Rows are dealt at random into small rings, in random order, and each takes the next one's value.
     So any row may receive any other's, and no global sort or join is needed.
     """
     rings = max(1, math.ceil(row_count / ROWS_PER_RING))
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), *rows.columns))
+    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    drawn = rows.withColumns({"draw": draw, "own": feature_array(features)})
     dealt = spread(drawn.withColumn("ring", F.pmod("draw", F.lit(rings))), "ring")
     ring = Window.partitionBy("ring").orderBy("draw")
     return dealt.withColumn("donor", F.coalesce(F.lead("own").over(ring), F.first("own").over(ring)))

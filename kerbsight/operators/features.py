@@ -43,7 +43,7 @@ def feature_quantiles(encoded: DataFrame, percentiles: Sequence[int] = PERCENTIL
     return sketched.select(_feature_name(), F.explode("quantiles").alias("pct", "quantile_value"))
 
 
-def feature_array(features: Sequence[str] = FEATURES) -> Column:
+def feature_array(features: Sequence[str | Column] = FEATURES) -> Column:
     """The row's features as an array of doubles."""
     return F.array(*features).cast("array<double>")
 

@@ -45,9 +45,14 @@ class Forest:
     model: RandomForestClassificationModel
     features: tuple[str, ...]
 
-    def score(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
-        """Add the unrounded probability of being full."""
-        vectors = rows.withColumn(_VECTOR, array_to_vector(feature_array(self.features)))
+    def score(
+        self, rows: DataFrame, output: str = PROBABILITY, missing: float | None = None
+    ) -> DataFrame:
+        """Add the unrounded probability of being full. A null feature fails, or is `missing`."""
+        inputs = self.features
+        if missing is not None:
+            inputs = [F.coalesce(name, F.lit(missing)) for name in inputs]
+        vectors = rows.withColumn(_VECTOR, array_to_vector(feature_array(inputs)))
         full_share = F.get(vector_to_array(F.col(_CLASS_SHARES)), 1)
         scored = self.model.transform(vectors).withColumn(output, full_share)
         return scored.drop(_VECTOR, _CLASS_SHARES)

@@ -14,24 +14,25 @@ from kerbsight.operators.cleaning import merge, usable_rows, valid_rows
 from kerbsight.operators.context import greatest_row_per_segment
 from kerbsight.operators.joins import fits_broadcast
 from kerbsight.schemas import CELL, MOMENT, ROAD_MEASURES, ROW_NO, SEGMENT, TRAINING_COLUMNS
-from kerbsight.sources.scratch import materialize
+from kerbsight.sources.scratch import materialize_sources
 
 NEW_FLAGS = ("new_observation", "new_road", "new_weather")
 
 
 def matching_rows(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key also occurs among the arrivals."""
-    wanted = arrived.select(*keys)
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
-    return stored.join(wanted, list(keys), "left_semi")
+    """The stored rows whose key also occurs among the arrivals.
+
+    `arrived` should be a written table, so that Spark knows whether it is small enough to broadcast.
+    """
+    return stored.join(arrived.select(*keys), list(keys), "left_semi")
 
 
 def unseen_rows(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The arrivals whose key is not stored yet."""
-    wanted, stored_keys = arrived.select(*keys), stored.select(*keys)
-    if fits_broadcast(wanted):
-        stored_keys = stored_keys.join(F.broadcast(wanted), list(keys), "left_semi")
-    return arrived.join(stored_keys, list(keys), "left_anti")
+    """The arrivals whose key is not stored yet.
+
+    An anti join can only broadcast its right side, so that is first narrowed to the matches.
+    """
+    return arrived.join(matching_rows(stored, arrived, keys), list(keys), "left_anti")
 
 
 def added_training_rows(old: Sources, new: Sources) -> DataFrame:
@@ -46,13 +47,9 @@ def added_training_rows(old: Sources, new: Sources) -> DataFrame:
 def delivered_training_rows(raw: Sources, delivered: Sources) -> DataFrame:
     """Like `added_training_rows`, from raw sources and raw deliveries that may repeat their rows."""
     old = raw.transform(usable_rows)
-    arrived = (materialize(rows, "arrived") for rows in delivered.transform(valid_rows))
-    new = Sources(
-        *(
-            materialize(unseen_rows(rows, stored, rows.columns), "new-rows")
-            for rows, stored in zip(arrived, old)
-        )
-    )
+    arrived = materialize_sources(delivered.transform(valid_rows))
+    unseen = (unseen_rows(rows, stored, rows.columns) for rows, stored in zip(arrived, old))
+    new = materialize_sources(Sources(*unseen))
     return _combine(Sources(*(rows.distinct() for rows in _within_reach(old, new))), new)
 
 
@@ -106,4 +103,5 @@ def _combine(old: Sources, new: Sources) -> DataFrame:
             for before, added, flag in zip(old, new, NEW_FLAGS)
         )
     )
-    return merge(grown).where(F.greatest(*NEW_FLAGS)).select(*TRAINING_COLUMNS, *NEW_FLAGS)
+    merged = merge(grown, keys_like=grown.observations)
+    return merged.where(F.greatest(*NEW_FLAGS)).select(*TRAINING_COLUMNS, *NEW_FLAGS)

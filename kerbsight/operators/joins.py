@@ -8,17 +8,16 @@ are balanced here.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbsight.frames import shuffle_partitions
 from kerbsight.sources.scratch import materialize
 
-ROWS_PER_SALT = 500_000
 KEY_SAMPLE_FRACTION = 0.001
 
-# Bounds the broadcast list of hot keys. A key beyond it has under 0.01% of the rows and is
-# joined in full like any other, only without salt.
-MAX_HOT_KEYS = 10_000
+# A key with fewer rows than this is never worth dividing, whatever its share.
+MIN_ROWS_PER_SALT = 20_000
 
 
 def lookup_join(
@@ -42,14 +41,15 @@ def lookup_join(
     if fits_broadcast(lookup, row_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot_keys = _hot_keys(rows if keys_like is None else keys_like, keys)
+    # Written down, because both sides of the join must see exactly the same list.
+    hot_keys = materialize(_hot_keys(rows if keys_like is None else keys_like, keys), "hot-keys")
     if hot_keys.isEmpty():
         return rows.join(lookup, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(table: DataFrame, salt) -> DataFrame:
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
         marked = table.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
         return marked.select(*table.columns, salt.alias("_salt"))
 
@@ -60,6 +60,11 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by `keys` would give one task far more than its share of the rows."""
+    return not _hot_keys(rows, keys).isEmpty()
+
+
 def fits_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
     """Count `table`, and tell whether it is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = _broadcast_limit(table.sparkSession)
@@ -73,14 +78,18 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The hashes of the keys that are too frequent for one task, and how many tasks each needs.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash of each key with over half a partition's share of the rows, and its `_salts`.
 
-    The sample decides only where rows are joined, never whether. The list is written down because
-    both sides of the join must see exactly the same one.
+    There can be at most two such keys per partition, which bounds the list. They are found in a
+    sample, which decides only where rows are joined and never whether.
     """
-    sample = rows.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0)
-    salts = F.ceil(F.count("*") / (KEY_SAMPLE_FRACTION * ROWS_PER_SALT)).cast("int")
-    sized = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(salts.alias("_salts"))
-    hottest = sized.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
-    return materialize(hottest, "hot-keys")
+    slices = 2 * shuffle_partitions(rows.sparkSession)
+    smallest_slice = F.lit(MIN_ROWS_PER_SALT * KEY_SAMPLE_FRACTION)
+    sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(KEY_SAMPLE_FRACTION, seed=0)
+    # The rollup adds the total, which has no hash and the highest count.
+    counts = sample.rollup("_key_hash").count().where(F.col("count") > smallest_slice)
+    largest = counts.orderBy(F.desc("count")).limit(slices + 1)
+    slice_rows = F.greatest(F.max("count").over(Window.partitionBy()) / slices, smallest_slice)
+    salts = F.ceil(F.col("count") / slice_rows).cast("int").alias("_salts")
+    return largest.select("_key_hash", salts).where("_key_hash IS NOT NULL AND _salts > 1")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from kerbsight.frames import spread
+from kerbsight.functions.lookups import look_up
 from kerbsight.operators.forecaster import Forecaster
 from kerbsight.operators.forest import Forest
 from kerbsight.operators.joins import lookup_join
@@ -92,6 +93,11 @@ class Recommender:
         shortlists = materialize(_shortlists(candidates, SLOT), "shortlists")
         return cls(weeks, shortlists, forest=forecaster.forest)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables by field name, from which a recommender without a `forest` can be rebuilt."""
+        tables = {"weeks": self.weeks, "shortlists": self.shortlists, "scores": self.scores}
+        return {name: table for name, table in tables.items() if table is not None}
+
     def answer(self, checked: DataFrame) -> DataFrame:
         """Add `status`, the target's probability and `top_alternatives` to checked requests.
 
@@ -125,8 +131,7 @@ class Recommender:
         """Add the two columns of the answer. There is at most one shortlist per slot to broadcast."""
         scored = self._score_targets(located.withColumns(ratio_or_fallback(week_cell())))
         slot = self.shortlists.drop("shortlist").columns
-        target = F.col("target").cast("string")
-        others = F.filter("shortlist", lambda entry: entry[SEGMENT] != target)
+        others = _without_segment(F.col("shortlist"), F.col("target").cast("string"))
         is_ok = F.col("status") == "ok"
         return scored.join(F.broadcast(self.shortlists), slot, "left").withColumns(
             {
@@ -139,7 +144,8 @@ class Recommender:
         if self.scores is not None:
             return lookup_join(targets, self.scores, [*SLOT, RATIO], "left")
         if self.forest is not None:
-            return self.forest.score(spread(targets))
+            # Requests that get no answer lack features. Filling these in saves a second scan.
+            return self.forest.score(spread(targets), missing=0.0)
         return targets.withColumn(PROBABILITY, F.col(RATIO))
 
 
@@ -155,7 +161,7 @@ def answer_not_ready(checked: DataFrame) -> DataFrame:
 
 def status_code(status: Column) -> Column:
     """The HTTP status of a response."""
-    return F.map_from_arrays(F.lit(list(STATUS_CODES)), F.lit(list(STATUS_CODES.values())))[status]
+    return look_up(status, STATUS_CODES)
 
 
 def shown(probability: Column, decimals: int = SHOWN_DECIMALS) -> Column:
@@ -173,6 +179,13 @@ def least_full(candidates: DataFrame, per: Sequence[str], score: str, length: in
     return ranked.where(F.col("rank_no") <= length)
 
 
+def _without_segment(shortlist: Column, segment: Column) -> Column:
+    """Remove a segment's entry. `filter` would do it too, but falls out of generated code."""
+    place = F.array_position(shortlist[SEGMENT], segment).cast("int")
+    shorter = F.array_remove(shortlist, F.get(shortlist, place - 1))
+    return F.when(place > 0, shorter).otherwise(shortlist)
+
+
 def _shortlists(candidates: DataFrame, per: Sequence[str]) -> DataFrame:
     """One row per group, with its best segments in order, as responses show them."""
     entry = F.struct(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbsight.frames import with_columns_once
 from kerbsight.functions.clock import calendar_features, iso_weekday
+from kerbsight.functions.lookups import look_up
 from kerbsight.functions.text import iso_wall_time, segment_number
 from kerbsight.schemas import SEGMENT, SLOT
 
@@ -39,7 +40,6 @@ def check_requests(
             "wall_time": iso_wall_time(F.col("requested_time")),
         },
     )
-    depth_of = F.map_from_arrays(F.lit(list(depths)), F.lit(list(depths.values())))
     problem = (
         F.when(F.isnull(SEGMENT), "missing_segment")
         .when(F.isnull("wall_time"), "bad_time")
@@ -48,7 +48,7 @@ def check_requests(
     return typed.withColumns(
         {
             **calendar_features(F.col("wall_time")),
-            "search_depth": F.try_element_at(depth_of, "driver_profile").cast("int"),
+            "search_depth": look_up(F.col("driver_profile"), depths).cast("int"),
             "problem": problem,
         }
     )

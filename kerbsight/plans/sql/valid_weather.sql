@@ -1,6 +1,4 @@
 -- The complete, distinct readings with a plausible temperature.
 SELECT DISTINCT * EXCLUDE (row_no)
 FROM weather_features
-WHERE COLUMNS(*) IS NOT NULL
-    AND NOT isnan(windspeed_kmph) AND NOT isnan(precip_mm)
-    AND temp_c > -20 AND temp_c < 50
+WHERE COLUMNS(*)::VARCHAR NOT LIKE '%nan' AND temp_c > -20 AND temp_c < 50

@@ -13,7 +13,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbsight.concurrency import map_concurrently
 from kerbsight.errors import KerbsightError
+from kerbsight.frames import Sources
 from kerbsight.sources import storage
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -62,3 +64,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_sources(sources: Sources) -> Sources:
+    """Write three source tables to scratch, side by side."""
+    spark = sources.observations.sparkSession
+    return Sources(*map_concurrently(spark, lambda rows: materialize(rows, "source"), sources))

@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbsight.errors import OutputError
 from kerbsight.sources import storage
@@ -24,6 +25,11 @@ def replace_json(rows: DataFrame, path: str) -> None:
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
+def as_json(rows: DataFrame) -> Column:
+    """Each row as the JSON object that `replace_json` would write."""
+    return F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+
+
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Keep a mistyped output path from wiping a folder that is not a job's result."""
     for name in storage.list_names(spark, path):

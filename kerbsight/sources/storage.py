@@ -59,12 +59,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 @contextmanager
 def atomic_folder(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a draft folder that is renamed to `target` if the block succeeds.
+    """Yield a hidden draft folder that is renamed to `target` if the block succeeds.
 
     Readers see all of `target` or none of it, given a file system that renames folders atomically.
     Of two writers racing for one target, the second fails. A failed draft is removed.
     """
-    draft_name = f"draft-{uuid.uuid4().hex}"
+    draft_name = f"_draft-{uuid.uuid4().hex}"
     draft = posixpath.join(posixpath.dirname(target), draft_name)
     file_system, location = resolve(spark, draft)
     file_system.mkdirs(location)

@@ -1,17 +1,18 @@
 """Where the three sources lie, and how they are read."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbsight.concurrency import map_concurrently
 from kerbsight.errors import SourceError
 from kerbsight.frames import Sources, empty_table
 from kerbsight.schemas import FEEDS, ROW_NO, Feed, schema_of
 from kerbsight.sources import storage
 from kerbsight.sources.exports import read_export, read_inferred_export, require_source
+from kerbsight.sources.scratch import materialize_sources
 
 
 def _read_parquet(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
@@ -55,18 +56,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_feed(spark: SparkSession, feed: Feed, path: str, file_format: str = "parquet") -> DataFrame:
+    """The raw rows of one source. Fails with an error that names a missing path or column."""
+    rows = READERS[file_format](spark, feed, path)
+    present = set(rows.columns)
+    if missing := [column for column in feed.columns if column not in present]:
+        raise SourceError(f"source {feed.name} lacks the columns {', '.join(missing)}")
+    return rows
+
+
 def read_sources(spark: SparkSession, paths: SourcePaths) -> Sources:
-    """The raw rows of the three sources as they are now; fails if a path or a column is missing."""
+    """The raw rows of the three sources as they are now.
+
+    CSV files are parsed once, into scratch tables, because merging also samples its input's keys.
+    """
 
     def read(feed: Feed) -> DataFrame:
-        rows = READERS[paths.format](spark, feed, paths.of(feed))
-        require_columns(rows, feed.name, feed.columns)
-        return rows
+        return read_feed(spark, feed, paths.of(feed), paths.format)
 
-    sources = Sources(*map(read, FEEDS))
-    if paths.deliveries is None:
-        return sources
-    return sources.append(read_deliveries(spark, paths.deliveries))
+    sources = Sources(*map_concurrently(spark, read, FEEDS))
+    if paths.format != "parquet":
+        sources = materialize_sources(sources)
+    if paths.deliveries is not None:
+        sources = sources.append(materialize_sources(read_deliveries(spark, paths.deliveries)))
+    return sources
 
 
 def read_deliveries(spark: SparkSession, landing: str) -> Sources:
@@ -91,10 +104,3 @@ def fingerprint(spark: SparkSession, paths: SourcePaths) -> tuple:
     files = spark.read.format("binaryFile").load(present, recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return tuple(files.agg(F.count("*"), digest).first())
-
-
-def require_columns(rows: DataFrame, name: str, columns: Iterable[str]) -> None:
-    """Stop with an error that names every column that a source lacks."""
-    present = set(rows.columns)
-    if missing := [column for column in columns if column not in present]:
-        raise SourceError(f"source {name} lacks the columns {', '.join(missing)}")

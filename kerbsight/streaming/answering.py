@@ -88,12 +88,11 @@ def _recommender(store: ModelStore, number: int, output: str) -> Recommender:
 
     Later micro-batches, also after a restart, only join to these tables and never run the forest.
     """
-    spark, folder = store.spark, f"{output}/serving/version-{number:06d}"
+    spark, folder = store.spark, f"{output}/_serving/version-{number:06d}"
     if not storage.exists(spark, folder):
         with storage.atomic_folder(spark, folder) as draft:
             recommender = Recommender.with_shared_context(store.load(number))
-            for name, table in vars(recommender).items():
-                if isinstance(table, DataFrame):
-                    table.write.parquet(f"{draft}/{name}")
+            for name, table in recommender.tables().items():
+                table.write.parquet(f"{draft}/{name}")
     names = storage.list_names(spark, folder)
     return Recommender(**{name: spark.read.parquet(f"{folder}/{name}") for name in names})

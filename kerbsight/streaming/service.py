@@ -79,15 +79,20 @@ def start_service(
     """Train a first model, then answer a stream of requests and retrain at intervals.
 
     If the first training fails, its error is raised and nothing is served. The two queries share
-    only the model folder, so answering never waits for training.
+    only the model folder. Set `spark.scheduler.mode=FAIR` to keep training from taking all cores.
     """
     spark = requests.sparkSession
     retrainer = Retrainer(spark, paths, model_dir, settings)
     retrainer.refresh()
     answering = answer_stream(model_dir, requests, output, trigger=trigger)
+
+    def on_tick(*_: object) -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
+        retrainer.try_refresh()
+
     ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     retraining = (
-        ticks.writeStream.foreachBatch(lambda *_: retrainer.try_refresh())
+        ticks.writeStream.foreachBatch(on_tick)
         .trigger(processingTime=retrain_every)
         .start(checkpointLocation=scratch.new_folder(spark, "retraining-ticks"))
     )

@@ -38,10 +38,12 @@ def keep_training_table(raw: Sources, table: TrainingTable, trigger: Trigger = N
 def keep_profile(raw: Sources, table: ProfileTable, trigger: Trigger = None) -> StreamingQuery:
     """Keep the occupancy profile current from a stream of counts and tables of roads and weather.
 
-    The two tables are taken in at each start, so that a micro-batch need not clean them again.
+    The two tables are taken in at the first start, so that no micro-batch has to clean them. Give
+    later changes to `table.add` while the stream is stopped.
     """
     no_rows = Sources.empty(table.ledger.spark)
-    table.add(raw._replace(observations=no_rows.observations))
+    if table.ledger.last_batch() is None:
+        table.add(raw._replace(observations=no_rows.observations))
 
     def apply(rows: DataFrame, _: int) -> None:
         table.add(no_rows._replace(observations=rows))

@@ -1,6 +1,8 @@
 """Comparing Spark results with each other and with DuckDB's, as bags of typed rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,13 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | list[tuple]) -> No
     _assert_same_bag(actual.collect(), rows)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _assert_same_bag(actual: list, expected: list) -> None:
     left, right = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(left, right):
