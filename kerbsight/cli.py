@@ -21,7 +21,7 @@ from kerbsight.schemas import CONTEXT, OBSERVATIONS, REQUEST_SCHEMA, ROADS, WEAT
 from kerbsight.sources.exports import read_delivery
 from kerbsight.sources.model_store import ModelStore
 from kerbsight.sources.scratch import new_folder
-from kerbsight.sources.sinks import as_json, replace_table
+from kerbsight.sources.sinks import as_json, read_result, replace_table
 from kerbsight.sources.tables import READERS, SourcePaths, read_feed, read_sources
 from kerbsight.streaming import answering, readers, service, upkeep
 from kerbsight.streaming.runner import AVAILABLE_NOW, Trigger
@@ -100,8 +100,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbsight").setLevel(logging.INFO)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
-        return args.run(SparkSession.builder.getOrCreate(), args) or 0
+        return args.run(spark, args) or 0
     except KerbsightError as error:
         log.error("%s", error)
         return 1
@@ -150,14 +151,14 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 @_command("--model-dir")
 def status(spark: SparkSession, args: Namespace) -> int:
     """Print whether a model is ready and when it was trained; exit with 1 if none is."""
-    state = readiness(ModelStore(spark, args.model_dir).runs())
-    return _print_only_row(state)
+    return _print_only_row(readiness(ModelStore(spark, args.model_dir).runs()))
 
 
 @_command("--model-dir", "segment", "time", "--profile", "--assume", "--iso-weekday")
 def ask(spark: SparkSession, args: Namespace) -> int:
     """Print the response to a single request; exit with 1 if it has no answer."""
-    request = literal_table(spark, [(0, None, args.segment, args.time, args.profile)], REQUEST_SCHEMA)
+    fields = (args.segment, args.time, args.profile)
+    request = literal_table(spark, [(0, None, *fields)], REQUEST_SCHEMA)
     return _print_only_row(_answer(request, new_folder(spark, "response"), args).drop("request_id"))
 
 
@@ -183,8 +184,8 @@ def forecast_week(spark: SparkSession, args: Namespace) -> None:
 
 @_command("--model-dir", "--input", "--output")
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Forecast the rows of a training table, each in its real context."""
-    serving.score_observations(args.model_dir, spark.read.parquet(args.input), args.output)
+    """Forecast the output of build-training-table, each row in its real context."""
+    serving.score_observations(args.model_dir, read_result(spark, args.input), args.output)
 
 
 @_command("--input", "--format", "--output")

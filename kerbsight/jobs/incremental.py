@@ -208,13 +208,17 @@ def _insert_valid(batch: Batch, raw: DataFrame, feed: Feed) -> DataFrame:
 def _absorb_sources(batch: Batch, raw: Sources) -> DataFrame:
     """Store each feed's new valid rows, and return the training rows that they add."""
     ledger, arrived = batch.ledger, dict(raw.by_feed())
-    new = Sources(
-        *map_concurrently(ledger.spark, lambda feed: _insert_valid(batch, arrived[feed], feed), arrived)
-    )
+
+    def insert(feed: Feed) -> DataFrame:
+        return _insert_valid(batch, arrived[feed], feed)
+
+    new = Sources(*map_concurrently(ledger.spark, insert, arrived))
     # Counts and weather can only meet rows of their own month. A road row meets all months.
     times = new.observations.select(OBSERVED_AT).union(new.weather.select(OBSERVED_AT))
     months = months_of(times, OBSERVED_AT) if new.roads.isEmpty() else None
     old = Sources(
-        *(ledger.read(table, months=months if table.time else None) for table in _SOURCE_TABLES.values())
+        ledger.read(_SOURCE_TABLES[OBSERVATIONS], months=months),
+        ledger.read(_SOURCE_TABLES[ROADS]),
+        ledger.read(_SOURCE_TABLES[WEATHER], months=months),
     )
     return added_training_rows(old, new)

@@ -48,9 +48,9 @@ def load_exports(spark: SparkSession, paths: SourcePaths, output: str) -> DataFr
             "duplicate_rows": F.when(complete, copies - 1),
             "clean_rows": F.when(complete, 1),
         }
-        meter = Observation()
-        metered = groups.observe(meter, *(F.sum(rows).alias(name) for name, rows in weights.items()))
-        replace_table(metered.where(complete).select(*feed.columns), f"{output}/{feed.name}")
+        meter, totals = Observation(), [F.sum(rows).alias(name) for name, rows in weights.items()]
+        clean = groups.observe(meter, *totals).where(complete).select(*feed.columns)
+        replace_table(clean, f"{output}/{feed.name}")
         counts = {name: meter.get[name] or 0 for name in weights}
         log.info("Loaded %s: %s", feed.name, counts)
         return (feed.name, *counts.values())

@@ -54,8 +54,8 @@ def answer_requests(
     with scratch.scope(spark):
         slots = scratch.materialize(requested_slots(checked), "slots")
         if isinstance(context, Sources):
-            segments = forecaster.profile.select(SEGMENT).distinct()
-            recommender = Recommender.with_own_context(forecaster, slots, own_context(segments, context))
+            own = own_context(forecaster.profile.select(SEGMENT).distinct(), context)
+            recommender = Recommender.with_own_context(forecaster, slots, own)
         else:
             recommender = Recommender.with_shared_context(forecaster, slots, context)
         return write_responses(recommender, checked, output)
@@ -71,8 +71,8 @@ def write_json_responses(recommender: Recommender, messages: DataFrame, output:
     """Answer raw JSON bodies with one JSON object each, and return these as read back."""
     answered = recommender.answer(check_bodies(messages))
     code = status_code(F.col("status")).alias("status_code")
-    replace_json(answered.select("message_id", code, *RESPONSE_FIELDS), output)
-    return messages.sparkSession.read.schema(JSON_RESPONSE_SCHEMA).json(output, mode="FAILFAST")
+    path = replace_json(answered.select("message_id", code, *RESPONSE_FIELDS), output)
+    return messages.sparkSession.read.schema(JSON_RESPONSE_SCHEMA).json(path, mode="FAILFAST")
 
 
 def forecast_week(
@@ -84,13 +84,13 @@ def forecast_week(
 ) -> DataFrame:
     """Forecast every known segment for the 168 hours from `week_start` on.
 
-    Each week is a partition of the table in `output`, and a rerun replaces only its own.
+    Each week is a result of its own, in `output/<week_start>`, so a rerun replaces no other.
     """
     forecaster = ModelStore(spark, model_dir).load()
     with scratch.scope(spark):
         week = hourly_outlook(forecaster, week_start, HOURS_PER_WEEK, {PROBABILITY: overrides})
         forecasts = week.select(SEGMENT, "forecast_at", RATIO, PROBABILITY)
-        return replace_table(forecasts, f"{output}/week_start={week_start.isoformat()}")
+        return replace_table(forecasts, f"{output}/{week_start.isoformat()}")
 
 
 def score_observations(model_dir: str, training_rows: DataFrame, output: str) -> DataFrame:

@@ -64,6 +64,7 @@ def refresh_model(
             forecaster = train(Fold.by_hash(read_sources(spark, paths), split), settings)
             version = store.publish(forecaster, started_at=started_at)
     except Exception as error:
+        log.error("Refresh failed, and published nothing: %s", error)
         store.record_failure(started_at, error)
         raise
     log.info("Published version %d, trained at %s UTC", version.number, version.trained_at)

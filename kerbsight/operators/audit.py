@@ -1,5 +1,6 @@
 """What cleaning and merging discard or multiply, and why."""
 
+from datetime import timedelta
 from functools import reduce
 from operator import add
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.frames import Sources, spread, union_all
-from kerbsight.functions.rules import gaps, is_complete, is_plausible
+from kerbsight.functions.clock import epoch_micros
+from kerbsight.functions.rules import gaps, is_complete, is_full, is_plausible
 from kerbsight.operators.cleaning import usable_rows, valid_rows
 from kerbsight.operators.joins import lookup_join
 from kerbsight.schemas import (
@@ -74,6 +76,54 @@ def merge_losses(raw: Sources) -> DataFrame:
     )
 
 
+def near_misses(raw: Sources, tolerance: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """Per segment: valid counts without weather, and how many have a reading within `tolerance`.
+
+    Time is cut into periods of that length. A count is near any reading of its own period, and can
+    otherwise only be near the last of the period before or the first of the one after. So it meets
+    one summary row, however densely its segment reports.
+    """
+    width = tolerance // timedelta(microseconds=1)
+    at = epoch_micros(F.col(OBSERVED_AT))
+    period = at - F.pmod(at, F.lit(width))
+    readings = usable_rows(raw.weather, WEATHER).select(*MOMENT)
+    lost = valid_rows(raw.observations, OBSERVATIONS).join(
+        readings.distinct(), list(MOMENT), "left_anti"
+    )
+
+    shift = F.col("shift").cast("bigint")
+    offers = readings.select(
+        SEGMENT, at.alias("at"), period.alias("period"), F.explode(F.lit([-1, 0, 1])).alias("shift")
+    )
+    nearby = offers.groupBy(SEGMENT, (F.col("period") + shift * width).alias("period"))
+    summaries = nearby.agg(
+        F.max(F.when(shift >= 0, F.col("at"))).alias("last_so_far"),
+        F.min(F.when(shift < 0, F.col("at"))).alias("first_after"),
+    )
+    is_near = (F.col("last_so_far") >= at - width) | (F.col("first_after") <= at + width)
+    compared = lost.withColumn("period", period).join(summaries, [SEGMENT, "period"], "left")
+    return compared.groupBy(SEGMENT).agg(
+        F.count("*").alias("without_weather"), F.count_if(is_near).alias("near_misses")
+    )
+
+
+def doubtful_labels(raw_observations: DataFrame) -> DataFrame:
+    """Per segment, the valid counts that pass the range rule but contradict themselves.
+
+    A count is labelled full whenever no space is free, even if the street was closed or some spaces
+    were not taken either.
+    """
+    capacity, occupied = F.col("max_capacity"), F.col("occupied")
+    segments = valid_rows(raw_observations, OBSERVATIONS).groupBy(SEGMENT)
+    return segments.agg(
+        F.count("*").alias("observations"),
+        F.count_if(occupied != capacity - F.col("available")).alias("not_adding_up"),
+        F.count_if(is_full()).alias("full_rows"),
+        F.count_if(capacity == 0).alias("full_but_closed"),
+        F.count_if(is_full() & (occupied < capacity)).alias("full_but_not_taken"),
+    )
+
+
 def conflicting_keys(raw: DataFrame, feed: Feed) -> DataFrame:
     """The keys with several valid rows, and the columns in which these disagree."""
     disagreements = [F.when(F.min(name) != F.max(name), name) for name in feed.measures]
@@ -128,7 +178,8 @@ def rejections(raw: DataFrame, feed: Feed) -> DataFrame:
         implausible = suspects.where(is_implausible).withColumnRenamed("original_no", ROW_NO)
         rejected[_RANGE_REASONS[feed]] = implausible
     return union_all(
-        rows.select(*raw.columns, F.lit(reason).alias("reason")) for reason, rows in rejected.items()
+        rows.select(*raw.columns, F.lit(reason).alias("reason"))
+        for reason, rows in rejected.items()
     )
 
 
@@ -177,11 +228,10 @@ def _row_tallies(raw: DataFrame, feed: Feed) -> DataFrame:
     complete = is_complete(raw)
     copies = F.col("count")
     weights = (copies, F.when(complete, copies), complete, complete & is_plausible(feed))
-    distinct = raw.groupBy(*raw.drop(ROW_NO).columns).count()
-    return distinct.select(
-        *feed.key,
-        *(rows.cast("bigint").alias(f"{feed.name}_{stage}") for stage, rows in zip(_STAGES, weights)),
-    )
+    tallies = [
+        rows.cast("bigint").alias(f"{feed.name}_{stage}") for stage, rows in zip(_STAGES, weights)
+    ]
+    return raw.groupBy(*raw.drop(ROW_NO).columns).count().select(*feed.key, *tallies)
 
 
 def _tally(feed: Feed, stage: str) -> Column:

@@ -28,7 +28,9 @@ DEFAULT_CONTEXT = {
 }
 
 
-def with_default_context(rows: DataFrame, overrides: Mapping[str, float] | None = None) -> DataFrame:
+def with_default_context(
+    rows: DataFrame, overrides: Mapping[str, float] | None = None
+) -> DataFrame:
     """Set the 14 weather and road features to constants; `overrides` replaces any of them."""
     values = {**DEFAULT_CONTEXT, **(overrides or {})}
     if unknown := sorted(values.keys() - DEFAULT_CONTEXT.keys()):

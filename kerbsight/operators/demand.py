@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbsight.frames import Sources, union_all
-from kerbsight.functions.clock import hour_start, wall_time
+from kerbsight.functions.clock import calendar_features, hour_start, wall_time
 from kerbsight.functions.rules import is_full
 from kerbsight.functions.splits import DEFAULT_SPLIT, Split
 from kerbsight.operators.cleaning import training_table, usable_rows, valid_rows
@@ -19,15 +19,16 @@ from kerbsight.operators.profiles import (
     segment_weeks,
     week_cell,
 )
+from kerbsight.operators.recommender import Recommender
 from kerbsight.operators.requests import SEARCH_DEPTHS, valid_requests
-from kerbsight.schemas import MOMENT, OBSERVATIONS, OBSERVED_AT, SEGMENT, WEEK_HOUR
+from kerbsight.schemas import MOMENT, OBSERVATIONS, OBSERVED_AT, PROBABILITY, SEGMENT
 from kerbsight.sources.scratch import materialize
 
 
 def most_requested(requests: DataFrame, top: int = 100) -> DataFrame:
     """The `top` segment numbers by valid requests, ties by smaller id.
 
-    The counts are exact: tasks combine their requests per segment, and then keep only their own top.
+    The counts are exact: tasks combine their requests per segment, and keep only their own top.
     """
     order = (F.desc("estimated_requests"), SEGMENT)
     targets = valid_requests(requests).select(F.col("segment_number").alias(SEGMENT)).dropna()
@@ -36,7 +37,9 @@ def most_requested(requests: DataFrame, top: int = 100) -> DataFrame:
     return leaders.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 
 
-def unanswerable_targets(requests: DataFrame, raw: Sources, split: Split = DEFAULT_SPLIT) -> DataFrame:
+def unanswerable_targets(
+    requests: DataFrame, raw: Sources, split: Split = DEFAULT_SPLIT
+) -> DataFrame:
     """Each id, as clients spell it, that names no known segment, and the stage that lost it."""
     asked = valid_requests(requests).groupBy(SEGMENT, "segment_number")
     spellings = asked.agg(
@@ -73,17 +76,13 @@ def thin_history_by_hour(requests: DataFrame, profile: DataFrame) -> DataFrame:
 
 def listing_load(answers: DataFrame) -> DataFrame:
     """Per segment: how often it is offered as an alternative, and its busiest clock hour."""
-    listings = answers.select(
-        hour_start(F.col("wall_time")).alias("listed_for"),
-        F.posexplode(F.col("top_alternatives")[SEGMENT]).alias("place", "listed"),
-    )
-    hourly = listings.groupBy(F.col("listed").cast("bigint").alias(SEGMENT), "listed_for").agg(
-        F.count("*").alias("listings"), F.count_if(F.col("place") == 0).alias("firsts")
+    hourly = _listings(answers).groupBy(SEGMENT, "clock_hour").agg(
+        F.count("*").alias("listings"), F.count_if(F.col("rank_no") == 1).alias("firsts")
     )
     return hourly.groupBy(SEGMENT).agg(
         F.sum("listings").alias("times_listed"),
         F.sum("firsts").alias("times_first"),
-        F.min_by("listed_for", F.struct(-F.col("listings"), "listed_for")).alias("peak_hour"),
+        F.min_by("clock_hour", F.struct(-F.col("listings"), "clock_hour")).alias("peak_hour"),
         F.max("listings").alias("peak_listings"),
     )
 
@@ -94,13 +93,8 @@ def forecasts_against_outcomes(requests: DataFrame, raw: Sources, cutoff: date)
     Counts are reduced to one row per segment and clock hour before they meet the requests, so a
     busy segment's requests are never paired with its counts.
     """
-    is_history = F.col(OBSERVED_AT) < wall_time(cutoff)
-    weeks = segment_weeks(occupancy_profile(labelled(training_table(raw).where(is_history))))
-    later = labelled(valid_rows(raw.observations, OBSERVATIONS).where(~is_history))
-    clock_hour = hour_start(F.col(OBSERVED_AT)).alias("clock_hour")
-    hours = later.groupBy(SEGMENT, clock_hour, *WEEK_HOUR).agg(
-        F.count("*").alias("observations"), F.avg(is_full().cast("int")).alias("full_share")
-    )
+    weeks = segment_weeks(_profile_before(raw, cutoff))
+    hours = _hourly_outcomes(raw, cutoff).withColumns(calendar_features(F.col("clock_hour")))
     outcomes = hours.join(weeks, SEGMENT).select(
         SEGMENT,
         "clock_hour",
@@ -117,6 +111,29 @@ def forecasts_against_outcomes(requests: DataFrame, raw: Sources, cutoff: date)
     return matched.select("request_id", SEGMENT, "forecast", "observations", "full_share")
 
 
+def alternatives_against_outcomes(requests: DataFrame, raw: Sources, cutoff: date) -> DataFrame:
+    """By place in the list: what the history before `cutoff` promised, and what was then counted.
+
+    A listing is observed if its segment has a valid count in the requested clock hour. The two
+    shares are means over the observed listings.
+    """
+    later = valid_requests(requests).where(F.col("wall_time") >= wall_time(cutoff))
+    answers = Recommender.from_profile(_profile_before(raw, cutoff)).answer(later)
+    listed = _listings(answers).groupBy(SEGMENT, "clock_hour", "rank_no", PROBABILITY).count()
+    compared = listed.join(_hourly_outcomes(raw, cutoff), [SEGMENT, "clock_hour"], "left")
+    observed = F.when(F.isnotnull("full_share"), F.col("count")).otherwise(0)
+
+    def mean(share: str) -> Column:
+        return F.try_divide(F.sum(observed * F.col(share)), F.sum(observed))
+
+    return compared.groupBy("rank_no").agg(
+        F.sum("count").alias("listings"),
+        F.sum(observed).alias("observed_listings"),
+        mean(PROBABILITY).alias("stated_share"),
+        mean("full_share").alias("full_share"),
+    )
+
+
 def hourly_traffic(checked: DataFrame) -> DataFrame:
     """Per clock hour of arrival: all calls, the invalid ones, and the valid ones by profile."""
     is_valid = F.isnull("problem")
@@ -130,6 +147,33 @@ def hourly_traffic(checked: DataFrame) -> DataFrame:
     )
 
 
+def _listings(answers: DataFrame) -> DataFrame:
+    """One row per entry of each list of alternatives, with the clock hour that it is for."""
+    entries = answers.select(
+        hour_start(F.col("wall_time")).alias("clock_hour"),
+        F.posexplode("top_alternatives").alias("place", "entry"),
+    )
+    return entries.select(
+        F.col("entry")[SEGMENT].cast("bigint").alias(SEGMENT),
+        "clock_hour",
+        (F.col("place") + 1).alias("rank_no"),
+        f"entry.{PROBABILITY}",
+    )
+
+
+def _profile_before(raw: Sources, cutoff: date) -> DataFrame:
+    history = training_table(raw).where(F.col(OBSERVED_AT) < wall_time(cutoff))
+    return occupancy_profile(labelled(history))
+
+
+def _hourly_outcomes(raw: Sources, since: date) -> DataFrame:
+    """The valid counts from `since` on, per segment and clock hour."""
+    later = valid_rows(raw.observations, OBSERVATIONS).where(F.col(OBSERVED_AT) >= wall_time(since))
+    return later.groupBy(SEGMENT, hour_start(F.col(OBSERVED_AT)).alias("clock_hour")).agg(
+        F.count("*").alias("observations"), F.avg(is_full().cast("int")).alias("full_share")
+    )
+
+
 def _segment_progress(raw: Sources, split: Split) -> DataFrame:
     """Per segment, how far it gets towards the profile. A stage that it does not reach is null.
 

@@ -92,7 +92,7 @@ def compare_forests(fold: Fold, candidates: Sequence[ForestSettings]) -> DataFra
     best = min(aucs, key=lambda each: (-(aucs[each] or 0), each.num_trees, each.max_depth))
     return literal_table(
         spark,
-        [(each.num_trees, each.max_depth, *shared, auc, each == best) for each, auc in aucs.items()],
+        [(each.num_trees, each.max_depth, *shared, aucs[each], each == best) for each in aucs],
         "num_trees int, max_depth int, fit_rows bigint, validation_rows bigint, "
         "ratio_auc double, forest_auc double, is_best boolean",
     )
@@ -121,7 +121,7 @@ def permutation_drops(encoded: DataFrame, forest: Forest, seed: int = SCRAMBLE_S
     """For each feature, the AUC lost when its values are dealt out at random among the rows.
 
     One pass scores all variants. A row that is dealt the value it already has is not scored again,
-    which saves about a third of the work, since many features take few values.
+    which is common, since many features take few values.
     """
     features, row_count = forest.features, encoded.count()
     positions = F.sequence(F.lit(1), F.lit(len(features)))
@@ -164,7 +164,8 @@ def with_donors(
     drawn = rows.withColumns({"draw": draw, "own": feature_array(features)})
     dealt = spread(drawn.withColumn("ring", F.pmod("draw", F.lit(rings))), "ring")
     ring = Window.partitionBy("ring").orderBy("draw")
-    return dealt.withColumn("donor", F.coalesce(F.lead("own").over(ring), F.first("own").over(ring)))
+    next_in_ring = F.coalesce(F.lead("own").over(ring), F.first("own").over(ring))
+    return dealt.withColumn("donor", next_in_ring)
 
 
 def _forest_auc(forest: Forest, encoded: DataFrame) -> float | None:

@@ -17,8 +17,8 @@ QUANTILE_ACCURACY = 4_000
 def feature_statistics(encoded: DataFrame) -> DataFrame:
     """Range, mean, sample deviation and correlation with the label of every feature."""
     # A valueless row per feature keeps it in the result when there are no rows.
-    placeholders = encoded.sparkSession.range(len(FEATURES), numPartitions=1)
-    values = union_all([_values(encoded), placeholders.select(F.col("id").cast("int").alias("pos"))])
+    positions = encoded.sparkSession.range(len(FEATURES), numPartitions=1)
+    values = union_all([_values(encoded), positions.select(F.col("id").cast("int").alias("pos"))])
     both_vary = (F.min("value") < F.max("value")) & (F.min(LABEL) < F.max(LABEL))
     # `corr` fails on a constant column under ANSI rules.
     correlation = F.try_divide(F.covar_samp("value", LABEL), F.stddev("value") * F.stddev(LABEL))

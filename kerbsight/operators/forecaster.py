@@ -33,7 +33,7 @@ class Forecaster:
 
     @classmethod
     def from_history(cls, rows: DataFrame, until: datetime) -> Self:
-        """A forecaster without a forest, from the labelled training rows observed before `until`."""
+        """A forecaster without a forest, from the labelled training rows before `until`."""
         return cls(training_profile(rows.where(F.col(OBSERVED_AT) < wall_time(until))), None, until)
 
     def score(self, features: DataFrame, output: str = PROBABILITY) -> DataFrame:

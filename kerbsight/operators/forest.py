@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.errors import NoTrainingRowsError
-from kerbsight.frames import literal_table
+from kerbsight.frames import literal_table, shuffle_partitions
 from kerbsight.operators.features import feature_array
 from kerbsight.schemas import FEATURES, LABEL, PROBABILITY
 
 # Every task of a fit shuffles a histogram per open node, however few rows it holds. So tasks are
 # large, and small inputs are divided only as far as the rows outweigh the histograms.
-_MAX_ROWS_PER_TASK = 500_000
+_ROWS_PER_TASK = 100_000
 _MIN_ROWS_PER_TASK = 4_000
 _SMALL_FIT_TASKS = 8
 
@@ -58,7 +58,7 @@ class Forest:
         return scored.drop(_VECTOR, _CLASS_SHARES)
 
     def ranked_importances(self) -> dict[str, float]:
-        """Each feature's share of the decrease in impurity, largest first; ties keep their order."""
+        """Each feature's share of the decrease in impurity, largest first, in a stable sort."""
         shares = dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
         return {name: shares[name] for name in sorted(shares, key=lambda name: -shares[name])}
 
@@ -77,14 +77,15 @@ def fit_forest(
 ) -> Forest:
     """Fit a forest to all `row_count` encoded rows.
 
-    The rows are laid out by their values alone. That makes the bootstrap samples, and so the forest,
-    the same on every run and after a lost executor. It also sends neighbouring rows down the same
-    branches, which together with cached node ids halves the time of a fit.
+    The rows are laid out by their values. That makes the bootstrap samples, and so the forest, the
+    same after a lost executor and on every run with the same settings. It also sends neighbouring
+    rows down the same branches, which together with cached node ids halves the time of a fit.
     """
     if row_count == 0:
         raise NoTrainingRowsError("there are no training rows to fit a forest to")
+    tasks = min(_task_count(row_count), shuffle_partitions(encoded.sparkSession))
     examples = (
-        encoded.repartition(_task_count(row_count), *encoded.columns)
+        encoded.repartition(tasks, *encoded.columns)
         .sortWithinPartitions(*settings.features, LABEL)
         .select(
             F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES),
@@ -107,4 +108,4 @@ def fit_forest(
 
 def _task_count(row_count: int) -> int:
     when_small = min(_SMALL_FIT_TASKS, math.ceil(row_count / _MIN_ROWS_PER_TASK))
-    return max(when_small, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    return max(when_small, math.ceil(row_count / _ROWS_PER_TASK))

@@ -22,7 +22,7 @@ NEW_FLAGS = ("new_observation", "new_road", "new_weather")
 def matching_rows(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key also occurs among the arrivals.
 
-    `arrived` should be a written table, so that Spark knows whether it is small enough to broadcast.
+    `arrived` should be a written table, so that Spark knows whether it fits in a broadcast.
     """
     return stored.join(arrived.select(*keys), list(keys), "left_semi")
 
@@ -45,7 +45,7 @@ def added_training_rows(old: Sources, new: Sources) -> DataFrame:
 
 
 def delivered_training_rows(raw: Sources, delivered: Sources) -> DataFrame:
-    """Like `added_training_rows`, from raw sources and raw deliveries that may repeat their rows."""
+    """Like `added_training_rows`, from raw sources and deliveries that may repeat their rows."""
     old = raw.transform(usable_rows)
     arrived = materialize_sources(delivered.transform(valid_rows))
     unseen = (unseen_rows(rows, stored, rows.columns) for rows, stored in zip(arrived, old))

@@ -39,7 +39,9 @@ def weighted_labels(tallies: DataFrame) -> DataFrame:
     return sides.select("score", (F.col("side") == "full").cast("double").alias("label"), "weight")
 
 
-def score_quality(tallies: DataFrame, by: Sequence[str] = (), few_scores: bool = False) -> DataFrame:
+def score_quality(
+    tallies: DataFrame, by: Sequence[str] = (), few_scores: bool = False
+) -> DataFrame:
     """Per group: `row_count`, `full_rows`, the exact `auc` and `brier`; other columns are summed.
 
     The AUC is the share of (full, free) pairs in which the full row scores higher, a tie counting

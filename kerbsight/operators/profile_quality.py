@@ -52,7 +52,7 @@ def quality_by_split(cells: DataFrame) -> DataFrame:
 
 
 def quality_by_segment(cells: DataFrame) -> DataFrame:
-    """The ratio's held-out quality per segment, which has at most one score per hour of the week."""
+    """The ratio's held-out quality per segment, which has no more scores than cells."""
     quality = score_quality(held_out_tallies(cells, SEGMENT), [SEGMENT], few_scores=True)
     return quality.withColumnRenamed("row_count", "test_rows")
 
@@ -90,8 +90,8 @@ def calibration_bins(tallies: DataFrame, bins: int = CALIBRATION_BINS) -> DataFr
     # Rounding in the sum must not carry the mean outside the scores that it averages.
     mean = F.sum(rows * F.col("score")) / F.sum(rows)
     mean_score = F.greatest(F.min("score"), F.least(F.max("score"), mean))
-    groups = tallies.groupBy(bin_no.alias("bin_no"), (F.col("fallback_rows") > 0).alias("is_fallback"))
-    return groups.agg(
+    is_fallback = F.col("fallback_rows") > 0
+    return tallies.groupBy(bin_no.alias("bin_no"), is_fallback.alias("is_fallback")).agg(
         F.sum(rows).alias("test_rows"),
         F.sum("full").alias("full_rows"),
         mean_score.alias("mean_score"),

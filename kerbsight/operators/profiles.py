@@ -29,7 +29,7 @@ _WEEK_ROW_BYTES = 12 * HOURS_PER_WEEK + 256
 
 def labelled(table: DataFrame) -> DataFrame:
     """Add the calendar features and the 0/1 label to rows of the training table."""
-    return table.withColumns({**calendar_features(F.col(OBSERVED_AT)), LABEL: is_full().cast("int")})
+    return table.withColumns(calendar_features(F.col(OBSERVED_AT)) | {LABEL: is_full().cast("int")})
 
 
 def occupancy_profile(training_rows: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ class Recommender:
         slots = all_slots(forecaster.profile.sparkSession) if slots is None else slots
         weeks = materialize(segment_weeks(forecaster.profile), "weeks")
         scores = ratio_scores(forecaster, slots, {PROBABILITY: overrides})
-        # Segments with one ratio tie and ties go by id, so only the first few of each can be listed.
+        # Segments with equal ratios tie and ties go by id, so only the first few can be listed.
         tie = [*WEEK_HOUR, RATIO]
         contenders = least_full(every_week_hour(weeks), tie, RATIO, SHORTLIST_LENGTH)
         return cls(weeks, _shortlists(contenders.join(scores, tie), SLOT), scores=scores)
@@ -89,9 +89,7 @@ class Recommender:
         weeks = segment_weeks(forecaster.profile).join(context.select(SEGMENT, *CONTEXT), SEGMENT)
         weeks = materialize(weeks, "weeks")
         candidates = forecaster.score(segments_at(spread(weeks), slots))
-        # Written first, since a broadcast would time out waiting for the whole grid to be scored.
-        shortlists = materialize(_shortlists(candidates, SLOT), "shortlists")
-        return cls(weeks, shortlists, forest=forecaster.forest)
+        return cls(weeks, _shortlists(candidates, SLOT), forest=forecaster.forest)
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables by field name, from which a recommender without a `forest` can be rebuilt."""
@@ -107,7 +105,7 @@ class Recommender:
         return answered.select(*checked.columns, "status", PROBABILITY, "top_alternatives")
 
     def compare_weekday_numberings(self, checked: DataFrame) -> DataFrame:
-        """Answer with weekdays numbered from Monday; `differs` marks the answers that this changes."""
+        """Answer with weekdays numbered from Monday; `differs` marks what that changes."""
         located = self._locate(checked)
         answer = F.struct(PROBABILITY, "top_alternatives")
         usual = self._quote(located).select(*located.columns, answer.alias("usual_answer"))
@@ -128,7 +126,7 @@ class Recommender:
         return join_weeks(targets, self.weeks, "target", "left").withColumn("status", status)
 
     def _quote(self, located: DataFrame) -> DataFrame:
-        """Add the two columns of the answer. There is at most one shortlist per slot to broadcast."""
+        """Add the two columns of the answer. At most 2,016 shortlists are broadcast."""
         scored = self._score_targets(located.withColumns(ratio_or_fallback(week_cell())))
         slot = self.shortlists.drop("shortlist").columns
         others = _without_segment(F.col("shortlist"), F.col("target").cast("string"))

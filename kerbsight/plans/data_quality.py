@@ -29,6 +29,16 @@ def join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.merge_losses(inputs.sources(spark, data_dir))
 
 
+def weather_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, how many counts without weather a tolerance of one minute would save."""
+    return audit.near_misses(inputs.sources(spark, data_dir))
+
+
+def doubtful_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, the counts that are trained on as full although closed or not all taken."""
+    return audit.doubtful_labels(read_table(spark, data_dir, OBSERVATIONS.name))
+
+
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that still have differing rows after cleaning; these multiply training rows."""
     conflicts = _stacked(inputs.sources(spark, data_dir).transform(audit.conflicting_keys))

@@ -58,6 +58,8 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_quantiles(encode_train(spark, data_dir))
 
 
-def profile_drift(spark: SparkSession, data_dir: str, since: date = inputs.RECENT_SINCE) -> DataFrame:
+def profile_drift(
+    spark: SparkSession, data_dir: str, since: date = inputs.RECENT_SINCE
+) -> DataFrame:
     """Per segment, how far recent occupancy has moved from its earlier profile."""
     return profiles.profile_drift(inputs.labelled_rows(spark, data_dir), since)

@@ -52,7 +52,7 @@ def backtest_by_time(
 
 
 def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest against the plain ratio on both sides of the split: its gain and its overfitting."""
+    """The forest against the plain ratio on both sides of the split: gain and overfitting."""
     fold = inputs.fold(spark, data_dir)
     return experiments.forest_against_ratio(fold, train(fold))
 

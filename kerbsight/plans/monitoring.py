@@ -50,3 +50,11 @@ def answer_outcomes(
     """Forecasts for real requests, beside what was then counted on the target in that hour."""
     requests, sources = inputs.requests(spark, data_dir), inputs.sources(spark, data_dir)
     return demand.forecasts_against_outcomes(requests, sources, cutoff)
+
+
+def alternative_outcomes(
+    spark: SparkSession, data_dir: str, cutoff: date = inputs.RECENT_SINCE
+) -> DataFrame:
+    """Whether the recommended alternatives really had room, by their place in the list."""
+    requests, sources = inputs.requests(spark, data_dir), inputs.sources(spark, data_dir)
+    return demand.alternatives_against_outcomes(requests, sources, cutoff)

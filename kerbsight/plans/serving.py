@@ -37,9 +37,8 @@ WEATHER_SCENARIOS = {
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request typed, with its calendar features, search depth and problem, if it has one."""
-    return inputs.checked_requests(spark, data_dir).select(
-        "request_id", "segment_number", "wall_time", *SLOT, "driver_profile", "search_depth", "problem"
-    )
+    typed = ("segment_number", "wall_time", *SLOT, "driver_profile", "search_depth")
+    return inputs.checked_requests(spark, data_dir).select("request_id", *typed, "problem")
 
 
 def parse_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,9 @@ def recommend_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.write_json_responses(_profile_recommender(spark, data_dir), messages, output)
 
 
-def week_forecast(spark: SparkSession, data_dir: str, week_start: date = FORECAST_WEEK) -> DataFrame:
+def week_forecast(
+    spark: SparkSession, data_dir: str, week_start: date = FORECAST_WEEK
+) -> DataFrame:
     """How likely every known segment is to be full in every hour of a week."""
     model_dir = inputs.published_model(spark, data_dir)
     return serving.forecast_week(spark, model_dir, week_start, new_folder(spark, "forecasts"))

@@ -1,7 +1,8 @@
 -- Forecasts from the history before May 2025, beside the counts of the requested hour.
 -- uses: checked_requests, labelled_rows
 WITH history AS (
-    SELECT road_segment_id AS segment_number, hour, day_of_week, sum(is_occupied) / count(*) AS ratio
+    SELECT
+        road_segment_id AS segment_number, hour, day_of_week, sum(is_occupied) / count(*) AS ratio
     FROM labelled_rows
     WHERE observed_at < '2025-05-01'
     GROUP BY ALL

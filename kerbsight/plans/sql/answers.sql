@@ -1,13 +1,17 @@
 -- The checked requests in a relation named asked, answered from one named profile. Each request
 -- ranks the whole network on its own.
 WITH scores AS (
-    SELECT *, road_segment_id AS segment, floor(score * 10000 + 0.5) / 10000 AS shown FROM (${week_scores})
+    SELECT *, road_segment_id AS segment, floor(score * 10000 + 0.5) / 10000 AS shown
+    FROM (${week_scores})
 ),
 alternatives AS (
     SELECT
         request_id,
-        min_by({'road_segment_id': segment::VARCHAR, 'occupancy_probability': shown}, (score, segment), 10)
-            AS ranking
+        min_by(
+            {'road_segment_id': segment::VARCHAR, 'occupancy_probability': shown},
+            (score, segment),
+            10
+        ) AS ranking
     FROM asked JOIN scores USING (hour, day_of_week)
     WHERE segment <> segment_number AND search_depth IS NOT NULL
     GROUP BY request_id
@@ -28,4 +32,5 @@ SELECT
 FROM asked
 LEFT JOIN alternatives USING (request_id)
 LEFT JOIN scores AS target
-    ON target.segment = segment_number AND target.hour = asked.hour AND target.day_of_week = asked.day_of_week
+    ON target.segment = segment_number
+    AND target.hour = asked.hour AND target.day_of_week = asked.day_of_week

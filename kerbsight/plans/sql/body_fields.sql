@@ -1,6 +1,7 @@
 -- The three fields of every distinct message, unless its JSON is unusable.
 WITH objects AS (
-    SELECT DISTINCT message_id, received_at, if(try(json_type(payload)) = 'OBJECT', payload, NULL) AS body
+    SELECT DISTINCT
+        message_id, received_at, if(try(json_type(payload)) = 'OBJECT', payload, NULL) AS body
     FROM request_bodies
 ),
 judged AS (

@@ -6,8 +6,9 @@ SELECT
     CASE
         WHEN requested_time NOT LIKE '0000%' AND requested_time SIMILAR TO
             '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?(Z|[+-]\d\d:\d\d)?)?'
-        THEN try_cast(requested_time[:10] AS DATE)
-            + coalesce(try_cast(regexp_extract(requested_time[12:], '^[0-9:.]+') AS TIME), TIME '00:00')
+        THEN try_cast(requested_time[:10] AS DATE) + coalesce(
+            try_cast(regexp_extract(requested_time[12:], '^[0-9:.]+') AS TIME), TIME '00:00'
+        )
     END AS wall_time,
     hour(wall_time)::INTEGER AS hour,
     dayofweek(wall_time)::INTEGER + 1 AS day_of_week,

@@ -1,11 +1,16 @@
 -- Each field of the data lines with the right number of fields, and the types that it fits.
 WITH layouts (feed, names) AS (
     VALUES
-        ('groundtruth', ['road_segment_id', 'observed_at', 'max_capacity', 'occupied', 'available']),
-        ('weather_features', ['road_segment_id', 'observed_at', 'temp_c', 'windspeed_kmph', 'precip_mm']),
+        ('groundtruth', [
+            'road_segment_id', 'observed_at', 'max_capacity', 'occupied', 'available'
+        ]),
+        ('weather_features', [
+            'road_segment_id', 'observed_at', 'temp_c', 'windspeed_kmph', 'precip_mm'
+        ]),
         ('road_features', [
-            'road_segment_id', 'commercial', 'residential', 'transportation', 'schools', 'eventsites',
-            'restaurant', 'shopping', 'office', 'supermarket', 'num_off_street_parking', 'off_street_capa'
+            'road_segment_id', 'commercial', 'residential', 'transportation', 'schools',
+            'eventsites', 'restaurant', 'shopping', 'office', 'supermarket',
+            'num_off_street_parking', 'off_street_capa'
         ])
 ),
 split_lines AS (

@@ -30,4 +30,5 @@ SELECT
     texts['windspeed_kmph']::DOUBLE AS windspeed_kmph,
     texts['precip_mm']::DOUBLE AS precip_mm
 FROM source_lines LEFT JOIN well_formed USING (line_id)
-WHERE line_no <> 1 AND raw_line <> '' AND feed IN ('groundtruth', 'road_features', 'weather_features')
+WHERE line_no <> 1 AND raw_line <> ''
+    AND feed IN ('groundtruth', 'road_features', 'weather_features')

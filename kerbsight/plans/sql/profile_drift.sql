@@ -7,7 +7,8 @@ WITH earlier AS (
     GROUP BY ALL
 ),
 recent AS (
-    SELECT *, avg(is_occupied) OVER (PARTITION BY road_segment_id, hour, day_of_week) AS recent_ratio
+    SELECT
+        *, avg(is_occupied) OVER (PARTITION BY road_segment_id, hour, day_of_week) AS recent_ratio
     FROM labelled_rows
     WHERE observed_at >= '2025-05-01'
 )

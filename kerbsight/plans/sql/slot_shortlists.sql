@@ -4,7 +4,8 @@ WITH profile AS (FROM occupancy_profile)
 SELECT
     hour,
     day_of_week,
-    (row_number() OVER (PARTITION BY hour, day_of_week ORDER BY score, road_segment_id))::INTEGER AS rank_no,
+    (row_number() OVER (PARTITION BY hour, day_of_week ORDER BY score, road_segment_id))::INTEGER
+        AS rank_no,
     road_segment_id,
     score AS historical_occupancy_ratio,
     is_fallback

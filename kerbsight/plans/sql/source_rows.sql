@@ -11,8 +11,9 @@ SELECT
     'road_features', row_no, road_segment_id, NULL,
     list_zip(
         [
-            'road_segment_id', 'commercial', 'residential', 'transportation', 'schools', 'eventsites',
-            'restaurant', 'shopping', 'office', 'supermarket', 'num_off_street_parking', 'off_street_capa'
+            'road_segment_id', 'commercial', 'residential', 'transportation', 'schools',
+            'eventsites', 'restaurant', 'shopping', 'office', 'supermarket',
+            'num_off_street_parking', 'off_street_capa'
         ],
         list_value(UNPACK(regexp_replace(COLUMNS(* EXCLUDE (row_no))::VARCHAR, '^-0.0$', '0.0')))),
     NULL

@@ -6,7 +6,8 @@ SELECT
     max(received_at) AS last_received_at,
     CASE
         WHEN segment_number IS NULL THEN 'not_a_number'
-        WHEN segment_number NOT IN (SELECT road_segment_id FROM valid_observations) THEN 'no_observation'
+        WHEN segment_number NOT IN (SELECT road_segment_id FROM valid_observations)
+            THEN 'no_observation'
         WHEN segment_number NOT IN (SELECT road_segment_id FROM valid_roads) THEN 'no_road_row'
         WHEN segment_number NOT IN (SELECT road_segment_id FROM training_table) THEN 'no_weather'
         ELSE 'only_test_rows'

@@ -6,6 +6,7 @@ SELECT
     coalesce(historical_occupancy_ratio, 0.5) AS score,
     historical_occupancy_ratio IS NULL AS is_fallback
 FROM (
-    FROM (SELECT DISTINCT road_segment_id FROM profile), range(24) AS h (hour), range(1, 8) AS d (day_of_week)
+    FROM (SELECT DISTINCT road_segment_id FROM profile),
+        range(24) AS h (hour), range(1, 8) AS d (day_of_week)
 )
 LEFT JOIN profile USING (road_segment_id, hour, day_of_week)

@@ -107,18 +107,20 @@ class Ledger:
         batch.folder = target
 
     def _path(self, kind: str, number: int) -> str:
-        return f"{self.folder}/{kind}-{number:06d}"
+        return storage.numbered_folder(self.folder, kind, number)
 
     def _parts(self, as_of: int | None = None) -> list[str]:
         """The folders that make up the tables, in order: the last snapshot, and later batches."""
-        names = [
-            name
-            for name in storage.list_names(self.spark, self.folder)
-            if re.fullmatch(r"(batch|snapshot)-\d+", name) and (as_of is None or _number(name) <= as_of)
-        ]
-        names.sort(key=lambda name: (_number(name), name.startswith("snapshot")))
-        snapshots = [at for at, name in enumerate(names) if name.startswith("snapshot")]
-        return names[max(snapshots, default=0) :]
+        names = storage.list_names(self.spark, self.folder)
+        committed = [name for name in names if re.fullmatch(r"(batch|snapshot)-\d+", name)]
+        parts: list[str] = []
+        for name in sorted(committed, key=lambda name: (_number(name), name)):
+            if as_of is not None and _number(name) > as_of:
+                break
+            if name.startswith("snapshot"):
+                parts.clear()
+            parts.append(name)
+        return parts
 
 
 @dataclass

@@ -8,7 +8,6 @@ The highest version is the one in use. Older ones stay readable for jobs that ha
 """
 
 import json
-import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -71,7 +70,8 @@ class ModelStore:
     def record_failure(self, started_at: datetime, error: Exception) -> None:
         """Enter a training run that published nothing in the log."""
         record = {**_run_record(started_at, utc_now(), "failed"), "error_text": str(error)}
-        with storage.atomic_folder(self.spark, f"{self.folder}/failure-{record['run_id']}") as draft:
+        folder = storage.numbered_folder(self.folder, "failure", record["run_id"])
+        with storage.atomic_folder(self.spark, folder) as draft:
             storage.write_text(self.spark, f"{draft}/{_MANIFEST}", json.dumps(record))
 
     def version(self, number: int | None = None) -> Version:
@@ -114,11 +114,10 @@ class ModelStore:
         return self.spark.read.schema(RUN_SCHEMA).json(pattern)
 
     def _numbers(self) -> list[int]:
-        names = storage.list_names(self.spark, self.folder)
-        return sorted(int(hit[1]) for name in names if (hit := re.fullmatch(r"version-(\d+)", name)))
+        return storage.folder_numbers(self.spark, self.folder, "version")
 
     def _path(self, number: int) -> str:
-        return f"{self.folder}/version-{number:06d}"
+        return storage.numbered_folder(self.folder, "version", number)
 
     def _profile(self, number: int) -> DataFrame:
         return self.spark.read.parquet(f"{self._path(number)}/profile")

@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make an empty folder that lasts until the enclosing `scope`, or else the application, ends."""
+    """Make an empty folder that lasts as long as the enclosing `scope`, or the application."""
     enclosing = _scope_folder.get()
     folder = f"{enclosing or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     file_system, location = storage.resolve(spark, folder)

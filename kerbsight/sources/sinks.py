@@ -1,28 +1,32 @@
-"""Writers for results that a rerun replaces."""
+"""Results that a rerun replaces.
 
-import re
+    <output>/run-000002/part-*
+
+The highest run is the result. `mode("overwrite")` would delete the earlier one before the new one
+exists, along with anything else at a mistyped path. Here the new run takes over in one step once it
+is complete, a failed one changes nothing, and the storage's retention policy removes old ones.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbsight.errors import OutputError
+from kerbsight.errors import SourceError
 from kerbsight.sources import storage
 
-_SPARK_OUTPUT = re.compile(r"part-.*|\..*\.crc|_SUCCESS|_temporary")
 
-
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, output: str) -> DataFrame:
     """Write `rows` as Parquet in place of an earlier result, and return them as read back."""
     spark = rows.sparkSession
-    _require_replaceable(spark, path)
-    rows.write.parquet(path, mode="overwrite")
+    path = _add_run(spark, output, rows.write.mode("append").parquet)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def replace_json(rows: DataFrame, path: str) -> None:
-    """Write one JSON object per row, null members included, in place of an earlier result."""
-    _require_replaceable(rows.sparkSession, path)
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+def replace_json(rows: DataFrame, output: str) -> str:
+    """Like `replace_table`, as one JSON object per row with its null members; returns the path."""
+    writer = rows.write.mode("append").option("ignoreNullFields", False)
+    return _add_run(rows.sparkSession, output, writer.json)
 
 
 def as_json(rows: DataFrame) -> Column:
@@ -30,8 +34,22 @@ def as_json(rows: DataFrame) -> Column:
     return F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
-    """Keep a mistyped output path from wiping a folder that is not a job's result."""
-    for name in storage.list_names(spark, path):
-        if not _SPARK_OUTPUT.fullmatch(name):
-            raise OutputError(f"refusing to replace {path}: {name} is not part of an earlier result")
+def result_path(spark: SparkSession, output: str) -> str:
+    """The folder with the files of the current result in `output`."""
+    runs = storage.folder_numbers(spark, output, "run")
+    if not runs:
+        raise SourceError(f"{output} holds no result")
+    return storage.numbered_folder(output, "run", runs[-1])
+
+
+def read_result(spark: SparkSession, output: str) -> DataFrame:
+    """The current Parquet result in `output`."""
+    return spark.read.parquet(result_path(spark, output))
+
+
+def _add_run(spark: SparkSession, output: str, write: Callable[[str], None]) -> str:
+    number = max(storage.folder_numbers(spark, output, "run"), default=0) + 1
+    path = storage.numbered_folder(output, "run", number)
+    with storage.atomic_folder(spark, path) as draft:
+        write(draft)
+    return path

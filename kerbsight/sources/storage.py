@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -31,6 +32,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def numbered_folder(parent: str, kind: str, number: int) -> str:
+    """A path such as `parent/version-000002`."""
+    return f"{parent}/{kind}-{number:06d}"
+
+
+def folder_numbers(spark: SparkSession, parent: str, kind: str) -> list[int]:
+    """The numbers of the numbered folders of one kind, ascending."""
+    matches = (re.fullmatch(rf"{kind}-(\d+)", name) for name in list_names(spark, parent))
+    return sorted(int(match[1]) for match in matches if match)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     file_system, location = resolve(spark, folder)
@@ -70,7 +82,8 @@ def atomic_folder(spark: SparkSession, target: str) -> Iterator[str]:
     file_system.mkdirs(location)
     try:
         yield draft
-        moved = not exists(spark, target) and file_system.rename(location, resolve(spark, target)[1])
+        _, destination = resolve(spark, target)
+        moved = not file_system.exists(destination) and file_system.rename(location, destination)
         # Renaming onto a folder that has appeared meanwhile moves the draft inside that folder.
         if not moved or exists(spark, f"{target}/{draft_name}"):
             raise OutputError(f"{target} was written by another job in the meantime")

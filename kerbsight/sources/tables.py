@@ -56,7 +56,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_feed(spark: SparkSession, feed: Feed, path: str, file_format: str = "parquet") -> DataFrame:
+def read_feed(
+    spark: SparkSession, feed: Feed, path: str, file_format: str = "parquet"
+) -> DataFrame:
     """The raw rows of one source. Fails with an error that names a missing path or column."""
     rows = READERS[file_format](spark, feed, path)
     present = set(rows.columns)

@@ -1,7 +1,8 @@
 """Answering a stream of requests while new models are being published."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
+from functools import lru_cache
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from kerbsight.sources.ledger import Table
 from kerbsight.sources.model_store import ModelStore, Version
 from kerbsight.streaming.runner import Trigger, start_stream
 
+_OPEN_VERSIONS = 8
+
 
 class ResponseTable(StoredTable):
     """One response per request, with the version of the model that gave it."""
@@ -50,18 +53,23 @@ def answer_stream(
     if not as_received:
         store.version()
 
+    @lru_cache(maxsize=_OPEN_VERSIONS)
+    def answerer(number: int | None) -> Callable[[DataFrame], DataFrame]:
+        if number is None:
+            return answer_not_ready
+        return _recommender(store, number, ledger.folder).answer
+
     def apply(rows: DataFrame, batch_no: int) -> None:
         if ledger.has_batch(batch_no):
             return
-        groups = _by_version(rows, store.versions()) if as_received else [(store.version().number, rows)]
+        if as_received:
+            groups = _by_version(rows, store.versions())
+        else:
+            groups = [(store.version().number, rows)]
         with ledger.batch(batch_no) as batch:
             for number, group in groups:
                 checked = check_requests(group.withColumn("version", F.lit(number).cast("int")))
-                if number is None:
-                    responses = answer_not_ready(checked)
-                else:
-                    responses = _recommender(store, number, ledger.folder).answer(checked)
-                batch.write(ResponseTable.table, responses)
+                batch.write(ResponseTable.table, answerer(number)(checked))
 
     return start_stream(requests, ledger, apply, trigger)
 
@@ -88,7 +96,7 @@ def _recommender(store: ModelStore, number: int, output: str) -> Recommender:
 
     Later micro-batches, also after a restart, only join to these tables and never run the forest.
     """
-    spark, folder = store.spark, f"{output}/_serving/version-{number:06d}"
+    spark, folder = store.spark, storage.numbered_folder(f"{output}/_serving", "version", number)
     if not storage.exists(spark, folder):
         with storage.atomic_folder(spark, folder) as draft:
             recommender = Recommender.with_shared_context(store.load(number))

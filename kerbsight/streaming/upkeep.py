@@ -15,12 +15,16 @@ from kerbsight.schemas import OBSERVATIONS, WEATHER
 from kerbsight.streaming.runner import Trigger, start_stream
 
 
-def keep_weather(readings: DataFrame, table: WeatherTable, trigger: Trigger = None) -> StreamingQuery:
+def keep_weather(
+    readings: DataFrame, table: WeatherTable, trigger: Trigger = None
+) -> StreamingQuery:
     """Keep a clean, repeat-free weather table from a stream of raw readings."""
     return start_stream(readings, table.ledger, lambda rows, _: table.add(rows), trigger)
 
 
-def keep_training_table(raw: Sources, table: TrainingTable, trigger: Trigger = None) -> StreamingQuery:
+def keep_training_table(
+    raw: Sources, table: TrainingTable, trigger: Trigger = None
+) -> StreamingQuery:
     """Keep the training table current from streams of counts and weather and a table of roads.
 
     Either stream may be ahead. A row is appended as soon as its last part has arrived.
@@ -51,6 +55,8 @@ def keep_profile(raw: Sources, table: ProfileTable, trigger: Trigger = None) ->
     return start_stream(raw.observations, table.ledger, apply, trigger)
 
 
-def keep_traffic(messages: DataFrame, table: TrafficTable, trigger: Trigger = None) -> StreamingQuery:
+def keep_traffic(
+    messages: DataFrame, table: TrafficTable, trigger: Trigger = None
+) -> StreamingQuery:
     """Keep hourly counts of calls from a queue that may deliver a message more than once."""
     return start_stream(messages, table.ledger, lambda rows, _: table.add(rows), trigger)

@@ -114,7 +114,8 @@ def indexed(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def sources(spark: SparkSession, rows: Rows) -> Sources:
-    return Sources(*(table(spark, raw_schema(feed), indexed(part)) for feed, part in zip(FEEDS, rows)))
+    parts = zip(FEEDS, rows)
+    return Sources(*(table(spark, raw_schema(feed), indexed(part)) for feed, part in parts))
 
 
 def write_parquet(path: Path, schema: str, rows: Iterable[Sequence]) -> str:

@@ -1,11 +1,12 @@
 import random
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
-from kerbsight.errors import OutputError, SourceError
+from kerbsight.errors import SourceError
 from kerbsight.jobs.preparation import build_training_table, quarantine_rejected
-from kerbsight.operators.audit import rejections, reporting_segments
+from kerbsight.operators.audit import near_misses, rejections, reporting_segments
 from kerbsight.operators.cleaning import training_table, valid_rows
 from kerbsight.schemas import OBSERVATIONS, WEATHER
 from kerbsight.sources.tables import SourcePaths
@@ -16,8 +17,8 @@ from tests.comparison import assert_same_rows, physical_plan
 
 def test_counts_must_each_fit_the_capacity_but_need_not_add_up(spark):
     kept = [count(occupied=a, available=b) for a, b in [(0, 5), (5, 0), (5, 5), (0, 0)]]
-    lost = [count(occupied=a, available=b) for a, b in [(-1, 2), (2, -1), (6, 0), (0, 6), (None, 0)]]
-    raw = sources(spark, Rows(kept + lost + kept)).observations
+    lost = [count(occupied=a, available=b) for a, b in [(-1, 2), (2, -1), (6, 0), (0, 6)]]
+    raw = sources(spark, Rows([*kept, *lost, *kept, count(occupied=None)])).observations
     assert_same_rows(valid_rows(raw, OBSERVATIONS), kept)
 
 
@@ -79,11 +80,16 @@ def test_a_source_without_a_required_column_is_named(spark, tmp_path):
         build_training_table(spark, swapped, str(tmp_path / "table"))
 
 
-def test_a_folder_that_is_no_earlier_result_is_not_replaced(spark, tmp_path):
-    paths = SourcePaths.in_folder(builders.write_data_folder(tmp_path, Rows()))
-    with pytest.raises(OutputError):
-        build_training_table(spark, paths, str(tmp_path))
-    assert (tmp_path / "groundtruth.parquet").exists()
+def test_a_near_miss_is_at_most_the_tolerance_away_on_either_side(spark):
+    limit, step = timedelta(minutes=1), timedelta(microseconds=1)
+    distances = [sign * size for sign in (1, -1) for size in (step, limit, limit + step, 2 * limit)]
+    cases = list(enumerate(product([FRIDAY - step, FRIDAY, FRIDAY + limit / 2], distances)))
+    rows = Rows(
+        counts=[count(-1), *(count(segment, at) for segment, (at, _) in cases)],
+        readings=[reading(-1), *(reading(segment, at + away) for segment, (at, away) in cases)],
+    )
+    expected = [(segment, 1, int(abs(away) <= limit)) for segment, (_, away) in cases]
+    assert_same_rows(near_misses(sources(spark, rows)), expected)
 
 
 def test_quarantine_keeps_every_column_of_a_rejected_row(spark, tmp_path):

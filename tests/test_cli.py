@@ -4,12 +4,17 @@ import pytest
 
 from kerbsight.cli import STORED_TABLES, main
 from kerbsight.schemas import FEEDS, MESSAGE_SCHEMA, REQUEST_SCHEMA
+from kerbsight.sources.sinks import read_result, result_path
 from tests import builders
 from tests.builders import FRIDAY
 
 ROWS = builders.town(segments=3, counts=40)
 FOREST = "--trees 2 --depth 2"
-PATHS = "--groundtruth {0}/groundtruth --road-features {0}/road_features --weather-features {0}/weather_features"
+PATHS = (
+    "--groundtruth {0}/groundtruth --road-features {0}/road_features "
+    "--weather-features {0}/weather_features"
+)
+REQUESTS = "--input {inputs}/requests"
 PARQUET, CSV = PATHS.format("{inputs}/parquet"), PATHS.format("{inputs}/csv")
 
 
@@ -41,7 +46,7 @@ def test_status_turns_ready_after_a_refresh(run, capsys):
 
 
 def test_a_single_request_is_answered_as_json(run, capsys):
-    assert run("ask --model-dir {model} 3 2025-07-04T08:30 --profile standard --assume temp_c=5") == 0
+    assert run("ask --model-dir {model} 3 2025-07-04 --profile standard --assume temp_c=5") == 0
     response = json.loads(capsys.readouterr().out)
     assert response["road_segment_id"] == "3" and len(response["top_alternatives"]) == 5
 
@@ -57,13 +62,13 @@ def test_an_expected_failure_is_a_message_and_an_exit_code(run, caplog):
         (f"load-exports {CSV}", "road_features", 3),
         (f"quarantine {PARQUET} --deliveries {{inputs}}/csv", "groundtruth", 40),
         (f"backtest {PARQUET} {FOREST} --cutoff 2026-01-01", "", 0),
-        ("answer --model-dir {model} --input {inputs}/requests", "", 5),
-        ("forecast-week --model-dir {model} --week-start 2025-06-30", "", 14 * 168),
+        (f"answer --model-dir {{model}} {REQUESTS}", "", 5),
+        ("forecast-week --model-dir {model} --week-start 2025-06-30", "2025-06-30", 14 * 168),
     ],
 )
 def test_batch_commands_write_their_result(spark, run, tmp_path, line, result, row_count):
     assert run(line + " --output {out}") == 0
-    assert spark.read.parquet(str(tmp_path / "out" / result)).count() == row_count
+    assert read_result(spark, str(tmp_path / "out" / result)).count() == row_count
 
 
 def test_commands_can_be_chained(spark, run, tmp_path):
@@ -71,9 +76,9 @@ def test_commands_can_be_chained(spark, run, tmp_path):
     assert run("score --model-dir {model} --input {out}/table --output {out}/scored") == 0
     assert run("answer-json --model-dir {model} --input {inputs}/messages --output {out}/json") == 0
     assert run("report valid_roads {town} --save-to {out}/roads") == 0
-    assert spark.read.parquet(f"{tmp_path}/out/scored").count() == 40
-    assert spark.read.json(f"{tmp_path}/out/json").first().status_code == 422
-    assert spark.read.parquet(f"{tmp_path}/out/roads").count() == 14
+    assert read_result(spark, f"{tmp_path}/out/scored").count() == 40
+    assert spark.read.json(result_path(spark, f"{tmp_path}/out/json")).first().status_code == 422
+    assert read_result(spark, f"{tmp_path}/out/roads").count() == 14
 
 
 @pytest.mark.parametrize(
@@ -87,8 +92,8 @@ def test_commands_can_be_chained(spark, run, tmp_path):
         (f"stream-training-table {PARQUET} --once", "training-table"),
         (f"stream-profile {PARQUET} --once", "profile"),
         ("stream-traffic --input {inputs}/messages --once", "traffic"),
-        ("stream-answers --model-dir {model} --input {inputs}/requests --once", "responses"),
-        (f"serve {PARQUET} {FOREST} --model-dir {{out}}-m --input {{inputs}}/requests --once", "responses"),
+        (f"stream-answers --model-dir {{model}} {REQUESTS} --once", "responses"),
+        (f"serve {PARQUET} {FOREST} --model-dir {{out}}-model {REQUESTS} --once", "responses"),
     ],
 )
 def test_stored_tables_are_filled_and_can_be_compacted(spark, run, tmp_path, line, kind):

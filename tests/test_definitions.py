@@ -10,7 +10,7 @@ from tests import awkward, builders
 from tests.comparison import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
-DEFINED = [name for name in QUERIES if files("kerbsight.plans").joinpath(f"sql/{name}.sql").is_file()]
+DEFINED = [name for name in QUERIES if (files("kerbsight.plans") / f"sql/{name}.sql").is_file()]
 
 # One query for each place that chooses between a broadcast and a salted join.
 WITH_LOOKUPS = [

@@ -11,6 +11,7 @@ from kerbsight.operators.cleaning import training_table
 from kerbsight.operators.csv_lines import type_lines
 from kerbsight.schemas import FEEDS, OBSERVATIONS, TRAINING_COLUMNS, WEATHER
 from kerbsight.sources.exports import read_delivery, read_export
+from kerbsight.sources.sinks import read_result
 from kerbsight.sources.tables import SourcePaths
 from tests import builders
 from tests.builders import FRIDAY, NAN, Rows, count, reading, road, write_export
@@ -50,7 +51,7 @@ def typed(spark, feed, lines):
 
 
 def write_exports(folder, rows: Rows) -> SourcePaths:
-    paths = (write_export(folder / f"{feed.name}.csv", feed, part) for feed, part in zip(FEEDS, rows))
+    paths = map(write_export, (folder / f"{feed.name}.csv" for feed in FEEDS), FEEDS, rows)
     return SourcePaths(*paths, format="csv")
 
 
@@ -70,14 +71,15 @@ def test_only_decimal_numbers_and_nan_are_doubles(spark):
 
 
 def test_files_may_have_windows_line_ends_and_lie_in_subfolders(spark, tmp_path):
-    write_export(tmp_path / "a.csv", OBSERVATIONS, [f"0,1,{AT},5,2,3\r", "", f"0,3,{AT},5,2,3\x1f4"])
+    lines = [f"0,1,{AT},5,2,3\r", "", f"0,3,{AT},5,2,3\x1f4"]
+    write_export(tmp_path / "a.csv", OBSERVATIONS, lines)
     write_export(tmp_path / "later" / "b.csv", OBSERVATIONS, [count(2)])
     rows = read_export(spark, OBSERVATIONS, str(tmp_path))
     assert_same_rows(rows, [(0, *count(1)), (0, *count(2))])
 
 
 def test_delivery_time_comes_from_the_folder_or_else_the_file(spark, tmp_path):
-    write_export(tmp_path / "delivered_at=2025-03-09T02-30-00.5" / "a.csv", OBSERVATIONS, [count(1)])
+    write_export(tmp_path / "delivered_at=2025-03-09T02-30-00.5/a.csv", OBSERVATIONS, [count(1)])
     plain = write_export(tmp_path / "b.csv", OBSERVATIONS, [count(2)])
     os.utime(plain, (0, FRIDAY.replace(tzinfo=UTC).timestamp()))
     rows = read_delivery(spark, OBSERVATIONS, str(tmp_path))
@@ -98,8 +100,15 @@ def test_loading_accounts_for_every_line_and_a_rerun_replaces_the_tables(spark,
             ("weather_features", 1, 0, 1, 0, 0),
         ],
     )
-    assert_same_rows(spark.read.parquet(f"{output}/groundtruth"), [count(), count(occupied=-1)])
-    assert spark.read.parquet(f"{output}/road_features").isEmpty()
+    assert_same_rows(read_result(spark, f"{output}/groundtruth"), [count(), count(occupied=-1)])
+    assert read_result(spark, f"{output}/road_features").isEmpty()
+
+
+def test_feeds_without_any_file_count_zero(spark, tmp_path):
+    (tmp_path / "empty").mkdir()
+    paths = SourcePaths(*[str(tmp_path / "empty")] * 3)
+    report = load_exports(spark, paths, str(tmp_path / "clean"))
+    assert_same_rows(report, [(feed.name, 0, 0, 0, 0, 0) for feed in FEEDS])
 
 
 def test_a_missing_source_stops_loading_before_anything_is_written(spark, tmp_path):

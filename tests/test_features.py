@@ -2,6 +2,7 @@ import hashlib
 import math
 from bisect import bisect_left, bisect_right
 from datetime import datetime, timedelta
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_root):
     columns = features.encode_train(spark, data_dir).toArrow().to_pydict()
     ordered = {name: sorted(columns[name]) for name in FEATURES}
     quantiles = features.feature_quantiles(spark, data_dir).collect()
-    assert {row[:2] for row in quantiles} == {(name, pct) for name in FEATURES for pct in PERCENTILES}
+    assert {row[:2] for row in quantiles} == set(product(FEATURES, PERCENTILES))
     for name, pct, value in quantiles:
         values = ordered[name]
         rank, slack = len(values) * pct / 100, len(values) / 1000 + 1

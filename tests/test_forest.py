@@ -90,11 +90,11 @@ def test_forest_and_ratio_are_measured_on_both_sides(fold, forecaster):
 
 
 def test_the_default_context_replaces_weather_and_roads_only(fold, forecaster):
-    rows = fold.encoded_held_out.withColumn("own", F.struct(*FEATURES))
-    for row in experiments.real_against_default_context(rows, forecaster.forest).take(20):
+    rows, forest = fold.encoded_held_out.withColumn("own", F.struct(*FEATURES)), forecaster.forest
+    for row in experiments.real_against_default_context(rows, forest).take(20):
         own = row.own.asDict()
-        assert row.probability_real == forest_probability(forecaster.forest, own)
-        assert row.probability_default == forest_probability(forecaster.forest, own | DEFAULT_CONTEXT)
+        assert row.probability_real == forest_probability(forest, own)
+        assert row.probability_default == forest_probability(forest, own | DEFAULT_CONTEXT)
 
 
 def test_models_of_all_ages_are_tested_on_the_same_rows(town):
@@ -117,7 +117,8 @@ def test_tuning_picks_the_best_forest_without_the_test_rows(town):
     assert tuning.held_out.where("bucket NOT BETWEEN 6400 AND 7999").isEmpty()
     candidates = [ForestSettings(1, 1), SMALL_FOREST]
     report = experiments.compare_forests(tuning, candidates)
-    expected = [(each.num_trees, held_out_auc(tuning, each), each == SMALL_FOREST) for each in candidates]
+    weak, strong = (held_out_auc(tuning, settings) for settings in candidates)
+    expected = [(1, weak, False), (SMALL_FOREST.num_trees, strong, True)]
     assert_same_rows(report.select("num_trees", "forest_auc", "is_best"), expected)
 
 
@@ -130,10 +131,10 @@ def test_of_equally_good_forests_the_smallest_is_best(fold):
 def test_elimination_keeps_the_strongest_features_in_their_order(fold, forecaster):
     strongest = list(forecaster.forest.ranked_importances())[:3]
     kept = tuple(name for name in FEATURES if name in strongest)
-    expected = [
-        (number, len(names), ",".join(names), held_out_auc(fold, replace(SMALL_FOREST, features=names)))
-        for number, names in enumerate([FEATURES, kept], start=1)
-    ]
+    expected = []
+    for number, names in enumerate([FEATURES, kept], start=1):
+        auc = held_out_auc(fold, replace(SMALL_FOREST, features=names))
+        expected.append((number, len(names), ",".join(names), auc))
     report = experiments.eliminate_features(fold, step=15, settings=SMALL_FOREST)
     assert_same_rows(report.drop("test_rows"), expected)
 
@@ -149,5 +150,5 @@ def test_scrambling_equals_scoring_every_row_with_its_donors_value(fold, forecas
     dealt = experiments.with_donors(rows, FEATURES, rows.count())
     assert_same_rows(dealt.select("donor"), dealt.select("own"))
     for name in (RATIO, "precip_mm"):
-        scrambled = dealt.withColumn(name, F.col("donor")[FEATURES.index(name)])
-        assert drops[name].shuffled_auc == pytest.approx(pairwise_auc(scored(forest.score(scrambled))))
+        scrambled = forest.score(dealt.withColumn(name, F.col("donor")[FEATURES.index(name)]))
+        assert drops[name].shuffled_auc == pytest.approx(pairwise_auc(scored(scrambled)))

@@ -27,7 +27,12 @@ DELIVERED = Rows(
     readings=[reading(2, LAST_YEAR), reading(4), reading(4)],
 )
 # A corrected count, late weather, a changed road row and a new segment.
-ADDED = [(1, True, False, False), (2, False, False, True), (3, False, True, False), (4, *[True] * 3)]
+ADDED = [
+    (1, True, False, False),
+    (2, False, False, True),
+    (3, False, True, False),
+    (4, True, True, True),
+]
 
 
 def delivered(rows, day: int):
@@ -110,9 +115,9 @@ def test_large_batches_in_any_order_reach_the_profile_of_a_rebuild(spark, tmp_pa
     assert_same_rows(table.read(), training_profile(labelled(training_table(sources(spark, rows)))))
 
     before = {row[:3]: row.row_count for row in table.read(as_of=1).collect()}
-    changes = table.changes(since=1).select(F.struct(*CELL), "row_count", "added_rows", "change_type")
+    columns = (F.struct(*CELL), "row_count", "added_rows", "change_type")
     kinds = set()
-    for cell, row_count, added_rows, kind in changes.collect():
+    for cell, row_count, added_rows, kind in table.changes(since=1).select(*columns).collect():
         assert added_rows == row_count - before.get(tuple(cell), 0)
         assert (kind == "inserted") == (tuple(cell) not in before)
         assert (kind == "unchanged") == (added_rows == 0)

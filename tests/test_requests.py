@@ -15,7 +15,7 @@ SEGMENTS = {
     "-0": 0,
     "0" * 40 + "7": 7,
     str(2**63 - 1): 2**63 - 1,
-    **dict.fromkeys([str(2**63), "7.0", "7 7", "７", " 7", "1e3", "+", "", "Mill Lane"]),
+    **dict.fromkeys([str(2**63), "7.0", "7 7", "７", "\u00a07", "1e3", "+", "", "Mill Lane"]),
 }
 TIMES = {
     "2025-07-04": datetime(2025, 7, 4),
@@ -75,9 +75,10 @@ def test_the_first_problem_is_reported_and_blanks_nothing(spark):
 
 def test_a_body_must_be_one_json_object_with_strings_and_counts_once(spark):
     blank = (None, None, None)
+    mistyped = [f'{{{VALID}, "driver_profile": {value}}}' for value in WRONG_TYPES]
     verdicts = {
         **BODIES,
-        **{f'{{{VALID}, "driver_profile": {value}}}': (*blank, "bad_type") for value in WRONG_TYPES},
+        **dict.fromkeys(mistyped, (*blank, "bad_type")),
         **dict.fromkeys(NOT_ONE_OBJECT, (*blank, "bad_json")),
     }
     messages = [(number, FRIDAY, payload) for number, payload in enumerate(verdicts)]

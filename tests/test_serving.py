@@ -2,7 +2,6 @@ from datetime import date, datetime, timedelta
 from functools import cache
 
 import pytest
-from pyspark.sql import functions as F
 
 from kerbsight.errors import NoModelError
 from kerbsight.jobs import serving
@@ -20,6 +19,7 @@ from kerbsight.schemas import (
     REQUEST_SCHEMA,
     SEGMENT,
 )
+from kerbsight.sources.sinks import read_result
 from tests import brute_force, builders
 from tests.builders import FRIDAY, Rows, numbered_requests, reading, road, table
 from tests.comparison import assert_same_rows, physical_plan
@@ -40,8 +40,8 @@ def friday_profile(spark, ratios: dict, id_type: str = "bigint"):
 
 def answers(profile, *fields):
     checked = check_requests(table(profile.sparkSession, REQUEST_SCHEMA, numbered_requests(fields)))
-    answered = Recommender.from_profile(profile).answer(checked)
-    return [tuple(row) for row in answered.orderBy("request_id").select("status", *ANSWER).collect()]
+    answered = Recommender.from_profile(profile).answer(checked).orderBy("request_id")
+    return [tuple(row) for row in answered.select("status", *ANSWER).collect()]
 
 
 def network_scorer(forecaster, context_of):
@@ -50,12 +50,13 @@ def network_scorer(forecaster, context_of):
 
     @cache
     def scores(hour: int, day: int, month: int) -> dict[int, float]:
-        def features(segment: int) -> dict:
-            ratio = ratios.get((segment, hour, day), 0.5)
-            return context_of(segment) | {RATIO: ratio, "hour": hour, "day_of_week": day, "month": month}
+        slot = {"hour": hour, "day_of_week": day, "month": month}
 
-        known = {segment for segment, _, _ in ratios}
-        return {each: brute_force.forest_probability(forecaster.forest, features(each)) for each in known}
+        def score(segment: int) -> float:
+            features = context_of(segment) | slot | {RATIO: ratios.get((segment, hour, day), 0.5)}
+            return brute_force.forest_probability(forecaster.forest, features)
+
+        return {segment: score(segment) for segment in {cell[0] for cell in ratios}}
 
     return scores
 
@@ -75,12 +76,13 @@ def assert_answered_one_by_one(responses, requests, scores, weekday=lambda row:
 def test_the_best_target_still_gets_a_full_list_and_ties_go_by_number(spark):
     profile = friday_profile(spark, {5: 0.0} | dict.fromkeys(range(6, 18), 1.0))
     others = [(str(segment), 1.0) for segment in range(6, 16)]
-    found = answers(profile, *(("5", TIME, kind) for kind in ("active", "standard", "inactive", None)))
+    kinds = ("active", "standard", "inactive", None)
+    found = answers(profile, *(("5", TIME, kind) for kind in kinds))
     assert found == [("ok", 0.0, listed) for listed in (others, others[:5], None, None)]
 
 
 def test_a_lone_segment_has_an_empty_list_and_failed_requests_have_none(spark):
-    fields = [("001", TIME, "active"), ("2", TIME, "active"), ("x", TIME, "active"), ("2", "", None)]
+    fields = [*((segment, TIME, "active") for segment in ("001", "2", "x")), ("2", "", None)]
     assert answers(friday_profile(spark, {1: 0.03125}), *fields) == [
         ("ok", 0.0313, []),
         ("unknown_segment", None, None),
@@ -113,8 +115,8 @@ def test_forest_answers_equal_ranking_the_network_for_each_request(
     scores = network_scorer(forecaster, lambda _: DEFAULT_CONTEXT)
     assert_answered_one_by_one(responses, requests, scores)
 
-    rain = {"precip_mm": 5.0}
-    rerun = serving.answer_requests(model_dir, requests, str(tmp_path), context=rain, iso_weekday=True)
+    rain, output = {"precip_mm": 5.0}, str(tmp_path)
+    rerun = serving.answer_requests(model_dir, requests, output, context=rain, iso_weekday=True)
     scores = network_scorer(forecaster, lambda _: DEFAULT_CONTEXT | rain)
     assert_answered_one_by_one(rerun, requests, scores, lambda row: row.wall_time.isoweekday())
 
@@ -158,25 +160,27 @@ def test_an_outlook_scores_every_segment_and_hour_under_every_scenario(forecaste
         network_scorer(forecaster, lambda _, changed=changed: DEFAULT_CONTEXT | changed)
         for changed in scenarios.values()
     ]
-    expected = [
-        (segment, at, *(scores(at.hour, at.isoweekday() % 7 + 1, at.month)[segment] for scores in scorers))
-        for at in (start + timedelta(hours=offset) for offset in range(9))
-        for segment in range(1, 15)
-    ]
+    expected = []
+    for at in (start + timedelta(hours=offset) for offset in range(9)):
+        dry, wet = (scores(at.hour, at.isoweekday() % 7 + 1, at.month) for scores in scorers)
+        expected += [(segment, at, dry[segment], wet[segment]) for segment in range(1, 15)]
     outlook = hourly_outlook(forecaster, start, 9, scenarios)
     assert_same_rows(outlook.select(SEGMENT, "forecast_at", *scenarios), expected)
 
 
 def test_forecasting_a_week_again_leaves_other_weeks_alone(spark, model_dir, tmp_path):
-    weeks = [date(2025, 6, 30), date(2025, 7, 7)]
-    for week in (*weeks, weeks[0]):
-        serving.forecast_week(spark, model_dir, week, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path)).groupBy("week_start")
-    sizes = stored.agg(F.count(PROBABILITY), F.count_distinct("forecast_at"))
-    assert_same_rows(sizes, [(week, 14 * 168, 168) for week in weeks])
+    first, second, output = date(2025, 6, 30), date(2025, 7, 7), str(tmp_path)
+    dry = serving.forecast_week(spark, model_dir, first, output).collect()
+    other = serving.forecast_week(spark, model_dir, second, output).collect()
+    wet = serving.forecast_week(spark, model_dir, first, output, {"precip_mm": 5.0}).collect()
+    assert len(wet) == 14 * 168 and set(wet) != set(dry)
+    assert_same_rows(read_result(spark, f"{output}/{first}"), wet)
+    assert_same_rows(read_result(spark, f"{output}/{second}"), other)
 
 
-def test_a_saved_model_scores_rows_like_the_trained_one(model_dir, forecaster, fold, town, tmp_path):
+def test_a_saved_model_scores_rows_like_the_trained_one(
+    model_dir, forecaster, fold, town, tmp_path
+):
     forecasts = serving.score_observations(model_dir, training_table(town), str(tmp_path))
     expected = forecaster.forecast(fold.history.union(fold.held_out))
     assert_same_rows(forecasts, expected.select(*FORECAST_COLUMNS))

@@ -4,10 +4,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 
-from kerbsight.errors import KerbsightError, OutputError
+from kerbsight.errors import KerbsightError, OutputError, SourceError
 from kerbsight.sources import scratch
 from kerbsight.sources.ledger import Ledger, Table
+from kerbsight.sources.sinks import read_result, replace_table
 from tests.builders import table
 from tests.comparison import assert_same_rows
 
@@ -54,6 +56,19 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert all(on_disk(outside)) and not any(on_disk(inside))
 
 
+def test_a_rerun_replaces_a_result_only_if_it_succeeds_and_removes_nothing(spark, tmp_path):
+    output, bystander = str(tmp_path), tmp_path / "notes.txt"
+    bystander.touch()
+    with pytest.raises(SourceError):
+        read_result(spark, output)
+    replace_table(spark.range(5), output)
+    replace_table(spark.range(2), output)
+    with pytest.raises(PySparkException):
+        replace_table(spark.range(3, numPartitions=1).selectExpr("1 / (id - 2) AS id"), output)
+    assert_same_rows(read_result(spark, output), [(0,), (1,)])
+    assert bystander.exists()
+
+
 def test_batches_append_or_replace_and_earlier_states_stay_readable(ledger):
     assert ledger.last_batch() is None and ledger.read(EVENTS).isEmpty()
     commit(ledger, [(1, JUNE)], [("a", 1), ("b", 2)])
