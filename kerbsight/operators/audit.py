@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from kerbsight.frames import Sources, spread, union_all
 from kerbsight.functions.clock import epoch_micros
 from kerbsight.functions.rules import gaps, is_complete, is_full, is_plausible
-from kerbsight.operators.cleaning import usable_rows, valid_rows
+from kerbsight.operators.cleaning import (
+    by_moment,
+    usable_rows,
+    valid_rows,
+    valid_sources,
+    with_weather,
+)
 from kerbsight.operators.joins import lookup_join
 from kerbsight.schemas import (
     FEEDS,
@@ -64,7 +70,7 @@ def merge_losses(raw: Sources) -> DataFrame:
     with_road = F.when(roads > 0, observations).otherwise(0)
     kept = F.when(roads > 0, F.col("with_weather")).otherwise(0)
     multiplied = F.when(roads == 1, F.col("with_conflicting_weather")).otherwise(kept)
-    observed = _segment_tallies(raw.transform(usable_rows)).where(observations > 0)
+    observed = _segment_tallies(by_moment(raw)).where(observations > 0)
     return observed.select(
         SEGMENT,
         observations.alias("observations"),
@@ -79,31 +85,23 @@ def merge_losses(raw: Sources) -> DataFrame:
 def near_misses(raw: Sources, tolerance: timedelta = timedelta(minutes=1)) -> DataFrame:
     """Per segment: valid counts without weather, and how many have a reading within `tolerance`.
 
-    Time is cut into periods of that length. A count is near any reading of its own period, and can
-    otherwise only be near the last of the period before or the first of the one after. So it meets
-    one summary row, however densely its segment reports.
+    Time is cut into periods of that length, and each period's readings are reduced to the first
+    and the last. A count then meets at most three rows, however densely its segment reports.
     """
+    observations, _, weather = valid_sources(raw)
     width = tolerance // timedelta(microseconds=1)
     at = epoch_micros(F.col(OBSERVED_AT))
     period = at - F.pmod(at, F.lit(width))
-    readings = usable_rows(raw.weather, WEATHER).select(*MOMENT)
-    lost = valid_rows(raw.observations, OBSERVATIONS).join(
-        readings.distinct(), list(MOMENT), "left_anti"
-    )
-
-    shift = F.col("shift").cast("bigint")
-    offers = readings.select(
-        SEGMENT, at.alias("at"), period.alias("period"), F.explode(F.lit([-1, 0, 1])).alias("shift")
+    periods = usable_rows(raw.weather, WEATHER).groupBy(SEGMENT, period.alias("period")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last")
     )
-    nearby = offers.groupBy(SEGMENT, (F.col("period") + shift * width).alias("period"))
-    summaries = nearby.agg(
-        F.max(F.when(shift >= 0, F.col("at"))).alias("last_so_far"),
-        F.min(F.when(shift < 0, F.col("at"))).alias("first_after"),
-    )
-    is_near = (F.col("last_so_far") >= at - width) | (F.col("first_after") <= at + width)
-    compared = lost.withColumn("period", period).join(summaries, [SEGMENT, "period"], "left")
-    return compared.groupBy(SEGMENT).agg(
-        F.count("*").alias("without_weather"), F.count_if(is_near).alias("near_misses")
+    lost = with_weather(observations, weather, "left_anti")
+    probes = lost.withColumn("period", F.explode(F.array(period - width, period, period + width)))
+    is_near = (F.col("last") >= at - width) & (F.col("first") <= at + width)
+    compared = probes.join(periods, [SEGMENT, "period"], "left").groupBy(*lost.columns)
+    judged = compared.agg(F.bool_or(is_near).alias("is_near"))
+    return judged.groupBy(SEGMENT).agg(
+        F.count("*").alias("without_weather"), F.count_if("is_near").alias("near_misses")
     )
 
 
@@ -124,13 +122,13 @@ def doubtful_labels(raw_observations: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_keys(raw: DataFrame, feed: Feed) -> DataFrame:
+def conflicting_keys(valid: DataFrame, feed: Feed) -> DataFrame:
     """The keys with several valid rows, and the columns in which these disagree."""
     disagreements = [F.when(F.min(name) != F.max(name), name) for name in feed.measures]
-    keys = valid_rows(raw, feed).groupBy(*feed.key)
-    return keys.agg(
+    keys = valid.groupBy(*feed.key).agg(
         F.count("*").alias("variants"), F.concat_ws(",", *disagreements).alias("differing_columns")
-    ).where(F.col("variants") > 1)
+    )
+    return keys.where(F.col("variants") > 1)
 
 
 def column_gaps(raw: DataFrame) -> DataFrame:

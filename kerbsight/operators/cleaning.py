@@ -31,19 +31,28 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return usable_rows(raw, feed).distinct()
 
 
-def clean_sources(raw: Sources) -> Sources:
-    """The complete, distinct rows of each source, laid out for merging.
+def by_moment(raw: Sources) -> Sources:
+    """The complete rows of each source, with counts and weather partitioned alike by moment.
 
-    Counts and weather are shuffled once, by moment, which serves both their de-duplication and
-    their join. That would put a flood of rows for a single moment into one task, so if there is
-    one, copies are combined before they move and the join gets a shuffle of its own.
+    That one shuffle then serves de-duplication, the join, and any grouping by moment. It would put
+    a flood of rows for a single moment into one task, though. If there is one, the rows are left
+    where they are, so that each later step can combine copies before it moves them.
     """
-    observations, roads, weather = map(complete_rows, raw)
+    observations, roads, weather = complete = Sources(*map(complete_rows, raw))
     moments = raw.observations.select(_MOMENT_KEY).union(raw.weather.select(_MOMENT_KEY))
-    if not has_hot_key(complete_rows(moments), _MOMENT_KEY):
-        observations = observations.repartition(*_MOMENT_KEY)
-        weather = weather.repartition(*_MOMENT_KEY)
-    return Sources(observations.distinct(), roads.distinct(), weather.distinct())
+    if has_hot_key(complete_rows(moments), _MOMENT_KEY):
+        return complete
+    return Sources(observations.repartition(*_MOMENT_KEY), roads, weather.repartition(*_MOMENT_KEY))
+
+
+def clean_sources(raw: Sources) -> Sources:
+    """The complete, distinct rows of each source, laid out for merging."""
+    return Sources(*(rows.distinct() for rows in by_moment(raw)))
+
+
+def valid_sources(raw: Sources) -> Sources:
+    """The valid rows of each source, laid out for merging."""
+    return clean_sources(raw).transform(plausible_rows)
 
 
 def with_weather(observations: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
@@ -71,4 +80,4 @@ def merge(valid: Sources, keys_like: DataFrame) -> DataFrame:
 
 def training_table(raw: Sources) -> DataFrame:
     """Clean the three sources and merge them into the table that all training starts from."""
-    return merge(clean_sources(raw).transform(plausible_rows), keys_like=raw.observations)
+    return merge(valid_sources(raw), keys_like=raw.observations)

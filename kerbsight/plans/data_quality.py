@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbsight.frames import Sources, union_all
 from kerbsight.jobs.preparation import quarantine_rejected
 from kerbsight.operators import audit
+from kerbsight.operators.cleaning import valid_sources
 from kerbsight.plans import inputs
 from kerbsight.schemas import MOMENT, OBSERVATIONS, ROW_NO
 from kerbsight.sources.scratch import new_folder
@@ -41,7 +42,8 @@ def doubtful_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that still have differing rows after cleaning; these multiply training rows."""
-    conflicts = _stacked(inputs.sources(spark, data_dir).transform(audit.conflicting_keys))
+    valid = valid_sources(inputs.sources(spark, data_dir))
+    conflicts = _stacked(valid.transform(audit.conflicting_keys))
     return conflicts.select("source_name", *MOMENT, "variants", "differing_columns")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbsight.errors import OutputError
+from kerbsight.errors import OutputError, SourceError
 from kerbsight.frames import empty_table
 from kerbsight.functions.clock import year_month
 from kerbsight.sources import scratch, storage
@@ -61,6 +61,8 @@ class Ledger:
         self, table: Table, *, months: Collection[int] | None = None, as_of: int | None = None
     ) -> DataFrame:
         """A table's rows: optionally only those of some months, or as they were after a batch."""
+        if as_of is not None and not self.has_batch(as_of):
+            raise SourceError(f"{self.folder} has no batch {as_of}")
         parts = self._parts(as_of)
         if not parts or (months is not None and not months):
             return empty_table(self.spark, table.schema)

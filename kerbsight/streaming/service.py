@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,13 +39,6 @@ class Retrainer:
             refresh_model(self.spark, self.paths, self.model_dir, self.settings)
             self.trained_on = files
 
-    def try_refresh(self) -> None:
-        """Retrain if need be. A failure is reported, and the next call tries again."""
-        try:
-            self.refresh()
-        except Exception:
-            log.exception("Retraining failed; the previous version keeps answering")
-
 
 @dataclass(frozen=True)
 class Service:
@@ -52,9 +46,11 @@ class Service:
 
     answering: StreamingQuery
     retraining: StreamingQuery
+    stopping: Event
 
     def stop(self) -> None:
         """Stop both. Whatever they had not committed is done again after the next start."""
+        self.stopping.set()
         self.retraining.stop()
         self.answering.stop()
 
@@ -85,10 +81,15 @@ def start_service(
     retrainer = Retrainer(spark, paths, model_dir, settings)
     retrainer.refresh()
     answering = answer_stream(model_dir, requests, output, trigger=trigger)
+    stopping = Event()
 
     def on_tick(*_: object) -> None:
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
-        retrainer.try_refresh()
+        try:
+            retrainer.refresh()
+        except Exception:
+            if not stopping.is_set():
+                log.exception("Retraining failed; the previous version answers until the next try")
 
     ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     retraining = (
@@ -96,4 +97,4 @@ def start_service(
         .trigger(processingTime=retrain_every)
         .start(checkpointLocation=scratch.new_folder(spark, "retraining-ticks"))
     )
-    return Service(answering, retraining)
+    return Service(answering, retraining, stopping)

@@ -1,5 +1,6 @@
 """Every query with an exact result is compared with its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -45,23 +46,31 @@ def empty_dir(tmp_path_factory):
     return builders.write_data_folder(tmp_path_factory.mktemp("empty"), builders.Rows(), **others)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark, data_root, awkward_dir):
+    """Starts the selected comparisons side by side, since a query on small tables uses one core."""
+    data_dir = awkward_dir if request.param == "awkward" else f"{data_root}/sf0.001"
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, name, data_dir) for name in names}
+
+
+def compare(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, definition(name), data_dir)
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "EvalPython"))
+    return result
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir)
+def test_against_sql(comparisons, name):
+    plan = physical_plan(comparisons[name].result())
+    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "EvalPython"))
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_on_the_paths_for_large_tables(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir)
+    compare(spark, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", [*FIXED_SIZES, *WITH_LOOKUPS, "feature_quantiles", "roc_curve"])

@@ -78,6 +78,8 @@ def test_batches_append_or_replace_and_earlier_states_stay_readable(ledger):
     assert_same_rows(ledger.read(EVENTS), [(1, JUNE), (2, JULY)])
     assert_same_rows(ledger.read(TOTALS), [("a", None), ("b", 2)])
     assert_same_rows(ledger.read(TOTALS, as_of=1), [("a", 1), ("b", 2)])
+    with pytest.raises(SourceError, match="no batch 3"):
+        ledger.read(TOTALS, as_of=3)
 
 
 def test_reading_by_month_opens_only_that_months_files(ledger):
