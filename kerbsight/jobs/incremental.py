@@ -36,7 +36,7 @@ from kerbsight.schemas import (
     Feed,
     schema_of,
 )
-from kerbsight.sources.ledger import Batch, Ledger, Table, months_of
+from kerbsight.sources.ledger import Batch, Ledger, Table
 from kerbsight.sources.scratch import materialize
 
 # The valid rows of each feed, which later arrivals are compared and combined with.
@@ -189,11 +189,10 @@ def _usable_deliveries(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _insert_unseen(batch: Batch, table: Table, arrived: DataFrame) -> DataFrame:
-    """Add the arrivals whose key the table lacks, and return them. Only their months are read."""
+    """Add the arrivals whose key the table lacks, and return them."""
     if batch.number > 0:
         arrived = materialize(arrived, "arrived")
-        months = months_of(arrived, table.time) if table.time else None
-        arrived = unseen_rows(arrived, batch.ledger.read(table, months=months), table.key)
+        arrived = unseen_rows(arrived, batch.ledger.read_days(table, like=arrived), table.key)
     batch.write(table, arrived)
     return batch.rows(table)
 
@@ -213,12 +212,9 @@ def _absorb_sources(batch: Batch, raw: Sources) -> DataFrame:
         return _insert_valid(batch, arrived[feed], feed)
 
     new = Sources(*map_concurrently(ledger.spark, insert, arrived))
-    # Counts and weather can only meet rows of their own month. A road row meets all months.
-    times = new.observations.select(OBSERVED_AT).union(new.weather.select(OBSERVED_AT))
-    months = months_of(times, OBSERVED_AT) if new.roads.isEmpty() else None
-    old = Sources(
-        ledger.read(_SOURCE_TABLES[OBSERVATIONS], months=months),
-        ledger.read(_SOURCE_TABLES[ROADS]),
-        ledger.read(_SOURCE_TABLES[WEATHER], months=months),
-    )
-    return added_training_rows(old, new)
+    if new.roads.isEmpty():
+        # Counts and weather can only meet rows of their own day, where a road row meets all days.
+        times = new.observations.select(OBSERVED_AT).union(new.weather.select(OBSERVED_AT))
+        old = (ledger.read_days(table, like=times) for table in _SOURCE_TABLES.values())
+        return added_training_rows(Sources(*old), new._replace(roads=new.roads.limit(0)))
+    return added_training_rows(Sources(*map(ledger.read, _SOURCE_TABLES.values())), new)

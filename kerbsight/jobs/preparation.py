@@ -83,7 +83,7 @@ def build_training_table(spark: SparkSession, paths: SourcePaths, output: str) -
         matched = pairs.observe(lost, F.count_if(~has_weather).alias("rows")).where(
             has_count & has_weather
         )
-        table = replace_table(with_roads(matched, roads, keys_like=raw.observations), output)
+        table = replace_table(with_roads(matched, roads, raw), output)
         row_count = table.count()
         # Spark abandons a join whose result proves empty, and its meters with it.
         counts = {

@@ -60,24 +60,24 @@ def with_weather(observations: DataFrame, weather: DataFrame, how: str = "inner"
     return observations.join(weather, _MOMENT_KEY, how)
 
 
-def with_roads(rows: DataFrame, roads: DataFrame, keys_like: DataFrame) -> DataFrame:
+def with_roads(rows: DataFrame, roads: DataFrame, raw: Sources) -> DataFrame:
     """Complete counts that have their weather with the road rows of their segment.
 
-    `keys_like` is a cheap table in which to look for busy segments.
+    How to join is decided from the `raw` sources, which can be read without a shuffle.
     """
-    merged = lookup_join(rows, roads, [SEGMENT], keys_like=keys_like)
+    merged = lookup_join(rows, roads, [SEGMENT], stand_ins=(raw.observations, raw.roads))
     return merged.select(*TRAINING_COLUMNS, *merged.drop(*TRAINING_COLUMNS).columns)
 
 
-def merge(valid: Sources, keys_like: DataFrame) -> DataFrame:
+def merge(valid: Sources, raw: Sources | None = None) -> DataFrame:
     """Give each count the weather of its moment and its segment's road measures.
 
     A count that lacks either is lost, and differing rows under one key multiply it. Weather comes
     first: that key spreads even a busy segment evenly, and the rows are still narrow.
     """
-    return with_roads(with_weather(valid.observations, valid.weather), valid.roads, keys_like)
+    return with_roads(with_weather(valid.observations, valid.weather), valid.roads, raw or valid)
 
 
 def training_table(raw: Sources) -> DataFrame:
     """Clean the three sources and merge them into the table that all training starts from."""
-    return merge(valid_sources(raw), keys_like=raw.observations)
+    return merge(valid_sources(raw), raw)

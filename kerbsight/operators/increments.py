@@ -1,7 +1,7 @@
 """What a batch of arrivals adds to stored tables that are far larger than it.
 
 While a batch's keys fit in a broadcast, stored rows are filtered where they are read, and only the
-few that the batch touches are shuffled. Larger batches get ordinary joins with the same result.
+few that the batch touches are shuffled. A larger batch is joined with the days that it touches.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,15 @@ from kerbsight.frames import Sources
 from kerbsight.operators.cleaning import merge, usable_rows, valid_rows
 from kerbsight.operators.context import greatest_row_per_segment
 from kerbsight.operators.joins import fits_broadcast
-from kerbsight.schemas import CELL, MOMENT, ROAD_MEASURES, ROW_NO, SEGMENT, TRAINING_COLUMNS
+from kerbsight.schemas import (
+    CELL,
+    MOMENT,
+    OBSERVED_AT,
+    ROAD_MEASURES,
+    ROW_NO,
+    SEGMENT,
+    TRAINING_COLUMNS,
+)
 from kerbsight.sources.scratch import materialize_sources
 
 NEW_FLAGS = ("new_observation", "new_road", "new_weather")
@@ -79,19 +87,24 @@ def _change_type(now: Column) -> Column:
 
 
 def _within_reach(old: Sources, new: Sources) -> Sources:
-    """Leave out the old rows that no new row can combine with, if that takes no shuffle."""
-    reach = {
-        "at_new_moment": new.observations.select(*MOMENT).union(new.weather.select(*MOMENT)),
-        "on_new_road": new.roads.select(SEGMENT),
-    }
-    if not all(map(fits_broadcast, reach.values())):
+    """Leave out old rows that no new row can combine with, as far as that takes no shuffle.
+
+    If the new rows have too many moments to broadcast, their calendar days stand in for these.
+    """
+    segments = new.roads.select(SEGMENT)
+    if not fits_broadcast(segments):
         return old
+    day = F.col(OBSERVED_AT).cast("date").alias("day")
+    moments = new.observations.select(*MOMENT).union(new.weather.select(*MOMENT))
+    times = moments if fits_broadcast(moments) else moments.select(day)
+    reach = {"at_new_time": times, "on_new_road": segments}
 
     def touched(rows: DataFrame) -> DataFrame:
+        marked = rows.select("*", day)
         for mark, keys in reach.items():
             marks = keys.distinct().withColumn(mark, F.lit(True))
-            rows = rows.join(F.broadcast(marks), keys.columns, "left")
-        return rows.where(F.coalesce(*reach)).drop(*reach)
+            marked = marked.join(F.broadcast(marks), keys.columns, "left")
+        return marked.where(F.coalesce(*reach)).select(*rows.columns)
 
     return Sources(touched(old.observations), old.roads, touched(old.weather))
 
@@ -103,5 +116,4 @@ def _combine(old: Sources, new: Sources) -> DataFrame:
             for before, added, flag in zip(old, new, NEW_FLAGS)
         )
     )
-    merged = merge(grown, keys_like=grown.observations)
-    return merged.where(F.greatest(*NEW_FLAGS)).select(*TRAINING_COLUMNS, *NEW_FLAGS)
+    return merge(grown).where(" OR ".join(NEW_FLAGS)).select(*TRAINING_COLUMNS, *NEW_FLAGS)

@@ -27,22 +27,23 @@ def lookup_join(
     how: str = "inner",
     *,
     row_bytes: int | None = None,
-    keys_like: DataFrame | None = None,
+    stand_ins: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Inner or left join of many rows, perhaps with hot keys, to a table with few rows per key.
 
-    The lookup is counted, so it should be cheap to compute. If it is small it is broadcast. If not,
-    the rows of each hot key are dealt over several tasks, which all get that key's lookup rows.
+    The lookup is counted, and broadcast if it is small. If not, the rows of each hot key are dealt
+    over several tasks, which all get that key's lookup rows.
 
-    `row_bytes` is the size of a lookup row, if that has more than plain numbers. `keys_like` is a
-    table with the same hot keys as `rows` that is cheaper to read.
+    `row_bytes` is the size of a lookup row, if that has more than plain numbers. `stand_ins` are
+    cheaper tables to decide by: one with the hot keys of `rows`, and one no smaller than `lookup`.
     """
     keys = list(keys)
-    if fits_broadcast(lookup, row_bytes):
+    rows_like, lookup_like = stand_ins or (rows, lookup)
+    if fits_broadcast(lookup_like, row_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
 
     # Written down, because both sides of the join must see exactly the same list.
-    hot_keys = materialize(_hot_keys(rows if keys_like is None else keys_like, keys), "hot-keys")
+    hot_keys = materialize(_hot_keys(rows_like, keys), "hot-keys")
     if hot_keys.isEmpty():
         return rows.join(lookup, keys, how)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbsight.errors import SourceError
 from kerbsight.functions.clock import utc_wall_time
 from kerbsight.operators.csv_lines import well_formed_rows
-from kerbsight.schemas import HEADER_NAMES, OBSERVED_AT, Feed
+from kerbsight.schemas import HEADER_NAMES, Feed
 from kerbsight.sources import storage
 
 # The CSV reader skips headers and empty lines and splits large files. It hands each line over
@@ -64,10 +64,7 @@ def read_inferred_export(spark: SparkSession, feed: Feed, path: str) -> DataFram
     reader = spark.read.options(
         header=True, inferSchema=True, nullValue="null", timeZone="UTC", recursiveFileLookup=True
     )
-    rows = reader.csv(path).withColumnsRenamed({old: new for new, old in HEADER_NAMES.items()})
-    if (OBSERVED_AT, "timestamp") in rows.dtypes:
-        rows = rows.withColumn(OBSERVED_AT, utc_wall_time(F.col(OBSERVED_AT)))
-    return rows
+    return reader.csv(path).withColumnsRenamed({old: new for new, old in HEADER_NAMES.items()})
 
 
 def _lines(files: DataFrame) -> DataFrame:

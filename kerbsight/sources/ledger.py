@@ -25,8 +25,8 @@ from kerbsight.sources import scratch, storage
 class Table:
     """A table of a ledger, with one row per `key`.
 
-    With a `time` column it is stored by month, and can be read by month. If it is `upserted`, a row
-    replaces that of an earlier batch with the same key.
+    If it is `upserted`, a row replaces that of an earlier batch with the same key. Otherwise it may
+    name a `time` column, by whose month it is stored.
     """
 
     name: str
@@ -57,27 +57,38 @@ class Ledger:
             storage.exists(self.spark, self._path(kind, number)) for kind in ("batch", "snapshot")
         )
 
-    def read(
-        self, table: Table, *, months: Collection[int] | None = None, as_of: int | None = None
-    ) -> DataFrame:
-        """A table's rows: optionally only those of some months, or as they were after a batch."""
+    def read(self, table: Table, as_of: int | None = None) -> DataFrame:
+        """A table's rows as they are now, or as they were after the numbered batch."""
         if as_of is not None and not self.has_batch(as_of):
             raise SourceError(f"{self.folder} has no batch {as_of}")
-        parts = self._parts(as_of)
-        if not parts or (months is not None and not months):
-            return empty_table(self.spark, table.schema)
-        pattern = f"{self.folder}/{_any_of(parts)}/{table.name}"
-        if months is not None:
-            pattern += f"/month={_any_of(months)}"
-            if not storage.exists(self.spark, pattern):
-                return empty_table(self.spark, table.schema)
-        rows = _read_files(self.spark, table, pattern)
-        if table.upserted and len(parts) > 1:
+        paths = [f"{self.folder}/{part}/{table.name}" for part in self._parts(as_of)]
+        rows = _read_files(self.spark, table, paths)
+        if table.upserted and len(paths) > 1:
             values = rows.drop(*table.key, "batch_no").columns
             latest = [F.max_by(name, "batch_no").alias(name) for name in values]
             rows = rows.groupBy(*table.key).agg(*latest)
         return rows.drop("batch_no")
 
+    def read_days(self, table: Table, like: DataFrame) -> DataFrame:
+        """A table's rows on the calendar days that occur in `like`; all, if it has no time.
+
+        Only the folders of those days' months are opened.
+        """
+        if table.time is None:
+            return self.read(table)
+        time = F.col(table.time)
+        day = F.unix_date(time.cast("date"))
+        parts = self._parts()
+        month_of = dict(like.select(day, year_month(time)).distinct().collect()) if parts else {}
+        if not month_of:
+            return empty_table(self.spark, table.schema)
+        months = _any_of(set(month_of.values()))
+        pattern = f"{self.folder}/{_any_of(parts)}/{table.name}/month={months}"
+        rows = _read_files(self.spark, table, storage.glob(self.spark, pattern))
+        # The list of days implies the lower bound, but only the bound reaches the Parquet reader.
+        earliest = F.date_from_unix_date(F.lit(min(month_of))).cast("timestamp_ntz")
+        return rows.where((time >= earliest) & day.isin(*month_of)).drop("batch_no")
+
     @contextmanager
     def batch(self, number: int | None = None) -> Iterator["Batch"]:
         """Open the next batch, or the numbered one. It is committed if the block succeeds."""
@@ -135,7 +146,8 @@ class Batch:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the batch."""
-        rows = rows.to(StructType.fromDDL(table.schema))
+        schema = StructType.fromDDL(table.schema)
+        rows = rows.select(schema.names).to(schema)
         rows = rows.withColumn("batch_no", F.lit(self.number).cast("bigint"))
         writer = rows.write
         if table.time:
@@ -147,17 +159,14 @@ class Batch:
     def rows(self, table: Table) -> DataFrame:
         """The rows that this batch adds to a table."""
         path = f"{self.folder}/{table.name}"
-        return _read_files(self.ledger.spark, table, path).drop("batch_no")
-
-
-def months_of(rows: DataFrame, time: str) -> list[int]:
-    """The calendar months that the rows fall into."""
-    return [month for (month,) in rows.select(year_month(F.col(time))).distinct().collect()]
+        return _read_files(self.ledger.spark, table, [path]).drop("batch_no")
 
 
-def _read_files(spark: SparkSession, table: Table, pattern: str) -> DataFrame:
-    reader = spark.read.schema(f"{table.schema}, batch_no bigint")
-    return reader.parquet(pattern, recursiveFileLookup=True)
+def _read_files(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    schema = f"{table.schema}, batch_no bigint"
+    if not paths:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def _number(name: str) -> int:

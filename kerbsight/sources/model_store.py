@@ -108,10 +108,10 @@ class ModelStore:
 
     def runs(self) -> DataFrame:
         """The log of training runs, published and failed."""
-        pattern = f"{self.folder}/{{version,failure}}-*/{_MANIFEST}"
-        if not storage.exists(self.spark, pattern):
+        manifests = storage.glob(self.spark, f"{self.folder}/{{version,failure}}-*/{_MANIFEST}")
+        if not manifests:
             return empty_table(self.spark, RUN_SCHEMA)
-        return self.spark.read.schema(RUN_SCHEMA).json(pattern)
+        return self.spark.read.schema(RUN_SCHEMA).json(manifests)
 
     def _numbers(self) -> list[int]:
         return storage.folder_numbers(self.spark, self.folder, "version")

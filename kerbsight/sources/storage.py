@@ -24,6 +24,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob matches."""
+    file_system, location = resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = resolve(spark, folder)

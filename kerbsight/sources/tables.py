@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from kerbsight.concurrency import map_concurrently
 from kerbsight.errors import SourceError
-from kerbsight.frames import Sources, empty_table
-from kerbsight.schemas import FEEDS, ROW_NO, Feed, schema_of
+from kerbsight.frames import Sources
+from kerbsight.functions.clock import utc_wall_time
+from kerbsight.schemas import FEEDS, OBSERVED_AT, ROW_NO, Feed
 from kerbsight.sources import storage
 from kerbsight.sources.exports import read_export, read_inferred_export, require_source
 from kerbsight.sources.scratch import materialize_sources
@@ -59,11 +60,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_feed(
     spark: SparkSession, feed: Feed, path: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """The raw rows of one source. Fails with an error that names a missing path or column."""
+    """The raw rows of one source. Fails with an error that names a missing path or column.
+
+    The index is optional. Times that are stored with a zone are read on the UTC clock.
+    """
     rows = READERS[file_format](spark, feed, path)
-    present = set(rows.columns)
-    if missing := [column for column in feed.columns if column not in present]:
+    types = dict(rows.dtypes)
+    if missing := [column for column in feed.columns if column not in types]:
         raise SourceError(f"source {feed.name} lacks the columns {', '.join(missing)}")
+    if ROW_NO not in types:
+        rows = rows.select(F.lit(None).cast("bigint").alias(ROW_NO), "*")
+    if types.get(OBSERVED_AT) == "timestamp":
+        rows = rows.withColumn(OBSERVED_AT, utc_wall_time(F.col(OBSERVED_AT)))
     return rows
 
 
@@ -88,13 +96,11 @@ def read_deliveries(spark: SparkSession, landing: str) -> Sources:
     """The rows of the CSV files under `landing/<feed name>`. A feed may have delivered nothing."""
     require_source(spark, "deliveries", landing)
 
-    def read(feed: Feed) -> DataFrame:
+    def read(nothing: DataFrame, feed: Feed) -> DataFrame:
         path = f"{landing}/{feed.name}"
-        if storage.exists(spark, path):
-            return read_export(spark, feed, path)
-        return empty_table(spark, schema_of(ROW_NO, *feed.columns))
+        return read_export(spark, feed, path) if storage.exists(spark, path) else nothing
 
-    return Sources(*map(read, FEEDS))
+    return Sources.empty(spark).transform(read)
 
 
 def fingerprint(spark: SparkSession, paths: SourcePaths) -> tuple:

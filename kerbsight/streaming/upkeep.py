@@ -2,7 +2,7 @@
 
 Rows can come a year late, or again after any time. Spark's streaming joins and de-duplication would
 have to drop such rows or hold the whole history as state. These streams hold no state: each
-micro-batch is compared with the months of the stored tables that it touches.
+micro-batch is compared with the days of the stored tables that it touches.
 """
 
 from pyspark.sql import DataFrame

@@ -1,15 +1,16 @@
 import random
-from datetime import timedelta
+from datetime import UTC, timedelta
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbsight.errors import SourceError
 from kerbsight.jobs.preparation import build_training_table, quarantine_rejected
 from kerbsight.operators.audit import near_misses, rejections, reporting_segments
 from kerbsight.operators.cleaning import training_table, valid_rows
 from kerbsight.schemas import OBSERVATIONS, WEATHER
-from kerbsight.sources.tables import SourcePaths
+from kerbsight.sources.tables import SourcePaths, read_feed
 from tests import builders
 from tests.builders import FRIDAY, NAN, Rows, count, reading, road, sources
 from tests.comparison import assert_same_rows, physical_plan
@@ -80,6 +81,14 @@ def test_a_source_without_a_required_column_is_named(spark, tmp_path):
         build_training_table(spark, swapped, str(tmp_path / "table"))
 
 
+def test_a_source_may_lack_its_index_and_have_zoned_times(spark, tmp_path):
+    zoned = F.lit(FRIDAY.replace(tzinfo=UTC))
+    raw = sources(spark, Rows([count(), count()])).observations
+    raw.drop("row_no").withColumn("observed_at", zoned).write.parquet(str(tmp_path / "counts"))
+    rejected = rejections(read_feed(spark, OBSERVATIONS, str(tmp_path / "counts")), OBSERVATIONS)
+    assert_same_rows(rejected, [(None, *count(), "duplicate")])
+
+
 def test_a_near_miss_is_at_most_the_tolerance_away_on_either_side(spark):
     limit, step = timedelta(minutes=1), timedelta(microseconds=1)
     distances = [sign * size for sign in (1, -1) for size in (step, limit, limit + step, 2 * limit)]

@@ -102,7 +102,9 @@ def test_a_delivery_adds_its_rows_once_even_after_a_stop(spark, tmp_path, monkey
     assert_same_rows(table.read().select(*TRAINING_COLUMNS), rebuilt)
 
 
-def test_the_added_rows_can_be_found_without_a_stored_table(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "40b", "-1"])
+def test_the_added_rows_do_not_depend_on_what_fits_a_broadcast(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     stored = sources(spark, STORED)
     added = delivered_training_rows(stored.append(stored), sources(spark, DELIVERED))
     assert_same_rows(added.select(SEGMENT, *NEW_FLAGS), ADDED)

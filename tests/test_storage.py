@@ -82,12 +82,15 @@ def test_batches_append_or_replace_and_earlier_states_stay_readable(ledger):
         ledger.read(TOTALS, as_of=3)
 
 
-def test_reading_by_month_opens_only_that_months_files(ledger):
-    commit(ledger, [(1, JUNE), (2, JULY)])
-    july = ledger.read(EVENTS, months=[202507, 202508])
-    assert_same_rows(july, [(2, JULY)])
-    assert all("month=202507" in name for name in july.inputFiles())
-    assert ledger.read(EVENTS, months=[202401]).isEmpty()
+def test_reading_some_days_opens_only_their_months(spark, ledger):
+    def on_days_of(*times):
+        return ledger.read_days(EVENTS, like=table(spark, EVENTS.schema, enumerate(times)))
+
+    commit(ledger, [(1, JUNE), (2, JULY), (3, JULY.replace(day=2))])
+    found = on_days_of(JULY.replace(hour=23), datetime(2025, 8, 9))
+    assert_same_rows(found, [(2, JULY)])
+    assert all("month=202507" in name for name in found.inputFiles())
+    assert on_days_of(datetime(2024, 1, 1)).isEmpty() and on_days_of().isEmpty()
 
 
 def test_a_batch_that_fails_midway_leaves_no_trace(ledger):
