@@ -33,12 +33,6 @@ def sum_by_score(tallies: DataFrame, *by: str) -> DataFrame:
     return tallies.groupBy(*by, "score").agg(*sums)
 
 
-def weighted_labels(tallies: DataFrame) -> DataFrame:
-    """Tallies as rows of `score`, `label` and `weight`, which is how MLlib takes them."""
-    sides = tallies.unpivot("score", ["full", "free"], "side", "weight").where(F.col("weight") > 0)
-    return sides.select("score", (F.col("side") == "full").cast("double").alias("label"), "weight")
-
-
 def score_quality(
     tallies: DataFrame, by: Sequence[str] = (), few_scores: bool = False
 ) -> DataFrame:
@@ -86,7 +80,7 @@ def binned_auc(tallies: DataFrame, bins: int = 1000) -> DataFrame:
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="score", weightCol="weight", numBins=bins
     )
-    auc = min(evaluator.evaluate(weighted_labels(scores)), 1.0) if full and free else None
+    auc = min(evaluator.evaluate(_weighted_labels(scores)), 1.0) if full and free else None
     schema = "test_rows bigint, full_rows bigint, auc double"
     return literal_table(tallies.sparkSession, [(full + free, full, auc)], schema)
 
@@ -124,6 +118,12 @@ def roc_points(tallies: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_labels(tallies: DataFrame) -> DataFrame:
+    """Tallies as rows of `score`, `label` and `weight`, which is how MLlib takes them."""
+    sides = tallies.unpivot("score", ["full", "free"], "side", "weight").where(F.col("weight") > 0)
+    return sides.select("score", (F.col("side") == "full").cast("double").alias("label"), "weight")
+
+
 def _merge_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the blocks that share `keys`: each one's full rows beat the free rows below it."""
     upwards = Window.partitionBy(*keys).orderBy("position")

@@ -4,18 +4,13 @@ All of it is computed from counts per cell (`profiles.two_sided_cells`), so the
 aggregated once and no row is ever joined to the profile.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbsight.frames import literal_table, union_all
-from kerbsight.operators.metrics import score_quality, sum_by_score, weighted_labels
+from kerbsight.operators.metrics import score_quality
 from kerbsight.operators.profiles import NEUTRAL_RATIO
 from kerbsight.schemas import CELL, LABEL, OBSERVED_AT, SEGMENT
-from kerbsight.sources.scratch import materialize
-
-CALIBRATION_BINS = 10
 
 
 def held_out_tallies(cells: DataFrame, *keep: str) -> DataFrame:
@@ -83,46 +78,6 @@ def quality_by_month(rows: DataFrame) -> DataFrame:
     ).where(F.col("history_rows") > 0)
 
 
-def calibration_bins(tallies: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
-    """Stated against observed shares, in bins of equal width. Fallback scores are kept apart."""
-    rows = F.col("full") + F.col("free")
-    bin_no = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
-    # Rounding in the sum must not carry the mean outside the scores that it averages.
-    mean = F.sum(rows * F.col("score")) / F.sum(rows)
-    mean_score = F.greatest(F.min("score"), F.least(F.max("score"), mean))
-    is_fallback = F.col("fallback_rows") > 0
-    return tallies.groupBy(bin_no.alias("bin_no"), is_fallback.alias("is_fallback")).agg(
-        F.sum(rows).alias("test_rows"),
-        F.sum("full").alias("full_rows"),
-        mean_score.alias("mean_score"),
-        (F.sum("full") / F.sum(rows)).alias("full_share"),
-    )
-
-
-def logistic_calibration(tallies: DataFrame) -> DataFrame:
-    """One row with the maximum-likelihood logistic curve from score to probability (Platt scaling).
-
-    The fit runs over distinct scores weighted by their rows. It has no finite optimum, and the
-    curve is null, unless the scores of full and of free rows overlap.
-    """
-    points = materialize(weighted_labels(sum_by_score(tallies)), "calibration-points")
-    per_label = points.groupBy("label").agg(
-        F.sum("weight").alias("rows"), F.min("score").alias("low"), F.max("score").alias("high")
-    )
-    labels = per_label.collect()
-    rows = sum(label.rows for label in labels)
-    curve = (None, None, None, 0)
-    if len(labels) == 2 and labels[0].low < labels[1].high and labels[1].low < labels[0].high:
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", tol=1e-9, maxIter=100
-        )
-        fit = regression.fit(points.withColumn("features", array_to_vector(F.array("score"))))
-        log_loss = fit.summary.deviance / (2 * rows)
-        curve = (fit.intercept, float(fit.coefficients[0]), log_loss, fit.summary.numIterations)
-    schema = "test_rows bigint, intercept double, slope double, log_loss double, iterations int"
-    return literal_table(tallies.sparkSession, [(rows, *curve)], schema)
-
-
 def _history_ratio() -> Column:
     return F.coalesce(F.try_divide("history_full", "history_rows"), F.lit(NEUTRAL_RATIO))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbsight.functions.splits import DEFAULT_SPLIT
-from kerbsight.operators import metrics, profile_quality
+from kerbsight.operators import calibration, metrics, profile_quality
 from kerbsight.operators.profiles import two_sided_cells
 from kerbsight.plans import inputs
 
@@ -30,12 +30,12 @@ def segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probabilities that the profile states, against how often test rows really were full."""
-    return profile_quality.calibration_bins(_test_tallies(spark, data_dir))
+    return calibration.calibration_bins(_test_tallies(spark, data_dir))
 
 
 def calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic curve that turns the overconfident ratio into a calibrated probability."""
-    return profile_quality.logistic_calibration(_test_tallies(spark, data_dir))
+    return calibration.logistic_calibration(_test_tallies(spark, data_dir))
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

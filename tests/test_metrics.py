@@ -1,10 +1,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
+from kerbsight.operators.calibration import logistic_calibration
 from kerbsight.operators.metrics import as_tallies, binned_auc, exact_auc, roc_points, score_quality
-from kerbsight.operators.profile_quality import logistic_calibration
 from kerbsight.plans import features, profile_quality
 from kerbsight.schemas import LABEL, RATIO
 from tests.brute_force import brier, pairwise_auc
@@ -82,6 +83,26 @@ def test_the_calibration_curve_is_at_the_maximum_of_the_likelihood(spark, town_d
     assert fit.log_loss == pytest.approx(-sum(math.log(1 - abs(m)) for m in misses) / len(rows))
 
 
+@pytest.mark.parametrize(
+    "counts",
+    [
+        [(0.0, 900, 8000), (0.5, 3000, 4000), (1.0, 3000, 1000), (0.01, 1, 0), (0.99, 0, 1)],
+        [(0.0, 3 * 10**10, 10**12), (0.3, 10**9, 10**9), (1.0, 5 * 10**11, 10**10)],
+        [(0.1, 0, 500), (0.49, 1, 0), (0.51, 0, 1), (0.9, 500, 0)],
+    ],
+    ids=["uneven weights", "huge weights", "nearly separable"],
+)
+def test_the_calibration_converges_on_hard_tallies(spark, counts):
+    schema = "score double, full bigint, free bigint"
+    fit = logistic_calibration(table(spark, schema, counts)).first()
+    scores, full, free = np.array(counts).T
+    design = np.stack([np.ones_like(scores), scores])
+    stated = 1 / (1 + np.exp(-fit.intercept - fit.slope * scores))
+    curvature = (design * (full + free) * stated * (1 - stated)) @ design.T
+    newton_step = np.linalg.solve(curvature, design @ (full - (full + free) * stated))
+    assert abs(newton_step).max() < 1e-6
+
+
 @pytest.mark.parametrize(
     "rows",
     [
