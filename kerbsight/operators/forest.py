@@ -58,7 +58,7 @@ class Forest:
         return scored.drop(_VECTOR, _CLASS_SHARES)
 
     def ranked_importances(self) -> dict[str, float]:
-        """Each feature's share of the decrease in impurity, largest first, in a stable sort."""
+        """Each feature's share of the decrease in impurity, largest first; ties by position."""
         shares = dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
         return {name: shares[name] for name in sorted(shares, key=lambda name: -shares[name])}
 

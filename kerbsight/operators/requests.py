@@ -1,6 +1,5 @@
 """Checking forecast requests. A bad request is marked with a `problem` and never stops a job."""
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -25,9 +24,7 @@ BODY_MEMBERS = {
 }
 
 
-def check_requests(
-    requests: DataFrame, depths: Mapping[str, int | None] = SEARCH_DEPTHS
-) -> DataFrame:
+def check_requests(requests: DataFrame) -> DataFrame:
     """Type the three text fields of each request, and add what answering it needs.
 
     Adds `segment_number`, `wall_time` with its calendar features, `search_depth` and `problem`, and
@@ -43,12 +40,12 @@ def check_requests(
     problem = (
         F.when(F.isnull(SEGMENT), "missing_segment")
         .when(F.isnull("wall_time"), "bad_time")
-        .when(~F.col("driver_profile").isin(*depths), "bad_profile")
+        .when(~F.col("driver_profile").isin(*SEARCH_DEPTHS), "bad_profile")
     )
     return typed.withColumns(
         {
             **calendar_features(F.col("wall_time")),
-            "search_depth": look_up(F.col("driver_profile"), depths).cast("int"),
+            "search_depth": look_up(F.col("driver_profile"), SEARCH_DEPTHS).cast("int"),
             "problem": problem,
         }
     )

@@ -54,7 +54,7 @@ def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's distribution, to see outliers and to judge the defaults used in serving."""
+    """Each feature's distribution, to see outliers and to check the defaults used in serving."""
     return features.feature_quantiles(encode_train(spark, data_dir))
 
 

@@ -27,14 +27,18 @@ def keep_training_table(
 ) -> StreamingQuery:
     """Keep the training table current from streams of counts and weather and a table of roads.
 
-    Either stream may be ahead. A row is appended as soon as its last part has arrived.
+    Either stream may be ahead. A row is appended as soon as its last part has arrived. The roads
+    are taken in with the first micro-batch after each start.
     """
     streams = {OBSERVATIONS: raw.observations, WEATHER: raw.weather}
     both = union_all(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in streams.items())
+    pending_roads = raw.roads
 
     def apply(rows: DataFrame, _: int) -> None:
+        nonlocal pending_roads
         observations, weather = (rows.where(F.col("feed") == feed.name) for feed in streams)
-        table.add(Sources(observations, raw.roads, weather))
+        table.add(Sources(observations, pending_roads, weather))
+        pending_roads = raw.roads.limit(0)
 
     return start_stream(both, table.ledger, apply, trigger)
 

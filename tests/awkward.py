@@ -132,8 +132,9 @@ def _lines() -> list[tuple]:
             f"0,1,{at},-1.5e1,.5,NaN",
             f'1,1,{at},20,"1,5",0.',
             f"2,1,{at}, 20,1d,Infinity",
+            f"3,1,{at},20,999,0",
         ],
-        (3, "road_features"): ["0,1" + ",1.0" * 11, "1,1" + ",1.0" * 10],
+        (3, "road_features"): ["0,3" + ",1.0" * 11, "1,1" + ",1.0" * 10],
         (4, "road_features"): [],
         (5, "tickets"): ["0,1"],
     }

@@ -2,10 +2,16 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.ml.linalg import Vectors
 
 from kerbsight.operators.forest import Forest
+from kerbsight.operators.requests import check_requests
+from kerbsight.schemas import CELL, PROBABILITY, RATIO
+from tests.comparison import assert_same_rows
+
+ANSWER = (PROBABILITY, "top_alternatives")
 
 
 def pairwise_auc(scored: Iterable[tuple[float, int]]) -> float | None:
@@ -37,3 +43,32 @@ def answer(scores: dict[int, float], target: int, depth: int | None) -> tuple:
 
     others = sorted(scores.keys() - {target}, key=lambda segment: (scores[segment], segment))
     return shown(target), depth and [(str(segment), shown(segment)) for segment in others[:depth]]
+
+
+def network_scorer(forecaster, context_of):
+    """A function from a slot to every known segment's probability, asking MLlib row by row."""
+    ratios = {row[:3]: row[3] for row in forecaster.profile.select(*CELL, RATIO).collect()}
+
+    @cache
+    def scores(hour: int, day: int, month: int) -> dict[int, float]:
+        slot = {"hour": hour, "day_of_week": day, "month": month}
+
+        def score(segment: int) -> float:
+            features = context_of(segment) | slot | {RATIO: ratios.get((segment, hour, day), 0.5)}
+            return forest_probability(forecaster.forest, features)
+
+        return {segment: score(segment) for segment in {cell[0] for cell in ratios}}
+
+    return scores
+
+
+def assert_answered_one_by_one(responses, requests, scores, weekday=lambda row: row.day_of_week):
+    expected = []
+    for row in check_requests(requests).collect():
+        network = {} if row.problem else scores(row.hour, weekday(row), row.month)
+        if row.segment_number in network:
+            response = ("ok", *answer(network, row.segment_number, row.search_depth))
+        else:
+            response = ("invalid_request" if row.problem else "unknown_segment", None, None)
+        expected.append((row.request_id, *response))
+    assert_same_rows(responses.select("request_id", "status", *ANSWER), expected)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from kerbsight.operators.forecaster import Fold
 from kerbsight.sources.model_store import ModelStore
 from kerbsight.sources.tables import SourcePaths, read_sources
-from tests import builders
+from tests import awkward, builders
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +57,12 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr("kerbsight.operators.joins.MIN_ROWS_PER_SALT", 2)
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A data folder with all tables, full of borderline and broken rows."""
+    return awkward.write(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(scope="session")
 def town_dir(tmp_path_factory) -> str:
     """A data folder with a small town's sources and requests."""

@@ -7,7 +7,7 @@ import pytest
 
 from kerbsight.plans.catalog import named_queries
 from kerbsight.plans.definitions import definition
-from tests import awkward, builders
+from tests import builders
 from tests.comparison import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
@@ -35,11 +35,6 @@ FIXED_SIZES = {
 }
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return awkward.write(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     others = dict.fromkeys(["requests", "request_bodies", "training_runs", "source_lines"], ())
@@ -73,6 +68,27 @@ def test_on_the_paths_for_large_tables(spark, awkward_dir, as_if_large, name):
     compare(spark, name, awkward_dir)
 
 
+def test_the_estimates_are_exact_on_so_few_awkward_rows(spark, awkward_dir):
+    area = f"SELECT row_count AS test_rows, full_rows, auc FROM ({definition('roc_auc')})"
+    estimate = QUERIES["roc_auc_binned"](spark, awkward_dir)
+    assert_matches_sql(estimate, f"{area} WHERE split_name = 'test'", awkward_dir)
+
+    coverage = f"""
+        WITH seen AS (
+            SELECT observed_at::DATE AS day, road_segment_id
+            FROM ({definition("valid_observations")})
+        )
+        SELECT
+            observed_date,
+            count(DISTINCT road_segment_id) FILTER (day = observed_date) AS segments_day,
+            count(DISTINCT road_segment_id) AS segments_week
+        FROM (SELECT DISTINCT day AS observed_date FROM seen)
+        JOIN seen ON day BETWEEN observed_date - 6 AND observed_date
+        GROUP BY observed_date
+    """
+    assert_matches_sql(QUERIES["daily_coverage"](spark, awkward_dir), coverage, awkward_dir)
+
+
 @pytest.mark.parametrize("name", [*FIXED_SIZES, *WITH_LOOKUPS, "feature_quantiles", "roc_curve"])
 def test_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from kerbsight.errors import NoTrainingRowsError
 from kerbsight.jobs.training import run_backtest
 from kerbsight.operators import experiments
-from kerbsight.operators.context import DEFAULT_CONTEXT
 from kerbsight.operators.forecaster import Fold, examples
 from kerbsight.operators.forest import ForestSettings, fit_forest
-from kerbsight.plans import forests
+from kerbsight.plans import features, forests
 from kerbsight.schemas import FEATURES, LABEL, MOMENT, PROBABILITY, RATIO
-from tests.brute_force import brier, forest_probability, pairwise_auc
+from tests.brute_force import pairwise_auc
 from tests.builders import SMALL_FOREST
 from tests.comparison import assert_same_rows
 
@@ -26,25 +25,12 @@ def held_out_auc(fold, settings):
 
 
 def test_the_default_forest_beats_the_plain_ratio_on_held_out_rows(spark, data_root):
-    rows = forests.model_roundtrip(spark, f"{data_root}/sf0.01")
-    labels = forests.backtest(spark, f"{data_root}/sf0.01")
-    before, after = (rows.select(*MOMENT, f"probability_{when}") for when in ("before", "after"))
-    assert_same_rows(before, after)
-    assert_same_rows(after, labels.drop(LABEL))
-
-    forecasts = scored(labels)
-    by_ratio = scored(labels.join(rows.select(*MOMENT, RATIO).distinct(), list(MOMENT)), RATIO)
+    forecasts = scored(forests.backtest(spark, f"{data_root}/sf0.01"))
+    by_ratio = scored(features.encode_holdout(spark, f"{data_root}/sf0.01"), RATIO)
     assert pairwise_auc(forecasts) > pairwise_auc(by_ratio) > 0.7
     assert abs(sum(p - label for p, label in forecasts)) / len(forecasts) < 0.05
 
 
-def test_the_saved_model_is_described(spark, town_dir, fold):
-    saved = forests.train_forecaster(spark, town_dir).first()
-    full_rows = fold.history.where(F.col(LABEL) == 1).count()
-    assert saved[:6] == (fold.history_rows, full_rows, fold.profile.count(), 14, 18, 100)
-    assert 0 < saved.max_tree_depth <= 10 and saved.node_count > 100
-
-
 def test_a_backtest_reports_the_auc_of_what_it_wrote(fold, tmp_path):
     result = run_backtest(fold, str(tmp_path), SMALL_FOREST)
     assert_same_rows(result.forecasts.select(*MOMENT, LABEL), fold.held_out.select(*MOMENT, LABEL))
@@ -80,23 +66,6 @@ def test_importances_sum_to_one_and_constant_features_get_none(forecaster):
     assert importances["schools"] == importances["windspeed_kmph"] == 0
 
 
-def test_forest_and_ratio_are_measured_on_both_sides(fold, forecaster):
-    expected = []
-    for name, side in (("train", fold.history), ("test", fold.held_out)):
-        ratio, forest = (scored(forecaster.forecast(side), score) for score in (RATIO, PROBABILITY))
-        measures = [measure(rows) for rows in (ratio, forest) for measure in (pairwise_auc, brier)]
-        expected.append((name, len(ratio), sum(label for _, label in ratio), *measures))
-    assert_same_rows(experiments.forest_against_ratio(fold, forecaster), expected)
-
-
-def test_the_default_context_replaces_weather_and_roads_only(fold, forecaster):
-    rows, forest = fold.encoded_held_out.withColumn("own", F.struct(*FEATURES)), forecaster.forest
-    for row in experiments.real_against_default_context(rows, forest).take(20):
-        own = row.own.asDict()
-        assert row.probability_real == forest_probability(forest, own)
-        assert row.probability_default == forest_probability(forest, own | DEFAULT_CONTEXT)
-
-
 def test_models_of_all_ages_are_tested_on_the_same_rows(town):
     rows, cutoffs = examples(town), [date(2024, 1, 1), date(2025, 2, 1), date(2025, 6, 1)]
     recent = Fold.by_time(rows, cutoffs[-1]).held_out

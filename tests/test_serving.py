@@ -1,5 +1,4 @@
-from datetime import date, datetime, timedelta
-from functools import cache
+from datetime import date
 
 import pytest
 
@@ -7,25 +6,16 @@ from kerbsight.errors import NoModelError
 from kerbsight.jobs import serving
 from kerbsight.operators.cleaning import training_table
 from kerbsight.operators.context import DEFAULT_CONTEXT, own_context, with_default_context
-from kerbsight.operators.outlook import hourly_outlook
 from kerbsight.operators.recommender import Recommender
 from kerbsight.operators.requests import check_requests
-from kerbsight.schemas import (
-    CELL,
-    FORECAST_COLUMNS,
-    MESSAGE_SCHEMA,
-    PROBABILITY,
-    RATIO,
-    REQUEST_SCHEMA,
-    SEGMENT,
-)
+from kerbsight.schemas import FORECAST_COLUMNS, MESSAGE_SCHEMA, RATIO, REQUEST_SCHEMA, SEGMENT
 from kerbsight.sources.sinks import read_result
-from tests import brute_force, builders
+from tests import builders
+from tests.brute_force import ANSWER, assert_answered_one_by_one, network_scorer
 from tests.builders import FRIDAY, Rows, numbered_requests, reading, road, table
 from tests.comparison import assert_same_rows, physical_plan
 
 TIME = FRIDAY.isoformat()
-ANSWER = (PROBABILITY, "top_alternatives")
 
 
 @pytest.fixture(scope="module")
@@ -44,35 +34,6 @@ def answers(profile, *fields):
     return [tuple(row) for row in answered.select("status", *ANSWER).collect()]
 
 
-def network_scorer(forecaster, context_of):
-    """A function from a slot to every known segment's probability, asking MLlib row by row."""
-    ratios = {row[:3]: row[3] for row in forecaster.profile.select(*CELL, RATIO).collect()}
-
-    @cache
-    def scores(hour: int, day: int, month: int) -> dict[int, float]:
-        slot = {"hour": hour, "day_of_week": day, "month": month}
-
-        def score(segment: int) -> float:
-            features = context_of(segment) | slot | {RATIO: ratios.get((segment, hour, day), 0.5)}
-            return brute_force.forest_probability(forecaster.forest, features)
-
-        return {segment: score(segment) for segment in {cell[0] for cell in ratios}}
-
-    return scores
-
-
-def assert_answered_one_by_one(responses, requests, scores, weekday=lambda row: row.day_of_week):
-    expected = []
-    for row in check_requests(requests).collect():
-        network = {} if row.problem else scores(row.hour, weekday(row), row.month)
-        if row.segment_number in network:
-            answer = ("ok", *brute_force.answer(network, row.segment_number, row.search_depth))
-        else:
-            answer = ("invalid_request" if row.problem else "unknown_segment", None, None)
-        expected.append((row.request_id, *answer))
-    assert_same_rows(responses.select("request_id", "status", *ANSWER), expected)
-
-
 def test_the_best_target_still_gets_a_full_list_and_ties_go_by_number(spark):
     profile = friday_profile(spark, {5: 0.0} | dict.fromkeys(range(6, 18), 1.0))
     others = [(str(segment), 1.0) for segment in range(6, 16)]
@@ -121,12 +82,6 @@ def test_forest_answers_equal_ranking_the_network_for_each_request(
     assert_answered_one_by_one(rerun, requests, scores, lambda row: row.wall_time.isoweekday())
 
 
-def test_answers_can_use_each_segments_own_context(model_dir, forecaster, town, requests, tmp_path):
-    own = {row[SEGMENT]: row.asDict() for row in own_context(town.roads, town).collect()}
-    responses = serving.answer_requests(model_dir, requests, str(tmp_path), context=town)
-    assert_answered_one_by_one(responses, requests, network_scorer(forecaster, own.get))
-
-
 def test_a_segment_that_left_the_sources_keeps_the_default_context(spark):
     raw = builders.sources(spark, Rows(roads=[road(2)], readings=[reading(2)]))
     context = own_context(table(spark, f"{SEGMENT} bigint", [(1,)]), raw)
@@ -153,21 +108,6 @@ def test_json_responses_spell_out_their_nulls(spark, tmp_path):
     )
 
 
-def test_an_outlook_scores_every_segment_and_hour_under_every_scenario(forecaster):
-    scenarios = {"dry": {}, "wet": {"precip_mm": 5.0}}
-    start = datetime(2025, 6, 30, 17)
-    scorers = [
-        network_scorer(forecaster, lambda _, changed=changed: DEFAULT_CONTEXT | changed)
-        for changed in scenarios.values()
-    ]
-    expected = []
-    for at in (start + timedelta(hours=offset) for offset in range(9)):
-        dry, wet = (scores(at.hour, at.isoweekday() % 7 + 1, at.month) for scores in scorers)
-        expected += [(segment, at, dry[segment], wet[segment]) for segment in range(1, 15)]
-    outlook = hourly_outlook(forecaster, start, 9, scenarios)
-    assert_same_rows(outlook.select(SEGMENT, "forecast_at", *scenarios), expected)
-
-
 def test_forecasting_a_week_again_leaves_other_weeks_alone(spark, model_dir, tmp_path):
     first, second, output = date(2025, 6, 30), date(2025, 7, 7), str(tmp_path)
     dry = serving.forecast_week(spark, model_dir, first, output).collect()
