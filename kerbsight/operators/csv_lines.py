@@ -4,7 +4,10 @@ An archive is a table with the files of all feeds, one row per line: `line_id`,
 `line_no` and `raw_line`.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +35,8 @@ def type_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     a line.
     """
     index = export_value(csv_field_text(F.substring_index("raw_line", ",", 1)), "bigint")
-    return _typed(lines.withColumn(ROW_NO, index), F.lit(feed.name), [feed])
+    typed = _typed(lines.withColumn(ROW_NO, index), F.lit(feed.name), [feed])
+    return with_columns_once(typed, {name: F.col(name) for name in ("well_formed", *feed.columns)})
 
 
 def well_formed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -91,23 +95,22 @@ def infer_column_types(archive: DataFrame) -> DataFrame:
 
 def _typed(lines: DataFrame, feed_name: Column, feeds: Sequence[Feed]) -> DataFrame:
     """Type each line by the schema of the one of `feeds` that `feed_name` names."""
-    texts: dict[str, list[Column]] = {}
-    split = lines
+    fields, places = {}, defaultdict(dict)
     for feed in feeds:
-        fields = export_texts(F.col("raw_line"), (COLUMN_TYPES[name] for name in feed.columns))
-        split = split.withColumn(feed.name, F.when(feed_name == feed.name, fields))
+        fields[feed.name] = export_texts(F.col("raw_line"), map(COLUMN_TYPES.get, feed.columns))
         for place, name in enumerate(feed.columns):
-            texts.setdefault(name, []).append(F.get(feed.name, place))
-
-    # A value of the right form can still be out of range, or a day that does not exist.
-    text_of = {name: F.coalesce(*per_feed) for name, per_feed in texts.items()}
-    overflows = [F.isnull(name) & ~text.isin(*NULL_TOKENS) for name, text in text_of.items()]
-    judged = split.withColumns(
+            places[name][feed.name] = place
+    text_of = {name: F.get("texts", look_up(feed_name, places[name])) for name in places}
+    typed = lines.withColumn("texts", look_up(feed_name, fields)).withColumns(
         {name: text.try_cast(COLUMN_TYPES[name]) for name, text in text_of.items()}
-    ).withColumn("well_formed", F.greatest(*overflows).eqNullSafe(False))
+    )
 
-    well_formed = F.col("well_formed")
-    verdict = {"well_formed": well_formed} | {
-        name: F.when(well_formed, F.col(name)) for name in text_of
-    }
-    return with_columns_once(judged, verdict).select(*lines.drop("raw_line").columns, *verdict)
+    # An integer of the right form can still be out of range, and a time on no real day.
+    converted = [
+        F.isnotnull(name) | F.isnull(text) | text.isin(*NULL_TOKENS)
+        for name, text in text_of.items()
+        if COLUMN_TYPES[name] != "double"
+    ]
+    judged = typed.withColumn("well_formed", reduce(and_, converted, F.isnotnull("texts")))
+    values = [F.when(F.col("well_formed"), F.col(name)).alias(name) for name in text_of]
+    return judged.select(*lines.drop("raw_line").columns, "well_formed", *values)

@@ -34,15 +34,27 @@ def commit(ledger, events=(), totals=()):
         write(batch, events, totals)
 
 
-def cluster_session(checkpoint_dir):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def stub_session(master, checkpoint_dir=None):
+    """A stand-in for a session, since neither setting can be changed on a running one."""
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1]
+    )
     return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    assert scratch.shared_folder(cluster_session("hdfs:///shared/")) == "hdfs:///shared"
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    assert scratch.shared_folder(stub_session(master, "hdfs:///shared/")) == "hdfs:///shared"
     with pytest.raises(KerbsightError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster_session(None))
+        scratch.shared_folder(stub_session(master))
+
+
+def test_a_local_session_gets_one_temporary_folder_if_it_names_none(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = stub_session("local[2]")
+    folder = scratch.shared_folder(session)
+    assert Path(folder).parent == tmp_path and scratch.shared_folder(session) == folder
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
