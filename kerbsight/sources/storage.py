@@ -18,6 +18,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI, which means the same to programs other than Spark."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists, or a glob matches anything."""
     file_system, location = resolve(spark, pattern)
@@ -57,10 +63,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
     file_system, location = resolve(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
