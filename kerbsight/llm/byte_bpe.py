@@ -52,14 +52,12 @@ SELECT word, token FROM state WHERE finished ORDER BY word, place
 CONCATENATE_TOKENS = """
 SELECT unhex(string_agg(digits, '' ORDER BY place)) AS decoded
 FROM ids JOIN vocabulary USING (token)
-GROUP BY owner
-ORDER BY owner
 """
 
 # The query rewrites a whole word for each merge, which is quadratic in the word's length.
 LONGEST_QUERY_WORD = 512
 
-_ROWS_PER_QUERY = 1 << 18
+_ROWS_PER_QUERY = 450_000
 _SLICE_BYTES = 2 << 20
 
 
@@ -110,7 +108,7 @@ class Codec:
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._token_bytes = np.zeros(max(ranks.values()) + 2, np.int64)
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
-        self._cache = WordCache(self._encode_words, capacity=250_000)
+        self._cache = WordCache(self._encode_words, capacity=350_000)
 
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -132,12 +130,11 @@ class Codec:
         """The bytes of each row of ids; null for null or unknown ids."""
         data, sizes = flat_bytes(ids.fill_null(b""))
         tokens, lengths = data.copy().view("<u4"), sizes // ID_BYTES
-        owners, places = (column.astype(np.int32) for column in enumerate_runs(lengths))
-        rows = pa.table({"owner": owners, "place": places, "token": tokens})
+        rows = pa.table({"place": np.arange(len(tokens), dtype=np.int32), "token": tokens})
         parts = [np.empty(0, np.uint8)]
         for start in range(0, len(rows), _ROWS_PER_QUERY):
             result = self._query(CONCATENATE_TOKENS, "ids", rows.slice(start, _ROWS_PER_QUERY))
-            parts.append(flat_bytes(result["decoded"].combine_chunks())[0])
+            parts.append(flat_bytes(result["decoded"].combine_chunks().fill_null(b""))[0])
 
         token_bytes = self._token_bytes.take(tokens, mode="clip")
         decoded = binary_runs(np.concatenate(parts), run_sums(token_bytes, lengths))

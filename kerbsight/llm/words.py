@@ -12,13 +12,16 @@ import pyarrow.compute as pc
 import regex
 import tokenizers
 
-from kerbsight.llm.arrays import binary_runs, flat_bytes, run_sums
+from kerbsight.llm.arrays import binary_runs, flat_bytes, run_offsets, run_sums
 
 # How byte-level BPE vocabularies split a text before merging.
 BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+# The first bytes, in UTF-8, of the white space characters beyond ASCII.
+_WHITE_SPACE_LEAD_BYTES = b"\xc2\xe1\xe2\xe3"
+
 
 class Words(NamedTuple):
     """The words of some texts: `distinct[codes]` in order, `lengths` of them in each text."""
@@ -49,6 +52,32 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_pre_tokens(texts: pa.Array, pattern: str, specials: Sequence[str] = ()) -> Words:
     """The matches of `pattern`. Each of `specials` is one word, and no match reaches across it."""
+    if pattern != BYTE_LEVEL_PATTERN or any(" " in string for string in specials):
+        return _matches(texts, pattern, specials)
+    # Matching is slow, so it is done once for each distinct stretch between spaces.
+    stretches = _split_before_spaces(texts, [string.encode()[0] for string in specials])
+    inner = _matches(stretches.distinct, pattern, specials)
+    lists = pa.LargeListArray.from_arrays(run_offsets(inner.lengths), inner.codes)
+    lengths = run_sums(inner.lengths[stretches.codes], stretches.lengths)
+    return Words(inner.distinct, lists.take(stretches.codes).flatten().to_numpy(), lengths)
+
+
+def _split_before_spaces(texts: pa.Array, unless_before: list[int]) -> Words:
+    """Cut where the byte-level pattern is sure to: at a space that no white space follows."""
+    data, sizes = flat_bytes(texts)
+    may_follow = np.arange(256) > ord(" ")
+    may_follow[[*_WHITE_SPACE_LEAD_BYTES, *unless_before]] = False
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_start = np.zeros(len(data), bool)
+    is_start[spaces] = may_follow[data[spaces + 1]]
+    text_starts = run_offsets(sizes)[:-1][sizes > 0]
+    is_start[text_starts - 1] = False
+    is_start[text_starts] = True
+    stretches = binary_runs(data, np.diff(np.flatnonzero(is_start), append=len(data)))
+    return Words.of(stretches.view(pa.large_string()), run_sums(is_start, sizes))
+
+
+def _matches(texts: pa.Array, pattern: str, specials: Sequence[str]) -> Words:
     splitter = regex.compile(pattern)
     longest_first = sorted(specials, key=len, reverse=True)
     special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
@@ -57,17 +86,17 @@ def split_pre_tokens(texts: pa.Array, pattern: str, specials: Sequence[str] = ()
     def split_with_care(text: str) -> list[str]:
         words = []
         for number, part in enumerate(special.split(text) if specials else [text]):
-            matches = splitter.finditer(too_new.sub("�", part))
+            matches = splitter.finditer(too_new.sub("\uffff", part))
             words += [part] if number % 2 else [part[slice(*match.span())] for match in matches]
         return words
 
-    unusual = pc.match_substring_regex(texts, too_new.pattern).to_pylist()
-    found = [
-        split_with_care(text)
-        if has_new or splitter.groups or any(string in text for string in specials)
-        else splitter.findall(text)
-        for text, has_new in zip(texts.to_pylist(), unusual)
-    ]
+    unusual = pc.match_substring_regex(texts, too_new.pattern)
+    for string in specials:
+        unusual = pc.or_(unusual, pc.match_substring(texts, string))
+    strings = texts.to_numpy(False).tolist()
+    found = list(map(split_with_care if splitter.groups else splitter.findall, strings))
+    for place in pc.indices_nonzero(unusual).to_pylist():
+        found[place] = split_with_care(strings[place])
     lengths = np.fromiter(map(len, found), np.int64, len(found))
     return Words.of(pa.array(list(chain.from_iterable(found)), pa.string()), lengths)
 
@@ -81,7 +110,7 @@ def _too_new_characters() -> str:
     letters = r"[\p{L}\p{N}]+"
     everything = np.arange(sys.maxunicode, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     remove_known = tokenizers.normalizers.Replace(tokenizers.Regex(letters), "")
-    unknown = remove_known.normalize_str("".join(regex.findall(letters, everything))) + "￿"
+    unknown = remove_known.normalize_str("".join(regex.findall(letters, everything))) + "\uffff"
     points = np.array([ord(character) for character in unknown])
     ranges = np.split(points, np.flatnonzero(np.diff(points) != 1) + 1)
     return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in ranges) + "]"
