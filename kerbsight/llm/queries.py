@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbsight.llm import byte_bpe, packing, top_k
 from kerbsight.llm.language_id import identify_languages, learn_prototypes
+from kerbsight.llm.line_dedup import remove_repeated_runs
+from kerbsight.llm.near_dedup import near_duplicate_classes
+from kerbsight.llm.perplexity_filter import classify_by_perplexity, trusted_documents
 from kerbsight.llm.quality_rules import apply_rules, calibrate_rules, text_counts
 from kerbsight.llm.tasks import whole_text
 from kerbsight.llm.token_counts import count_tokens
@@ -23,6 +26,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(texts, prototypes).drop("text")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it reads back from a WARC archive in which repeated payloads are revisits."""
     archive = Archive(spark, new_folder(spark, "archive"))
@@ -45,6 +53,13 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     )
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity and verdict, under a model of the documents labelled as good."""
+    docs = read_table(spark, data_dir, "documents")
+    trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
+    return classify_by_perplexity(docs, trusted)
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it has over `limit` tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -77,3 +92,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of lines that occurred earlier, and how many went."""
+    return remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
