@@ -7,7 +7,7 @@ about the logarithm of the longest path, every component is a star around its sm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.llm.groups import with_group_values
+from kerbsight.llm.groups import gathered_if_few, with_group_values
 from kerbsight.sources.scratch import materialize
 
 
@@ -18,8 +18,8 @@ def connect(links: DataFrame) -> DataFrame:
     """
     downward = (F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     links = materialize(links.where("node != other").select(*downward).distinct(), "links")
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct(), "links")
+    while not _are_stars(current := gathered_if_few(links)):
+        links = materialize(_small_star(_large_star(current)).distinct(), "links")
     return links
 
 

@@ -11,6 +11,9 @@ from kerbsight.sources.scratch import materialize
 # A bitmap of ids is broadcast up to this many 64-bit words, which take about 40 MB as a hash table.
 MAX_BROADCAST_WORDS = 1 << 20
 
+# One task is through this many narrow rows before a shuffle's tasks have even started.
+FEW_ROWS = 20_000
+
 
 def with_group_values(
     rows: DataFrame,
@@ -63,6 +66,15 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFra
     return docs.join(bitmap.hint(strategy), listed, "left_semi" if keep else "left_anti")
 
 
+def gathered_if_few(stored: DataFrame) -> DataFrame:
+    """A stored table, as one partition if it has `FEW_ROWS` at most, which spares it any shuffle.
+
+    The late rounds of an iteration have few rows left, and would otherwise cost as many stages as
+    the first. They do the same work either way.
+    """
+    return stored.coalesce(1) if stored.count() <= FEW_ROWS else stored
+
+
 def about(rows: DataFrame, count: int) -> DataFrame:
     """A random sample of about `count` rows, for choices that affect only how fast a job runs."""
     return rows.sample(min(1.0, count / max(rows.count(), 1)), seed=0)

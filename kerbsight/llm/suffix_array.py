@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbsight.frames import union_all
-from kerbsight.llm.groups import with_group_values, with_running_total
+from kerbsight.llm.groups import gathered_if_few, with_group_values, with_running_total
 from kerbsight.llm.tasks import ship_package
 from kerbsight.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ class SuffixArray:
                 F.max(tied).over(whole_string).alias("open"),
             )
             levels.append(materialize(level, "ranks"))
-            going_on = levels[-1].where("open").drop("open")
+            going_on = gathered_if_few(levels[-1].where("open").drop("open"))
             if going_on.isEmpty():
                 return cls(levels, length)
             settled = going_on.where("next_rank IS NULL").drop("next_rank")
