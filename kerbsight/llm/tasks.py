@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import Context
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from kerbsight.sources.scratch import new_folder, scope
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 11
 
+_shipping = Lock()
 _supplied_contexts = WeakSet()
 
 
@@ -90,17 +92,14 @@ def ship_package(spark: SparkSession) -> None:
     A library that was itself loaded from an archive came by `--py-files`, and is there already.
     """
     package = Path(__file__).parents[1]
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    # In an empty context the folder belongs to no scope, and lasts for executors that join later.
-    path = f"{Context().run(new_folder, spark, 'code')}/{package.name}-for-workers.zip"
-    storage.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext in _supplied_contexts or not package.is_dir():
+            return
+        # In an empty context the folder is in no scope, and lasts for executors that join later.
+        path = f"{Context().run(new_folder, spark, 'code')}/{package.name}-for-workers.zip"
+        storage.write_bytes(spark, path, _zipped(package))
+        spark.sparkContext.addPyFile(path)
+        _supplied_contexts.add(spark.sparkContext)
 
 
 def result_of(spark: SparkSession, purpose: str, steps: Callable[[], DataFrame]) -> DataFrame:
@@ -112,6 +111,14 @@ def result_of(spark: SparkSession, purpose: str, steps: Callable[[], DataFrame])
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
+
+
 def _other_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]
 
