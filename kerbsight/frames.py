@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from kerbsight.schemas import FEEDS, ROW_NO, Feed, schema_of
 
+COPIES_PER_CHUNK = 10_000
+
 
 class Sources(NamedTuple):
     """Counts, road rows and weather readings, at whichever stage of cleaning."""
@@ -65,14 +67,30 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(record)))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all cores, ahead of a step that costs far more than moving them.
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a table that has fewer partitions than cores over all of them, ahead of a costly step.
 
-    Adaptive execution sizes partitions by their bytes, which would leave such a step to few tasks.
+    A larger table is left where it is. Give this a table that is read from files, since counting
+    the partitions of a join or an aggregate would run it.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, min(shuffle_partitions(spark), 4 * cores)), *keys)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
+
+
+def copy_chunks(rows: DataFrame, times: Column) -> DataFrame:
+    """A row for every chunk of the `times` copies of each row, for `numbered_copies` to write out.
+
+    Repartition the chunks in between, and no task gets all the copies of a frequent row.
+    """
+    starts = F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_CHUNK))
+    chunks = rows.where(times > 0).withColumn("first_copy", F.explode(starts))
+    return chunks.withColumn("end_copy", F.least(times, F.col("first_copy") + COPIES_PER_CHUNK))
+
+
+def numbered_copies(chunks: DataFrame) -> DataFrame:
+    """The rows that `copy_chunks` stand for, each with its number among its equals as `copy`."""
+    numbers = F.sequence("first_copy", F.col("end_copy") - 1)
+    return chunks.withColumn("copy", F.explode(numbers)).drop("first_copy", "end_copy")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

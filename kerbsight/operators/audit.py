@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.frames import Sources, spread, union_all
+from kerbsight.frames import Sources, copy_chunks, numbered_copies, shuffle_partitions, union_all
 from kerbsight.functions.clock import epoch_micros
 from kerbsight.functions.rules import gaps, is_complete, is_full, is_plausible
 from kerbsight.operators.cleaning import (
@@ -15,7 +15,6 @@ from kerbsight.operators.cleaning import (
     usable_rows,
     valid_rows,
     valid_sources,
-    with_weather,
 )
 from kerbsight.operators.joins import lookup_join
 from kerbsight.schemas import (
@@ -33,8 +32,6 @@ from kerbsight.sources.scratch import materialize
 
 _STAGES = ("raw", "complete", "clean", "valid")
 _RANGE_REASONS = {OBSERVATIONS: "count_out_of_range", WEATHER: "temperature_out_of_range"}
-COPIES_PER_CHUNK = 100_000
-
 # 2^14 registers give a standard error of about 0.8%.
 _SKETCH_PRECISION = 14
 
@@ -95,7 +92,7 @@ def near_misses(raw: Sources, tolerance: timedelta = timedelta(minutes=1)) -> Da
     periods = usable_rows(raw.weather, WEATHER).groupBy(SEGMENT, period.alias("period")).agg(
         F.min(at).alias("first"), F.max(at).alias("last")
     )
-    lost = with_weather(observations, weather, "left_anti")
+    lost = observations.join(weather, [OBSERVED_AT, SEGMENT], "left_anti")
     probes = lost.withColumn("period", F.explode(F.array(period - width, period, period + width)))
     is_near = (F.col("last") >= at - width) & (F.col("first") <= at + width)
     compared = probes.join(periods, [SEGMENT, "period"], "left").groupBy(*lost.columns)
@@ -246,7 +243,5 @@ def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row `times` times. Long runs are cut into chunks, which many tasks write out."""
-    starts = F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = spread(rows.where(times > 0).withColumn("chunk_start", F.explode(starts)))
-    length = F.least(times - F.col("chunk_start"), F.lit(COPIES_PER_CHUNK))
-    return chunks.withColumn("copy", F.explode(F.sequence(F.lit(1), length))).select(*rows.columns)
+    chunks = copy_chunks(rows, times).repartition(shuffle_partitions(rows.sparkSession))
+    return numbered_copies(chunks).select(*rows.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbsight.concurrency import map_concurrently
-from kerbsight.frames import literal_table, spread, union_all
+from kerbsight.frames import copy_chunks, literal_table, numbered_copies, spread, union_all
 from kerbsight.operators.context import with_default_context
 from kerbsight.operators.features import feature_array
 from kerbsight.operators.forecaster import Fold, Forecaster
@@ -20,6 +20,7 @@ from kerbsight.schemas import LABEL, PROBABILITY, RATIO
 
 SCRAMBLE_SEED = 42
 ROWS_PER_RING = 2_000
+RINGS_PER_TASK = 50
 
 
 def forest_against_ratio(fold: Fold, forecaster: Forecaster) -> DataFrame:
@@ -47,7 +48,7 @@ def forest_against_ratio(fold: Fold, forecaster: Forecaster) -> DataFrame:
 
 def real_against_default_context(encoded: DataFrame, forest: Forest) -> DataFrame:
     """Score each row with its own weather and road values, and with those that serving assumes."""
-    real = forest.score(spread(encoded), "probability_real")
+    real = forest.score(encoded, "probability_real")
     return forest.score(with_default_context(real), "probability_default")
 
 
@@ -55,7 +56,7 @@ def quality_by_model_age(
     rows: DataFrame, cutoffs: Sequence[date], settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Train on the examples before each cutoff, and test all models on those after the last."""
-    recent = Fold.by_time(rows, max(cutoffs)).held_out
+    recent = spread(Fold.by_time(rows, max(cutoffs)).held_out)
 
     def evaluate(cutoff: date) -> tuple:
         fold = Fold.by_time(rows, cutoff)
@@ -157,16 +158,21 @@ def with_donors(
     """Add a row's features as the array `own`, and a random permutation of these as `donor`.
 
     Rows are dealt at random into small rings, in random order, and each takes the next one's value.
-    So any row may receive any other's, and no global sort or join is needed.
+    So any row may receive any other's, and no global sort or join is needed. Equal rows are
+    numbered first, so that each draws its own place.
     """
     rings = max(1, math.ceil(row_count / ROWS_PER_RING))
-    draw = F.xxhash64(F.lit(seed), *rows.columns)
-    drawn = rows.withColumns({"draw": draw, "own": feature_array(features)})
-    dealt = spread(drawn.withColumn("ring", F.pmod("draw", F.lit(rings))), "ring")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rings // RINGS_PER_TASK)
+    chunks = copy_chunks(rows.groupBy(*rows.columns).count(), F.col("count")).drop("count")
+    draw = F.xxhash64(F.lit(seed), *rows.columns, "copy")
+    drawn = numbered_copies(chunks.repartition(tasks)).withColumns(
+        {"draw": draw, "ring": F.pmod(draw, F.lit(rings)), "own": feature_array(features)}
+    )
+    dealt = drawn.repartition(tasks, "ring")
     ring = Window.partitionBy("ring").orderBy("draw")
     next_in_ring = F.coalesce(F.lead("own").over(ring), F.first("own").over(ring))
     return dealt.withColumn("donor", next_in_ring)
 
 
 def _forest_auc(forest: Forest, encoded: DataFrame) -> float | None:
-    return exact_auc(forest.score(spread(encoded)), PROBABILITY)
+    return exact_auc(forest.score(encoded), PROBABILITY)

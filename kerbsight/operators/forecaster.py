@@ -43,8 +43,8 @@ class Forecaster:
         return self.forest.score(features, output)
 
     def forecast(self, rows: DataFrame) -> DataFrame:
-        """Add ratio and probability to rows with a segment, calendar features and context."""
-        return self.score(spread(encode(rows, self.profile)))
+        """Add ratio and probability to stored rows with a segment, a slot and context."""
+        return self.score(encode(spread(rows), self.profile))
 
     def summary(self) -> DataFrame:
         """One row on the history behind the forecaster and the size of its forest."""
@@ -111,7 +111,7 @@ class Fold:
     @cached_property
     def encoded_held_out(self) -> DataFrame:
         """The held-out rows with all features."""
-        return encode(self.held_out, self.profile)
+        return encode(spread(self.held_out), self.profile)
 
     def fit(self, settings: ForestSettings = DEFAULT_FOREST) -> Forecaster:
         """Fit a forest to the history, from scratch."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.errors import NoTrainingRowsError
-from kerbsight.frames import literal_table, shuffle_partitions
+from kerbsight.frames import copy_chunks, literal_table, numbered_copies
 from kerbsight.operators.features import feature_array
 from kerbsight.schemas import FEATURES, LABEL, PROBABILITY
 
@@ -27,12 +27,17 @@ _VECTOR, _CLASS_SHARES = "_feature_vector", "_class_shares"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's size, its seed and the columns that it sees, in order."""
+    """The forest's size, its seed and the columns that it sees, in order.
+
+    By default it is fitted to every training row. With `max_training_rows`, it is fitted to a hash
+    sample of about that many; the profile behind their ratios still rests on all rows.
+    """
 
     num_trees: int = 100
     max_depth: int = 10
     seed: int = 42
     features: tuple[str, ...] = FEATURES
+    max_training_rows: int | None = None
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -75,22 +80,24 @@ class Forest:
 def fit_forest(
     encoded: DataFrame, row_count: int, settings: ForestSettings = DEFAULT_FOREST
 ) -> Forest:
-    """Fit a forest to all `row_count` encoded rows.
+    """Fit a forest to the `row_count` encoded rows.
 
     The rows are laid out by their values. That makes the bootstrap samples, and so the forest, the
-    same after a lost executor and on every run with the same settings. It also sends neighbouring
+    same after a lost executor, on every run and on every cluster. It also sends neighbouring
     rows down the same branches, which together with cached node ids halves the time of a fit.
     """
     if row_count == 0:
         raise NoTrainingRowsError("there are no training rows to fit a forest to")
-    tasks = min(_task_count(row_count), shuffle_partitions(encoded.sparkSession))
-    examples = (
-        encoded.repartition(tasks, *encoded.columns)
-        .sortWithinPartitions(*settings.features, LABEL)
-        .select(
-            F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES),
-            array_to_vector(feature_array(settings.features)).alias(_VECTOR),
-        )
+    if settings.max_training_rows and settings.max_training_rows < row_count:
+        place = F.pmod(F.xxhash64(F.lit(settings.seed), *encoded.columns), F.lit(row_count))
+        encoded = encoded.where(place < settings.max_training_rows)
+        row_count = settings.max_training_rows
+    values = [*settings.features, LABEL]
+    chunks = copy_chunks(encoded.groupBy(*values).count(), F.col("count"))
+    dealt = chunks.repartition(_task_count(row_count), *values, "first_copy")
+    examples = numbered_copies(dealt.sortWithinPartitions(*values)).select(
+        F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES),
+        array_to_vector(feature_array(settings.features)).alias(_VECTOR),
     )
     classifier = RandomForestClassifier(
         numTrees=settings.num_trees,

@@ -46,7 +46,7 @@ def ratio_scores(forecaster: Forecaster, slots: DataFrame, scenarios: Scenarios)
     slots = slots.select(*SLOT).distinct()
     neutral = slots.select(*WEEK_HOUR, F.lit(NEUTRAL_RATIO).alias(RATIO))
     ratios = forecaster.profile.select(*WEEK_HOUR, RATIO).unionByName(neutral).distinct()
-    scores = spread(ratios.join(F.broadcast(slots), list(WEEK_HOUR)))
+    scores = spread(materialize(ratios.join(F.broadcast(slots), list(WEEK_HOUR)), "ratios"))
     for name, overrides in scenarios.items():
         scores = forecaster.score(with_default_context(scores, overrides), name)
     return materialize(scores.select(*SLOT, RATIO, *scenarios), "ratio-scores")
@@ -64,5 +64,5 @@ def hourly_outlook(
         calendar_features(F.col("forecast_at"))
     )
     scores = ratio_scores(forecaster, times, scenarios or {PROBABILITY: None})
-    cells = every_week_hour(segment_weeks(forecaster.profile))
+    cells = every_week_hour(materialize(segment_weeks(forecaster.profile), "weeks"))
     return lookup_join(cells.join(F.broadcast(times), list(WEEK_HOUR)), scores, [*SLOT, RATIO])

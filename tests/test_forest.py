@@ -2,6 +2,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from kerbsight.errors import NoTrainingRowsError
@@ -11,9 +12,10 @@ from kerbsight.operators.forecaster import Fold, examples
 from kerbsight.operators.forest import ForestSettings, fit_forest
 from kerbsight.plans import features, forests
 from kerbsight.schemas import FEATURES, LABEL, MOMENT, PROBABILITY, RATIO
+from kerbsight.sources.scratch import materialize
 from tests.brute_force import pairwise_auc
 from tests.builders import SMALL_FOREST
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 
 def scored(rows, score=PROBABILITY):
@@ -121,3 +123,44 @@ def test_scrambling_equals_scoring_every_row_with_its_donors_value(fold, forecas
     for name in (RATIO, "precip_mm"):
         scrambled = forest.score(dealt.withColumn(name, F.col("donor")[FEATURES.index(name)]))
         assert drops[name].shuffled_auc == pytest.approx(pairwise_auc(scored(scrambled)))
+
+
+def test_repeated_rows_keep_their_own_value_only_by_chance_and_fill_no_ring(spark):
+    rows = spark.range(15_000).selectExpr("double(if(id % 3 = 0, -1, id DIV 8)) AS value")
+    dealt = materialize(experiments.with_donors(rows, ["value"], 15_000), "dealt")
+    assert_same_rows(dealt.select(F.col("donor")[0]), rows)
+    assert dealt.where("value >= 0 AND own = donor").count() < 20
+    assert dealt.groupBy("ring").count().agg(F.max("count")).first()[0] < 2_200
+
+
+def test_the_forest_does_not_depend_on_the_number_of_shuffle_partitions(
+    fold, configure, monkeypatch
+):
+    monkeypatch.setattr("kerbsight.operators.forest._ROWS_PER_TASK", 500)
+    fits = []
+    for partitions in ("2", "7"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        fits.append(fold.fit(SMALL_FOREST).score(fold.encoded_held_out))
+    assert_same_rows(*fits)
+
+
+def test_only_an_input_with_fewer_partitions_than_cores_is_shuffled_for_scoring(
+    spark, fold, forecaster, configure
+):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, 2 * cores):
+        rows = materialize(fold.held_out.repartition(files), "rows")
+        assert ("RoundRobin" in physical_plan(forecaster.forecast(rows))) == (files < cores)
+
+
+def test_a_bound_on_the_training_rows_leaves_the_profile_whole(fold, monkeypatch):
+    def counting(classifier, rows):
+        fitted_to.append(rows.count())
+        return fit(classifier, rows)
+
+    fit, fitted_to = RandomForestClassifier.fit, []
+    monkeypatch.setattr(RandomForestClassifier, "fit", counting)
+    bounded = fold.fit(replace(SMALL_FOREST, max_training_rows=400))
+    assert fitted_to == [pytest.approx(400, rel=0.15)]
+    assert bounded.summary().first().training_rows == fold.history_rows > 2000
