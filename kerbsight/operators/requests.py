@@ -3,11 +3,12 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.frames import with_columns_once
 from kerbsight.functions.clock import calendar_features, iso_weekday
+from kerbsight.functions.json_objects import object_members
 from kerbsight.functions.lookups import look_up
 from kerbsight.functions.text import iso_wall_time, segment_number
 from kerbsight.schemas import SEGMENT, SLOT
@@ -75,7 +76,7 @@ def check_bodies(messages: DataFrame) -> DataFrame:
     Two more problems can come first, and leave the three fields null: `bad_json` if the payload is
     not exactly one JSON object, and `bad_type` if a field is present but no string.
     """
-    parsed = with_columns_once(messages, {"body": _json_members(F.col("payload"))})
+    parsed = with_columns_once(messages, {"body": object_members("payload", BODY_MEMBERS.values())})
     members = {field: F.col("body")[member] for field, member in BODY_MEMBERS.items()}
     all_text = reduce(
         and_,
@@ -93,15 +94,3 @@ def check_bodies(messages: DataFrame) -> DataFrame:
         "problem": F.coalesce("body_problem", "problem"),
     }
     return check_requests(fields).withColumns(verdict).drop("body_problem")
-
-
-def _json_members(text: Column) -> Column:
-    """The members of a text that is exactly one JSON object; otherwise null.
-
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed inside an
-    array, followed by its own digest, which comes second only if nothing trails the value.
-    """
-    digest = F.md5(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    is_single_value = F.try_variant_get(framed, "$[1]", "string") == digest
-    return F.when(is_single_value, F.try_variant_get(framed, "$[0]", "map<string, variant>"))

@@ -85,3 +85,25 @@ def test_a_body_must_be_one_json_object_with_strings_and_counts_once(spark):
     rows = check_bodies(table(spark, MESSAGE_SCHEMA, messages * 2))
     expected = [(number, *verdict) for number, verdict in enumerate(verdicts.values())]
     assert_same_rows(rows.select("message_id", *REQUEST_FIELDS, "problem"), expected)
+
+
+def test_an_ignored_member_may_be_any_json_but_must_be_json(spark):
+    valid = [
+        '"x": ' + "9" * 1001,
+        '"x": ' + '[{"timestamp":' * 999 + "-0.5e+3" + "}]" * 999,
+        f'"{"n" * 50_001}": null',
+        '"x": {"a": 1, "a": [true, {}, [], "\\u00e9\\""]}',
+    ]
+    broken = [
+        '"y": 01', '"y": [1,]', '"y": [}', '"y" 1', '"y": s', '"y": "\t"', '"y": 1} {"z": 2', ""
+    ]
+    verdicts = {
+        **dict.fromkeys(valid, ("7", "inactive", None)),
+        f'{valid[0]}, "driver\\u005fprofile": "\\u0061ctive"': ("7", "active", None),
+        f'"driver_profile": {"9" * 1001}': (None, None, "bad_type"),
+        **{f"{valid[0]}, {rest}": (None, None, "bad_json") for rest in broken},
+    }
+    messages = [(n, FRIDAY, f" {{{VALID}, {more}}}\n") for n, more in enumerate(verdicts)]
+    rows = check_bodies(table(spark, MESSAGE_SCHEMA, messages))
+    found = rows.select("message_id", "road_segment_id", "driver_profile", "problem")
+    assert_same_rows(found, [(n, *verdict) for n, verdict in enumerate(verdicts.values())])
