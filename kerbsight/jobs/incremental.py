@@ -5,32 +5,40 @@ late, twice or in any order, and a batch may be applied again. Nothing is held i
 batches, which is why the streaming jobs use these classes too and need no watermark.
 """
 
+from abc import ABC, abstractmethod
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from kerbsight.concurrency import map_concurrently
-from kerbsight.frames import Sources, empty_table
+from kerbsight.errors import SourceError
+from kerbsight.frames import Sources, empty_table, literal_table
 from kerbsight.functions.rules import is_complete, is_plausible
 from kerbsight.operators.cleaning import valid_rows
 from kerbsight.operators.demand import hourly_traffic
 from kerbsight.operators.increments import (
     NEW_FLAGS,
     added_training_rows,
+    first_training_rows,
     latest_road_rows,
-    matching_rows,
     profile_changes,
     road_changes,
     unseen_rows,
 )
+from kerbsight.operators.joins import matching_rows
 from kerbsight.operators.profiles import add_profiles, labelled, training_profile
 from kerbsight.operators.requests import check_bodies
 from kerbsight.schemas import (
     CELL,
+    FEEDS,
     OBSERVATIONS,
     OBSERVED_AT,
     PROFILE_SCHEMA,
     ROADS,
     ROW_NO,
+    SEGMENT,
     TRAINING_COLUMNS,
     WEATHER,
     Feed,
@@ -39,11 +47,15 @@ from kerbsight.schemas import (
 from kerbsight.sources.ledger import Batch, Ledger, Table
 from kerbsight.sources.scratch import materialize
 
-# The valid rows of each feed, which later arrivals are compared and combined with.
-_SOURCE_TABLES = {
-    feed: Table(feed.name, schema_of(*feed.columns), feed.columns, time)
-    for feed, time in ((OBSERVATIONS, OBSERVED_AT), (ROADS, None), (WEATHER, OBSERVED_AT))
-}
+# The columns of each feed as its first batch had them, less the export's index.
+_LAYOUTS = Table("layouts", "feed string, columns string", ("feed",))
+
+
+def _source_table(feed: Feed, schema: str | None = None) -> Table:
+    """The valid rows of a feed, which later arrivals are compared and combined with."""
+    key = tuple(StructType.fromDDL(schema).names) if schema else feed.columns
+    time = OBSERVED_AT if OBSERVED_AT in feed.key else None
+    return Table(feed.name, schema or schema_of(*feed.columns), key, time)
 
 
 class StoredTable:
@@ -81,12 +93,12 @@ class ObservationTable(StoredTable):
 class WeatherTable(StoredTable):
     """The valid weather readings."""
 
-    table = _SOURCE_TABLES[WEATHER]
+    table = _source_table(WEATHER)
 
     def add(self, raw: DataFrame) -> None:
         """Insert the valid readings that are not stored yet."""
         with self.ledger.batch() as batch:
-            _insert_valid(batch, raw, WEATHER)
+            _insert_valid(batch, self.table, raw.select(*WEATHER.columns), WEATHER)
 
 
 class RoadTable(StoredTable):
@@ -94,7 +106,7 @@ class RoadTable(StoredTable):
 
     table = Table(
         "roads",
-        f"{schema_of(*ROADS.columns, ROW_NO)}, delivered_at timestamp_ntz",
+        f"{schema_of(*ROADS.columns, ROW_NO)}, delivered_at timestamp_ntz, file string",
         ROADS.key,
         upserted=True,
     )
@@ -117,7 +129,63 @@ class RoadTable(StoredTable):
         return road_changes(self.read(), self.read(as_of=since))
 
 
-class TrainingTable(StoredTable):
+class MergedTable(StoredTable, ABC):
+    """A table that follows from all three feeds, whose valid rows are stored beside it.
+
+    The first batch fixes each feed's columns, which may include text ids and extra columns. These
+    count in cleaning like any other, as they do in a rebuild.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.supporting = (_LAYOUTS, *map(_source_table, FEEDS))
+        super().__init__(spark, folder)
+        self._has_layouts = False
+        self._recall_layouts()
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        self._recall_layouts()
+        return super().read(as_of)
+
+    @abstractmethod
+    def _schema_for(self, fields: dict[str, StructField]) -> StructType:
+        """The table's columns, given those of all feeds."""
+
+    def _absorb(self, batch: Batch, raw: Sources) -> DataFrame:
+        """Store each feed's new valid rows, and return the training rows that they add."""
+        ledger = self.ledger
+        if batch.number == 0:
+            layouts = {feed.name: _columns_of(rows) for feed, rows in raw.by_feed()}
+            batch.write(_LAYOUTS, literal_table(ledger.spark, layouts.items(), _LAYOUTS.schema))
+            self._use_layouts(layouts)
+        self._recall_layouts()
+        tables = self.supporting[1:]
+        inserts = zip(tables, raw, FEEDS)
+        new = Sources(
+            *map_concurrently(ledger.spark, lambda it: _insert_valid(batch, *it), inserts)
+        )
+        if batch.number == 0:
+            return first_training_rows(new)
+        times = new.observations.select(OBSERVED_AT).union(new.weather.select(OBSERVED_AT))
+        same_days = map_concurrently(ledger.spark, lambda it: ledger.read_days(it, times), tables)
+        return added_training_rows(Sources(*map(ledger.read, tables)), new, Sources(*same_days))
+
+    def _recall_layouts(self) -> None:
+        if not self._has_layouts and self.ledger.last_batch() is not None:
+            self._use_layouts(dict(self.ledger.read(_LAYOUTS).collect()))
+            self._has_layouts = True
+
+    def _use_layouts(self, layouts: dict[str, str]) -> None:
+        self.supporting = (_LAYOUTS, *(_source_table(feed, layouts[feed.name]) for feed in FEEDS))
+        fields = {}
+        for feed in (OBSERVATIONS, WEATHER, ROADS):
+            for field in StructType.fromDDL(layouts[feed.name]):
+                fields.setdefault(field.name, field)
+        schema = self._schema_for(fields)
+        self.table = replace(self.table, schema=schema.toDDL())
+        self.ledger.tables = (self.table, *self.supporting)
+
+
+class TrainingTable(MergedTable):
     """The training table. Its flags tell which parts of a row came with the batch that added it."""
 
     table = Table(
@@ -126,28 +194,35 @@ class TrainingTable(StoredTable):
         TRAINING_COLUMNS,
         OBSERVED_AT,
     )
-    supporting = tuple(_SOURCE_TABLES.values())
 
     def add(self, raw: Sources) -> DataFrame:
         """Append the rows that a batch of raw source rows completes, and return them."""
         with self.ledger.batch() as batch:
-            batch.write(self.table, _absorb_sources(batch, raw))
+            added = self._absorb(batch, raw)
+            batch.write(self.table, added)
         return batch.rows(self.table)
 
+    def _schema_for(self, fields: dict[str, StructField]) -> StructType:
+        ordered = {name: fields[name] for name in TRAINING_COLUMNS} | fields
+        flags = (StructField(flag, BooleanType()) for flag in NEW_FLAGS)
+        return StructType([*ordered.values(), *flags])
 
-class ProfileTable(StoredTable):
+
+class ProfileTable(MergedTable):
     """The occupancy profile of the training side of the split."""
 
     table = Table("profile", PROFILE_SCHEMA, CELL, upserted=True)
-    supporting = tuple(_SOURCE_TABLES.values())
 
     def add(self, raw: Sources) -> None:
         """Upsert the cells that a batch of raw source rows adds training rows to."""
         with self.ledger.batch() as batch:
-            rows = labelled(_absorb_sources(batch, raw))
+            rows = labelled(self._absorb(batch, raw))
             added = materialize(training_profile(rows), "added-cells")
             batch.write(self.table, add_profiles(matching_rows(self.read(), added, CELL), added))
 
+    def _schema_for(self, fields: dict[str, StructField]) -> StructType:
+        return StructType([fields[SEGMENT], *StructType.fromDDL(PROFILE_SCHEMA)[1:]])
+
     def changes(self, since: int = 0) -> DataFrame:
         """The profile, with how each cell has changed since the numbered batch."""
         return profile_changes(self.read(), self.read(as_of=since))
@@ -182,9 +257,10 @@ class TrafficTable(StoredTable):
 
 
 def _usable_deliveries(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The complete and plausible rows, with a null `delivered_at` if they have none."""
-    if "delivered_at" not in raw.columns:
-        raw = raw.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+    """The complete and plausible rows, with a null `delivered_at` or `file` if they have none."""
+    for name, kind in (("delivered_at", "timestamp_ntz"), ("file", "string")):
+        if name not in raw.columns:
+            raw = raw.withColumn(name, F.lit(None).cast(kind))
     return raw.where(is_complete(raw.select(*feed.columns)) & is_plausible(feed))
 
 
@@ -197,24 +273,14 @@ def _insert_unseen(batch: Batch, table: Table, arrived: DataFrame) -> DataFrame:
     return batch.rows(table)
 
 
-def _insert_valid(batch: Batch, raw: DataFrame, feed: Feed) -> DataFrame:
-    table = _SOURCE_TABLES[feed]
+def _insert_valid(batch: Batch, table: Table, raw: DataFrame, feed: Feed) -> DataFrame:
     if raw.isEmpty():
         return empty_table(raw.sparkSession, table.schema)
-    return _insert_unseen(batch, table, valid_rows(raw.select(*feed.columns), feed))
+    if odd := sorted({*raw.drop(ROW_NO).columns} ^ {*table.key}):
+        raise SourceError(f"source {feed.name} differs from the stored one in {', '.join(odd)}")
+    typed = raw.select(*table.key).to(StructType.fromDDL(table.schema))
+    return _insert_unseen(batch, table, valid_rows(typed, feed))
 
 
-def _absorb_sources(batch: Batch, raw: Sources) -> DataFrame:
-    """Store each feed's new valid rows, and return the training rows that they add."""
-    ledger, arrived = batch.ledger, dict(raw.by_feed())
-
-    def insert(feed: Feed) -> DataFrame:
-        return _insert_valid(batch, arrived[feed], feed)
-
-    new = Sources(*map_concurrently(ledger.spark, insert, arrived))
-    if new.roads.isEmpty():
-        # Counts and weather can only meet rows of their own day, where a road row meets all days.
-        times = new.observations.select(OBSERVED_AT).union(new.weather.select(OBSERVED_AT))
-        old = (ledger.read_days(table, like=times) for table in _SOURCE_TABLES.values())
-        return added_training_rows(Sources(*old), new._replace(roads=new.roads.limit(0)))
-    return added_training_rows(Sources(*map(ledger.read, _SOURCE_TABLES.values())), new)
+def _columns_of(raw: DataFrame) -> str:
+    return raw.drop(ROW_NO).schema.toNullable().toDDL()

@@ -10,11 +10,18 @@ from kerbsight.concurrency import map_concurrently
 from kerbsight.frames import Sources, literal_table
 from kerbsight.functions.rules import is_complete
 from kerbsight.operators.audit import rejections
-from kerbsight.operators.cleaning import clean_sources, plausible_rows, with_roads, with_weather
+from kerbsight.operators.cleaning import (
+    Skew,
+    by_moment,
+    complete_rows,
+    plausible_rows,
+    with_roads,
+    with_weather,
+)
 from kerbsight.operators.csv_lines import type_lines
 from kerbsight.schemas import FEEDS, OBSERVATIONS, WEATHER, Feed
 from kerbsight.sources import scratch
-from kerbsight.sources.exports import read_lines
+from kerbsight.sources.exports import read_lines, require_source
 from kerbsight.sources.sinks import replace_table
 from kerbsight.sources.tables import SourcePaths, read_sources
 
@@ -34,12 +41,16 @@ def load_exports(spark: SparkSession, paths: SourcePaths, output: str) -> DataFr
     """Write each feed's CSV files as a typed and cleaned table in `output/<feed name>`.
 
     Returns one row per feed that accounts for every data line. The counts are taken during the
-    write, so each file is read once. Nothing is written if a source is missing.
+    write, so each line is parsed once. Nothing is written if a source or a header is wrong.
     """
-    lines = {feed: read_lines(spark, feed, paths.of(feed)) for feed in FEEDS}
+    for feed in FEEDS:
+        require_source(spark, feed.name, paths.of(feed))
+    found = map_concurrently(spark, lambda feed: read_lines(spark, feed, paths.of(feed)), FEEDS)
 
     def load(feed: Feed) -> tuple:
-        groups = type_lines(lines[feed], feed).groupBy("well_formed", *feed.columns).count()
+        lines, headers = found[FEEDS.index(feed)]
+        typed = type_lines(lines.select("raw_line"), feed)
+        groups = typed.groupBy("well_formed", *feed.columns).count()
         copies, well_formed, complete = F.col("count"), F.col("well_formed"), is_complete(groups)
         weights = {
             "data_lines": copies,
@@ -52,6 +63,8 @@ def load_exports(spark: SparkSession, paths: SourcePaths, output: str) -> DataFr
         clean = groups.observe(meter, *totals).where(complete).select(*feed.columns)
         replace_table(clean, f"{output}/{feed.name}")
         counts = {name: meter.get[name] or 0 for name in weights}
+        counts["data_lines"] -= headers
+        counts["malformed_lines"] -= headers
         log.info("Loaded %s: %s", feed.name, counts)
         return (feed.name, *counts.values())
 
@@ -66,33 +79,37 @@ def load_exports(spark: SparkSession, paths: SourcePaths, output: str) -> DataFr
 def build_training_table(spark: SparkSession, paths: SourcePaths, output: str) -> BuiltTable:
     """Clean and merge the three sources, and write the result in place of an earlier one.
 
-    The two large sources are counted as they flow into their join, not in a pass of their own. It
-    is an outer join, which reads both sides to their end and shows the counts that it loses.
+    The two large sources are counted as they flow into their join, not in a pass of their own. A
+    join may leave unread what cannot match, so such a count is used only if it accounts for every
+    row that was scanned.
     """
-    meters, lost = {OBSERVATIONS: Observation(), WEATHER: Observation()}, Observation()
+    scanned, joined = ({OBSERVATIONS: Observation(), WEATHER: Observation()} for _ in range(2))
 
-    def metered(rows: DataFrame, feed: Feed) -> DataFrame:
-        return rows.observe(meters[feed], F.count("*").alias("rows")) if feed in meters else rows
+    def count_complete(raw: DataFrame, feed: Feed) -> DataFrame:
+        rows = complete_rows(raw)
+        return rows.observe(scanned[feed], F.count("*").alias("rows")) if feed in scanned else rows
+
+    def count_distinct(rows: DataFrame, feed: Feed) -> DataFrame:
+        groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        totals = (F.sum("_copies").alias("rows"), F.count("*").alias("distinct"))
+        return (groups.observe(joined[feed], *totals) if feed in joined else groups).drop("_copies")
+
+    def clean_rows(raw: DataFrame, feed: Feed) -> int:
+        # Spark abandons a join whose result proves empty, and its meters with it.
+        if row_count and feed in joined and joined[feed].get["rows"] == scanned[feed].get["rows"]:
+            return joined[feed].get["distinct"]
+        return complete_rows(raw).distinct().count()
 
     with scratch.scope(spark):
         raw = read_sources(spark, paths)
-        clean = clean_sources(raw)
-        observations, roads, weather = clean.transform(metered).transform(plausible_rows)
-        has_count, has_weather = F.isnotnull("available"), F.isnotnull("temp_c")
-        pairs = with_weather(observations, weather, "full")
-        matched = pairs.observe(lost, F.count_if(~has_weather).alias("rows")).where(
-            has_count & has_weather
-        )
-        table = replace_table(with_roads(matched, roads, raw), output)
+        skew = Skew.of(raw)
+        clean = by_moment(raw.transform(count_complete), skew).transform(count_distinct)
+        observations, roads, weather = clean.transform(plausible_rows)
+        merged = with_roads(with_weather(observations, weather, skew), roads, skew, raw.roads)
+        table = replace_table(merged, output)
         row_count = table.count()
-        # Spark abandons a join whose result proves empty, and its meters with it.
-        counts = {
-            feed.name: meters[feed].get["rows"] if row_count and feed in meters else rows.count()
-            for feed, rows in clean.by_feed()
-        }
+        counts = {feed.name: clean_rows(rows, feed) for feed, rows in raw.by_feed()}
     log.info("Merged the clean rows %s into %d training rows", counts, row_count)
-    if row_count:
-        log.info("%d valid counts had no weather", lost.get["rows"])
     return BuiltTable(table, row_count, counts)
 
 

@@ -1,16 +1,38 @@
 """From the three raw sources to the training table."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 
+from kerbsight.concurrency import map_concurrently
 from kerbsight.frames import Sources
 from kerbsight.functions.rules import is_complete, is_plausible
-from kerbsight.operators.joins import has_hot_key, lookup_join
+from kerbsight.operators.joins import HotKeys, hot_keys, lookup_join, salted_join
 from kerbsight.schemas import OBSERVED_AT, ROW_NO, SEGMENT, TRAINING_COLUMNS, Feed
 
 # Time comes first because Spark sorts fastest on a leading column with few ties.
 _MOMENT_KEY = [OBSERVED_AT, SEGMENT]
 
 
+class Skew(NamedTuple):
+    """The hot keys that a merge has to split: moments of either table, and segments."""
+
+    count_moments: HotKeys
+    weather_moments: HotKeys
+    segments: HotKeys
+
+    @classmethod
+    def of(cls, sources: Sources) -> Self:
+        """Find them all in one sample of the counts' keys and one of the weather's."""
+
+        def sample(rows: DataFrame) -> list[HotKeys]:
+            return hot_keys(complete_rows(rows.select(_MOMENT_KEY)), _MOMENT_KEY, [SEGMENT])
+
+        large = (sources.observations, sources.weather)
+        counts, weather = map_concurrently(sources.roads.sparkSession, sample, large)
+        return cls(counts[0], weather[0], weather[1] | counts[1])
+
+
 def complete_rows(raw: DataFrame) -> DataFrame:
     """The rows without a null or NaN, less the export's index, which would keep repeats apart."""
     return raw.drop(ROW_NO).where(is_complete(raw))
@@ -31,7 +53,7 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return usable_rows(raw, feed).distinct()
 
 
-def by_moment(raw: Sources) -> Sources:
+def by_moment(raw: Sources, skew: Skew | None = None) -> Sources:
     """The complete rows of each source, with counts and weather partitioned alike by moment.
 
     That one shuffle then serves de-duplication, the join, and any grouping by moment. It would put
@@ -39,45 +61,45 @@ def by_moment(raw: Sources) -> Sources:
     where they are, so that each later step can combine copies before it moves them.
     """
     observations, roads, weather = complete = Sources(*map(complete_rows, raw))
-    moments = raw.observations.select(_MOMENT_KEY).union(raw.weather.select(_MOMENT_KEY))
-    if has_hot_key(complete_rows(moments), _MOMENT_KEY):
+    skew = skew or Skew.of(raw)
+    if skew.count_moments or skew.weather_moments:
         return complete
     return Sources(observations.repartition(*_MOMENT_KEY), roads, weather.repartition(*_MOMENT_KEY))
 
 
-def clean_sources(raw: Sources) -> Sources:
+def clean_sources(raw: Sources, skew: Skew | None = None) -> Sources:
     """The complete, distinct rows of each source, laid out for merging."""
-    return Sources(*(rows.distinct() for rows in by_moment(raw)))
+    return Sources(*(rows.distinct() for rows in by_moment(raw, skew)))
 
 
-def valid_sources(raw: Sources) -> Sources:
+def valid_sources(raw: Sources, skew: Skew | None = None) -> Sources:
     """The valid rows of each source, laid out for merging."""
-    return clean_sources(raw).transform(plausible_rows)
+    return clean_sources(raw, skew).transform(plausible_rows)
 
 
-def with_weather(observations: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
+def with_weather(observations: DataFrame, weather: DataFrame, skew: Skew) -> DataFrame:
     """Pair each count with the readings of its segment at exactly its time."""
-    return observations.join(weather, _MOMENT_KEY, how)
+    hot = (skew.count_moments, skew.weather_moments)
+    return salted_join(observations, weather, _MOMENT_KEY, "inner", *hot)
 
 
-def with_roads(rows: DataFrame, roads: DataFrame, raw: Sources) -> DataFrame:
+def with_roads(
+    rows: DataFrame, roads: DataFrame, skew: Skew, raw_roads: DataFrame | None = None
+) -> DataFrame:
     """Complete counts that have their weather with the road rows of their segment.
 
-    How to join is decided from the `raw` sources, which can be read without a shuffle.
+    `raw_roads` are measured in place of `roads`, since that takes no shuffle.
     """
-    merged = lookup_join(rows, roads, [SEGMENT], stand_ins=(raw.observations, raw.roads))
+    merged = lookup_join(rows, roads, [SEGMENT], sized_like=raw_roads, hot=skew.segments)
     return merged.select(*TRAINING_COLUMNS, *merged.drop(*TRAINING_COLUMNS).columns)
 
 
-def merge(valid: Sources, raw: Sources | None = None) -> DataFrame:
-    """Give each count the weather of its moment and its segment's road measures.
+def training_table(raw: Sources) -> DataFrame:
+    """Clean the three sources and merge them into the table that all training starts from.
 
-    A count that lacks either is lost, and differing rows under one key multiply it. Weather comes
-    first: that key spreads even a busy segment evenly, and the rows are still narrow.
+    A count that lacks weather or a road row is lost, and differing rows under one key multiply it.
+    Weather comes first: that key spreads even a busy segment evenly, and the rows are still narrow.
     """
-    return with_roads(with_weather(valid.observations, valid.weather), valid.roads, raw or valid)
-
-
-def training_table(raw: Sources) -> DataFrame:
-    """Clean the three sources and merge them into the table that all training starts from."""
-    return merge(valid_sources(raw), raw)
+    skew = Skew.of(raw)
+    observations, roads, weather = valid_sources(raw, skew)
+    return with_roads(with_weather(observations, weather, skew), roads, skew, raw.roads)

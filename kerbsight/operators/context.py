@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbsight.frames import Sources
 from kerbsight.operators.cleaning import usable_rows
-from kerbsight.schemas import CONTEXT, OBSERVED_AT, ROADS, SEGMENT, WEATHER
+from kerbsight.operators.joins import matching_rows
+from kerbsight.schemas import CONTEXT, MOMENT, OBSERVED_AT, ROADS, SEGMENT, WEATHER
+from kerbsight.sources.scratch import materialize
 
 # What serving assumes unless told otherwise: a mild, dry day on an ordinary mixed-use street.
 DEFAULT_CONTEXT = {
@@ -44,7 +46,12 @@ def own_context(segments: DataFrame, raw: Sources) -> DataFrame:
     Where the sources no longer have a usable row for a segment, it keeps the defaults.
     """
     roads = greatest_row_per_segment(usable_rows(raw.roads, ROADS).select(*ROADS.columns))
-    weather = greatest_row_per_segment(usable_rows(raw.weather, WEATHER).select(*WEATHER.columns))
+    # Choosing among whole rows sorts them, so only those of each segment's last moment get there.
+    readings = usable_rows(raw.weather, WEATHER).select(*WEATHER.columns)
+    latest = materialize(
+        readings.groupBy(SEGMENT).agg(F.max(OBSERVED_AT).alias(OBSERVED_AT)), "latest"
+    )
+    weather = greatest_row_per_segment(matching_rows(readings, latest, MOMENT))
     joined = segments.select(SEGMENT).join(weather, SEGMENT, "left").join(roads, SEGMENT, "left")
     filled = joined.fillna(DEFAULT_CONTEXT)
     return filled.select(SEGMENT, F.col(OBSERVED_AT).alias("weather_at"), *CONTEXT)

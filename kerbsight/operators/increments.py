@@ -1,40 +1,25 @@
 """What a batch of arrivals adds to stored tables that are far larger than it.
 
-While a batch's keys fit in a broadcast, stored rows are filtered where they are read, and only the
-few that the batch touches are shuffled. A larger batch is joined with the days that it touches.
+Stored rows pass a filter of the batch's keys where they are read, so only about as many as the
+batch touches are shuffled, even if it is too large to broadcast and has late rows on every day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.frames import Sources
-from kerbsight.operators.cleaning import merge, usable_rows, valid_rows
+from kerbsight.concurrency import map_concurrently
+from kerbsight.frames import Sources, union_all
+from kerbsight.operators.cleaning import Skew, usable_rows, valid_rows, with_roads, with_weather
 from kerbsight.operators.context import greatest_row_per_segment
-from kerbsight.operators.joins import fits_broadcast
-from kerbsight.schemas import (
-    CELL,
-    MOMENT,
-    OBSERVED_AT,
-    ROAD_MEASURES,
-    ROW_NO,
-    SEGMENT,
-    TRAINING_COLUMNS,
-)
-from kerbsight.sources.scratch import materialize_sources
+from kerbsight.operators.joins import matching_rows
+from kerbsight.schemas import CELL, MOMENT, ROAD_MEASURES, ROW_NO, SEGMENT
+from kerbsight.sources.scratch import materialize, materialize_sources
 
 NEW_FLAGS = ("new_observation", "new_road", "new_weather")
 
 
-def matching_rows(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key also occurs among the arrivals.
-
-    `arrived` should be a written table, so that Spark knows whether it fits in a broadcast.
-    """
-    return stored.join(arrived.select(*keys), list(keys), "left_semi")
-
-
 def unseen_rows(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The arrivals whose key is not stored yet.
 
@@ -43,13 +28,48 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return arrived.join(matching_rows(stored, arrived, keys), list(keys), "left_anti")
 
 
-def added_training_rows(old: Sources, new: Sources) -> DataFrame:
+def added_training_rows(
+    old: Sources,
+    new: Sources,
+    same_days: Sources | None = None,
+    clean: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The training rows that exist only thanks to `new`, with a flag for each part that is new.
 
-    Both bundles hold valid rows, and have none in common. Late weather can complete an old count,
-    and a new road row combines with every count of its segment.
+    Both bundles hold valid rows, and have none in common; `new` is written down. No two old rows
+    are joined, unless on a segment with a new road row, which combines with all its counts.
+    `same_days` is a part of `old` that has all its rows on the days of `new`. `clean` is applied to
+    those old rows that take part.
     """
-    return _combine(_within_reach(old, new), new)
+    same_days = _flagged(same_days or old, False)
+    old, new = _flagged(old, False), _flagged(new, True)
+
+    def partners(wanted: tuple[DataFrame, DataFrame, Sequence[str]]) -> DataFrame:
+        """Written down, because they are sampled before they are joined."""
+        stored, arrived, keys = wanted
+        if arrived.isEmpty():
+            return stored.limit(0)
+        return materialize(clean(matching_rows(stored, arrived, keys)), "partners")
+
+    searches = [
+        (same_days.weather, new.observations, MOMENT),
+        (same_days.observations, new.weather, MOMENT),
+        (old.observations, new.roads, [SEGMENT]),
+        (old.weather, new.roads, [SEGMENT]),
+    ]
+    met_weather, met_counts, *on_new_roads = map_concurrently(
+        new.roads.sparkSession, partners, searches
+    )
+    terms = [
+        (new.observations, met_weather.unionByName(new.weather)),
+        (met_counts, new.weather),
+        on_new_roads,
+    ]
+    observations, weather = map(union_all, zip(*terms))
+    roads = clean(old.roads).unionByName(new.roads)
+    skew = Skew.of(Sources(observations, roads, weather))
+    added = with_roads(union_all(with_weather(*term, skew) for term in terms), roads, skew)
+    return added.where(" OR ".join(NEW_FLAGS)).select(*added.drop(*NEW_FLAGS).columns, *NEW_FLAGS)
 
 
 def delivered_training_rows(raw: Sources, delivered: Sources) -> DataFrame:
@@ -58,12 +78,22 @@ def delivered_training_rows(raw: Sources, delivered: Sources) -> DataFrame:
     arrived = materialize_sources(delivered.transform(valid_rows))
     unseen = (unseen_rows(rows, stored, rows.columns) for rows, stored in zip(arrived, old))
     new = materialize_sources(Sources(*unseen))
-    return _combine(Sources(*(rows.distinct() for rows in _within_reach(old, new))), new)
+    return added_training_rows(old, new, clean=lambda rows: rows.distinct())
+
+
+def first_training_rows(new: Sources) -> DataFrame:
+    """`added_training_rows` when nothing is stored yet."""
+    (observations, roads, weather), skew = _flagged(new, True), Skew.of(new)
+    return with_roads(with_weather(observations, weather, skew), roads, skew)
 
 
 def latest_road_rows(rows: DataFrame) -> DataFrame:
-    """One row per segment: the last delivered, then the last in its export, then the greatest."""
-    return greatest_row_per_segment(rows.select(SEGMENT, "delivered_at", ROW_NO, *ROAD_MEASURES))
+    """One row per segment: the last delivered, then in the last file by name, then its last line.
+
+    Rows that come from no file are ordered by their index, and then by their measures.
+    """
+    order = [name for name in ("delivered_at", "file", "place", ROW_NO) if name in rows.columns]
+    return greatest_row_per_segment(rows.select(SEGMENT, *order, *ROAD_MEASURES)).drop("place")
 
 
 def road_changes(current: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -86,34 +116,7 @@ def _change_type(now: Column) -> Column:
     return change.otherwise("unchanged").alias("change_type")
 
 
-def _within_reach(old: Sources, new: Sources) -> Sources:
-    """Leave out old rows that no new row can combine with, as far as that takes no shuffle.
-
-    If the new rows have too many moments to broadcast, their calendar days stand in for these.
-    """
-    segments = new.roads.select(SEGMENT)
-    if not fits_broadcast(segments):
-        return old
-    day = F.col(OBSERVED_AT).cast("date").alias("day")
-    moments = new.observations.select(*MOMENT).union(new.weather.select(*MOMENT))
-    times = moments if fits_broadcast(moments) else moments.select(day)
-    reach = {"at_new_time": times, "on_new_road": segments}
-
-    def touched(rows: DataFrame) -> DataFrame:
-        marked = rows.select("*", day)
-        for mark, keys in reach.items():
-            marks = keys.distinct().withColumn(mark, F.lit(True))
-            marked = marked.join(F.broadcast(marks), keys.columns, "left")
-        return marked.where(F.coalesce(*reach)).select(*rows.columns)
-
-    return Sources(touched(old.observations), old.roads, touched(old.weather))
-
-
-def _combine(old: Sources, new: Sources) -> DataFrame:
-    grown = Sources(
-        *(
-            before.withColumn(flag, F.lit(False)).unionByName(added.withColumn(flag, F.lit(True)))
-            for before, added, flag in zip(old, new, NEW_FLAGS)
-        )
+def _flagged(sources: Sources, is_new: bool) -> Sources:
+    return Sources(
+        *(rows.withColumn(flag, F.lit(is_new)) for rows, flag in zip(sources, NEW_FLAGS))
     )
-    return merge(grown).where(" OR ".join(NEW_FLAGS)).select(*TRAINING_COLUMNS, *NEW_FLAGS)

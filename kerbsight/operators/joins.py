@@ -1,24 +1,33 @@
 """Joins that stay balanced when a single key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if neither an aggregate below it nor a step above it
-relies on the join's partitioning. Lookups by segment nearly always have one or the other, so they
-are balanced here.
+relies on the join's partitioning. The joins here nearly always have one or the other, so they are
+balanced by hand.
 """
 
+import json
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.frames import shuffle_partitions
-from kerbsight.sources.scratch import materialize
 
 KEY_SAMPLE_FRACTION = 0.001
 
 # A key with fewer rows than this is never worth dividing, whatever its share.
 MIN_ROWS_PER_SALT = 20_000
 
+# A key filter has at most this many 64-bit words, which take about 80 MB as a hash table.
+FILTER_WORDS = 1 << 21
+_FILTER_BITS_PER_KEY = 4
+
+# The hash of each hot key, with the number of tasks that its rows should be dealt over.
+type HotKeys = Mapping[int, int]
+
 
 def lookup_join(
     rows: DataFrame,
@@ -27,70 +36,118 @@ def lookup_join(
     how: str = "inner",
     *,
     row_bytes: int | None = None,
-    stand_ins: tuple[DataFrame, DataFrame] | None = None,
+    sized_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner or left join of many rows, perhaps with hot keys, to a table with few rows per key.
 
-    The lookup is counted, and broadcast if it is small. If not, the rows of each hot key are dealt
+    The lookup is measured, and broadcast if it is small. If not, the rows of each hot key are dealt
     over several tasks, which all get that key's lookup rows.
 
-    `row_bytes` is the size of a lookup row, if that has more than plain numbers. `stand_ins` are
-    cheaper tables to decide by: one with the hot keys of `rows`, and one no smaller than `lookup`.
+    `row_bytes` is the size of a lookup row, if that has nested values. `sized_like` is a cheaper
+    table that is no smaller than `lookup`. `hot` spares the pass over `rows` that finds hot keys.
     """
-    keys = list(keys)
-    rows_like, lookup_like = stand_ins or (rows, lookup)
-    if fits_broadcast(lookup_like, row_bytes):
-        return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(lookup if sized_like is None else sized_like, row_bytes):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, hot_keys(rows, keys)[0] if hot is None else hot)
 
-    # Written down, because both sides of the join must see exactly the same list.
-    hot_keys = materialize(_hot_keys(rows_like, keys), "hot-keys")
-    if hot_keys.isEmpty():
-        return rows.join(lookup, keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    salts = F.coalesce("_salts", F.lit(1))
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    left_hot: HotKeys,
+    right_hot: HotKeys | None = None,
+) -> DataFrame:
+    """Deal each side's hot keys over several tasks, which all get the other side's rows of them.
 
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
-        return marked.select(*table.columns, salt.alias("_salt"))
+    Only an inner join can have its right side dealt.
+    """
+    key_hash = _key_hash(keys, typed_like=left)
+
+    def salted(table: DataFrame, hot: HotKeys, name: str, is_dealt: bool) -> DataFrame:
+        entries = F.explode(F.from_json(F.lit(json.dumps(hot)), "map<string, int>"))
+        one_row = table.sparkSession.range(1, numPartitions=1)
+        listed = one_row.select(entries.alias("_key", "_salts"))
+        marked = table.join(F.broadcast(listed), key_hash == F.col("_key").cast("long"), "left")
+        salts = F.coalesce("_salts", F.lit(1))
+        # A retried task sees the same rows under the same partition id, so unlike `rand` this salt
+        # is safe under executor loss, and unlike a hash of the row it also separates exact copies.
+        one, every = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+        return marked.select(*table.columns, (one if is_dealt else every).alias(name))
+
+    salt_names = []
+    for name, hot, deals_left in (("_salt", left_hot, True), ("_right_salt", right_hot, False)):
+        if hot:
+            left = salted(left, hot, name, deals_left)
+            right = salted(right, hot, name, not deals_left)
+            salt_names.append(name)
+    return left.join(right, [*keys, *salt_names], how).drop(*salt_names)
+
+
+def hot_keys(rows: DataFrame, *key_lists: Sequence[str]) -> list[HotKeys]:
+    """For each list of columns, the keys with over half a partition's share of the rows.
+
+    There can be at most two such keys per partition, which bounds the result. All are found in one
+    sample, which decides only where rows are joined and never whether.
+    """
+    slices = 2 * shuffle_partitions(rows.sparkSession)
+    smallest_slice = MIN_ROWS_PER_SALT * KEY_SAMPLE_FRACTION
+    # Every row also counts towards a constant key, which so gives their total.
+    hashes = F.array(*(F.xxhash64(*keys) for keys in key_lists), F.lit(0))
+    counts = rows.sample(KEY_SAMPLE_FRACTION, seed=0).select(F.posexplode(hashes))
+    counts = counts.groupBy("pos", "col").count().where(F.col("count") > smallest_slice)
+    largest = counts.orderBy(F.desc("count")).limit(slices * len(key_lists) + 1).collect()
+    found = [{} for _ in key_lists]
+    for place, key, count in largest:
+        salts = math.ceil(count / max(largest[0]["count"] / slices, smallest_slice))
+        if place < len(found) and salts > 1:
+            found[place][key] = salts
+    return found
+
+
+def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in `wanted`. Hardly any others are shuffled to find them.
+
+    `wanted` should be a written table, since it is read twice.
+    """
+    candidates = possible_matches(stored, wanted, keys)
+    return candidates.join(wanted.select(*keys), list(keys), "left_semi")
 
-    # A retried task sees the same rows under the same partition id, so unlike `rand` this salt is
-    # safe under executor loss, and unlike a hash of the row it also separates exact copies.
-    dealt = salted(rows, F.spark_partition_id() % salts)
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in `wanted`, and a few others, without shuffling `rows`.
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle by `keys` would give one task far more than its share of the rows."""
-    return not _hot_keys(rows, keys).isEmpty()
+    `wanted` becomes a blocked Bloom filter, whose size is bounded however many keys it holds. It
+    lets under 1% of the other rows through up to 10 million keys, and more from there on.
+    """
+    key_hash = _key_hash(keys, typed_like=rows)
+    word = F.shiftrightunsigned(key_hash, 6 * _FILTER_BITS_PER_KEY) % FILTER_WORDS
+    places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    masks = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), all_set, "left_semi")
 
 
 def fits_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
-    """Count `table`, and tell whether it is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Measure `table`, and tell whether it is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = _broadcast_limit(table.sparkSession)
-    row_bytes = row_bytes or 8 * (len(table.columns) + 1)
-    return limit > 0 and table.count() * row_bytes <= limit
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    size = F.lit(row_bytes or 8 * (len(table.columns) + 1)).cast("long")
+    size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), size)
+    is_measurable = row_bytes or not any("<" in kind for _, kind in table.dtypes)
+    return limit > 0 and bool(is_measurable) and (table.agg(F.sum(size)).first()[0] or 0) <= limit
+
+
+def _key_hash(keys: Sequence[str], typed_like: DataFrame) -> Column:
+    return F.xxhash64(*(F.col(key).cast(typed_like.schema[key].dataType) for key in keys))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash of each key with over half a partition's share of the rows, and its `_salts`.
-
-    There can be at most two such keys per partition, which bounds the list. They are found in a
-    sample, which decides only where rows are joined and never whether.
-    """
-    slices = 2 * shuffle_partitions(rows.sparkSession)
-    smallest_slice = F.lit(MIN_ROWS_PER_SALT * KEY_SAMPLE_FRACTION)
-    sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(KEY_SAMPLE_FRACTION, seed=0)
-    # The rollup adds the total, which has no hash and the highest count.
-    counts = sample.rollup("_key_hash").count().where(F.col("count") > smallest_slice)
-    largest = counts.orderBy(F.desc("count")).limit(slices + 1)
-    slice_rows = F.greatest(F.max("count").over(Window.partitionBy()) / slices, smallest_slice)
-    salts = F.ceil(F.col("count") / slice_rows).cast("int").alias("_salts")
-    return largest.select("_key_hash", salts).where("_key_hash IS NOT NULL AND _salts > 1")

@@ -1,30 +1,28 @@
 """The CSV exports of the three feeds.
 
-A file has a header, then one line per row: the export's index and the feed's columns in their
-declared order. Files may lie in subfolders. One named like `delivered_at=2025-07-01T00-46-00` says
-when its files landed; without it, a file's modification time does.
+A file has a header, then one line per row: the export's index and the feed's columns. Files may lie
+in subfolders. One named like `delivered_at=2025-07-01T00-46-00` says when its files landed; without
+it, a file's modification time does.
+
+Files in the declared layout are read as plain lines, because Spark's CSV reader would accept
+damaged values and skip blank lines. `csv_lines` applies the feed's schema.
 """
 
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbsight.concurrency import map_concurrently
 from kerbsight.errors import SourceError
+from kerbsight.frames import empty_table, union_all
 from kerbsight.functions.clock import utc_wall_time
 from kerbsight.operators.csv_lines import well_formed_rows
-from kerbsight.schemas import HEADER_NAMES, Feed
+from kerbsight.schemas import COLUMN_TYPES, HEADER_NAMES, ROW_NO, SEGMENT, Feed, schema_of
 from kerbsight.sources import storage
 
-# The CSV reader skips headers and empty lines and splits large files. It hands each line over
-# whole, because its own typing would accept damaged values; `csv_lines` applies the feed's schema.
-_LINE_SCHEMA = "raw_line string, overflow string"
-_WHOLE_LINES = {
-    "header": True,
-    "sep": "\x1f",
-    "quote": "",
-    "columnNameOfCorruptRecord": "overflow",
-    "recursiveFileLookup": True,
-}
-
 
 def require_source(spark: SparkSession, name: str, path: str) -> None:
     """Stop with an error that names the source if its path is missing."""
@@ -32,45 +30,126 @@ def require_source(spark: SparkSession, name: str, path: str) -> None:
         raise SourceError(f"source {name} is missing: {path}")
 
 
-def read_lines(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """The data lines of a feed's files, as `raw_line` and `delivered_at`."""
-    require_source(spark, feed.name, path)
-    return _lines(spark.read.schema(_LINE_SCHEMA).options(**_WHOLE_LINES).csv(path))
+def require_columns(rows: DataFrame, feed: Feed) -> None:
+    """Stop with an error that names the feed's columns that `rows` lack."""
+    if missing := [column for column in feed.columns if column not in rows.columns]:
+        raise SourceError(f"source {feed.name} lacks the columns {', '.join(missing)}")
+
 
+def read_lines(spark: SparkSession, feed: Feed, path: str) -> tuple[DataFrame, int]:
+    """The non-empty lines of a feed's files, and how many of them are headers.
 
-def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
-    """Like `read_lines`, but a stream that picks up files as they land."""
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(**_WHOLE_LINES, **options)
-    return _lines(reader.csv(path))
+    A line has `raw_line`, `delivered_at`, `file`, and a `place` that ascends within its file. A
+    header never fits the schema. One that is not the declared header stops the job with an error.
+    """
+    files = _read_text(spark, feed, path)
+    fits = F.col("header").rlike(_header_pattern(feed))
+    headers, odd = _headers(files).agg(F.count("*"), F.min(F.when(~fits, F.struct("*")))).first()
+    if odd:
+        raise SourceError(f"{_header_error(feed)}{odd.path} starts with {odd.header[:200]!r}")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return _lines(files, place.alias("place")), headers
+
+
+def stream_lines(spark: SparkSession, feed: Feed, path: str, **options: str | int) -> DataFrame:
+    """A stream of the lines of files as they land. A header in another layout fails the stream."""
+    lines = _lines(spark.readStream.options(**options).text(path, recursiveFileLookup=True))
+    line = F.col("raw_line")
+    is_foreign = line.rlike(rf"(?i)\A\D*{SEGMENT}\D*\z") & ~line.rlike(_header_pattern(feed))
+    refuse = F.assert_true(~is_foreign, F.concat(F.lit(_header_error(feed)), "file"))
+    return lines.where(refuse.isNull())
 
 
 def read_export(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """The rows of a feed's files that fit its declared schema."""
-    return well_formed_rows(read_lines(spark, feed, path).select("raw_line"), feed)
+    return well_formed_rows(read_lines(spark, feed, path)[0].select("raw_line"), feed)
 
 
 def read_delivery(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """Like `read_export`, with each row's `delivered_at`."""
-    return well_formed_rows(read_lines(spark, feed, path), feed)
+    """Like `read_export`, with each row's `delivered_at`, `file` and `place`."""
+    return well_formed_rows(read_lines(spark, feed, path)[0], feed)
 
 
 def read_inferred_export(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """A feed's files with columns named by their header and types inferred from their values.
+    """A feed's files, each by its own header, with types inferred from the values.
 
-    This suits exports with extra or reordered columns, or with textual segment ids. It reads the
-    files twice, and a single stray value turns its whole column into text.
+    This suits exports with extra or reordered columns, or with textual segment ids. Header names
+    may be quoted and in any case. A missing column, or text among times, counts or measures, stops
+    the job with an error that names the column. Inference costs a pass over the files.
     """
-    require_source(spark, feed.name, path)
-    reader = spark.read.options(
-        header=True, inferSchema=True, nullValue="null", timeZone="UTC", recursiveFileLookup=True
+    layouts = defaultdict(list)
+    for file, header in _headers(_read_text(spark, feed, path)).toLocalIterator():
+        layouts[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)))
+    if not layouts:
+        return empty_table(spark, schema_of(ROW_NO, *feed.columns))
+    parts = map_concurrently(spark, lambda key: _infer(spark, feed, layouts[key]), sorted(layouts))
+    texts = {name for part in parts for name, kind in part.dtypes if kind == "string"}
+    return union_all(
+        part.withColumns({name: part[name].cast("string") for name in texts & {*part.columns}})
+        for part in parts
     )
-    return reader.csv(path).withColumnsRenamed({old: new for new, old in HEADER_NAMES.items()})
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.coalesce("overflow", "raw_line").alias("raw_line"), _delivery_time().alias("delivered_at")
+def _infer(spark: SparkSession, feed: Feed, files: list[str]) -> DataFrame:
+    """Files that share a header. A known column gets its declared type where that loses nothing."""
+    rows = spark.read.options(
+        header=True, inferSchema=True, nullValue="null", escape='"', timeZone="UTC"
+    ).csv(files)
+    known = {HEADER_NAMES.get(name, name).lower(): name for name in (ROW_NO, *feed.columns)}
+    rows = rows.toDF(*(known.get(name.lower(), name.lower()) for name in rows.columns))
+    require_columns(rows, feed)
+    typed = {}
+    for name, kind in rows.dtypes:
+        if kind == "timestamp":
+            typed[name] = utc_wall_time(F.col(name))
+        elif name in feed.columns and kind == "string":
+            # A column without any value is inferred as text, too.
+            is_number = F.col(name).try_cast("double").isNotNull()
+            stray = rows.select(name).dropna().orderBy(is_number).first()
+            if stray is None:
+                typed[name] = F.col(name).cast(COLUMN_TYPES[name])
+            elif name != SEGMENT:
+                raise SourceError(f"source {feed.name} has text in {name}, such as {stray[0]!r}")
+        elif name in known.values() and (kind in ("int", "date") or COLUMN_TYPES[name] == "double"):
+            typed[name] = F.col(name).cast(COLUMN_TYPES[name])
+    declared = [name for name in known.values() if name in rows.columns]
+    return rows.withColumns(typed).select(*declared, *rows.drop(*declared).columns)
+
+
+def _read_text(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    require_source(spark, feed.name, path)
+    return spark.read.text(path, recursiveFileLookup=True)
+
+
+def _headers(files: DataFrame) -> DataFrame:
+    """The `path` and first line of each file. Only a file's first split is looked at."""
+    starts = files.where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
     )
+    return starts.groupBy("path").agg(F.min_by("value", "row").alias("header"))
+
+
+def _declared_header(feed: Feed) -> list[str]:
+    return [HEADER_NAMES.get(name, name) for name in feed.columns]
+
+
+def _header_pattern(feed: Feed) -> str:
+    """The declared names in their order, quoted or not and in any case, after the index's."""
+    names = zip(_declared_header(feed), feed.columns)
+    return r"(?i)\A[^,]*" + "".join(f',"?(?:{header}|{own})"?' for header, own in names) + r"\z"
+
+
+def _header_error(feed: Feed) -> str:
+    return f"source {feed.name} must have the header ,{','.join(_declared_header(feed))}: "
+
+
+def _lines(files: DataFrame, *more: Column) -> DataFrame:
+    # A file is named from its delivery's folder on, so that it keeps its name if that is moved.
+    file = F.regexp_replace("_metadata.file_path", r"\A.*/delivered_at=[^/]+/", "").alias("file")
+    line, delivered_at = F.col("value").alias("raw_line"), _delivery_time().alias("delivered_at")
+    return files.where("value != ''").select(line, delivered_at, file, *more)
 
 
 def _delivery_time() -> Column:

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.concurrency import map_concurrently
-from kerbsight.errors import SourceError
 from kerbsight.frames import Sources
 from kerbsight.functions.clock import utc_wall_time
 from kerbsight.schemas import FEEDS, OBSERVED_AT, ROW_NO, Feed
 from kerbsight.sources import storage
-from kerbsight.sources.exports import read_export, read_inferred_export, require_source
+from kerbsight.sources.exports import (
+    read_export,
+    read_inferred_export,
+    require_columns,
+    require_source,
+)
 from kerbsight.sources.scratch import materialize_sources
 
 
@@ -65,9 +69,8 @@ def read_feed(
     The index is optional. Times that are stored with a zone are read on the UTC clock.
     """
     rows = READERS[file_format](spark, feed, path)
+    require_columns(rows, feed)
     types = dict(rows.dtypes)
-    if missing := [column for column in feed.columns if column not in types]:
-        raise SourceError(f"source {feed.name} lacks the columns {', '.join(missing)}")
     if ROW_NO not in types:
         rows = rows.select(F.lit(None).cast("bigint").alias(ROW_NO), "*")
     if types.get(OBSERVED_AT) == "timestamp":
@@ -95,12 +98,13 @@ def read_sources(spark: SparkSession, paths: SourcePaths) -> Sources:
 def read_deliveries(spark: SparkSession, landing: str) -> Sources:
     """The rows of the CSV files under `landing/<feed name>`. A feed may have delivered nothing."""
     require_source(spark, "deliveries", landing)
+    nothing = dict(Sources.empty(spark).by_feed())
 
-    def read(nothing: DataFrame, feed: Feed) -> DataFrame:
+    def read(feed: Feed) -> DataFrame:
         path = f"{landing}/{feed.name}"
-        return read_export(spark, feed, path) if storage.exists(spark, path) else nothing
+        return read_export(spark, feed, path) if storage.exists(spark, path) else nothing[feed]
 
-    return Sources.empty(spark).transform(read)
+    return Sources(*map_concurrently(spark, read, FEEDS))
 
 
 def fingerprint(spark: SparkSession, paths: SourcePaths) -> tuple:

@@ -16,12 +16,17 @@ _NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
 
 def stream_export(spark: SparkSession, feed: Feed, path: str, **options: str | int) -> DataFrame:
     """The well-formed rows of a feed's CSV files, as these land."""
-    return well_formed_rows(stream_lines(spark, path, **(_NO_FILE_TOO_OLD | options)), feed)
+    return well_formed_rows(stream_lines(spark, feed, path, **(_NO_FILE_TOO_OLD | options)), feed)
 
 
-def stream_table(spark: SparkSession, feed: Feed, path: str, **options: str | int) -> DataFrame:
-    """The rows of a feed's Parquet files, as these land."""
-    return _stream_parquet(spark, schema_of(ROW_NO, *feed.columns), path, options)
+def stream_table(
+    spark: SparkSession, feed: Feed, path: str, schema: str | None = None, **options: str | int
+) -> DataFrame:
+    """The rows of a feed's Parquet files, as these land.
+
+    `schema` replaces the declared one, for a feed with text ids or extra columns.
+    """
+    return _stream_parquet(spark, schema or schema_of(ROW_NO, *feed.columns), path, options)
 
 
 def stream_requests(spark: SparkSession, path: str, **options: str | int) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbsight.frames import Sources, union_all
+from kerbsight.frames import Sources, empty_table, union_all
 from kerbsight.jobs.incremental import ProfileTable, TrafficTable, TrainingTable, WeatherTable
-from kerbsight.schemas import OBSERVATIONS, WEATHER
+from kerbsight.schemas import Feed
 from kerbsight.streaming.runner import Trigger, start_stream
 
 
@@ -25,22 +25,29 @@ def keep_weather(
 def keep_training_table(
     raw: Sources, table: TrainingTable, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Keep the training table current from streams of counts and weather and a table of roads.
+    """Keep the training table current from the three feeds, of which any may be a stream.
 
-    Either stream may be ahead. A row is appended as soon as its last part has arrived. The roads
-    are taken in with the first micro-batch after each start.
+    Any stream may be ahead. A row is appended as soon as its last part has arrived. A feed that is
+    a plain table is taken in with the first micro-batch after each start.
     """
-    streams = {OBSERVATIONS: raw.observations, WEATHER: raw.weather}
-    both = union_all(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in streams.items())
-    pending_roads = raw.roads
+    streams = {feed: rows for feed, rows in raw.by_feed() if rows.isStreaming}
+    together = union_all(
+        rows.select(F.struct("*").alias(feed.name)) for feed, rows in streams.items()
+    )
+    is_first = True
 
     def apply(rows: DataFrame, _: int) -> None:
-        nonlocal pending_roads
-        observations, weather = (rows.where(F.col("feed") == feed.name) for feed in streams)
-        table.add(Sources(observations, pending_roads, weather))
-        pending_roads = raw.roads.limit(0)
+        nonlocal is_first
 
-    return start_stream(both, table.ledger, apply, trigger)
+        def arrived(whole: DataFrame, feed: Feed) -> DataFrame:
+            if feed in streams:
+                return rows.where(F.isnotnull(feed.name)).select(f"{feed.name}.*")
+            return whole if is_first else whole.limit(0)
+
+        table.add(raw.transform(arrived))
+        is_first = False
+
+    return start_stream(together, table.ledger, apply, trigger)
 
 
 def keep_profile(raw: Sources, table: ProfileTable, trigger: Trigger = None) -> StreamingQuery:
@@ -51,7 +58,8 @@ def keep_profile(raw: Sources, table: ProfileTable, trigger: Trigger = None) ->
     """
     no_rows = Sources.empty(table.ledger.spark)
     if table.ledger.last_batch() is None:
-        table.add(raw._replace(observations=no_rows.observations))
+        no_counts = empty_table(table.ledger.spark, raw.observations.schema.toNullable().toDDL())
+        table.add(raw._replace(observations=no_counts))
 
     def apply(rows: DataFrame, _: int) -> None:
         table.add(no_rows._replace(observations=rows))

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from kerbsight.errors import SourceError
 from kerbsight.jobs.preparation import build_training_table, quarantine_rejected
 from kerbsight.operators.audit import near_misses, rejections, reporting_segments
-from kerbsight.operators.cleaning import training_table, valid_rows
+from kerbsight.operators.cleaning import (
+    Skew,
+    training_table,
+    valid_rows,
+    valid_sources,
+    with_weather,
+)
 from kerbsight.schemas import OBSERVATIONS, WEATHER
 from kerbsight.sources.tables import SourcePaths, read_feed
 from tests import builders
@@ -111,7 +117,7 @@ def test_quarantine_keeps_every_column_of_a_rejected_row(spark, tmp_path):
 
 
 def test_of_many_copies_under_one_index_exactly_one_is_spared(spark, monkeypatch):
-    monkeypatch.setattr("kerbsight.operators.audit.COPIES_PER_CHUNK", 4)
+    monkeypatch.setattr("kerbsight.frames.COPIES_PER_CHUNK", 4)
     copies = [(3, *count())] * 11 + [(8, *count())] * 4
     raw = builders.table(spark, builders.raw_schema(OBSERVATIONS), copies)
     assert_same_rows(rejections(raw, OBSERVATIONS), [(*row, "duplicate") for row in copies[1:]])
@@ -133,3 +139,24 @@ def test_coverage_is_close_to_the_truth_whatever_the_order_of_rows(spark):
     random.Random(1).shuffle(counts)
     again = reporting_segments(sources(spark, Rows(counts + counts[:500])).observations)
     assert_same_rows(again, estimates)
+
+
+@pytest.mark.parametrize("flooded", ["counts", "readings"])
+def test_no_task_gets_all_the_differing_rows_of_one_moment(
+    spark, tmp_path, as_if_large, configure, flooded
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = builders.with_partners([count(segment) for segment in range(600)])
+    floods = {
+        "counts": lambda n: count(capacity=6 + n), "readings": lambda n: reading(wind=11.0 + n)
+    }
+    getattr(rows, flooded).extend(map(floods[flooded], range(300)))
+    raw = sources(spark, rows)
+    observations, _, weather = valid_sources(raw)
+    pairs = with_weather(observations, weather, Skew.of(raw))
+    per_task = pairs.groupBy(F.spark_partition_id()).agg(F.expr("count_if(road_segment_id = 1)"))
+    assert max(hot for _, hot in per_task.collect()) < 200
+
+    paths = SourcePaths.in_folder(builders.write_data_folder(tmp_path, rows))
+    built = build_training_table(spark, paths, str(tmp_path / "table"))
+    assert (built.row_count, *built.clean_rows.values()) == (900, *map(len, rows))

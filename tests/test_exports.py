@@ -4,20 +4,23 @@ import os
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kerbsight.errors import SourceError
 from kerbsight.jobs.preparation import build_training_table, load_exports
 from kerbsight.operators.cleaning import training_table
 from kerbsight.operators.csv_lines import type_lines
 from kerbsight.schemas import FEEDS, OBSERVATIONS, TRAINING_COLUMNS, WEATHER
-from kerbsight.sources.exports import read_delivery, read_export
+from kerbsight.sources.exports import read_delivery, read_export, read_inferred_export
 from kerbsight.sources.sinks import read_result
 from kerbsight.sources.tables import SourcePaths
+from kerbsight.streaming.readers import stream_export
 from tests import builders
 from tests.builders import FRIDAY, NAN, Rows, count, reading, road, write_export
 from tests.comparison import assert_same_rows
 
 AT = str(FRIDAY)
+HEADER = "road_segment_id,timestamp,max_capacity,occupied,available"
 
 COUNT_LINES = {
     f"0,1,{AT},5,2,3": (1, FRIDAY, 5, 2, 3),
@@ -137,3 +140,49 @@ def test_inferred_exports_may_have_other_columns_and_textual_ids(spark, tmp_path
     table = build_training_table(spark, inferred, str(tmp_path / "table")).table
     assert table.columns == [*TRAINING_COLUMNS, "sensor"]
     assert_same_rows(table, [(*count("A7", at), *road()[1:], *reading()[2:], "camera")])
+
+
+def test_blank_lines_and_repeated_headers_count_as_malformed(spark, tmp_path):
+    counts = [count(), "   ", "\t", "", f",{HEADER}"]
+    report = load_exports(spark, write_exports(tmp_path, Rows(counts)), str(tmp_path / "clean"))
+    assert_same_rows(report.where("data_lines > 0"), [("groundtruth", 4, 3, 0, 0, 1)])
+
+
+def test_a_header_may_be_quoted_and_in_any_case_but_not_swapped(spark, tmp_path):
+    folder, line = tmp_path / "counts", f"0,1,{AT},5,2,3"
+    folder.mkdir()
+    (folder / "a.csv").write_text('\ufeff"","' + HEADER.upper().replace(",", '","') + f'"\n{line}')
+    assert_same_rows(read_export(spark, OBSERVATIONS, str(folder)), [(0, *count())])
+
+    swapped = HEADER.replace("occupied,available", "available,occupied")
+    (folder / "b.csv").write_text(f",{swapped}\n{line}")
+    with pytest.raises(SourceError, match="must have the header.*b.csv"):
+        read_export(spark, OBSERVATIONS, str(folder))
+    writer = stream_export(spark, OBSERVATIONS, str(folder)).writeStream.trigger(availableNow=True)
+    with pytest.raises(StreamingQueryException, match="must have the header.*b.csv"):
+        writer.start(format="noop", checkpointLocation=str(tmp_path / "state")).awaitTermination()
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_export(tmp_path / "a [1].csv", OBSERVATIONS, [count(1)])
+    write_export(tmp_path / "header only.csv", OBSERVATIONS, [])
+    (tmp_path / "b.csv").write_text(
+        f',"AVAILABLE",Occupied,max_capacity,TimeStamp,road_segment_id\n0,"0",null,5,{AT},{2**40}'
+    )
+    rows = read_inferred_export(spark, OBSERVATIONS, str(tmp_path))
+    assert rows.dtypes == builders.sources(spark, Rows()).observations.dtypes
+    assert_same_rows(rows, [(0, *count(1)), (0, *count(2**40, occupied=None, available=0))])
+
+
+@pytest.mark.parametrize(
+    "content, message",
+    [
+        (f",{HEADER}\n0,1,{AT},5,2,3\n1,1,{AT},5,NULL,3", "text in occupied, such as 'NULL'"),
+        (f",{HEADER.removesuffix(',available')}\n0,1,{AT},5,2", "lacks the columns available"),
+    ],
+)
+def test_inference_names_a_column_that_holds_text_or_is_missing(spark, tmp_path, content, message):
+    write_export(tmp_path / "good.csv", OBSERVATIONS, [count()])
+    (tmp_path / "bad.csv").write_text(content)
+    with pytest.raises(SourceError, match=message):
+        read_inferred_export(spark, OBSERVATIONS, str(tmp_path))

@@ -4,12 +4,15 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from kerbsight.errors import SourceError
 from kerbsight.functions.clock import wall_time
 from kerbsight.jobs.incremental import ObservationTable, ProfileTable, RoadTable, TrainingTable
+from kerbsight.operators import joins
 from kerbsight.operators.cleaning import training_table
 from kerbsight.operators.increments import NEW_FLAGS, delivered_training_rows
 from kerbsight.operators.profiles import labelled, training_profile
-from kerbsight.schemas import CELL, SEGMENT, TRAINING_COLUMNS
+from kerbsight.schemas import CELL, ROADS, SEGMENT, TRAINING_COLUMNS
+from kerbsight.sources.exports import read_delivery
 from tests import builders
 from tests.builders import FRIDAY, NAN, Rows, count, reading, road, sources
 from tests.comparison import assert_same_rows
@@ -125,3 +128,51 @@ def test_large_batches_in_any_order_reach_the_profile_of_a_rebuild(spark, tmp_pa
         assert (kind == "unchanged") == (added_rows == 0)
         kinds.add(kind)
     assert kinds == {"inserted", "updated", "unchanged"}
+
+
+def test_a_large_batch_with_late_rows_on_every_day_shuffles_few_stored_rows(
+    spark, configure, monkeypatch
+):
+    def counting(rows, wanted, keys):
+        narrowed = narrow(rows, wanted, keys)
+        shuffled.append(narrowed.count())
+        return narrowed
+
+    narrow, shuffled, stored = joins.possible_matches, [], builders.town(counts=6000)
+    monkeypatch.setattr(joins, "possible_matches", counting)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    one_a_day = {at.date(): count(segment, at, 9) for segment, at, *_ in stored.counts}
+    delivery = Rows(list(one_a_day.values()), [road(99)])
+    added = delivered_training_rows(sources(spark, stored), sources(spark, delivery))
+    assert len(one_a_day) == 181 <= added.count() <= sum(shuffled) < 200
+
+
+def test_road_ties_go_to_the_last_file_and_its_last_line_whatever_the_index(spark, tmp_path):
+    def line(index, segment, office):
+        return ",".join(map(str, (index, *road(segment, office=office))))
+
+    folder, table = tmp_path / "delivered_at=2025-07-04T08-30-00", RoadTable(spark, f"{tmp_path}/t")
+    first = builders.write_export(folder / "a.csv", ROADS, [line(7, 1, 9.0), line(8, 2, 9.0)])
+    builders.write_export(
+        folder / "b.csv", ROADS, [line(1, 1, 5.0), line(3, 2, 6.0), line(2, 2, 4.0)]
+    )
+    for path in (str(folder), first):
+        table.add(read_delivery(spark, ROADS, path))
+        assert_same_rows(table.read().select(SEGMENT, "office"), [(1, 5.0), (2, 4.0)])
+
+
+def test_text_ids_and_extra_columns_are_stored_and_count_in_cleaning(spark, tmp_path):
+    def with_sensors(rows, *sensors):
+        raw = sources(spark, rows).transform(
+            lambda feed, _: feed.withColumn(SEGMENT, F.format_string("A%d", SEGMENT))
+        )
+        sensor = F.explode(F.lit(list(sensors)))
+        return raw._replace(observations=raw.observations.withColumn("sensor", sensor))
+
+    first, second = with_sensors(STORED, "loop"), with_sensors(DELIVERED, "loop", "camera", None)
+    for batch in (first, second):
+        TrainingTable(spark, str(tmp_path)).add(batch)
+    table = TrainingTable(spark, str(tmp_path))
+    assert_same_rows(table.read().drop(*NEW_FLAGS), training_table(first.append(second)))
+    with pytest.raises(SourceError, match="sensor"):
+        table.add(sources(spark, Rows([count()])))
