@@ -3,7 +3,8 @@
     <folder>/batch-000007/<table>/month=202507/part-*.parquet
 
 A batch holds only the rows that it adds or changes, and nothing is ever rewritten. A job that is
-stopped midway therefore leaves the tables as they were, and can simply be run again.
+stopped midway therefore leaves the tables as they were, and can simply be run again. A folder
+`snapshot-000015` stands for all batches up to 15, and `merged-000016-000031` for those it names.
 """
 
 import re
@@ -20,13 +21,15 @@ from kerbsight.frames import empty_table
 from kerbsight.functions.clock import year_month
 from kerbsight.sources import scratch, storage
 
+MERGE_FACTOR = 16
+
 
 @dataclass(frozen=True)
 class Table:
     """A table of a ledger, with one row per `key`.
 
     If it is `upserted`, a row replaces that of an earlier batch with the same key. Otherwise it may
-    name a `time` column, by whose month it is stored.
+    name a `time` column, by whose month it is stored. Its files are `parquet` or `json`.
     """
 
     name: str
@@ -34,6 +37,7 @@ class Table:
     key: tuple[str, ...]
     time: str | None = None
     upserted: bool = False
+    file_format: str = "parquet"
 
 
 class Ledger:
@@ -49,19 +53,19 @@ class Ledger:
     def last_batch(self) -> int | None:
         """The number of the latest batch, or None before the first."""
         parts = self._parts()
-        return _number(parts[-1]) if parts else None
+        return _span(parts[-1])[1] if parts else None
 
     def has_batch(self, number: int) -> bool:
         """Whether the batch with this number has been committed."""
-        return any(
-            storage.exists(self.spark, self._path(kind, number)) for kind in ("batch", "snapshot")
-        )
+        last = self.last_batch()
+        return last is not None and number <= last
 
     def read(self, table: Table, as_of: int | None = None) -> DataFrame:
         """A table's rows as they are now, or as they were after the numbered batch."""
-        if as_of is not None and not self.has_batch(as_of):
-            raise SourceError(f"{self.folder} has no batch {as_of}")
-        paths = [f"{self.folder}/{part}/{table.name}" for part in self._parts(as_of)]
+        return self._read_parts(table, self._parts(as_of))
+
+    def _read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        paths = [f"{self.folder}/{part}/{table.name}" for part in parts]
         rows = _read_files(self.spark, table, paths)
         if table.upserted and len(paths) > 1:
             values = rows.drop(*table.key, "batch_no").columns
@@ -95,45 +99,64 @@ class Ledger:
         if number is None:
             last = self.last_batch()
             number = 0 if last is None else last + 1
-        with self._commit("batch", number) as batch:
+        with self._commit(f"batch-{number:06d}") as batch:
             yield batch
 
     def compact(self) -> None:
-        """Write the tables' present rows as one snapshot, which readers then start from.
-
-        Older folders are left for the storage's retention policy to remove.
-        """
+        """Write the tables' present rows as one snapshot, which readers then start from."""
         parts = self._parts()
         if len(parts) > 1:
-            with self._commit("snapshot", _number(parts[-1])) as snapshot:
-                for table in self.tables:
-                    snapshot.write(table, self.read(table, as_of=snapshot.number))
+            self._fold(parts, f"snapshot-{_span(parts[-1])[1]:06d}")
+
+    def merge_recent(self) -> None:
+        """Fold every `MERGE_FACTOR` batches into one folder, as many of those into one, and so on.
+
+        Called after each batch, it keeps both the folders to read and the rewrites of a row down to
+        the logarithm of the number of batches.
+        """
+        parts, size = self._parts(), 1
+        count = _span(parts[-1])[1] + 1 if parts else 1
+        while count % (size * MERGE_FACTOR) == 0:
+            size *= MERGE_FACTOR
+        recent = [part for part in parts if _span(part)[0] >= count - size]
+        if len(recent) > 1:
+            self._fold(recent, f"merged-{_span(recent[0])[0]:06d}-{count - 1:06d}")
+
+    def superseded(self) -> list[str]:
+        """The folders that only reads of earlier states need. No other may be removed."""
+        names = self._committed()
+        return [f"{self.folder}/{name}" for name in sorted({*names} - {*self._parts()})]
+
+    def _fold(self, parts: Sequence[str], name: str) -> None:
+        with self._commit(name) as folded:
+            for table in self.tables:
+                folded.write(table, self._read_parts(table, parts))
 
     @contextmanager
-    def _commit(self, kind: str, number: int) -> Iterator["Batch"]:
-        target = self._path(kind, number)
+    def _commit(self, name: str) -> Iterator["Batch"]:
+        target = f"{self.folder}/{name}"
         with storage.atomic_folder(self.spark, target) as draft, scratch.scope(self.spark):
             for table in self.tables:
                 storage.make_folder(self.spark, f"{draft}/{table.name}")
-            batch = Batch(self, number, draft)
+            batch = Batch(self, _span(name)[1], draft)
             yield batch
         batch.folder = target
 
-    def _path(self, kind: str, number: int) -> str:
-        return storage.numbered_folder(self.folder, kind, number)
+    def _committed(self) -> list[str]:
+        names = storage.list_names(self.spark, self.folder)
+        return [name for name in names if re.fullmatch(r"(batch|snapshot|merged-\d+)-\d+", name)]
 
     def _parts(self, as_of: int | None = None) -> list[str]:
-        """The folders that make up the tables, in order: the last snapshot, and later batches."""
-        names = storage.list_names(self.spark, self.folder)
-        committed = [name for name in names if re.fullmatch(r"(batch|snapshot)-\d+", name)]
-        parts: list[str] = []
-        for name in sorted(committed, key=lambda name: (_number(name), name)):
-            if as_of is not None and _number(name) > as_of:
-                break
-            if name.startswith("snapshot"):
-                parts.clear()
-            parts.append(name)
-        return parts
+        """The fewest folders that make up the tables, in order. A missing batch is an error."""
+        widest_last = sorted(self._committed(), key=_span, reverse=True)
+        ending_at = {_span(name)[1]: name for name in widest_last}
+        parts, number = [], max(ending_at, default=-1) if as_of is None else as_of
+        while number >= 0:
+            if number not in ending_at:
+                raise SourceError(f"{self.folder} has no batch {number}")
+            parts.append(ending_at[number])
+            number = _span(parts[-1])[0] - 1
+        return parts[::-1]
 
 
 @dataclass
@@ -148,13 +171,16 @@ class Batch:
         """Add rows to the batch."""
         schema = StructType.fromDDL(table.schema)
         rows = rows.select(schema.names).to(schema)
-        rows = rows.withColumn("batch_no", F.lit(self.number).cast("bigint"))
+        if table.upserted:
+            rows = rows.withColumn("batch_no", F.lit(self.number).cast("bigint"))
         writer = rows.write
         if table.time:
             # Rebalancing gives each month few files, and splits a large month over many tasks.
             by_month = rows.withColumn("month", year_month(F.col(table.time)))
             writer = by_month.hint("rebalance", "month").write.partitionBy("month")
-        writer.parquet(f"{self.folder}/{table.name}", mode="append")
+        writer.save(
+            f"{self.folder}/{table.name}", table.file_format, "append", ignoreNullFields=False
+        )
 
     def rows(self, table: Table) -> DataFrame:
         """The rows that this batch adds to a table."""
@@ -166,11 +192,14 @@ def _read_files(spark: SparkSession, table: Table, paths: Sequence[str]) -> Data
     schema = f"{table.schema}, batch_no bigint"
     if not paths:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    options = {"recursiveFileLookup": True, "mode": "FAILFAST"}
+    return spark.read.load(list(paths), table.file_format, schema, **options)
 
 
-def _number(name: str) -> int:
-    return int(name.rpartition("-")[2])
+def _span(name: str) -> tuple[int, int]:
+    """The first and the last batch that a folder stands for."""
+    kind, *numbers = name.split("-")
+    return 0 if kind == "snapshot" else int(numbers[0]), int(numbers[-1])
 
 
 def _any_of(names: Collection) -> str:

@@ -1,10 +1,12 @@
 """Results that a rerun replaces.
 
-    <output>/run-000002/part-*
+    <output>/current/part-*
+    <output>/_superseded/run-000001/part-*
 
-The highest run is the result. `mode("overwrite")` would delete the earlier one before the new one
-exists, along with anything else at a mistyped path. Here the new run takes over in one step once it
-is complete, a failed one changes nothing, and the storage's retention policy removes old ones.
+`current` holds the result and nothing else, for any reader. `mode("overwrite")` would delete the
+earlier result before the new one exists, along with anything else at a mistyped path. Here the new
+one takes over by renaming once it is complete, and a failed run changes nothing. Readers skip
+folders that start with an underscore, and a retention policy may remove all under `_superseded`.
 """
 
 from collections.abc import Callable
@@ -36,10 +38,13 @@ def as_json(rows: DataFrame) -> Column:
 
 def result_path(spark: SparkSession, output: str) -> str:
     """The folder with the files of the current result in `output`."""
-    runs = storage.folder_numbers(spark, output, "run")
+    if storage.exists(spark, f"{output}/current"):
+        return f"{output}/current"
+    # A run that was stopped between its two renames leaves the last result here.
+    runs = storage.folder_numbers(spark, f"{output}/_superseded", "run")
     if not runs:
         raise SourceError(f"{output} holds no result")
-    return storage.numbered_folder(output, "run", runs[-1])
+    return storage.numbered_folder(f"{output}/_superseded", "run", runs[-1])
 
 
 def read_result(spark: SparkSession, output: str) -> DataFrame:
@@ -48,8 +53,10 @@ def read_result(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _add_run(spark: SparkSession, output: str, write: Callable[[str], None]) -> str:
-    number = max(storage.folder_numbers(spark, output, "run"), default=0) + 1
-    path = storage.numbered_folder(output, "run", number)
-    with storage.atomic_folder(spark, path) as draft:
+    current, superseded = f"{output}/current", f"{output}/_superseded"
+    with storage.atomic_folder(spark, current) as draft:
         write(draft)
-    return path
+        if storage.exists(spark, current):
+            number = max(storage.folder_numbers(spark, superseded, "run"), default=0) + 1
+            storage.move(spark, current, storage.numbered_folder(superseded, "run", number))
+    return current

@@ -33,7 +33,7 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob matches."""
     file_system, location = resolve(spark, pattern)
-    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+    return _paths(spark, file_system.globStatus(location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -41,7 +41,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(map(posixpath.basename, _paths(spark, file_system.listStatus(location))))
 
 
 def numbered_folder(parent: str, kind: str, number: int) -> str:
@@ -61,6 +61,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, so that all its files appear at `target` at once."""
+    make_folder(spark, posixpath.dirname(target))
+    file_system, location = resolve(spark, source)
+    if not file_system.rename(location, resolve(spark, target)[1]):
+        raise OutputError(f"could not move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file."""
     write_bytes(spark, path, text.encode())
@@ -107,3 +115,12 @@ def atomic_folder(spark: SparkSession, target: str) -> Iterator[str]:
     except Exception:
         file_system.delete(location, True)
         raise
+
+
+def _paths(spark: SparkSession, entries: JavaObject | None) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one piece and not entry by entry."""
+    if not entries:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return listed.mkString("\0").split("\0")

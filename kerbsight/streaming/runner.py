@@ -16,12 +16,17 @@ AVAILABLE_NOW = {"availableNow": True}
 def start_stream(
     stream: DataFrame, ledger: Ledger, apply: Callable[[DataFrame, int], object], trigger: Trigger
 ) -> StreamingQuery:
-    """Call `apply` with each micro-batch and its number.
+    """Call `apply` with each micro-batch and its number, and keep the ledger's folders few.
 
     After a failure Spark repeats the last batch, which `apply` must tolerate. The checkpoint lies
     inside the ledger's folder, so that neither is moved or reset without the other.
     """
-    writer = stream.writeStream.foreachBatch(apply)
+
+    def apply_and_merge(rows: DataFrame, batch_no: int) -> None:
+        apply(rows, batch_no)
+        ledger.merge_recent()
+
+    writer = stream.writeStream.foreachBatch(apply_and_merge)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start(checkpointLocation=f"{ledger.folder}/_checkpoint")

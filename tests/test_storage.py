@@ -81,6 +81,13 @@ def test_a_rerun_replaces_a_result_only_if_it_succeeds_and_removes_nothing(spark
     assert bystander.exists()
 
 
+def test_an_outside_reader_finds_only_the_current_result(spark, tmp_path):
+    for rows in (5, 4, 2):
+        replace_table(spark.range(rows), str(tmp_path))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/current"), [(0,), (1,)])
+    assert_same_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), [(0,), (1,)])
+
+
 def test_batches_append_or_replace_and_earlier_states_stay_readable(ledger):
     assert ledger.last_batch() is None and ledger.read(EVENTS).isEmpty()
     commit(ledger, [(1, JUNE)], [("a", 1), ("b", 2)])
@@ -135,3 +142,26 @@ def test_another_jobs_folder_is_refused(spark, ledger):
     commit(ledger)
     with pytest.raises(OutputError, match="another job"):
         Ledger(spark, ledger.folder, [EVENTS])
+
+
+def test_a_missing_batch_is_an_error(ledger):
+    commit(ledger, [(1, JUNE)])
+    with ledger.batch(2) as batch:
+        write(batch, [(2, JULY)])
+    with pytest.raises(SourceError, match="no batch 1"):
+        ledger.read(EVENTS)
+
+
+def test_merging_keeps_the_folders_few_and_lists_those_it_frees(ledger, monkeypatch):
+    monkeypatch.setattr("kerbsight.sources.ledger.MERGE_FACTOR", 2)
+    for number in range(7):
+        commit(
+            ledger, [(number, JUNE)] * (number % 3 == 0), [("a", number)] * (number in (1, 3, 4))
+        )
+        ledger.merge_recent()
+    live = {str(path) for path in Path(ledger.folder).iterdir()} - {*ledger.superseded()}
+    expected = {"merged-000000-000003", "merged-000004-000005", "batch-000006"}
+    assert {Path(path).name for path in live} == expected
+    assert_same_rows(ledger.read(EVENTS), [(0, JUNE), (3, JUNE), (6, JUNE)])
+    assert_same_rows(ledger.read(TOTALS), [("a", 4)])
+    assert_same_rows(ledger.read(TOTALS, as_of=2), [("a", 1)])
