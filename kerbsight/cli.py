@@ -13,7 +13,6 @@ from kerbsight.frames import Sources, literal_table
 from kerbsight.jobs import incremental, preparation, serving, training
 from kerbsight.operators.forecaster import Fold, examples
 from kerbsight.operators.forest import DEFAULT_FOREST, ForestSettings
-from kerbsight.operators.recommender import Recommender
 from kerbsight.operators.requests import DEFAULT_PROFILE, SEARCH_DEPTHS
 from kerbsight.operators.runs import readiness
 from kerbsight.plans.catalog import named_queries
@@ -36,6 +35,7 @@ STORED_TABLES = {
     "profile": incremental.ProfileTable,
     "traffic": incremental.TrafficTable,
     "responses": answering.ResponseTable,
+    "json-responses": answering.JsonResponseTable,
 }
 
 
@@ -58,6 +58,7 @@ _OPTIONS = {
     "--model-dir": dict(required=True, help="folder of the published models"),
     "--trees": dict(type=int, default=DEFAULT_FOREST.num_trees, help="trees in the forest"),
     "--depth": dict(type=int, default=DEFAULT_FOREST.max_depth, help="greatest depth of a tree"),
+    "--max-training-rows": dict(type=int, help="fit the forest to a sample of about this size"),
     "--cutoff": dict(type=date.fromisoformat, help="hold out from this date on, not by hash"),
     "--week-start": dict(type=date.fromisoformat, required=True, help="first day to forecast"),
     "--assume": dict(
@@ -80,7 +81,8 @@ _OPTIONS = {
 }
 _PATHS = ("--groundtruth", "--road-features", "--weather-features")
 _SOURCES = (*_PATHS, "--format", "--deliveries")
-_FOREST = ("--trees", "--depth")
+_FOREST = ("--trees", "--depth", "--max-training-rows")
+_ANSWERS = ("--model-dir", "--input", "--output", "--assume", "--iso-weekday")
 
 type Command = Callable[[SparkSession, Namespace], int | None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -162,7 +164,7 @@ def ask(spark: SparkSession, args: Namespace) -> int:
     return _print_only_row(_answer(request, new_folder(spark, "response"), args).drop("request_id"))
 
 
-@_command("--model-dir", "--input", "--output", "--assume", "--iso-weekday")
+@_command(*_ANSWERS)
 def answer(spark: SparkSession, args: Namespace) -> None:
     """Answer a Parquet table of requests."""
     _answer(spark.read.parquet(args.input), args.output, args)
@@ -171,8 +173,7 @@ def answer(spark: SparkSession, args: Namespace) -> None:
 @_command("--model-dir", "--input", "--output", "--assume")
 def answer_json(spark: SparkSession, args: Namespace) -> None:
     """Answer a Parquet table of raw JSON bodies with a folder of JSON responses."""
-    forecaster = ModelStore(spark, args.model_dir).load()
-    recommender = Recommender.with_shared_context(forecaster, overrides=dict(args.assume))
+    recommender = ModelStore(spark, args.model_dir).recommender(overrides=dict(args.assume))
     serving.write_json_responses(recommender, spark.read.parquet(args.input), args.output)
 
 
@@ -214,8 +215,10 @@ def update_profile(spark: SparkSession, args: Namespace) -> None:
 
 @_command("kind", "--output")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the batches of a stored table into one snapshot."""
-    STORED_TABLES[args.kind](spark, args.output).ledger.compact()
+    """Fold the batches of a stored table into one snapshot, and print the folders it frees."""
+    ledger = STORED_TABLES[args.kind](spark, args.output).ledger
+    ledger.compact()
+    print(*ledger.superseded(), sep="\n")
 
 
 @_command("--input", "--output", "--once")
@@ -258,15 +261,23 @@ def stream_traffic(spark: SparkSession, args: Namespace) -> None:
     upkeep.keep_traffic(messages, table, _trigger(args)).awaitTermination()
 
 
-@_command("--model-dir", "--input", "--output", "--as-received", "--once")
+@_command(*_ANSWERS, "--as-received", "--once")
 def stream_answers(spark: SparkSession, args: Namespace) -> None:
     """Answer Parquet files of requests as they land."""
     requests = readers.stream_requests(spark, args.input)
     answering.answer_stream(
-        args.model_dir, requests, args.output, as_received=args.as_received, trigger=_trigger(args)
+        args.model_dir, requests, args.output, as_received=args.as_received, **_answering(args)
     ).awaitTermination()
 
 
+@_command(*_ANSWERS, "--once")
+def stream_json_answers(spark: SparkSession, args: Namespace) -> None:
+    """Answer Parquet files of raw JSON bodies as they land, with one JSON response per message."""
+    messages = readers.stream_messages(spark, args.input)
+    query = answering.answer_body_stream(args.model_dir, messages, args.output, **_answering(args))
+    query.awaitTermination()
+
+
 @_command(*_SOURCES, *_FOREST, "--model-dir", "--input", "--output", "--once")
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Train a model, then answer requests as they land and retrain every hour."""
@@ -297,13 +308,17 @@ def _paths(args: Namespace) -> SourcePaths:
 
 
 def _forest(args: Namespace) -> ForestSettings:
-    return ForestSettings(args.trees, args.depth)
+    return ForestSettings(args.trees, args.depth, max_training_rows=args.max_training_rows)
 
 
 def _trigger(args: Namespace) -> Trigger:
     return AVAILABLE_NOW if args.once else None
 
 
+def _answering(args: Namespace) -> dict:
+    return dict(overrides=dict(args.assume), iso_weekday=args.iso_weekday, trigger=_trigger(args))
+
+
 def _batch(spark: SparkSession, feed: Feed, args: Namespace) -> DataFrame:
     """CSV files are deliveries, and know when they landed. Anything else is an initial load."""
     if args.format == "csv":

@@ -43,14 +43,17 @@ def answer_requests(
 ) -> DataFrame:
     """Answer a table of requests with the model in use, in place of an earlier run's responses.
 
-    All segments are scored under the default weather and road values. `context` either overrides
-    some of these, or gives the raw sources to take each segment's own values from.
+    Under the default weather and road values, answers are only looked up in the published tables.
+    `context` either overrides some of these values, or gives the raw sources to take each segment's
+    own from. The requested slots are then scored and ranked anew.
     """
     spark = requests.sparkSession
-    forecaster = ModelStore(spark, model_dir).load()
-    checked = check_requests(requests)
+    store, checked = ModelStore(spark, model_dir), check_requests(requests)
     if iso_weekday:
         checked = with_iso_weekday(checked)
+    if not context:
+        return write_responses(store.recommender(), checked, output)
+    forecaster = store.load()
     with scratch.scope(spark):
         slots = scratch.materialize(requested_slots(checked), "slots")
         if isinstance(context, Sources):
@@ -67,11 +70,15 @@ def write_responses(recommender: Recommender, checked: DataFrame, output: str) -
     return replace_table(responses, output)
 
 
+def json_responses(recommender: Recommender, checked: DataFrame) -> DataFrame:
+    """The rows of `JSON_RESPONSE_SCHEMA` for checked bodies."""
+    code = status_code(F.col("status")).alias("status_code")
+    return recommender.answer(checked).select("message_id", code, *RESPONSE_FIELDS)
+
+
 def write_json_responses(recommender: Recommender, messages: DataFrame, output: str) -> DataFrame:
     """Answer raw JSON bodies with one JSON object each, and return these as read back."""
-    answered = recommender.answer(check_bodies(messages))
-    code = status_code(F.col("status")).alias("status_code")
-    path = replace_json(answered.select("message_id", code, *RESPONSE_FIELDS), output)
+    path = replace_json(json_responses(recommender, check_bodies(messages)), output)
     return messages.sparkSession.read.schema(JSON_RESPONSE_SCHEMA).json(path, mode="FAILFAST")
 
 

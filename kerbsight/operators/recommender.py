@@ -96,12 +96,21 @@ class Recommender:
         tables = {"weeks": self.weeks, "shortlists": self.shortlists, "scores": self.scores}
         return {name: table for name, table in tables.items() if table is not None}
 
+    def forecasts(self) -> DataFrame:
+        """Every known segment in every slot: its ratio, probability and rank in the shortlist."""
+        grid = segments_at(spread(self.weeks), all_slots(self.weeks.sparkSession))
+        slot = self.shortlists.drop("shortlist").columns
+        listed = self._score_targets(grid).join(F.broadcast(self.shortlists), slot, "left")
+        place = F.array_position(F.col("shortlist")[SEGMENT], F.col(SEGMENT).cast("string"))
+        rank = F.nullif(place, F.lit(0)).cast("int").alias("shortlist_rank")
+        return listed.select(SEGMENT, *SLOT, RATIO, PROBABILITY, rank)
+
     def answer(self, checked: DataFrame) -> DataFrame:
         """Add `status`, the target's probability and `top_alternatives` to checked requests.
 
         The last two are null unless the status is `ok`, and the list also if none was asked for.
         """
-        answered = self._quote(self._locate(checked))
+        answered = self._quote(self._locate(spread(checked) if self.forest else checked))
         return answered.select(*checked.columns, "status", PROBABILITY, "top_alternatives")
 
     def compare_weekday_numberings(self, checked: DataFrame) -> DataFrame:
@@ -143,7 +152,7 @@ class Recommender:
             return lookup_join(targets, self.scores, [*SLOT, RATIO], "left")
         if self.forest is not None:
             # Requests that get no answer lack features. Filling these in saves a second scan.
-            return self.forest.score(spread(targets), missing=0.0)
+            return self.forest.score(targets, missing=0.0)
         return targets.withColumn(PROBABILITY, F.col(RATIO))
 
 

@@ -23,7 +23,8 @@ from kerbsight.schemas import (
     SLOT,
     WEEK_HOUR,
 )
-from kerbsight.sources.scratch import new_folder
+from kerbsight.sources.model_store import ModelStore
+from kerbsight.sources.scratch import materialize, new_folder
 from kerbsight.sources.tables import read_table
 
 FORECAST_WEEK = date(2025, 6, 30)
@@ -67,6 +68,11 @@ def segment_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return own_context(known, inputs.sources(spark, data_dir))
 
 
+def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a published version holds ready: every segment's forecast and rank in every slot."""
+    return ModelStore(spark, inputs.published_model(spark, data_dir)).recommender().forecasts()
+
+
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's answer to every request: the target's chance of being full, and alternatives."""
     model_dir, output = inputs.published_model(spark, data_dir), new_folder(spark, "responses")
@@ -122,7 +128,9 @@ def score_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the training rows that later deliveries add, by a model that never saw them."""
     model_dir = inputs.published_model(spark, data_dir)
     delivered = archived_sources(read_table(spark, data_dir, "source_lines"))
-    added = delivered_training_rows(inputs.sources(spark, data_dir), delivered)
+    added = materialize(
+        delivered_training_rows(inputs.sources(spark, data_dir), delivered), "added"
+    )
     return serving.score_observations(model_dir, added, new_folder(spark, "forecasts"))
 
 

@@ -1,26 +1,33 @@
 """Saved forecasters, as numbered versions that appear whole or not at all.
 
-    <folder>/version-000002/{forest, profile, manifest.json}
+    <folder>/version-000002/{forest, profile, serving, manifest.json}
     <folder>/failure-<run id>/manifest.json
 
-A forest is only valid with the profile that it was fitted to, so the two are published together.
-The highest version is the one in use. Older ones stay readable for jobs that have loaded them.
+A forest is only valid with the profile that it was fitted to, so the two are published together,
+along with the tables that answer any request under the default context. The highest version is the
+one in use. Older ones stay readable for jobs that have loaded them.
 """
 
 import json
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
+from operator import call
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbsight.concurrency import map_concurrently
 from kerbsight.errors import NoModelError
 from kerbsight.frames import empty_table, union_all
 from kerbsight.operators.forecaster import Forecaster, utc_now
 from kerbsight.operators.forest import Forest
+from kerbsight.operators.recommender import Recommender
 from kerbsight.schemas import RUN_SCHEMA
 from kerbsight.sources import storage
+from kerbsight.sources.scratch import materialize, scope
 
 _MANIFEST = "manifest.json"
 
@@ -54,10 +61,13 @@ class ModelStore:
             raise NoModelError("there is no trained model to save")
         number = max(self._numbers(), default=0) + 1
         forest = forecaster.forest
-        with storage.atomic_folder(self.spark, self._path(number)) as draft:
+        with storage.atomic_folder(self.spark, self._path(number)) as draft, scope(self.spark):
             forecaster.profile.write.parquet(f"{draft}/profile")
+            profile = self.spark.read.schema(forecaster.profile.schema).parquet(f"{draft}/profile")
+            writes = [partial(_write_serving_tables, replace(forecaster, profile=profile), draft)]
             if forest:
-                forest.model.save(f"{draft}/forest")
+                writes.append(partial(forest.model.save, f"{draft}/forest"))
+            map_concurrently(self.spark, call, writes)
             now = utc_now()
             manifest = {
                 **_run_record(started_at or now, published_at or now, "published"),
@@ -96,6 +106,25 @@ class ModelStore:
             forest = Forest(model, version.features)
         return Forecaster(self._profile(version.number), forest, version.trained_at)
 
+    def recommender(
+        self, number: int | None = None, overrides: Mapping[str, float] | None = None
+    ) -> Recommender:
+        """What answers requests for the numbered version, or else for the one in use.
+
+        Under the default context that is just the published tables. With `overrides` of that
+        context, the forest is loaded, and all slots are scored and ranked once.
+        """
+        number = self.version(number).number
+        if overrides:
+            tables = Recommender.with_shared_context(self.load(number), None, overrides).tables()
+            return Recommender(**{name: materialize(rows, name) for name, rows in tables.items()})
+        folder = f"{self._path(number)}/serving"
+        names = storage.list_names(self.spark, folder)
+        read = map_concurrently(
+            self.spark, lambda it: self.spark.read.parquet(f"{folder}/{it}"), names
+        )
+        return Recommender(**dict(zip(names, read)))
+
     def profile_history(self) -> DataFrame:
         """The profile cells of every `version`; `is_current` marks the one in use."""
         current = self.version().number
@@ -135,6 +164,15 @@ class ModelStore:
         )
 
 
+def _write_serving_tables(forecaster: Forecaster, folder: str) -> None:
+    tables = Recommender.with_shared_context(forecaster).tables()
+
+    def write(name: str) -> None:
+        tables[name].write.parquet(f"{folder}/serving/{name}")
+
+    map_concurrently(forecaster.profile.sparkSession, write, tables)
+
+
 def _run_record(started_at: datetime, finished_at: datetime, outcome: str) -> dict:
     """A row of the run log. A run's id is its start in microseconds, which needs no counter."""
     return {

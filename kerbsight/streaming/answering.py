@@ -1,6 +1,6 @@
 """Answering a stream of requests while new models are being published."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 from functools import lru_cache
 from itertools import pairwise
@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbsight.functions.clock import wall_time
 from kerbsight.jobs.incremental import StoredTable
+from kerbsight.jobs.serving import JSON_RESPONSE_SCHEMA, json_responses
+from kerbsight.operators.increments import unseen_rows
 from kerbsight.operators.recommender import Recommender, answer_not_ready
-from kerbsight.operators.requests import check_requests
+from kerbsight.operators.requests import check_bodies, check_requests, with_iso_weekday
 from kerbsight.schemas import RESPONSE_FIELD_TYPES
-from kerbsight.sources import storage
 from kerbsight.sources.ledger import Table
 from kerbsight.sources.model_store import ModelStore, Version
+from kerbsight.sources.scratch import materialize
 from kerbsight.streaming.runner import Trigger, start_stream
 
 _OPEN_VERSIONS = 8
@@ -32,11 +34,36 @@ class ResponseTable(StoredTable):
     )
 
 
+class JsonResponseTable(StoredTable):
+    """One JSON object per answered message, null members included."""
+
+    table = Table("responses", JSON_RESPONSE_SCHEMA, ("message_id",), file_format="json")
+    answered = Table(
+        "answered", "message_id bigint, received_at timestamp_ntz", ("message_id",), "received_at"
+    )
+    supporting = (answered,)
+
+    def add(self, checked: DataFrame, recommender: Recommender) -> None:
+        """Answer the checked bodies that have no response yet.
+
+        A redelivery repeats `received_at`, so only the messages of the same days are compared.
+        """
+        with self.ledger.batch() as batch:
+            new = materialize(checked, "arrived")
+            if batch.number > 0:
+                before = self.ledger.read_days(self.answered, like=new)
+                new = materialize(unseen_rows(new, before, self.answered.key), "unanswered")
+            batch.write(self.answered, new)
+            batch.write(self.table, json_responses(recommender, new))
+
+
 def answer_stream(
     model_dir: str,
     requests: DataFrame,
     output: str,
     *,
+    overrides: Mapping[str, float] | None = None,
+    iso_weekday: bool = False,
     as_received: bool = False,
     trigger: Trigger = None,
 ) -> StreamingQuery:
@@ -44,7 +71,8 @@ def answer_stream(
 
     Each micro-batch is answered by the version then in use, and the stream refuses to start without
     one. With `as_received`, each request is answered by the version that was in use at its
-    `received_at`, however late it is logged, or is told `not_ready` if there was none.
+    `received_at`, however late it is logged, or is told `not_ready` if there was none. `overrides`
+    replace default weather and road values, and `iso_weekday` numbers weekdays from Monday.
 
     A micro-batch is committed under its own number, so a restart neither loses nor repeats one.
     """
@@ -57,7 +85,7 @@ def answer_stream(
     def answerer(number: int | None) -> Callable[[DataFrame], DataFrame]:
         if number is None:
             return answer_not_ready
-        return _recommender(store, number, ledger.folder).answer
+        return store.recommender(number, overrides).answer
 
     def apply(rows: DataFrame, batch_no: int) -> None:
         if ledger.has_batch(batch_no):
@@ -66,14 +94,45 @@ def answer_stream(
             groups = _by_version(rows, store.versions())
         else:
             groups = [(store.version().number, rows)]
+        responses = []
+        for number, group in groups:
+            checked = check_requests(group.withColumn("version", F.lit(number).cast("int")))
+            responses.append(
+                answerer(number)(with_iso_weekday(checked) if iso_weekday else checked)
+            )
         with ledger.batch(batch_no) as batch:
-            for number, group in groups:
-                checked = check_requests(group.withColumn("version", F.lit(number).cast("int")))
-                batch.write(ResponseTable.table, answerer(number)(checked))
+            for part in responses:
+                batch.write(ResponseTable.table, part)
 
     return start_stream(requests, ledger, apply, trigger)
 
 
+def answer_body_stream(
+    model_dir: str,
+    messages: DataFrame,
+    output: str,
+    *,
+    overrides: Mapping[str, float] | None = None,
+    iso_weekday: bool = False,
+    trigger: Trigger = None,
+) -> StreamingQuery:
+    """Append a JSON response for every arriving JSON body to the `JsonResponseTable` in `output`.
+
+    A message is answered once, by the version in use when it first arrives, however late or often
+    the queue delivers it. A bad body gets status 422. The stream refuses to start without a model.
+    """
+    spark = messages.sparkSession
+    store, table = ModelStore(spark, model_dir), JsonResponseTable(spark, output)
+    store.version()
+    recommender = lru_cache(maxsize=1)(lambda number: store.recommender(number, overrides))
+
+    def apply(rows: DataFrame, _: int) -> None:
+        checked = with_iso_weekday(check_bodies(rows)) if iso_weekday else check_bodies(rows)
+        table.add(checked, recommender(store.version().number))
+
+    return start_stream(messages, table.ledger, apply, trigger)
+
+
 def _by_version(rows: DataFrame, versions: list[Version]) -> Iterator[tuple[int | None, DataFrame]]:
     """Group requests by the number of the version in use when they were received."""
     received_at = F.coalesce("received_at", wall_time(datetime.min))
@@ -89,18 +148,3 @@ def _by_version(rows: DataFrame, versions: list[Version]) -> Iterator[tuple[int
             group = group.where(received_at < wall_time(end))
         if not group.isEmpty():
             yield number, group
-
-
-def _recommender(store: ModelStore, number: int, output: str) -> Recommender:
-    """A version's scores and shortlists for all slots, computed at first use and then read back.
-
-    Later micro-batches, also after a restart, only join to these tables and never run the forest.
-    """
-    spark, folder = store.spark, storage.numbered_folder(f"{output}/_serving", "version", number)
-    if not storage.exists(spark, folder):
-        with storage.atomic_folder(spark, folder) as draft:
-            recommender = Recommender.with_shared_context(store.load(number))
-            for name, table in recommender.tables().items():
-                table.write.parquet(f"{draft}/{name}")
-    names = storage.list_names(spark, folder)
-    return Recommender(**{name: spark.read.parquet(f"{folder}/{name}") for name in names})

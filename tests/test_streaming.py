@@ -1,3 +1,4 @@
+import json
 import os
 import time
 from dataclasses import replace
@@ -12,19 +13,27 @@ from kerbsight.jobs.incremental import ProfileTable, TrafficTable, TrainingTable
 from kerbsight.jobs.serving import answer_requests
 from kerbsight.operators.cleaning import training_table
 from kerbsight.operators.profiles import labelled, training_profile
+from kerbsight.operators.recommender import status_code
+from kerbsight.operators.requests import BODY_MEMBERS
 from kerbsight.schemas import (
     MESSAGE_SCHEMA,
     OBSERVATIONS,
     PROBABILITY,
     RATIO,
     REQUEST_SCHEMA,
+    SEGMENT,
     TRAINING_COLUMNS,
     WEATHER,
 )
 from kerbsight.sources.model_store import ModelStore
 from kerbsight.sources.tables import SourcePaths
 from kerbsight.streaming import answering, readers, runner, upkeep
-from kerbsight.streaming.answering import ResponseTable, answer_stream
+from kerbsight.streaming.answering import (
+    JsonResponseTable,
+    ResponseTable,
+    answer_body_stream,
+    answer_stream,
+)
 from kerbsight.streaming.runner import AVAILABLE_NOW
 from kerbsight.streaming.service import Retrainer, start_service
 from tests import builders
@@ -207,3 +216,51 @@ def test_the_service_outlives_a_failed_retraining_and_learns_a_new_segment(spark
         service.stop()
     answered = responses.read().select("request_id", F.col("version") > 1, "status")
     assert_same_rows(answered, [(0, False, "unknown_segment"), (1, True, "ok")])
+
+
+def test_a_stream_restarted_on_another_model_folder_answers_from_that(spark, forecaster, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    for number, ratio in enumerate((0.25, 0.75)):
+        store = ModelStore(spark, f"{tmp_path}/model-{number}")
+        profile = forecaster.profile.withColumn(RATIO, F.lit(ratio))
+        store.publish(replace(forecaster, profile=profile, forest=None))
+        request = (number, FRIDAY, "1", "2025-07-04T08:00", None)
+        write_parquet(inbox / f"{number}.parquet", REQUEST_SCHEMA, [request])
+        stream = readers.stream_requests(spark, str(inbox))
+        answer_stream(store.folder, stream, output, trigger=AVAILABLE_NOW).awaitTermination()
+    answers = ResponseTable(spark, output).read().select("request_id", PROBABILITY)
+    assert_same_rows(answers, [(0, 0.25), (1, 0.75)])
+
+
+def test_each_body_is_answered_once_like_the_batch_job(spark, forecaster, tmp_path, crash):
+    def message(number, received_at, *fields):
+        members = {name: text for name, text in zip(BODY_MEMBERS.values(), fields) if text}
+        return number, received_at, json.dumps(members)
+
+    store, inbox, output = ModelStore(
+        spark, f"{tmp_path}/model"
+    ), tmp_path / "in", f"{tmp_path}/out"
+    text_ids = forecaster.profile.withColumn(SEGMENT, F.format_string("A%d", SEGMENT))
+    store.publish(replace(forecaster, profile=text_ids))
+    requests = [(n, at, key and f"A{key}", *rest) for n, at, key, *rest in builders.town_requests()]
+    messages, rain = [message(*request) for request in requests], {"precip_mm": 5.0}
+
+    def start():
+        stream = readers.stream_messages(spark, str(inbox))
+        return answer_body_stream(
+            store.folder, stream, output, overrides=rain, iso_weekday=True, trigger=AVAILABLE_NOW
+        )
+
+    write_parquet(inbox / "a.parquet", MESSAGE_SCHEMA, messages[:100] + messages[:5])
+    crash(start)
+    write_parquet(inbox / "b.parquet", MESSAGE_SCHEMA, messages[50:])
+    start().awaitTermination()
+
+    typed = builders.table(spark, REQUEST_SCHEMA, requests)
+    batch = answer_requests(
+        store.folder, typed, f"{tmp_path}/batch", context=rain, iso_weekday=True
+    )
+    coded = batch.withColumn("status", status_code(F.col("status")))
+    assert_same_rows(JsonResponseTable(spark, output).read(), coded)
+    lines = spark.read.text(f"{output}/batch-*/responses").collect()
+    assert {len(json.loads(line.value)) for line in lines} == {7}
