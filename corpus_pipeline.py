@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output>
+    spark-submit --conf spark.checkpoint.dir=<shared> corpus_pipeline.py <data folder> <output>
 
 The data folder holds `documents.parquet` and `labels.parquet`. Each stage works on all that the one
 before it kept, and all but the last return the columns of `documents`; any others are dropped. An
@@ -64,12 +64,12 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of exact and near copies. Null texts and null ids match nothing."""
+    """Keep one row of each class of exact and near copies. Null texts and ids match nothing."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048. A null or empty text is just its end token."""
+    """Place every row's tokens in sequences of 2,048. A null or empty text is its end token."""
     return packing_plan(docs.select("doc_id", "text"))
 
 
