@@ -1,4 +1,4 @@
-"""Vectorised building blocks for work inside a task. A "run" is one row's stretch of a flat array."""
+"""Vectorised building blocks for tasks. A "run" is one row's stretch of a flat array."""
 
 import numpy as np
 import pyarrow as pa

@@ -7,6 +7,7 @@ joins ids to the vocabulary and concatenates them in order. Nothing is shuffled.
 
 import base64
 import heapq
+from collections import defaultdict
 from functools import lru_cache
 
 import duckdb
@@ -82,7 +83,9 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     """
     ranks = _shared_ranks(rows, ranks_path)
     whole_ids = F.when(F.length("token_ids") % ID_BYTES == 0, F.col("token_ids"))
-    return annotate(rows, lambda ids: [_codec(ranks.value).decode(ids)], "decoded binary", whole_ids)
+    return annotate(
+        rows, lambda ids: [_codec(ranks.value).decode(ids)], "decoded binary", whole_ids
+    )
 
 
 def encode_and_decode(
@@ -143,27 +146,21 @@ class Codec:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """A word that is itself a token stays whole, whether or not merges lead to it."""
-        encoded, waiting = [], []
+        encoded, queries, rows = {b"": b""}, defaultdict(list), 0
         for word in map(str.encode, words):
             if word in self._ranks:
-                encoded.append(self._ranks[word].to_bytes(ID_BYTES, "little"))
+                encoded[word] = self._ranks[word].to_bytes(ID_BYTES, "little")
             elif len(word) > LONGEST_QUERY_WORD:
-                encoded.append(self._contract_long(word))
+                encoded[word] = self._contract_long(word)
             elif word:
-                encoded.append(None)
-                waiting.append(word)
-            else:
-                encoded.append(b"")
-        contracted = []
-        waiting = pa.array(waiting, pa.binary())
-        query_numbers = np.cumsum(pc.binary_length(waiting).to_numpy()) // _ROWS_PER_QUERY
-        for _, start, count in zip(*np.unique(query_numbers, return_index=True, return_counts=True)):
-            contracted += self._contract(waiting.slice(start, count))
-        results = iter(contracted)
-        return [next(results) if ids is None else ids for ids in encoded]
-
-    def _contract(self, words: pa.Array) -> list[bytes]:
-        data, lengths = flat_bytes(words)
+                queries[rows // _ROWS_PER_QUERY].append(word)
+                rows += len(word)
+        for some in queries.values():
+            encoded.update(zip(some, self._contract(some)))
+        return [encoded[word.encode()] for word in words]
+
+    def _contract(self, words: list[bytes]) -> list[bytes]:
+        data, lengths = flat_bytes(pa.array(words, pa.binary()))
         owners, places = (column.astype(np.int32) for column in enumerate_runs(lengths))
         tokens = self._byte_tokens[data]
         following = np.where(np.roll(places, -1) > 0, np.roll(tokens, -1), -1)

@@ -39,7 +39,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return _with_smallest_neighbour(links).select(moved.alias("node"), F.col("smallest").alias("other"))
+    return _with_smallest_neighbour(links).select(
+        moved.alias("node"), F.col("smallest").alias("other")
+    )
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -19,7 +19,7 @@ import numpy as np
 
 from kerbsight.llm.arrays import draw, enumerate_runs, mix
 
-# A uniform 64-bit hash reaches n of these bounds with the Poisson probability of n, for a mean of 1.
+# A uniform 64-bit hash reaches n of these bounds with the Poisson chance of n, for a mean of 1.
 _POISSON_BOUNDS = (
     np.cumsum([math.exp(-1) / math.factorial(n) for n in range(16)]) * 2.0**64
 ).astype(np.uint64)
@@ -80,7 +80,7 @@ def _hits(
             up = np.minimum((rank_limits[inside] - (2.0**j - 1)) * width, 2.0**i)
             columns, rows = np.ceil(across).astype(np.int64), np.ceil(up).astype(np.int64)
             entry, number = enumerate_runs(columns * rows)
-            row, column = np.divmod(number, columns[entry]) if i else (np.zeros_like(number), number)
+            row, column = np.divmod(number, columns[entry]) if i else (0 * number, number)
 
             regions = draw(elements[inside], np.array([i << 16 | j]))
             cells = draw(regions[entry], row << 32 | column)

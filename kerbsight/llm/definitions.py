@@ -3,7 +3,8 @@
 ARCHIVED_PAGES = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 holders AS (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS holder
+    SELECT
+        *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS holder
     FROM payloads
 )
 SELECT
@@ -25,7 +26,8 @@ scores AS (
     SELECT
         asked.vec_id AS query_id,
         found.vec_id,
-        list_sum([pair[1] * pair[2] FOR pair IN list_zip(asked.weights, found.weights)] || [0]) AS score
+        list_sum([pair[1] * pair[2] FOR pair IN list_zip(asked.weights, found.weights)] || [0])
+            AS score
     FROM vectors AS asked JOIN vectors AS found ON asked.vec_id <> found.vec_id
     WHERE asked.vec_id % 50 = 0
 )
@@ -59,16 +61,15 @@ repeated AS (
     WHERE third IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY doc_id, word, second, third) > 1
 ),
-covered AS (SELECT DISTINCT doc_id, unnest([place, place + 1, place + 2]) FROM repeated)
+covered AS (SELECT DISTINCT doc_id, unnest([place, place + 1, place + 2]) FROM repeated),
+repeats AS (SELECT doc_id, count(*) AS covered_words FROM covered GROUP BY doc_id)
 SELECT
     doc_id,
     len(words) AS n_words,
     length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-    (SELECT count(*) FROM covered WHERE covered.doc_id = parts.doc_id) AS n_repeat_words,
-    len(words) < 50
-        OR 100 * (SELECT count(*) FROM covered WHERE covered.doc_id = parts.doc_id) > 50 * len(words)
-        AS base_failed
-FROM parts
+    coalesce(covered_words, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM parts LEFT JOIN repeats USING (doc_id)
 """

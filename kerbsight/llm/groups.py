@@ -32,7 +32,8 @@ def with_group_values(
     salt = F.pmod(F.hash(spread_by, F.lit("salt")), F.lit(shuffle_partitions(rows.sparkSession)))
     salted = rows.withColumn("_salt", salt)
     groups = refine(salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt")))
-    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+    copies = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def with_running_total(

@@ -40,7 +40,7 @@ _PARTS_PER_NAT = 1 << 20
 
 @dataclass(frozen=True)
 class Model:
-    """A row for each `context` seen: `order`, `backoff`, and the discounted `shares` by next byte."""
+    """A row per `context` seen: `order`, `backoff`, and the discounted `shares` by next byte."""
 
     contexts: DataFrame
     order: int
@@ -67,7 +67,8 @@ class Model:
             F.map_from_entries(F.collect_list(kept)).alias("shares"),
         )
         shares = F.transform_values("shares", lambda _, count: count / F.col("total"))
-        return cls(materialize(contexts.withColumn("shares", shares).drop("total"), "contexts"), order)
+        contexts = contexts.withColumn("shares", shares).drop("total")
+        return cls(materialize(contexts, "contexts"), order)
 
     def probabilities(self, grams: DataFrame) -> DataFrame:
         """Add to distinct n-grams of the highest order the `probability` of their last byte."""
@@ -87,10 +88,11 @@ class Model:
     ) -> DataFrame:
         """Each row with its `perplexity` per byte in place of its `text`; null if that is empty.
 
-        Frequent n-grams would be hot keys of the join with the model, and most of its rows. So up to
-        `hot_grams` of them, picked from about `sample_docs` documents, are joined first and their
-        results broadcast. Each document sends only its other n-grams through the shuffle. Which way
-        an n-gram goes never changes a result. Rows are scored on their own, whatever their id.
+        Frequent n-grams would be hot keys of the join with the model, and most of its rows. So up
+        to `hot_grams` of them, picked from about `sample_docs` documents, are joined first and
+        their results broadcast. Each document sends only its other n-grams through the shuffle.
+        Which way an n-gram goes never changes a result. Rows are scored on their own, whatever
+        their id.
         """
         order = self.order
         counted = _count_grams(about(docs, sample_docs), order).where("count > 1")
@@ -139,7 +141,9 @@ def _suffix(order: int) -> Column:
 
 def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     texts = docs.where("text != ''").select(whole_text())
-    partial_counts = map_slices(texts, partial(_count_slice, order), "gram long, count long", 4 << 20)
+    partial_counts = map_slices(
+        texts, partial(_count_slice, order), "gram long, count long", 4 << 20
+    )
     return partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
 

@@ -179,7 +179,7 @@ def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
 
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """By code point: the lower case of a letter or mark, else a space; and whether it is a letter."""
+    """By code point: the lower case of a letter or mark, else a space; and if it is a letter."""
     folded = np.full(sys.maxunicode + 1, ord(" "), np.int64)
     is_letter = np.zeros(sys.maxunicode + 1, bool)
     # The planes from the fifth on hold no letters.

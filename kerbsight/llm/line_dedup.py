@@ -23,27 +23,25 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int =
     """Rewrite `text` without the runs of lines that occurred earlier, and add `removed_lines`.
 
     Lines end at a line feed and are compared exactly. A run counts if it has `min_lines` lines and
-    `min_chars` characters, line feeds aside. Earlier means in a document with a smaller `doc_id`, or
-    starting higher up in the same one. So the first occurrence of every line stays.
+    `min_chars` characters, line feeds aside. Earlier means in a document with a smaller `doc_id`,
+    or starting higher up in the same one. So the first occurrence of every line stays.
 
-    Every row is returned, with an empty text if it is all a copy. A null text stays null. Rows equal
-    in id and text are one document, and each gets its result; different texts under one id are
-    ordered by their hash. A row without an id takes no part.
+    Every row is returned, with an empty text if it is all a copy. A null text stays null. Rows
+    equal in id and text are one document, and each gets its result; different texts under one id
+    are ordered by their hash. A row without an id takes no part.
     """
-    runs = repeated_runs(docs, min_lines)
-    runs = runs.groupBy(F.col("doc_id").alias("_runs_id"), F.col("version").alias("_runs_version")).agg(
-        F.sort_array(F.collect_list(F.array("first_line", "lines"))).alias("_runs")
-    )
-    runs = materialize(runs, "cuts")
-    same = (docs["doc_id"] == runs["_runs_id"]) & (F.xxhash64(docs["text"]) == runs["_runs_version"])
+    runs = repeated_runs(docs, min_lines).toDF("_id", "_version", "first_line", "lines")
+    in_order = F.sort_array(F.collect_list(F.array("first_line", "lines")))
+    cuts = materialize(runs.groupBy("_id", "_version").agg(in_order.alias("_runs")), "cuts")
+    same = F.expr("doc_id = _id AND xxhash64(text) = _version")
+    joined = docs.drop(*cuts.columns).join(cuts, same, "left")
 
     def cut(texts: pa.Array, found: pa.Array) -> list:
-        results = (_cut(text, own, min_chars) for text, own in zip(texts.to_pylist(), found.to_pylist()))
-        return list(zip(*results))
+        rows = zip(texts.to_pylist(), found.to_pylist())
+        return list(zip(*(_cut(text, own, min_chars) for text, own in rows)))
 
-    text = F.when(F.isnotnull("text"), whole_text())
-    joined = docs.drop(*runs.columns).join(runs, same, "left")
-    return annotate(joined, cut, "text string, removed_lines long", text, F.col("_runs")).drop(*runs.columns)
+    inputs = (F.when(F.isnotnull("text"), whole_text()), F.col("_runs"))
+    return annotate(joined, cut, "text string, removed_lines long", *inputs).drop(*cuts.columns)
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
@@ -83,7 +81,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _as_strings(lines: DataFrame) -> DataFrame:
-    """Add `position`, which ascends with document and line, and what is `remaining` of the stretch."""
+    """Add `position`, which ascends with document and line, and the stretch's `remaining` lines."""
     document = ("doc_id", "version")
     stretch = F.col("line") - F.row_number().over(Window.partitionBy(*document).orderBy("line"))
     last_line = F.max("line").over(Window.partitionBy(*document, "stretch"))

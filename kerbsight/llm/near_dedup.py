@@ -12,7 +12,6 @@ No step lists the pairs of a group, caps a bucket, or holds more than a few bloc
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,9 +61,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     def classes() -> DataFrame:
         ids = docs.select(F.col("doc_id").cast("long"))
         stars = _stars(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"), similarity)
-        return ids.join(stars, ids["doc_id"] == stars["node"], "left").select(
-            "doc_id", F.coalesce("other", "doc_id").alias("class_id"), F.isnull("other").alias("kept")
-        )
+        return _with_class(ids, stars).withColumn("kept", F.expr("doc_id <=> class_id"))
 
     return result_of(docs.sparkSession, "classes", classes)
 
@@ -77,11 +74,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     classes = near_duplicate_classes(docs, similarity)
     repeated = classes.where("kept").groupBy("doc_id").agg(F.count("doc_id").alias("rows"))
     repeated = materialize(repeated.where("`rows` > 1").select("doc_id"), "repeated-ids")
-    single = filter_by_ids(docs, classes.where("NOT kept").select("doc_id").union(repeated), keep=False)
+    duplicates = classes.where("NOT kept").select("doc_id")
+    single = filter_by_ids(docs, duplicates.union(repeated), keep=False)
     if repeated.isEmpty():
         return single
     first = F.min_by(F.struct("*"), whole_text()).alias("first")
-    return single.union(filter_by_ids(docs, repeated).groupBy("doc_id").agg(first).select("first.*"))
+    firsts = filter_by_ids(docs, repeated).groupBy("doc_id").agg(first)
+    return single.union(firsts.select("first.*"))
 
 
 def _stars(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -94,7 +93,8 @@ def _stars(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     members = _band_groups(sketches.where("doc_id = first AND size > 0"))
     blocks = _blocks_for(F.count("*"), F.sum("size"), similarity).alias("blocks")
-    members = materialize(with_group_values(members, ["leader"], blocks, spread_by="doc_id"), "members")
+    members = with_group_values(members, ["leader"], blocks, spread_by="doc_id")
+    members = materialize(members, "members")
     stars = connect(copies.union(_links(_in_block_tree(members), texts, similarity)))
 
     unsettled = with_group_values(
@@ -107,13 +107,15 @@ def _stars(docs: DataFrame, similarity: Similarity) -> DataFrame:
     unsettled = materialize(unsettled.select("doc_id").distinct(), "unsettled")
     if unsettled.isEmpty():
         return stars
-    return connect(stars.union(_remaining_links(filter_by_ids(texts, unsettled), stars, similarity)))
+    remaining = _remaining_links(filter_by_ids(texts, unsettled), stars, similarity)
+    return connect(stars.union(remaining))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(some: pa.Array) -> list:
         sets = shingle_sets(some, similarity.shingle_words)
-        keys = band_keys(signatures(sets, similarity.bands * similarity.band_size), similarity.bands)
+        signed = signatures(sets, similarity.bands * similarity.band_size)
+        keys = band_keys(signed, similarity.bands)
         return [sets.totals(), pa.FixedSizeListArray.from_arrays(keys.ravel(), similarity.bands)]
 
     digested = texts.withColumn("digest", F.unhex(F.md5("text")))
@@ -123,14 +125,15 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _band_groups(sketches: DataFrame) -> DataFrame:
     """`leader`, `doc_id` and `size` for each text that shares a bucket with another."""
-    return with_group_values(
+    shared = with_group_values(
         sketches.select("doc_id", "size", F.explode("buckets").alias("bucket")),
         ["bucket"],
         F.min("doc_id").alias("leader"),
         F.max("doc_id").alias("last"),
         spread_by="doc_id",
         refine=lambda buckets: buckets.where("leader < last"),
-    ).select("leader", "doc_id", "size").distinct()
+    )
+    return shared.select("leader", "doc_id", "size").distinct()
 
 
 def _blocks_for(docs: Column, shingles: Column, similarity: Similarity) -> Column:
@@ -161,7 +164,8 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
 def _with_class(rows: DataFrame, stars: DataFrame) -> DataFrame:
     classes = stars.select(F.col("node").alias("doc_id"), F.col("other").alias("class_id"))
-    return rows.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    joined = rows.join(classes, "doc_id", "left")
+    return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
 def _remaining_links(texts: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
@@ -188,12 +192,9 @@ def _remaining_links(texts: DataFrame, stars: DataFrame, similarity: Similarity)
     inner = _blocks_for(docs, shingles, similarity)
     outer = _blocks_for(F.col("all_docs") - docs, F.col("all_shingles") - shingles, similarity)
     is_inner, place = F.col("class_id") == F.col("largest.class_id"), F.xxhash64("doc_id")
-    dealt = grouped.where(outer > 0).select(
-        "leader",
-        "doc_id",
-        F.when(is_inner, outer + F.pmod(place, inner)).otherwise(F.pmod(place, outer)).alias("own"),
-        F.explode(F.sequence(F.lit(0), outer + F.when(is_inner, 0).otherwise(inner) - 1)).alias("met"),
-    )
+    own = F.when(is_inner, outer + F.pmod(place, inner)).otherwise(F.pmod(place, outer))
+    met = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    dealt = grouped.where(outer > 0).withColumns({"own": own, "met": F.explode(met)})
     tile = F.concat_ws(" ", F.least("own", "met"), F.greatest("own", "met")).alias("tile")
     tiles = materialize(dealt.where("own != met").select("leader", "doc_id", tile), "tiles")
     return _links(tiles, texts.drop("class_id"), similarity)

@@ -111,7 +111,8 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 8192) ->
         rows = rows.append_column("sequence_id", pa.array(numbers * pools + key[0].as_py()))
         return rows.append_column("offset", pa.array(offsets))
 
-    schema = StructType([*hashed.drop("_pool").schema]).add("sequence_id", "long").add("offset", "long")
+    added = StructType.fromDDL("sequence_id long, offset long")
+    schema = StructType([*hashed.drop("_pool").schema, *added])
     pooled = hashed.withColumn("_pool", F.pmod("_pool", F.lit(pools)))
     return pooled.groupBy("_pool").applyInArrow(pack_pool, schema)
 
@@ -119,8 +120,8 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 8192) ->
 def assemble(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
     """One row per `sequence_id`: its `token_ids`, padded to the limit, and its `segments`.
 
-    A segment has `offset`, `length`, `loss_tokens` (its last so many), `doc_id` and `start`. That is
-    what attention masks, position ids and loss masks are made from.
+    A segment has `offset`, `length`, `loss_tokens` (its last so many), `doc_id` and `start`. That
+    is what attention masks, position ids and loss masks are made from.
     """
     segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start", "token_ids")
     parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(segment)).alias("parts"))

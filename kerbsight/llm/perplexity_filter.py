@@ -22,11 +22,12 @@ _STEPS_PER_NAT = 1000
 
 @dataclass(frozen=True)
 class Fences:
-    """A document is kept from its language's `low` quantile / `margin` to its `high` one * `margin`.
+    """A text is kept from its language's `low` quantile / `margin` to its `high` one * `margin`.
 
     Without margin or grace, fixed shares of every language go, however clean it is. A margin drops
     only what stands apart. `high` should be below the share of the corpus that is clean. A text may
-    be `grace` nats of surprise beyond a fence in all, so that a few bytes do not decide a short one.
+    be `grace` nats of surprise beyond a fence in all, so that a few bytes do not decide a short
+    one.
     """
 
     low: float = 0.25
@@ -45,10 +46,10 @@ def classify_by_perplexity(
 ) -> DataFrame:
     """For each row: `doc_id`, `lang`, `perplexity`, `bucket` and `kept`.
 
-    The model is trained on all of `trusted`, and quantiles are taken over all of `docs`. `bucket` is
-    the document's third of its language by perplexity: `head`, `middle` or `tail`. Equal texts of a
-    language get equal results, and count once in its quantiles, so copies cannot shift them. A null
-    or empty language is a language of its own. A null or empty text has neither perplexity nor
+    The model is trained on all of `trusted`, and quantiles are taken over all of `docs`. `bucket`
+    is the document's third of its language by perplexity: `head`, `middle` or `tail`. Equal texts
+    of a language get equal results, and count once in its quantiles, so copies cannot shift them. A
+    null or empty language is a language of its own. A null or empty text has neither perplexity nor
     bucket, and is not kept. Without trusted text, every other document is.
     """
 
@@ -80,7 +81,7 @@ def classify_by_perplexity(
 
 
 def _quantiles(scores: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """Each stratum's quantiles, from a histogram of some thousand steps however many rows it has."""
+    """Each stratum's quantiles, from a histogram of a few thousand steps at most."""
     distinct = scores.where("step IS NOT NULL").select("stratum", "step", "perplexity").distinct()
     stratum = Window.partitionBy("stratum")
     reached = F.sum("count").over(stratum.orderBy("step")) / F.sum("count").over(stratum)
@@ -89,4 +90,6 @@ def _quantiles(scores: DataFrame, shares: dict[str, float]) -> DataFrame:
         return F.min(F.when(F.col("reached") >= share, F.col("step")))
 
     histogram = distinct.groupBy("stratum", "step").count().withColumn("reached", reached)
-    return histogram.groupBy("stratum").agg(*(quantile(q).alias(name) for name, q in shares.items()))
+    return histogram.groupBy("stratum").agg(
+        *(quantile(q).alias(name) for name, q in shares.items())
+    )

@@ -83,8 +83,8 @@ def apply_rules(counts: DataFrame, cutoffs: Cutoffs, stratum: str = "lang") -> D
     """Add `base_failed`, the first `broken_rule` if any, and `kept` to each row of `text_counts`.
 
     The base checks fail a text with under `MIN_WORDS` words, so any null or empty one, or with over
-    `MAX_REPEAT_PERCENT` of them repeated. A ratio equal to its cutoff passes. A null or rare stratum
-    gets the cutoffs that all such strata share.
+    `MAX_REPEAT_PERCENT` of them repeated. A ratio equal to its cutoff passes. A null or rare
+    stratum gets the cutoffs that all such strata share.
     """
     exceeded = F.zip_with(_ratios(), cutoffs.of(F.col(stratum)), lambda ratio, most: ratio > most)
     broken = F.get(F.lit(list(RULES)), F.array_position(exceeded, True).cast("int") - 1)
@@ -112,9 +112,7 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
     sums = [run_sums(values.to_numpy(False)[words.codes], words.lengths) for values in per_word]
     echoes = np.diff(_in_text(words), prepend=-1) == 0
 
-    lines = Words.among(
-        pc.split_pattern(texts, "\n"), lambda parts: pc.not_equal(pc.ascii_trim_whitespace(parts), "")
-    )
+    lines = Words.among(pc.split_pattern(texts, "\n"), _has_word)
     first_lines = np.unique(_in_text(lines)) // max(len(lines.distinct), 1)
     return [
         words.lengths,
@@ -126,6 +124,10 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
     ]
 
 
+def _has_word(lines: pa.Array) -> pa.Array:
+    return pc.not_equal(pc.ascii_trim_whitespace(lines), "")
+
+
 def _in_text(words: Words) -> np.ndarray:
     """Numbers that are equal for equal words of the same text."""
     return run_owners(words.lengths) * len(words.distinct) + words.codes

@@ -63,7 +63,9 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it has over `limit` tokens."""
     docs = read_table(spark, data_dir, "documents")
-    sized = docs.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), "text")
+    sized = docs.select(
+        "doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), "text"
+    )
     counted = count_tokens(sized, vocabulary_path("byte_bpe_50k.json")).drop("text")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 

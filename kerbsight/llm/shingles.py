@@ -31,9 +31,11 @@ def shingle_sets(texts: pa.Array, size: int) -> WeightedSets:
         rolled *= GOLDEN
         rolled += hashes[step : step + len(rolled)]
     starts = places <= np.maximum(words.lengths - size, 0)[owners]
-    keys = owners[starts].view(np.uint64) << _HASH_BITS | mix(rolled[spots[starts]]) >> 64 - _HASH_BITS
+    shingles = mix(rolled[spots[starts]]) >> (64 - _HASH_BITS)
+    keys = owners[starts].view(np.uint64) << _HASH_BITS | shingles
     keys, counts = np.unique(keys, return_counts=True)
-    return WeightedSets((keys >> _HASH_BITS).view(np.int64), keys & (1 << _HASH_BITS) - 1, counts, len(texts))
+    owners, shingles = (keys >> _HASH_BITS).view(np.int64), keys & ((1 << _HASH_BITS) - 1)
+    return WeightedSets(owners, shingles, counts, len(texts))
 
 
 def occurrences(texts: pa.Array, size: int) -> pa.ListArray:

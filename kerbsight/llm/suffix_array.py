@@ -29,8 +29,8 @@ _SYMBOL_BANDS = 1 << 14
 class SuffixArray:
     """The rounds of prefix doubling. Level k ranks suffixes by their first 2^k symbols.
 
-    A string is `open` while one of its suffixes is still tied with another, and only then goes on to
-    the next level. So a few long repeats add rounds, but those rounds are small.
+    A string is `open` while one of its suffixes is still tied with another, and only then goes on
+    to the next level. So a few long repeats add rounds, but those rounds are small.
     """
 
     levels: list[DataFrame]
@@ -55,7 +55,8 @@ class SuffixArray:
             if going_on.isEmpty():
                 return cls(levels, length)
             settled = going_on.where("next_rank IS NULL").drop("next_rank")
-            ranked = settled.unionByName(_break_ties(going_on.where("next_rank IS NOT NULL"), length))
+            divided = _break_ties(going_on.where("next_rank IS NOT NULL"), length)
+            ranked = settled.unionByName(divided)
 
     def suffixes(self) -> DataFrame:
         """Every suffix's `position`, `remaining` and final `rank`."""

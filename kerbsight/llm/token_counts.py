@@ -67,7 +67,9 @@ def frequent_lengths(
         for (texts,) in slices(batches, SLICE_BYTES):
             if budget > 0:
                 words = split_pre_tokens(texts, BYTE_LEVEL_PATTERN, specials)
-                seen.update(dict(zip(words.distinct.to_pylist(), np.bincount(words.codes).tolist())))
+                seen.update(
+                    dict(zip(words.distinct.to_pylist(), np.bincount(words.codes).tolist()))
+                )
                 budget -= texts.nbytes
         short = [word for word, _ in seen.most_common(size) if len(word) <= WordCache.LONGEST_WORD]
         chosen = pa.array(short, pa.string())

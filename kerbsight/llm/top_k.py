@@ -36,11 +36,15 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     usable = embeddings.where(F.forall(vector, lambda x: F.abs(x) < math.inf))
     places = F.transform("whole", lambda weight, term: F.when(weight != 0, term))
     return usable.select("vec_id", whole.alias("whole")).select(
-        "vec_id", F.array_compact(places).alias("terms"), F.array_remove("whole", 0).alias("weights")
+        "vec_id",
+        F.array_compact(places).alias("terms"),
+        F.array_remove("whole", 0).alias("weights"),
     )
 
 
-def search(queries: DataFrame, candidates: DataFrame, k: int, block_entries: int = 1 << 21) -> DataFrame:
+def search(
+    queries: DataFrame, candidates: DataFrame, k: int, block_entries: int = 1 << 21
+) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables hold `vec_id`, distinct integer `terms` and their integer `weights`. A query never
@@ -68,8 +72,9 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, block_entries: int
         return dealt.repartition(tasks, "row", "column").groupBy("row", "column")
 
     rows, columns = ("row", query_blocks), ("column", candidate_blocks)
+    tiles = tiled(queries, rows, columns).cogroup(tiled(candidates, columns, rows))
     # One more than k, because a query may find itself.
-    found = tiled(queries, rows, columns).cogroup(tiled(candidates, columns, rows)).applyInArrow(
+    found = tiles.applyInArrow(
         lambda some_queries, some_candidates: _search_tile(some_queries, some_candidates, k + 1),
         "query_id long, vec_id long, score long",
     )
@@ -91,8 +96,11 @@ class _Postings(NamedTuple):
 
 def _prepared(vectors: DataFrame, block_entries: int) -> tuple[DataFrame, int]:
     """One whole vector per id, and the number of blocks that they fill."""
-    vector = F.struct(*(F.col(name).cast("array<long>").alias(name) for name in ("terms", "weights")))
-    whole = (F.size("terms") == F.size("weights")) & F.forall(F.concat("terms", "weights"), F.isnotnull)
+    vector = F.struct(
+        *(F.col(name).cast("array<long>").alias(name) for name in ("terms", "weights"))
+    )
+    has_no_null = F.forall(F.concat("terms", "weights"), lambda value: value.isNotNull())
+    whole = has_no_null & (F.size("terms") == F.size("weights"))
     distinct = materialize(
         vectors.where(F.isnotnull("vec_id") & whole)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
@@ -127,7 +135,9 @@ def _invert(vectors: pa.RecordBatch) -> _Postings:
     distinct, starts = np.unique(terms[order], return_index=True)
     lists = zip(np.split(rows[order], starts[1:]), np.split(weights[order], starts[1:]))
     largest_norm = math.sqrt(np.bincount(rows, np.square(weights, dtype=float), 1).max())
-    return _Postings(vectors["vec_id"].to_numpy(), dict(zip(distinct.tolist(), lists)), largest_norm)
+    return _Postings(
+        vectors["vec_id"].to_numpy(), dict(zip(distinct.tolist(), lists)), largest_norm
+    )
 
 
 def _accumulate(queries: _Postings, candidates: _Postings) -> np.ndarray:
@@ -144,7 +154,8 @@ def _accumulate(queries: _Postings, candidates: _Postings) -> np.ndarray:
             factors[columns] = query_weights
             scores[rows] += np.outer(weights.astype(kind), factors)
         else:
-            scores[rows[:, None], columns] += np.outer(weights.astype(kind), query_weights.astype(kind))
+            products = np.outer(weights.astype(kind), query_weights.astype(kind))
+            scores[rows[:, None], columns] += products
     return scores.clip(_LONG.min, _LONG.max).astype(np.int64) if kind is object else scores
 
 

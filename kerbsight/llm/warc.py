@@ -100,7 +100,8 @@ class Archive:
             records = rows.join(revisits, ["page_id", "payload_digest"], "left")
             # In a fixed order, a task that is run again writes the very same files.
             ordered = records.sortWithinPartitions("page_id", "payload_digest", "url")
-            ordered.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{self.folder}/index")
+            index = ordered.mapInArrow(write, from_arrow_schema(INDEX))
+            index.write.parquet(f"{self.folder}/index")
 
     def index(self) -> DataFrame:
         """One row of `INDEX` per record."""
@@ -180,7 +181,9 @@ def _write_files(
             for page in chain([first], pages):
                 page["record_type"] = "response" if page["refers_to"] is None else "revisit"
                 member = gzip.compress(_format_record(page, date), compresslevel=3, mtime=0)
-                entries.append(page | {"payload": None, "offset": stream.tell(), "length": len(member)})
+                entries.append(
+                    page | {"payload": None, "offset": stream.tell(), "length": len(member)}
+                )
                 stream.write(member)
                 content.update(member)
                 if stream.tell() >= file_bytes or len(entries) == 100_000:

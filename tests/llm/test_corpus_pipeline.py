@@ -25,7 +25,10 @@ PLANTED = {
 
 
 def as_documents(rows) -> list[tuple]:
-    return [(key, text, "south" if key in CLEAN else None, None, text and len(text) or 0) for key, text in rows]
+    return [
+        (key, text, "south" if key in CLEAN else None, None, text and len(text) or 0)
+        for key, text in rows
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -61,14 +64,23 @@ def test_each_stage_removes_its_cases_from_what_the_one_before_kept(spark, data_
     assert [a - b for a, b in zip(ids, ids[1:])] == [{2000, 2001}, {2002}, {2005}, {2006}, set()]
     assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
     texts = CLEAN | {2003: PLANTED[2003], 2004: prose(10, 80)}
-    assert_same_rows(inputs[-1], [(key, text, "south", None, len(text)) for key, text in texts.items()])
+    assert_same_rows(
+        inputs[-1], [(key, text, "south", None, len(text)) for key, text in texts.items()]
+    )
 
 
 def test_every_stage_takes_awkward_rows(spark, data_dir):
-    rows = [(key, text.replace("\n", " ") if key == 99 else text) for key, text in awkward_rows(200_000)]
+    rows = [
+        (key, text.replace("\n", " ") if key == 99 else text) for key, text in awkward_rows(200_000)
+    ]
     docs = table(spark, SCHEMA, as_documents([*rows, *CLEAN.items()]))
-    results = each_stage(spark, with_clashes(docs, "score", "kept", "word", "removed_lines"), data_dir)
-    ids = {name: [row.doc_id for row in kept.select("doc_id").collect()] for name, kept in results.items()}
+    results = each_stage(
+        spark, with_clashes(docs, "score", "kept", "word", "removed_lines"), data_dir
+    )
+    ids = {
+        name: [row.doc_id for row in kept.select("doc_id").collect()]
+        for name, kept in results.items()
+    }
     assert all({*CLEAN, 99, 100, None} <= {*kept} for kept in ids.values())
     assert [0 in kept for kept in ids.values()] == [False, False, True, True, True]
     assert [kept.count(100) for kept in ids.values()] == [2, 2, 2, 1, 2]
@@ -76,4 +88,6 @@ def test_every_stage_takes_awkward_rows(spark, data_dir):
 
 
 def test_every_stage_takes_an_empty_table(spark, data_dir):
-    assert all(rows.isEmpty() for rows in each_stage(spark, table(spark, SCHEMA, []), data_dir).values())
+    assert all(
+        rows.isEmpty() for rows in each_stage(spark, table(spark, SCHEMA, []), data_dir).values()
+    )

@@ -44,7 +44,9 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 def test_awkward_rows_are_each_answered(spark, prototypes):
     assert prototypes.languages == ("north", "south")
-    late_letters, foreign = (101, "7 " * 700_000 + prose(3, 50, "north")), (102, "Совсем другой язык")
+    late_letters, foreign = (
+        101, "7 " * 700_000 + prose(3, 50, "north")
+    ), (102, "Совсем другой язык")
     rows = [*awkward_rows(), late_letters, foreign]
     result = identify_languages(with_clashes(documents(spark, rows), "score", "_0"), prototypes)
     assert result.columns == ["doc_id", "text", "_0", "odd.name", "lang_pred", "score"]

@@ -17,7 +17,9 @@ def test_ranks_common_prefixes_and_matches_equal_those_of_sorting_all_suffixes(s
     draw = random.Random(4)
     strings = ["a" * 19, "a" * 16 + "b", "ab" * 9, "ab" * 9, "z"]
     strings += ["".join(draw.choices("aabc", k=draw.randint(1, 14))) for _ in range(40)]
-    suffixes = {100 * n + at: text[at:] for n, text in enumerate(strings) for at in range(len(text))}
+    suffixes = {
+        100 * n + at: text[at:] for n, text in enumerate(strings) for at in range(len(text))
+    }
     rows = [(position, len(suffix), suffix[0]) for position, suffix in suffixes.items()]
     array = SuffixArray.build(table(spark, "position bigint, remaining int, symbol string", rows))
 
@@ -27,10 +29,15 @@ def test_ranks_common_prefixes_and_matches_equal_those_of_sorting_all_suffixes(s
     assert ranks == {position: ordered.index(suffix) for position, suffix in suffixes.items()}
 
     shared = [0, *map(brute_force.common_prefix, ordered, ordered[1:])]
-    assert_same_rows(array.lcp_array().drop("position"), [(n, shared[n]) for n in {*ranks.values()}])
+    assert_same_rows(
+        array.lcp_array().drop("position"), [(n, shared[n]) for n in {*ranks.values()}]
+    )
 
     def longest_match(at):
-        return max(brute_force.common_prefix(suffixes[at], suffixes[other]) * (other < at) for other in suffixes)
+        return max(
+            brute_force.common_prefix(suffixes[at], suffixes[other]) * (other < at)
+            for other in suffixes
+        )
 
     assert_same_rows(array.earlier_matches(block=5), [(at, longest_match(at)) for at in suffixes])
 

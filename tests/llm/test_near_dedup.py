@@ -18,7 +18,9 @@ from tests.llm.corpus import awkward_rows, documents, prose, with_clashes
 def signatures_of(*sets: Counter, size: int = 4096) -> np.ndarray:
     entries = [(owner, *entry) for owner, counts in enumerate(sets) for entry in counts.items()]
     owners, elements, weights = map(np.array, zip(*entries))
-    return signatures(WeightedSets(owners, mix(elements.astype(np.uint64)), weights, len(sets)), size)
+    return signatures(
+        WeightedSets(owners, mix(elements.astype(np.uint64)), weights, len(sets)), size
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -37,7 +39,9 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(elements, scale):
     draw = random.Random(elements)
     one, other = (Counter({n: scale * draw.uniform(0.1, 5) for n in range(elements)}) for _ in "ab")
     first, second = signatures_of(one, other)
-    assert np.mean(first == second) == pytest.approx(brute_force.weighted_jaccard(one, other), abs=0.03)
+    assert np.mean(first == second) == pytest.approx(
+        brute_force.weighted_jaccard(one, other), abs=0.03
+    )
 
 
 def test_a_signature_does_not_depend_on_the_sets_beside_it():
@@ -62,15 +66,19 @@ def test_the_sample_has_the_classes_of_comparing_all_pairs(spark, sample_dir, sa
 def test_groups_of_many_blocks_lose_no_link(spark, as_if_large):
     base, boilerplate = prose(1, 200), prose(2, 150)
     texts = [edited(base, seed, 1 + seed % 9) for seed in range(120)]
-    # Pairs that are close to each other, and far from the rest of a crowd that they share bands with.
+    # Pairs that are close to each other, and far from the rest of a crowd in the same buckets.
     for seed in range(40):
-        texts += [f"{boilerplate} {prose(100 + seed, 18)} {prose(seed + side, 12)}" for side in (200, 300)]
+        texts += [
+            f"{boilerplate} {prose(100 + seed, 18)} {prose(seed + side, 12)}" for side in (200, 300)
+        ]
     texts += [texts[8]] * 100
     random.Random(0).shuffle(texts)
     expected = brute_force.near_duplicate_classes(dict(enumerate(texts)))
     assert 40 < len(set(expected.values())) < 150
     crowded = Similarity(bands=12, band_size=1, block_docs=6)
-    assert_same_rows(near_duplicate_classes(documents(spark, enumerate(texts)), crowded), as_rows(expected))
+    assert_same_rows(
+        near_duplicate_classes(documents(spark, enumerate(texts)), crowded), as_rows(expected)
+    )
 
 
 def test_awkward_rows(spark):

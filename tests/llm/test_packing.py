@@ -28,15 +28,24 @@ def gapless(rows, key: str, start: str) -> dict:
     return groups
 
 
-def test_every_id_of_the_sample_lies_in_one_piece_with_little_padding(spark, sample_dir, sample_texts):
-    encode, rows = library_ids("word_bpe_49k.json"), queries.packed_pieces(spark, sample_dir).collect()
+def test_every_id_of_the_sample_lies_in_one_piece_with_little_padding(
+    spark, sample_dir, sample_texts
+):
+    encode, rows = library_ids(
+        "word_bpe_49k.json"
+    ), queries.packed_pieces(spark, sample_dir).collect()
     by_document = gapless(rows, "doc_id", "start")
     for key, text in sample_texts.items():
         ids = np.array([*encode(text), 1], "<u4")
         assert sum(row.length for row in by_document[key]) == len(ids)
         for row in by_document[key]:
-            assert (row.doc_tokens, row.ids_crc32) == (len(ids), zlib.crc32(ids[row.start :][: row.length]))
-    fills = [sum(row.length for row in group) for group in gapless(rows, "sequence_id", "offset").values()]
+            assert (row.doc_tokens, row.ids_crc32) == (
+                len(ids), zlib.crc32(ids[row.start :][: row.length])
+            )
+    fills = [
+        sum(row.length for row in group)
+        for group in gapless(rows, "sequence_id", "offset").values()
+    ]
     assert max(fills) <= 2048 and np.mean(fills) > 0.99 * 2048
 
 
@@ -45,7 +54,9 @@ def test_instruction_data_keeps_all_three_limits_and_reassembles(spark):
     rows = [(n, prose(n, 1 + n * 7 % 30), prose(-n, n * 5 % 40) or None) for n in range(120)]
     limits, encode = Limits(tokens=96, segments=3, loss_tokens=48), library_ids("byte_bpe_50k.json")
     docs = documents(spark, rows, "question string")
-    pieces = cut_pieces(tokenize(docs, vocabulary_path("byte_bpe_50k.json"), 50256, "question"), limits)
+    pieces = cut_pieces(
+        tokenize(docs, vocabulary_path("byte_bpe_50k.json"), 50256, "question"), limits
+    )
     packed = pack(pieces, limits, pool_size=50)
     assert_same_rows(pack(pieces.repartition(3), limits, pool_size=50), packed)
 
@@ -55,7 +66,10 @@ def test_instruction_data_keeps_all_three_limits_and_reassembles(spark):
         assert ids[used:] == [7] * (96 - used) and len(ids) == 96 and len(segments) <= 3
         assert sum(part.loss_tokens for part in segments) <= 48
         for offset, length, loss_tokens, key, start in segments:
-            found |= {(key, start + n): (ids[offset + n], n >= length - loss_tokens) for n in range(length)}
+            found |= {
+                (key, start + n): (ids[offset + n], n >= length - loss_tokens)
+                for n in range(length)
+            }
     assert found == {
         (key, n): (token, n >= len(encode(question)))
         for key, answer, question in rows

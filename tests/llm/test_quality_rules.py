@@ -21,12 +21,16 @@ def test_the_sample_loses_its_junk_and_keeps_its_clean_documents(spark, sample_d
     assert_matches_sql(result.drop("kept", "broken_rule"), definitions.BASE_COUNTS, sample_dir)
     rows = result.collect()
     assert not any(row.kept and row.base_failed for row in rows)
-    kept = Counter((sample_quality.get(row.doc_id), row.kept) for row in rows if not row.base_failed)
+    kept = Counter(
+        (sample_quality.get(row.doc_id), row.kept) for row in rows if not row.base_failed
+    )
     assert kept[1, False] <= 0.01 * kept[1, True] and kept[0, True] <= 0.1 * kept[0, False]
 
 
 def test_awkward_rows_are_counted_and_judged_by_the_base_checks_alone(spark):
-    rows = [*awkward_rows(), (101, "a b a b a\n \nx y\n \nx y\nx y \n"), (102, "b a"), (103, "b a b")]
+    rows = [
+        *awkward_rows(), (101, "a b a b a\n \nx y\n \nx y\nx y \n"), (102, "b a"), (103, "b a b")
+    ]
     docs = with_clashes(documents(spark, rows), "kept", "n_words", "quality", "stratum")
     counts = text_counts(docs.withColumn("lang", F.lit(None).cast("string")))
     labels = table(spark, "doc_id bigint, quality int", [(100, 0), (100, 1), (None, 1), (5, None)])
@@ -72,7 +76,7 @@ def test_the_limit_is_exceeded_no_more_often_than_the_level_allows():
 def test_each_stratum_gets_only_the_cutoffs_that_its_own_holdout_bears_out(spark):
     # Junk scores 1. So do a tenth of the clean rows of "mixed", and none of the other strata.
     observations = spark.range(9000).selectExpr(
-        "CASE WHEN id < 4000 THEN 'apart' WHEN id < 8000 THEN 'mixed' ELSE string(id) END AS stratum",
+        "if(id < 4000, 'apart', if(id < 8000, 'mixed', string(id))) AS stratum",
         "id % 4 > 0 AS clean",
         "array(double(NOT clean OR stratum = 'mixed' AND id % 40 < 4)) AS values",
         "xxhash64(id) AS draw",

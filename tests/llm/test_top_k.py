@@ -43,7 +43,9 @@ def test_sparse_vectors_full_of_ties_are_searched_exactly(spark, block_entries):
 
 
 def test_awkward_embeddings(spark):
-    usable = {1: [0.5, -0.001], 2: [], 3: [0.0, 0.0], 4: [1.0, 1.0, 1.0], 5: [1e6, 3.0], 6: [1e14, 1.0]}
+    usable = {
+        1: [0.5, -0.001], 2: [], 3: [0.0, 0.0], 4: [1.0, 1.0, 1.0], 5: [1e6, 3.0], 6: [1e14, 1.0]
+    }
     unusable = {7: None, 8: [None, 1.0], 9: [math.nan], 10: [1.0, -math.inf], None: [1.0]}
     rows = [*usable.items(), (4, usable[4]), (4, [1.0, 1.0, 0.5]), *unusable.items()]
     embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>")

@@ -67,7 +67,9 @@ def test_the_index_tiles_the_files_with_whole_records(archive):
         assert (version, fields["WARC-Date"]) == ("WARC/1.1", "2025-07-04T12:00:00Z")
         assert rest[int(fields["Content-Length"]) :] == b"\r\n\r\n"
         ids[row.page_id] = (fields["WARC-Record-ID"], fields.get("WARC-Refers-To"))
-    assert files == {path.name: path.stat().st_size for path in Path(archive.folder).glob("records/*")}
+    assert files == {
+        path.name: path.stat().st_size for path in Path(archive.folder).glob("records/*")
+    }
     assert len(files) > 1 and ids[0][1] == ids[1][1] == ids[3][0]
 
 
