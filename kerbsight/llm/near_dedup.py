@@ -154,6 +154,8 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     """Compare the texts of each (`leader`, `tile`), and return at most one link for each."""
 
     def compare(rows: pa.Table) -> pa.Table:
+        # In a fixed order, a task that is run again returns the very same links.
+        rows = rows.sort_by("doc_id")
         ids = rows["doc_id"].to_numpy()
         firsts = ids[similar_classes(rows["text"], similarity.shingle_words, similarity.threshold)]
         return pa.table({"node": ids[ids != firsts], "other": firsts[ids != firsts]})
