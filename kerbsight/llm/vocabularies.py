@@ -1,10 +1,11 @@
 """Tokenizer files. They are read where the job starts and broadcast, so executors need no copy."""
 
 import os
-import struct
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from kerbsight.llm.words import WordCache
@@ -12,7 +13,9 @@ from kerbsight.llm.words import WordCache
 # Token ids travel as binary values of little-endian unsigned integers of this size.
 ID_BYTES = 4
 
-_STRINGS_PER_CALL = 4096
+# As an added token, it has the words on either side encoded as if each stood alone.
+_SEPARATOR = "\0"
+_WORDS_PER_CALL = 128
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -27,27 +30,40 @@ def read_vocabulary(path: str) -> str:
 
 def encode_strings(definition: str, strings: list[str]) -> list[bytes]:
     """The ids that a `tokenizers` definition gives each string, with no special token added."""
-    tokenizer = _tokenizer(definition)
-    encoded = []
-    for start in range(0, len(strings), _STRINGS_PER_CALL):
-        some = strings[start : start + _STRINGS_PER_CALL]
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            ids = encoding.ids
-            encoded.append(struct.pack(f"<{len(ids)}I", *ids))
-    return encoded
+    return [_ids(_tokenizer(definition), string).tobytes() for string in strings]
 
 
 @lru_cache(maxsize=1)
 def worker_cache(definition: str) -> WordCache:
     """This worker's cache of encoded words, which outlives its tasks."""
-    return WordCache(partial(encode_strings, definition))
+    return WordCache(partial(_encode_words, definition))
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
+def _encode_words(definition: str, words: list[str]) -> list[bytes]:
+    """Like `encode_strings`. A call costs as much as a short word, so many share one."""
+    tokenizer, encoded = _tokenizer(definition, _SEPARATOR), []
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL]
+        ids = _ids(tokenizer, _SEPARATOR.join(some))
+        cuts = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR)) * ID_BYTES
+        if len(cuts) == len(some) - 1:
+            data, edges = ids.tobytes(), [-ID_BYTES, *cuts.tolist(), None]
+            encoded += [data[cut + ID_BYTES : end] for cut, end in pairwise(edges)]
+        else:
+            encoded += encode_strings(definition, some)
+    return encoded
+
+
+def _ids(tokenizer: Tokenizer, string: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids, "<u4")
+
+
+@lru_cache(maxsize=2)
+def _tokenizer(definition: str, *separators: str) -> Tokenizer:
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.add_special_tokens(list(separators))
     return tokenizer
