@@ -102,7 +102,7 @@ def test_json_responses_spell_out_their_nulls(spark, tmp_path):
     recommender = Recommender.from_profile(friday_profile(spark, {1: 1.0}))
     messages = table(spark, MESSAGE_SCHEMA, [(4, FRIDAY, "{}")])
     serving.write_json_responses(recommender, messages, str(tmp_path))
-    assert "".join(part.read_text() for part in tmp_path.glob("run-000001/part-*")) == (
+    assert "".join(part.read_text() for part in tmp_path.glob("current/part-*")) == (
         '{"message_id":4,"status_code":422,"road_segment_id":null,"requested_time":null,'
         '"driver_profile":"inactive","occupancy_probability":null,"top_alternatives":null}\n'
     )
