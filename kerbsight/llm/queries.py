@@ -46,13 +46,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Pack documents, with a checksum standing in for the ids of each piece."""
-    examples = packing.tokenize(docs, vocabulary_path("word_bpe_49k.json"), end_id=1)
-    pieces = packing.cut_pieces(examples).withColumn("ids_crc32", F.crc32("token_ids"))
+    pieces = _pieces(docs).withColumn("ids_crc32", F.crc32("token_ids"))
     return packing.pack(pieces.drop("token_ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that `packing_plan` describes, with their ids."""
+    return packing.assemble(packing.pack(_pieces(docs)))
+
+
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity and verdict, under a model of the documents labelled as good."""
     docs = read_table(spark, data_dir, "documents")
@@ -99,3 +103,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that occurred earlier, and how many went."""
     return remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    examples = packing.tokenize(docs, vocabulary_path("word_bpe_49k.json"), end_id=1)
+    return packing.cut_pieces(examples)

@@ -69,6 +69,17 @@ def test_each_stage_removes_its_cases_from_what_the_one_before_kept(spark, data_
     )
 
 
+def test_the_command_writes_the_sequences_that_the_last_stage_plans(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").where("length(token_ids) = 4 * 2048")
+    placement = ("doc_id", "start", "length", "sequence_id", "offset")
+    written = sequences.selectExpr("sequence_id", "inline(segments)").select(*placement)
+    assert_same_rows(written, corpus_pipeline.run(spark, data_dir).select(*placement))
+
+
 def test_every_stage_takes_awkward_rows(spark, data_dir):
     rows = [
         (key, text.replace("\n", " ") if key == 99 else text) for key, text in awkward_rows(200_000)
