@@ -8,6 +8,7 @@ empty table passes through every stage as an empty table.
 """
 
 import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from kerbsight.llm.language_id import identify_languages, learn_prototypes
 from kerbsight.llm.line_dedup import remove_repeated_runs
 from kerbsight.llm.near_dedup import drop_near_duplicates
 from kerbsight.llm.perplexity_filter import classify_by_perplexity, trusted_documents
-from kerbsight.llm.queries import packing_plan
+from kerbsight.llm.queries import packing_plan, training_sequences
 from kerbsight.llm.tasks import result_of
 from kerbsight.sources.tables import read_table
 
@@ -84,19 +85,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the folder's documents, through a Parquet table after each."""
-    rows = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = result_of(spark, name, partial(stage, spark, rows, sf_dir))
-    return rows
+    return _apply(STAGES, spark, sf_dir)
 
 
-def main() -> None:
-    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the documents that are kept, and the sequences of ids that they are packed into."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
-    arguments = parser.parse_args()
-    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    run(spark, arguments.data_dir).write.parquet(arguments.output)
+    parser.add_argument("output", help="new folder for the tables `documents` and `sequences`")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    kept = _apply(STAGES[:-1], spark, arguments.data_dir)
+    kept.write.parquet(f"{arguments.output}/documents")
+    training_sequences(kept).write.parquet(f"{arguments.output}/sequences")
+
+
+def _apply(stages: Sequence[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
+    rows = read_table(spark, sf_dir, "documents")
+    for name, stage in stages:
+        rows = result_of(spark, name, partial(stage, spark, rows, sf_dir))
+    return rows
 
 
 if __name__ == "__main__":
