@@ -112,14 +112,14 @@ class ModelStore:
         """What answers requests for the numbered version, or else for the one in use.
 
         Under the default context that is just the published tables. With `overrides` of that
-        context, the forest is loaded, and all slots are scored and ranked once.
+        context, or for a version without such tables, all slots are scored and ranked once.
         """
         number = self.version(number).number
-        if overrides:
-            tables = Recommender.with_shared_context(self.load(number), None, overrides).tables()
-            return Recommender(**{name: materialize(rows, name) for name, rows in tables.items()})
         folder = f"{self._path(number)}/serving"
         names = storage.list_names(self.spark, folder)
+        if overrides or not names:
+            tables = Recommender.with_shared_context(self.load(number), None, overrides).tables()
+            return Recommender(**{name: materialize(rows, name) for name, rows in tables.items()})
         read = map_concurrently(
             self.spark, lambda it: self.spark.read.parquet(f"{folder}/{it}"), names
         )
