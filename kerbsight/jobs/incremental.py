@@ -7,6 +7,8 @@ batches, which is why the streaming jobs use these classes too and need no water
 
 from abc import ABC, abstractmethod
 from dataclasses import replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,14 +161,12 @@ class MergedTable(StoredTable, ABC):
             self._use_layouts(layouts)
         self._recall_layouts()
         tables = self.supporting[1:]
-        inserts = zip(tables, raw, FEEDS)
-        new = Sources(
-            *map_concurrently(ledger.spark, lambda it: _insert_valid(batch, *it), inserts)
-        )
+        inserts = [partial(_insert_valid, batch, *source) for source in zip(tables, raw, FEEDS)]
+        new = Sources(*map_concurrently(ledger.spark, call, inserts))
         if batch.number == 0:
             return first_training_rows(new)
         times = new.observations.select(OBSERVED_AT).union(new.weather.select(OBSERVED_AT))
-        same_days = map_concurrently(ledger.spark, lambda it: ledger.read_days(it, times), tables)
+        same_days = map_concurrently(ledger.spark, partial(ledger.read_days, like=times), tables)
         return added_training_rows(Sources(*map(ledger.read, tables)), new, Sources(*same_days))
 
     def _recall_layouts(self) -> None:

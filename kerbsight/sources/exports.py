@@ -122,8 +122,8 @@ def _read_text(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
 
 
 def _headers(files: DataFrame) -> DataFrame:
-    """The `path` and first line of each file. Only a file's first split is looked at."""
-    starts = files.where("_metadata.file_block_start = 0").select(
+    """The `path` and first non-empty line of each file. Only its first split is looked at."""
+    starts = files.where("_metadata.file_block_start = 0 AND value != ''").select(
         F.col("_metadata.file_path").alias("path"),
         F.monotonically_increasing_id().alias("row"),
         "value",

@@ -1,8 +1,8 @@
-"""Parquet tables that grow together, in numbered batches that appear whole or not at all.
+"""Tables that grow together, in numbered batches that appear whole or not at all.
 
     <folder>/batch-000007/<table>/month=202507/part-*.parquet
 
-A batch holds only the rows that it adds or changes, and nothing is ever rewritten. A job that is
+A batch holds only the rows that it adds or changes, and no file is ever changed. A job that is
 stopped midway therefore leaves the tables as they were, and can simply be run again. A folder
 `snapshot-000015` stands for all batches up to 15, and `merged-000016-000031` for those it names.
 """

@@ -120,10 +120,7 @@ class ModelStore:
         if overrides or not names:
             tables = Recommender.with_shared_context(self.load(number), None, overrides).tables()
             return Recommender(**{name: materialize(rows, name) for name, rows in tables.items()})
-        read = map_concurrently(
-            self.spark, lambda it: self.spark.read.parquet(f"{folder}/{it}"), names
-        )
-        return Recommender(**dict(zip(names, read)))
+        return Recommender(**{name: self.spark.read.parquet(f"{folder}/{name}") for name in names})
 
     def profile_history(self) -> DataFrame:
         """The profile cells of every `version`; `is_current` marks the one in use."""

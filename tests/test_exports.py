@@ -151,7 +151,9 @@ def test_blank_lines_and_repeated_headers_count_as_malformed(spark, tmp_path):
 def test_a_header_may_be_quoted_and_in_any_case_but_not_swapped(spark, tmp_path):
     folder, line = tmp_path / "counts", f"0,1,{AT},5,2,3"
     folder.mkdir()
-    (folder / "a.csv").write_text('\ufeff"","' + HEADER.upper().replace(",", '","') + f'"\n{line}')
+    (folder / "a.csv").write_text(
+        '\ufeff\n"","' + HEADER.upper().replace(",", '","') + f'"\n{line}'
+    )
     assert_same_rows(read_export(spark, OBSERVATIONS, str(folder)), [(0, *count())])
 
     swapped = HEADER.replace("occupied,available", "available,occupied")
