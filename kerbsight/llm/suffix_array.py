@@ -24,6 +24,9 @@ from kerbsight.sources.scratch import materialize
 
 _SYMBOL_BANDS = 1 << 14
 
+# A plan is optimised again after each of its joins, so a long chain of them is cut into parts.
+_LEVELS_PER_PLAN = 3
+
 
 @dataclass(frozen=True)
 class SuffixArray:
@@ -97,6 +100,8 @@ class SuffixArray:
             agree = F.expr(f"position_rank = neighbour_rank AND lcp + {span} <= shorter")
             skipped = F.col("lcp") + F.when(agree, span).otherwise(0)
             active = active.withColumn("lcp", skipped).select(pairs.columns)
+            if k and k % _LEVELS_PER_PLAN == 0:
+                active = materialize(active, "neighbours")
         return active.select("rank", "position", "lcp")
 
     def earlier_matches(self, block: int = 4096) -> DataFrame:
