@@ -7,7 +7,8 @@
 4. A group of several blocks may end up in several classes, and then has pairs that have not met.
    Those are settled exactly: see `_remaining_links`.
 
-No step lists the pairs of a group, caps a bucket, or holds more than a few blocks in one task.
+No step lists the pairs of a group, caps a bucket, or holds more than a few blocks in one task. A
+text is dealt and fetched by its hash, the `version`, so that holds even if many rows share an id.
 """
 
 from dataclasses import dataclass
@@ -86,14 +87,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _stars(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A link from each duplicate to the smallest id of its class."""
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = texts.withColumn("version", F.xxhash64("text"))
     sketches = materialize(_sketches(texts, similarity), "sketches")
-    first = F.min("doc_id").alias("first")
-    sketches = with_group_values(sketches, ["digest"], first, spread_by="doc_id")
-    copies = sketches.select(F.col("doc_id").alias("node"), F.col("first").alias("other"))
+    first = F.min(F.struct("doc_id", "number")).alias("first")
+    sketches = with_group_values(sketches, ["digest"], first, spread_by="number")
+    copies = sketches.select(F.col("doc_id").alias("node"), F.col("first.doc_id").alias("other"))
 
-    members = _band_groups(sketches.where("doc_id = first AND size > 0"))
+    members = _band_groups(sketches.where("number = first.number AND size > 0"))
     blocks = _blocks_for(F.count("*"), F.sum("size"), similarity).alias("blocks")
-    members = with_group_values(members, ["leader"], blocks, spread_by="doc_id")
+    members = with_group_values(members, ["leader"], blocks, spread_by="version")
     members = materialize(members, "members")
     stars = connect(copies.union(_links(_in_block_tree(members), texts, similarity)))
 
@@ -101,7 +103,7 @@ def _stars(docs: DataFrame, similarity: Similarity) -> DataFrame:
         _with_class(members.where("blocks > 1"), stars),
         ["leader"],
         (F.min("class_id") < F.max("class_id")).alias("divided"),
-        spread_by="doc_id",
+        spread_by="version",
         refine=lambda groups: groups.where("divided"),
     )
     unsettled = materialize(unsettled.select("doc_id").distinct(), "unsettled")
@@ -120,20 +122,21 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     digested = texts.withColumn("digest", F.unhex(F.md5("text")))
     schema = "size long, buckets array<long>"
-    return annotate(digested, sketch, schema, F.col("text"), slice_bytes=1 << 19).drop("text")
+    sketched = annotate(digested, sketch, schema, F.col("text"), slice_bytes=1 << 19)
+    return sketched.drop("text").withColumn("number", F.monotonically_increasing_id())
 
 
 def _band_groups(sketches: DataFrame) -> DataFrame:
-    """`leader`, `doc_id` and `size` for each text that shares a bucket with another."""
+    """`leader`, `doc_id`, `version` and `size` for each text that shares a bucket with another."""
     shared = with_group_values(
-        sketches.select("doc_id", "size", F.explode("buckets").alias("bucket")),
+        sketches.select("doc_id", "version", "size", F.explode("buckets").alias("bucket")),
         ["bucket"],
         F.min("doc_id").alias("leader"),
         F.max("doc_id").alias("last"),
-        spread_by="doc_id",
+        spread_by="version",
         refine=lambda buckets: buckets.where("leader < last"),
     )
-    return shared.select("leader", "doc_id", "size").distinct()
+    return shared.select("leader", "doc_id", "version", "size").distinct()
 
 
 def _blocks_for(docs: Column, shingles: Column, similarity: Similarity) -> Column:
@@ -143,11 +146,11 @@ def _blocks_for(docs: Column, shingles: Column, similarity: Similarity) -> Colum
 
 def _in_block_tree(members: DataFrame) -> DataFrame:
     """Deal each group into blocks. Some members also visit the parent block, to join classes up."""
-    block = F.pmod(F.xxhash64("leader", "doc_id"), "blocks")
-    visits = (block > 0) & (F.xxhash64("doc_id", "leader") % _FAN_IN == 0)
+    block = F.pmod(F.xxhash64("leader", "version"), "blocks")
+    visits = (block > 0) & (F.xxhash64("version", "leader") % _FAN_IN == 0)
     parent = F.when(visits, F.floor((block - 1) / _FAN_IN))
     tile = F.explode(F.array_compact(F.array(block, parent)))
-    return members.select("leader", "doc_id", tile.alias("tile"))
+    return members.select("leader", "doc_id", "version", tile.alias("tile"))
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,12 +158,13 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
     def compare(rows: pa.Table) -> pa.Table:
         # In a fixed order, a task that is run again returns the very same links.
-        rows = rows.sort_by("doc_id")
+        rows = rows.sort_by([("doc_id", "ascending"), ("version", "ascending")])
         ids = rows["doc_id"].to_numpy()
         firsts = ids[similar_classes(rows["text"], similarity.shingle_words, similarity.threshold)]
         return pa.table({"node": ids[ids != firsts], "other": firsts[ids != firsts]})
 
-    fetched = tiles.join(filter_by_ids(texts, tiles), "doc_id")
+    key = ["doc_id", "version"]
+    fetched = tiles.join(filter_by_ids(texts, tiles).dropDuplicates(key), key)
     return fetched.groupBy("leader", "tile").applyInArrow(compare, "node long, other long")
 
 
@@ -180,7 +184,7 @@ def _remaining_links(texts: DataFrame, stars: DataFrame, similarity: Similarity)
     texts = materialize(_with_class(texts, stars).distinct(), "unsettled-texts")
     members = materialize(_prefix_groups(texts, similarity), "prefix-members")
     load = (F.count("*").alias("docs"), F.sum("size").alias("shingles"))
-    sized = with_group_values(members, ["leader", "class_id"], *load, spread_by="doc_id")
+    sized = with_group_values(members, ["leader", "class_id"], *load, spread_by="version")
     largest = F.max(F.struct("docs", "shingles", "class_id")).alias("largest")
     grouped = with_group_values(
         sized,
@@ -188,18 +192,18 @@ def _remaining_links(texts: DataFrame, stars: DataFrame, similarity: Similarity)
         largest,
         F.count("*").alias("all_docs"),
         F.sum("size").alias("all_shingles"),
-        spread_by="doc_id",
+        spread_by="version",
     )
     docs, shingles = F.col("largest.docs"), F.col("largest.shingles")
     inner = _blocks_for(docs, shingles, similarity)
     outer = _blocks_for(F.col("all_docs") - docs, F.col("all_shingles") - shingles, similarity)
-    is_inner, place = F.col("class_id") == F.col("largest.class_id"), F.xxhash64("doc_id")
+    is_inner, place = F.col("class_id") == F.col("largest.class_id"), F.col("version")
     own = F.when(is_inner, outer + F.pmod(place, inner)).otherwise(F.pmod(place, outer))
     met = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     dealt = grouped.where(outer > 0).withColumns({"own": own, "met": F.explode(met)})
     tile = F.concat_ws(" ", F.least("own", "met"), F.greatest("own", "met")).alias("tile")
-    tiles = materialize(dealt.where("own != met").select("leader", "doc_id", tile), "tiles")
-    return _links(tiles, texts.drop("class_id"), similarity)
+    tiles = dealt.where("own != met").select("leader", "doc_id", "version", tile)
+    return _links(materialize(tiles, "tiles"), texts.drop("class_id"), similarity)
 
 
 def _prefix_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -211,10 +215,7 @@ def _prefix_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     threshold, words = similarity.threshold, similarity.shingle_words
     sets = annotate(
-        texts.withColumn("version", F.xxhash64("text")),
-        lambda some: [occurrences(some, words)],
-        "shingles array<long>",
-        F.col("text"),
+        texts, lambda some: [occurrences(some, words)], "shingles array<long>", F.col("text")
     )
     entries = materialize(sets.drop("text"), "shingles").select(
         "doc_id", "version", "class_id", F.size("shingles").alias("size"), "shingles"
@@ -223,7 +224,7 @@ def _prefix_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         entries.withColumn("shingle", F.explode("shingles")).drop("shingles"),
         ["shingle"],
         F.count("*").alias("texts"),
-        spread_by="doc_id",
+        spread_by="version",
         refine=lambda shingles: shingles.where("texts > 1"),
     )
     common_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("texts"), "shingle")
@@ -236,8 +237,9 @@ def _prefix_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("doc_id").alias("leader"),
         F.min("size").alias("smallest"),
         (F.min("class_id") < F.max("class_id")).alias("divided"),
-        spread_by="doc_id",
+        spread_by="version",
         refine=lambda shingles: shingles.where("divided"),
     )
     enough = left * (1 + threshold) >= threshold * (F.col("size") + F.col("smallest"))
-    return buckets.where(enough).select("leader", "doc_id", "class_id", "size").distinct()
+    members = buckets.where(enough).select("leader", "doc_id", "version", "class_id", "size")
+    return members.distinct()

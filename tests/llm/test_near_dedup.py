@@ -81,6 +81,22 @@ def test_groups_of_many_blocks_lose_no_link(spark, as_if_large):
     )
 
 
+def test_rows_that_share_an_id_do_not_crowd_a_block(spark, monkeypatch):
+    def within_bounds(texts, *settings):
+        if len(texts) > 40:
+            raise MemoryError(f"a block has {len(texts)} texts")
+        return similar_classes(texts, *settings)
+
+    monkeypatch.setattr("kerbsight.llm.near_dedup.similar_classes", within_bounds)
+    base, other = prose(1, 200), prose(2, 200)
+    rows = [*[(1, base)] * 300, (2, edited(base, 0, 1))]
+    rows += [(3, prose(seed, 20)) for seed in range(10, 310)]
+    rows += [(3, other), (4, edited(other, 0, 1))]
+    found = near_duplicate_classes(documents(spark, rows), Similarity(block_docs=16))
+    classes = {1: 1, 2: 1, 3: 3, 4: 3}
+    assert_same_rows(found, [(key, classes[key], key in (1, 3)) for key, _ in rows])
+
+
 def test_awkward_rows(spark):
     rows = awkward_rows()
     texts = dict(rows)
