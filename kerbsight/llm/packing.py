@@ -14,13 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbsight.llm.tasks import annotate, ship_package, whole_text
 from kerbsight.llm.vocabularies import ID_BYTES, encode_strings, read_vocabulary, worker_cache
 from kerbsight.llm.words import split_words
+from kerbsight.operators.joins import lookup_join
 from kerbsight.sources.scratch import materialize
 
 
@@ -97,24 +98,23 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 8192) ->
 
     Pieces are dealt by hash into pools of about `pool_size`, which are packed independently, so the
     result does not depend on how the input is partitioned. Equal pieces are placed in the order of
-    `doc_id` and `start`. Null and repeated ids are packed like any other. Sequence ids have gaps.
+    `doc_id` and `start`. Null and repeated ids are packed like any other, however many rows have
+    them, though their places may follow the partitioning. Sequence ids have gaps.
     """
     ship_package(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset", "_pool")
-    identity = F.coalesce(F.col("doc_id").cast("long"), F.monotonically_increasing_id())
-    hashed = materialize(pieces.withColumn("_pool", F.xxhash64(identity, "start")), "pieces")
-    pools = max(math.ceil(hashed.count() / pool_size), 1)
+    pooled, pools = _in_pools(pieces.drop("sequence_id", "offset"), pool_size)
 
     def pack_pool(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")]).drop_columns("_pool")
-        numbers, offsets = place(rows["length"].to_numpy(), rows["loss_tokens"].to_numpy(), limits)
-        rows = rows.append_column("sequence_id", pa.array(numbers * pools + key[0].as_py()))
-        return rows.append_column("offset", pa.array(offsets))
+        own = rows["piece"].combine_chunks()
+        own = own.take(pc.sort_indices(own, [("doc_id", "ascending"), ("start", "ascending")]))
+        lengths, losses = (own.field(name).to_numpy() for name in ("length", "loss_tokens"))
+        numbers, offsets = place(lengths, losses, limits)
+        sequence_ids = numbers * pools + key[0].as_py()
+        return pa.table({"piece": own, "sequence_id": sequence_ids, "offset": offsets})
 
     added = StructType.fromDDL("sequence_id long, offset long")
-    schema = StructType([*hashed.drop("_pool").schema, *added])
-    pooled = hashed.withColumn("_pool", F.pmod("_pool", F.lit(pools)))
-    return pooled.groupBy("_pool").applyInArrow(pack_pool, schema)
+    schema = StructType([pooled.schema["piece"], *added])
+    return pooled.groupBy("pool").applyInArrow(pack_pool, schema).select("piece.*", *added.names)
 
 
 def assemble(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
@@ -171,6 +171,25 @@ def place(lengths: np.ndarray, losses: np.ndarray, limits: Limits) -> tuple[np.n
     return numbers, offsets
 
 
+def _in_pools(pieces: DataFrame, pool_size: int) -> tuple[DataFrame, int]:
+    """Each row as a `piece` with its `pool`, and the number of pools.
+
+    Rows that share an id hash alike, so a pool of over twice its size is dealt again by row number.
+    """
+    row_number = F.monotonically_increasing_id().alias("number")
+    stored = materialize(pieces.select(F.struct("*").alias("piece"), row_number), "pieces")
+    pools = max(math.ceil(stored.count() / pool_size), 1)
+
+    def pool_by(*columns: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(pools))
+
+    dealt = stored.withColumn("pool", pool_by(F.col("piece.doc_id").cast("long"), "piece.start"))
+    crowded = dealt.groupBy("pool").count().where(F.col("count") > 2 * pool_size)
+    marked = lookup_join(dealt, materialize(crowded, "crowded-pools"), ["pool"], "left")
+    pool = F.when(F.isnull("count"), F.col("pool")).otherwise(pool_by("number"))
+    return marked.select("piece", pool.alias("pool")), pools
+
+
 def _ignores_white_space(definition: str) -> bool:
     """Whether white space only separates words, so that each distinct word is encoded just once."""
     words = ["One", "two,", "3", "it's", "über", "."]

@@ -1,5 +1,5 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -31,9 +31,8 @@ def gapless(rows, key: str, start: str) -> dict:
 def test_every_id_of_the_sample_lies_in_one_piece_with_little_padding(
     spark, sample_dir, sample_texts
 ):
-    encode, rows = library_ids(
-        "word_bpe_49k.json"
-    ), queries.packed_pieces(spark, sample_dir).collect()
+    encode = library_ids("word_bpe_49k.json")
+    rows = queries.packed_pieces(spark, sample_dir).collect()
     by_document = gapless(rows, "doc_id", "start")
     for key, text in sample_texts.items():
         ids = np.array([*encode(text), 1], "<u4")
@@ -88,7 +87,7 @@ def test_the_next_piece_points_in_the_direction_of_the_room_left():
 
 def test_awkward_rows_are_each_packed_whole(spark):
     rows, encode = awkward_rows(800_000), library_ids("word_bpe_49k.json")
-    docs = with_clashes(documents(spark, rows), "token_ids", "start", "length", "step", "_pool")
+    docs = with_clashes(documents(spark, rows), "token_ids", "start", "length", "step", "pool")
     expected = []
     for key, text in rows:
         ids = np.array([*encode(text), 1], "<u4")
@@ -100,3 +99,19 @@ def test_awkward_rows_are_each_packed_whole(spark):
 
 def test_an_empty_table_gives_no_sequence(spark):
     assert queries.packing_plan(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_pieces_that_share_an_id_do_not_crowd_a_pool(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    pieces = spark.range(3000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS doc_id",
+        "0L AS start",
+        "1 + id % 700 AS length",
+        "1L AS loss_tokens",
+        "id AS number",
+    )
+    packed = pack(with_clashes(pieces, "pool", "piece", "count"), pool_size=100).collect()
+    assert sorted(row.number for row in packed) == list(range(3000))
+    # The sequence ids of a pool agree modulo the number of pools.
+    assert max(Counter(row.sequence_id % 30 for row in packed).values()) <= 200
