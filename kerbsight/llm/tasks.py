@@ -1,9 +1,11 @@
 """Running numpy and Arrow code inside Spark tasks, on slices of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import Context
+from functools import cache, lru_cache
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -21,8 +23,13 @@ from kerbsight.sources.scratch import new_folder, scope
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 11
 
+# A batch takes memory both outside the JVM's heap and in Python, so it is kept near a slice's size.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipping = Lock()
 _supplied_contexts = WeakSet()
+_step_caches = []
 
 
 def whole_text(name: str = "text") -> Column:
@@ -42,12 +49,13 @@ def annotate(
     `work` takes a slice of each input as an Arrow array, and returns an array per new column. The
     first input is text or binary, and decides where slices end. Other columns stay in the JVM.
     """
-    ship_package(rows.sparkSession)
+    step = _new_step(rows.sparkSession)
     record = StructType.fromDDL(schema)
     layout = to_arrow_schema(record)
 
     @F.arrow_udf(record)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _turn_to(step)
         for columns in slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
             yield _batch(work(*columns), layout).to_struct_array()
 
@@ -60,10 +68,11 @@ def map_slices(
     rows: DataFrame, work: Callable[..., Sequence], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Like `annotate`, but `work` gets all columns, and its rows take the place of the slice's."""
-    ship_package(rows.sparkSession)
+    step = _new_step(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _turn_to(step)
         for columns in slices(batches, slice_bytes):
             yield _batch(work(*columns), layout)
 
@@ -86,6 +95,15 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[list
             yield batch.slice(start).columns
 
 
+def cached_for_step(function: Callable) -> Callable:
+    """Cache results across a worker's tasks, until it turns to another `annotate` or `map_slices`.
+
+    Spark reuses workers, which would otherwise carry every earlier operator's tables along.
+    """
+    _step_caches.append(cache(function))
+    return _step_caches[-1]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this library, also where it is not installed.
 
@@ -111,6 +129,21 @@ def result_of(spark: SparkSession, purpose: str, steps: Callable[[], DataFrame])
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _new_step(spark: SparkSession) -> str:
+    """Ready the session for a Python step, and name it. A batch size that is set already stays."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return uuid.uuid4().hex
+
+
+@lru_cache(maxsize=1)
+def _turn_to(step: str) -> None:
+    """Being cached itself, this runs only if the worker's last task was of another step."""
+    for cached in _step_caches:
+        cached.cache_clear()
+
+
 def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

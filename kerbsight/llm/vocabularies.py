@@ -1,13 +1,14 @@
 """Tokenizer files. They are read where the job starts and broadcast, so executors need no copy."""
 
 import os
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from kerbsight.llm.tasks import cached_for_step
 from kerbsight.llm.words import WordCache
 
 # Token ids travel as binary values of little-endian unsigned integers of this size.
@@ -33,9 +34,9 @@ def encode_strings(definition: str, strings: list[str]) -> list[bytes]:
     return [_ids(_tokenizer(definition), string).tobytes() for string in strings]
 
 
-@lru_cache(maxsize=1)
+@cached_for_step
 def worker_cache(definition: str) -> WordCache:
-    """This worker's cache of encoded words, which outlives its tasks."""
+    """This worker's cache of encoded words, which the tasks of one step share."""
     return WordCache(partial(_encode_words, definition))
 
 
@@ -58,7 +59,7 @@ def _ids(tokenizer: Tokenizer, string: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids, "<u4")
 
 
-@lru_cache(maxsize=2)
+@cached_for_step
 def _tokenizer(definition: str, *separators: str) -> Tokenizer:
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import regex
 import tokenizers
 
-from kerbsight.llm.arrays import binary_runs, flat_bytes, run_offsets, run_sums
+from kerbsight.llm.arrays import binary_runs, flat_bytes, hash_strings, run_offsets, run_sums
 
 # How byte-level BPE vocabularies split a text before merging.
 BYTE_LEVEL_PATTERN = (
@@ -119,32 +119,45 @@ def _too_new_characters() -> str:
 class WordCache:
     """Remembers the token ids of up to `capacity` short words, inside one worker.
 
-    Ids are held and returned as bytes: little-endian unsigned 32-bit integers.
+    Ids are held and returned as bytes: little-endian unsigned 32-bit integers. Words and ids lie in
+    flat arrays. A word's hash picks the one slot that may point to it, and a hit is then compared
+    in full, so a collision costs only another encoding.
     """
 
     LONGEST_WORD = 64
+    _SLOTS = 1 << 21
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 500_000):
         self._encode = encode
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._places = np.full(self._SLOTS, -1, np.int32)
 
     def ids_of_words(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words."""
-        strings = words.to_numpy(False).tolist()
-        ids = list(map(self._known.get, strings))
-        misses = [place for place, found in enumerate(ids) if found is None]
-        for place, found in zip(misses, self._encode([strings[place] for place in misses])):
-            ids[place] = found
-            if len(strings[place]) <= self.LONGEST_WORD:
-                self._known[strings[place]] = found
-        if len(self._known) > self._capacity:
-            # Frequent words turn up early, so the latest entries are the least valuable.
-            for _ in range(len(self._known) - self._capacity * 3 // 4):
-                self._known.popitem()
-        return pa.array(ids, pa.large_binary())
+        slots = (hash_strings(words) % self._SLOTS).view(np.int64)
+        places = self._places[slots]
+        found = pa.array(places, mask=places < 0)
+        is_known = pc.equal(self._words.take(found), words.cast(pa.large_binary())).fill_null(False)
+        is_new = pc.invert(is_known)
+        new_words = words.filter(is_new)
+        new_ids = pa.array(self._encode(new_words.to_numpy(False).tolist()), pa.large_binary())
+        ids = pc.replace_with_mask(self._ids.take(found), is_new, new_ids)
+        self._remember(new_words, new_ids, slots[is_new.to_numpy(False)])
+        return ids
 
     def ids_of_texts(self, words: Words) -> pa.Array:
         """For each text, the ids of its words end to end."""
         data, word_bytes = flat_bytes(self.ids_of_words(words.distinct).take(words.codes))
         return binary_runs(data, run_sums(word_bytes, words.lengths))
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        fits = (self._places[slots] < 0) & (pc.utf8_length(words).to_numpy() <= self.LONGEST_WORD)
+        self._places[slots[fits]] = len(self._words) + np.arange(fits.sum())
+        self._words = pa.concat_arrays([self._words, words.filter(fits).cast(pa.large_binary())])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(fits)])
+        if len(self._words) > self._capacity:
+            # Frequent words turn up early, so the latest entries are the least valuable.
+            kept = self._capacity * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._places[self._places >= kept] = -1
