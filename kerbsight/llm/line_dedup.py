@@ -1,12 +1,15 @@
 """Deleting the later copies of repeated runs of lines, found with a suffix array over line ids.
 
-Judging runs, and not single lines, spares the short lines that many texts have by chance, such as a
-closing brace or a blank line, and still removes them from inside a passage that was copied.
+Judging runs, and not single lines, spares blank lines and the short ones that a few texts share by
+chance, and still removes them from inside a passage that was copied. What many documents share is
+boilerplate, however short. No run is in more documents than any of its lines, so counting the
+documents of each line finds the text of every such run.
 
 Lines are reduced to 128-bit ids at the scan. A line that occurs once is in no repeat, so only the
 stretches between such lines enter the suffix array. Texts are shuffled once, to meet their cuts.
 """
 
+from bisect import bisect_left
 from itertools import accumulate, compress
 
 import pyarrow as pa
@@ -19,28 +22,42 @@ from kerbsight.llm.tasks import annotate, result_of, whole_text
 from kerbsight.sources.scratch import materialize
 
 
-def remove_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_documents: int = 10
+) -> DataFrame:
     """Rewrite `text` without the runs of lines that occurred earlier, and add `removed_lines`.
 
-    Lines end at a line feed and are compared exactly. A run counts if it has `min_lines` lines and
-    `min_chars` characters, line feeds aside. Earlier means in a document with a smaller `doc_id`,
-    or starting higher up in the same one. So the first occurrence of every line stays.
+    Lines end at a line feed and are compared exactly. A run counts if it has `min_lines` lines. It
+    goes whole if it has `min_chars` characters, line feeds aside. A shorter one loses each line
+    that is not blank and occurs in `min_documents` documents or more. Earlier means in a document
+    with a smaller `doc_id`, or starting higher up in the same one. So the first occurrence of every
+    line stays.
 
     Every row is returned, with an empty text if it is all a copy. A null text stays null. Rows
     equal in id and text are one document, and each gets its result; different texts under one id
     are ordered by their hash. A row without an id takes no part.
     """
-    runs = repeated_runs(docs, min_lines).toDF("_id", "_version", "first_line", "lines")
-    in_order = F.sort_array(F.collect_list(F.array("first_line", "lines")))
-    cuts = materialize(runs.groupBy("_id", "_version").agg(in_order.alias("_runs")), "cuts")
+
+    def find_cuts() -> DataFrame:
+        symbols = _line_symbols(docs)
+        document = ("doc_id AS _id", "version AS _version")
+        runs = _maximal_runs(symbols, min_lines)
+        found = runs.selectExpr(*document, "array(first_line, lines) AS _runs").unionByName(
+            _common_lines(symbols, min_documents).selectExpr(*document, "line AS _common"),
+            allowMissingColumns=True,
+        )
+        in_order = (F.sort_array(F.collect_list(name)).alias(name) for name in ("_runs", "_common"))
+        return found.groupBy("_id", "_version").agg(*in_order)
+
+    cuts = result_of(docs.sparkSession, "cuts", find_cuts)
     same = F.expr("doc_id = _id AND xxhash64(text) = _version")
     joined = docs.drop(*cuts.columns).join(cuts, same, "left")
 
-    def cut(texts: pa.Array, found: pa.Array) -> list:
-        rows = zip(texts.to_pylist(), found.to_pylist())
-        return list(zip(*(_cut(text, own, min_chars) for text, own in rows)))
+    def cut(*columns: pa.Array) -> list:
+        rows = zip(*(column.to_pylist() for column in columns))
+        return list(zip(*(_cut(*row, min_chars) for row in rows)))
 
-    inputs = (F.when(F.isnotnull("text"), whole_text()), F.col("_runs"))
+    inputs = (F.when(F.isnotnull("text"), whole_text()), F.col("_runs"), F.col("_common"))
     return annotate(joined, cut, "text string, removed_lines long", *inputs).drop(*cuts.columns)
 
 
@@ -50,19 +67,35 @@ def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     Such a run can be extended on neither side, but may overlap the next. `version` is the hash of
     the document's text.
     """
+    return result_of(
+        docs.sparkSession, "runs", lambda: _maximal_runs(_line_symbols(docs), min_lines)
+    )
 
-    def runs() -> DataFrame:
-        symbols = materialize(_as_strings(_repeated_lines(docs)), "line-symbols")
-        matches = symbols.join(SuffixArray.build(symbols).earlier_matches(), "position")
-        in_document = Window.partitionBy("doc_id", "version").orderBy("line")
-        is_maximal = F.col("match") >= F.lag("match", default=0).over(in_document)
-        return (
-            matches.withColumn("maximal", is_maximal)
-            .where(F.col("maximal") & (F.col("match") >= max(min_lines, 1)))
-            .selectExpr("doc_id", "version", "CAST(line AS long) AS first_line", "match AS lines")
-        )
 
-    return result_of(docs.sparkSession, "runs", runs)
+def _line_symbols(docs: DataFrame) -> DataFrame:
+    return materialize(_as_strings(_repeated_lines(docs)), "line-symbols")
+
+
+def _maximal_runs(symbols: DataFrame, min_lines: int) -> DataFrame:
+    matches = symbols.join(SuffixArray.build(symbols).earlier_matches(), "position")
+    in_document = Window.partitionBy("doc_id", "version").orderBy("line")
+    is_maximal = F.col("match") >= F.lag("match", default=0).over(in_document)
+    return (
+        matches.withColumn("maximal", is_maximal)
+        .where(F.col("maximal") & (F.col("match") >= max(min_lines, 1)))
+        .selectExpr("doc_id", "version", "CAST(line AS long) AS first_line", "match AS lines")
+    )
+
+
+def _common_lines(symbols: DataFrame, min_documents: int) -> DataFrame:
+    """Every copy of the lines that are not blank and occur in `min_documents` documents or more."""
+    return with_group_values(
+        symbols.where("NOT blank").select("doc_id", "version", "line", "symbol"),
+        ["symbol"],
+        F.count_distinct("doc_id", "version").alias("documents"),
+        spread_by="doc_id",
+        refine=lambda groups: groups.where(F.col("documents") >= min_documents),
+    )
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
@@ -70,7 +103,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("version"), F.split(whole_text(), "\n").alias("lines")
     )
     lines = texts.select("doc_id", "version", F.posexplode("lines").alias("line", "content"))
-    lines = lines.withColumn("symbol", F.unhex(F.md5("content"))).drop("content")
+    symbol, blank = F.unhex(F.md5("content")), ~F.col("content").rlike(r"\S")
+    lines = lines.withColumns({"symbol": symbol, "blank": blank}).drop("content")
     return with_group_values(
         materialize(lines, "lines"),
         ["symbol"],
@@ -96,8 +130,13 @@ def _as_strings(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cut(text: str | None, runs: list[list[int]] | None, min_chars: int) -> tuple[str | None, int]:
-    """A text without those of its sorted (first line, lines) runs that are long enough."""
+def _cut(
+    text: str | None, runs: list[list[int]] | None, common: list[int] | None, min_chars: int
+) -> tuple[str | None, int]:
+    """A text without its long runs, and without the `common` lines of its short ones.
+
+    Both lists are sorted: `runs` holds (first line, lines), and `common` holds line numbers.
+    """
     if not runs:
         return text, 0
     lines = text.split("\n")
@@ -108,4 +147,7 @@ def _cut(text: str | None, runs: list[list[int]] | None, min_chars: int) -> tupl
         if chars_before[end] - chars_before[first] >= min_chars:
             start = max(first, done)
             stays[start:end], done = [False] * (end - start), end
+        else:
+            for line in common[bisect_left(common, first) : bisect_left(common, end)]:
+                stays[line] = False
     return "\n".join(compress(lines, stays)), stays.count(False)

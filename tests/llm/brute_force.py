@@ -52,7 +52,11 @@ def common_prefix(one, other) -> int:
     return next(differences, min(len(one), len(other)))
 
 
-def without_repeated_runs(texts: dict[int, str | None], min_chars: int, min_lines: int) -> dict:
+def without_repeated_runs(
+    texts: dict[int, str | None], min_chars: int, min_lines: int, min_documents: int = 10
+) -> dict:
+    holders = Counter(line for text in texts.values() if text for line in {*text.split("\n")})
+    common = {line for line, count in holders.items() if count >= min_documents and words(line)}
     earlier, results = defaultdict(list), {}
     for key in sorted(texts):
         lines = [] if texts[key] is None else texts[key].split("\n")
@@ -62,6 +66,8 @@ def without_repeated_runs(texts: dict[int, str | None], min_chars: int, min_line
             length = max((common_prefix(rest, before) for before in earlier[line]), default=0)
             if length >= min_lines and sum(map(len, rest[:length])) >= min_chars:
                 removed.update(range(start, start + length))
+            elif length >= min_lines:
+                removed.update(at for at in range(start, start + length) if lines[at] in common)
             earlier[line].append(rest)
         kept = "\n".join(line for place, line in enumerate(lines) if place not in removed)
         results[key] = (kept if lines else None, len(removed))

@@ -56,6 +56,24 @@ def test_runs_are_maximal_and_may_overlap(spark):
     assert_same_rows(found, [(1, 0, 2), (2, 1, 3), (2, 2, 4)])
 
 
+def test_a_short_line_that_hundreds_of_documents_share_stays_only_in_the_first(spark):
+    # A footer of 30 characters, made up for the test.
+    footer = "Sign up for our weekly letter."
+    texts = [f"top {n}\n{footer}\nmiddle {n}\n\n \t\nend {n}" for n in range(300)]
+    expected = [(n, f"top {n}\nmiddle {n}\n\n \t\nend {n}", 1) for n in range(1, 300)]
+    result = remove_repeated_runs(documents(spark, enumerate(texts)))
+    assert_same_rows(result, [(0, texts[0], 0), *expected])
+
+
+def test_a_short_line_is_common_by_its_documents_and_not_by_its_copies(spark):
+    rows = [(n, f"in nine\nin ten\nown {n}\nin nine") for n in range(1, 10)]
+    rows += [rows[-1], rows[-1]]
+    expected = [(n, f"in nine\nown {n}\nin nine", 1) for n, _ in rows]
+    docs = with_clashes(documents(spark, [(0, "in ten\nown\nin ten"), *rows]), "_common", "blank")
+    result = remove_repeated_runs(docs).select("doc_id", "text", "removed_lines")
+    assert_same_rows(result, [(0, "in ten\nown", 1), *expected])
+
+
 def test_awkward_rows(spark):
     passage, huge = "a passage of some length\n\n}", "y" * 2_000_000
     rows = [
