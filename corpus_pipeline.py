@@ -18,8 +18,9 @@ from kerbsight.llm.groups import filter_by_ids
 from kerbsight.llm.language_id import identify_languages, learn_prototypes
 from kerbsight.llm.line_dedup import remove_repeated_runs
 from kerbsight.llm.near_dedup import drop_near_duplicates
+from kerbsight.llm.packing import assemble
 from kerbsight.llm.perplexity_filter import classify_by_perplexity, trusted_documents
-from kerbsight.llm.queries import packing_plan, training_sequences
+from kerbsight.llm.queries import packed_tokens
 from kerbsight.llm.tasks import result_of
 from kerbsight.sources.tables import read_table
 
@@ -70,8 +71,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048. A null or empty text is its end token."""
-    return packing_plan(docs.select("doc_id", "text"))
+    """Place every row's tokens in sequences of 2,048. A null or empty text is its end token.
+
+    Each piece is returned with its `token_ids`, its `sequence_id` and its `offset` there.
+    """
+    return packed_tokens(docs.select("doc_id", "text"))
 
 
 STAGES = [
@@ -85,7 +89,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the folder's documents, through a Parquet table after each."""
-    return _apply(STAGES, spark, sf_dir)
+    return _apply(STAGES, spark, read_table(spark, sf_dir, "documents"), sf_dir)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -95,13 +99,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("output", help="new folder for the tables `documents` and `sequences`")
     arguments = parser.parse_args(argv)
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    kept = _apply(STAGES[:-1], spark, arguments.data_dir)
+    docs = read_table(spark, arguments.data_dir, "documents")
+    kept = _apply(STAGES[:-1], spark, docs, arguments.data_dir)
     kept.write.parquet(f"{arguments.output}/documents")
-    training_sequences(kept).write.parquet(f"{arguments.output}/sequences")
+    packed = _apply(STAGES[-1:], spark, kept, arguments.data_dir)
+    assemble(packed).write.parquet(f"{arguments.output}/sequences")
 
 
-def _apply(stages: Sequence[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
-    rows = read_table(spark, sf_dir, "documents")
+def _apply(stages: Sequence[tuple], spark: SparkSession, rows: DataFrame, sf_dir: str) -> DataFrame:
     for name, stage in stages:
         rows = result_of(spark, name, partial(stage, spark, rows, sf_dir))
     return rows

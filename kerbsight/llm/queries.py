@@ -52,9 +52,9 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     )
 
 
-def training_sequences(docs: DataFrame) -> DataFrame:
-    """The sequences that `packing_plan` describes, with their ids."""
-    return packing.assemble(packing.pack(_pieces(docs)))
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The rows of `packing_plan`, with the `token_ids` and `loss_tokens` that `assemble` needs."""
+    return packing.pack(_pieces(docs)).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

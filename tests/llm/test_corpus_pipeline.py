@@ -1,8 +1,12 @@
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from kerbsight.llm.vocabularies import vocabulary_path
 from kerbsight.sources.scratch import materialize
 from tests.builders import table, write_parquet
 from tests.comparison import assert_same_rows
@@ -80,6 +84,19 @@ def test_the_command_writes_the_sequences_that_the_last_stage_plans(
     assert_same_rows(written, corpus_pipeline.run(spark, data_dir).select(*placement))
 
 
+def test_the_last_stage_returns_every_token_id(spark, data_dir):
+    rows = [(1, prose(1, 3000)), (2, prose(2, 40)), (3, None)]
+    tokenizer, expected = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json")), []
+    for key, text in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        pieces = {at: ids[at : at + 2048].tobytes() for at in range(0, len(ids), 2048)}
+        expected += [(key, at, piece.hex(), zlib.crc32(piece)) for at, piece in pieces.items()]
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    packed = last_stage(spark, table(spark, SCHEMA, as_documents(rows)), data_dir)
+    found = packed.selectExpr("doc_id", "start", "lower(hex(token_ids)) AS ids", "ids_crc32")
+    assert_same_rows(found, expected)
+
+
 def test_every_stage_takes_awkward_rows(spark, data_dir):
     rows = [
         (key, text.replace("\n", " ") if key == 99 else text) for key, text in awkward_rows(200_000)
