@@ -77,14 +77,15 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
 
 
-def copy_chunks(rows: DataFrame, times: Column) -> DataFrame:
+def copy_chunks(rows: DataFrame, times: Column, size: int | None = None) -> DataFrame:
     """A row for every chunk of the `times` copies of each row, for `numbered_copies` to write out.
 
     Repartition the chunks in between, and no task gets all the copies of a frequent row.
     """
-    starts = F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_CHUNK))
+    size = size or COPIES_PER_CHUNK
+    starts = F.sequence(F.lit(0), times - 1, F.lit(size))
     chunks = rows.where(times > 0).withColumn("first_copy", F.explode(starts))
-    return chunks.withColumn("end_copy", F.least(times, F.col("first_copy") + COPIES_PER_CHUNK))
+    return chunks.withColumn("end_copy", F.least(times, F.col("first_copy") + size))
 
 
 def numbered_copies(chunks: DataFrame) -> DataFrame:

@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbsight.llm.tasks import annotate, ship_package, whole_text
+from kerbsight.llm.tasks import annotate, whole_text
 from kerbsight.llm.vocabularies import ID_BYTES, encode_strings, read_vocabulary, worker_cache
 from kerbsight.llm.words import split_words
 from kerbsight.operators.joins import lookup_join
 from kerbsight.sources.scratch import materialize
+from kerbsight.workers import ship_package
 
 
 @dataclass(frozen=True)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from kerbsight.frames import union_all
 from kerbsight.llm.groups import gathered_if_few, with_group_values, with_running_total
-from kerbsight.llm.tasks import ship_package
 from kerbsight.sources.scratch import materialize
+from kerbsight.workers import ship_package
 
 _SYMBOL_BANDS = 1 << 14
 

@@ -1,14 +1,8 @@
 """Running numpy and Arrow code inside Spark tasks, on slices of bounded size."""
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextvars import Context
 from functools import cache, lru_cache
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbsight.sources import storage
 from kerbsight.sources.scratch import new_folder, scope
+from kerbsight.workers import ship_package
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 11
@@ -27,8 +21,6 @@ SLICE_ROWS = 1 << 11
 BATCH_BYTES = 4 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_shipping = Lock()
-_supplied_contexts = WeakSet()
 _step_caches = []
 
 
@@ -104,22 +96,6 @@ def cached_for_step(function: Callable) -> Callable:
     return _step_caches[-1]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let Python workers import this library, also where it is not installed.
-
-    A library that was itself loaded from an archive came by `--py-files`, and is there already.
-    """
-    package = Path(__file__).parents[1]
-    with _shipping:
-        if spark.sparkContext in _supplied_contexts or not package.is_dir():
-            return
-        # In an empty context the folder is in no scope, and lasts for executors that join later.
-        path = f"{Context().run(new_folder, spark, 'code')}/{package.name}-for-workers.zip"
-        storage.write_bytes(spark, path, _zipped(package))
-        spark.sparkContext.addPyFile(path)
-        _supplied_contexts.add(spark.sparkContext)
-
-
 def result_of(spark: SparkSession, purpose: str, steps: Callable[[], DataFrame]) -> DataFrame:
     """Run `steps` into a scratch table, and remove the scratch tables that they made on the way."""
     path = f"{new_folder(spark, purpose)}/rows"
@@ -144,14 +120,6 @@ def _turn_to(step: str) -> None:
         cached.cache_clear()
 
 
-def _zipped(package: Path) -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
-
-
 def _other_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]
 

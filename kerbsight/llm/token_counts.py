@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from kerbsight.llm.arrays import HashTable, hash_strings, run_sums
 from kerbsight.llm.groups import about
-from kerbsight.llm.tasks import SLICE_BYTES, annotate, ship_package, slices, whole_text
+from kerbsight.llm.tasks import SLICE_BYTES, annotate, slices, whole_text
 from kerbsight.llm.vocabularies import ID_BYTES, read_vocabulary, worker_cache
 from kerbsight.llm.words import BYTE_LEVEL_PATTERN, WordCache, split_pre_tokens
+from kerbsight.workers import ship_package
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, table: HashTable | None = None) -> DataFrame:

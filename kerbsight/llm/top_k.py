@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbsight.llm.arrays import run_owners
-from kerbsight.llm.tasks import ship_package
 from kerbsight.sources.scratch import materialize
+from kerbsight.workers import ship_package
 
 # The sides of one score array, which should stay in the processor's cache.
 _CANDIDATES_PER_STEP = 1024

@@ -28,9 +28,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbsight.errors import SourceError
 from kerbsight.llm.groups import with_group_values
-from kerbsight.llm.tasks import ship_package, whole_text
+from kerbsight.llm.tasks import whole_text
 from kerbsight.sources import storage
 from kerbsight.sources.scratch import materialize, scope
+from kerbsight.workers import ship_package
 
 INDEX = pa.schema(
     {

@@ -17,6 +17,7 @@ from kerbsight.operators.forest import DEFAULT_FOREST, Forest, ForestSettings
 from kerbsight.operators.metrics import as_tallies, exact_auc, score_quality
 from kerbsight.operators.profiles import encode
 from kerbsight.schemas import LABEL, PROBABILITY, RATIO
+from kerbsight.sources.scratch import materialize
 
 SCRAMBLE_SEED = 42
 ROWS_PER_RING = 2_000
@@ -106,11 +107,12 @@ def eliminate_features(
 
     Importances come from the history alone; the held-out rows only measure each fit.
     """
+    held_out = spread(materialize(fold.encoded_held_out, "held-out"))
     test_rows = fold.held_out.count()
     features, fits = settings.features, []
     while features:
         forest = fold.fit(replace(settings, features=features)).forest
-        auc = _forest_auc(forest, fold.encoded_held_out)
+        auc = _forest_auc(forest, held_out)
         fits.append((len(fits) + 1, len(features), ",".join(features), test_rows, auc))
         weakest = list(forest.ranked_importances())[-step:]
         features = tuple(name for name in features if name not in weakest)

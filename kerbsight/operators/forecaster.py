@@ -108,6 +108,11 @@ class Fold:
         """The history with all features. Each row's own label is part of its ratio."""
         return encode(self.history, self.profile)
 
+    @cached_property
+    def fit_rows(self) -> DataFrame:
+        """The encoded history, written once for all the passes and fits that read it."""
+        return materialize(self.encoded_history, "encoded")
+
     @cached_property
     def encoded_held_out(self) -> DataFrame:
         """The held-out rows with all features."""
@@ -115,5 +120,5 @@ class Fold:
 
     def fit(self, settings: ForestSettings = DEFAULT_FOREST) -> Forecaster:
         """Fit a forest to the history, from scratch."""
-        forest = fit_forest(self.encoded_history, self.history_rows, settings)
+        forest = fit_forest(self.fit_rows, self.history_rows, settings)
         return Forecaster(self.profile, forest, utc_now())

@@ -1,17 +1,25 @@
 """The random forest that turns the features into a probability of being full."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.errors import NoTrainingRowsError
 from kerbsight.frames import copy_chunks, literal_table, numbered_copies
 from kerbsight.operators.features import feature_array
+from kerbsight.operators.tree_growth import MAX_DEPTH, grow_forest
+from kerbsight.operators.tree_votes import Tree, full_share, read_trees
 from kerbsight.schemas import FEATURES, LABEL, PROBABILITY
+from kerbsight.sources.scratch import new_folder, scope
+from kerbsight.workers import ship_package
+
+# MLlib caches over a kilobyte a row for a hundred trees, so it is given only histories this short.
+_MAX_CACHED_ROWS = 250_000
 
 # Every task of a fit shuffles a histogram per open node, however few rows it holds. So tasks are
 # large, and small inputs are divided only as far as the rows outweigh the histograms.
@@ -22,7 +30,7 @@ _SMALL_FIT_TASKS = 8
 # Declaring both classes saves a pass over the labels, and keeps a probability for "full" even if
 # no training row was.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_VECTOR, _CLASS_SHARES = "_feature_vector", "_class_shares"
+_VECTOR = "_feature_vector"
 
 
 @dataclass(frozen=True)
@@ -45,10 +53,17 @@ DEFAULT_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted classifier and the order of the features that it was fitted to."""
+    """A fitted classifier, the order of its features, and its trees as the arrays that score."""
 
     model: RandomForestClassificationModel
     features: tuple[str, ...]
+    trees: tuple[Tree, ...] = field(compare=False, repr=False)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, features: tuple[str, ...]) -> Self:
+        """The forest that is saved in a folder."""
+        model = RandomForestClassificationModel.load(folder)
+        return cls(model, features, read_trees(spark, folder))
 
     def score(
         self, rows: DataFrame, output: str = PROBABILITY, missing: float | None = None
@@ -57,10 +72,8 @@ class Forest:
         inputs = self.features
         if missing is not None:
             inputs = [F.coalesce(name, F.lit(missing)) for name in inputs]
-        vectors = rows.withColumn(_VECTOR, array_to_vector(feature_array(inputs)))
-        full_share = F.get(vector_to_array(F.col(_CLASS_SHARES)), 1)
-        scored = self.model.transform(vectors).withColumn(output, full_share)
-        return scored.drop(_VECTOR, _CLASS_SHARES)
+        ship_package(rows.sparkSession)
+        return rows.withColumn(output, full_share(self.trees, feature_array(inputs)))
 
     def ranked_importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, largest first; ties by position."""
@@ -82,9 +95,8 @@ def fit_forest(
 ) -> Forest:
     """Fit a forest to the `row_count` encoded rows.
 
-    The rows are laid out by their values. That makes the bootstrap samples, and so the forest, the
-    same after a lost executor, on every run and on every cluster. It also sends neighbouring
-    rows down the same branches, which together with cached node ids halves the time of a fit.
+    The same rows give the same forest after a lost executor, on every run and on every cluster.
+    MLlib fits short histories and very deep trees; all others are grown from binned rows.
     """
     if row_count == 0:
         raise NoTrainingRowsError("there are no training rows to fit a forest to")
@@ -92,6 +104,26 @@ def fit_forest(
         place = F.pmod(F.xxhash64(F.lit(settings.seed), *encoded.columns), F.lit(row_count))
         encoded = encoded.where(place < settings.max_training_rows)
         row_count = settings.max_training_rows
+    spark, features = encoded.sparkSession, settings.features
+    with scope(spark):
+        folder = f"{new_folder(spark, 'forest')}/model"
+        if row_count > _MAX_CACHED_ROWS and 0 < settings.max_depth <= MAX_DEPTH:
+            size = (settings.num_trees, settings.max_depth)
+            grow_forest(encoded, row_count, features, *size, settings.seed, folder)
+            return Forest.load(spark, folder, features)
+        model = _fit_cached(encoded, row_count, settings)
+        model.save(folder)
+        return Forest(model, features, read_trees(spark, folder))
+
+
+def _fit_cached(
+    encoded: DataFrame, row_count: int, settings: ForestSettings
+) -> RandomForestClassificationModel:
+    """Fit with MLlib, to rows that are laid out by their values.
+
+    That fixes the bootstrap samples. It also sends neighbouring rows down the same branches, which
+    together with cached node ids halves the time of a fit.
+    """
     values = [*settings.features, LABEL]
     chunks = copy_chunks(encoded.groupBy(*values).count(), F.col("count"))
     dealt = chunks.repartition(_task_count(row_count), *values, "first_copy")
@@ -106,11 +138,9 @@ def fit_forest(
         cacheNodeIds=True,
         labelCol=LABEL,
         featuresCol=_VECTOR,
-        probabilityCol=_CLASS_SHARES,
     )
-    # The copy leaves the training summary behind, which would travel with every scoring task.
-    model = classifier.fit(examples).copy()
-    return Forest(model.setPredictionCol("").setRawPredictionCol(""), settings.features)
+    # The copy leaves the training summary behind, which would keep the examples' shuffles alive.
+    return classifier.fit(examples).copy()
 
 
 def _task_count(row_count: int) -> int:

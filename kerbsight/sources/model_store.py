@@ -15,7 +15,6 @@ from datetime import datetime, timedelta
 from functools import partial
 from operator import call
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,8 +101,8 @@ class ModelStore:
         version = self.version(number)
         forest = None
         if version.features:
-            model = RandomForestClassificationModel.load(f"{self._path(version.number)}/forest")
-            forest = Forest(model, version.features)
+            folder = f"{self._path(version.number)}/forest"
+            forest = Forest.load(self.spark, folder, version.features)
         return Forecaster(self._profile(version.number), forest, version.trained_at)
 
     def recommender(
