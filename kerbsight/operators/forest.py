@@ -6,11 +6,11 @@ from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.errors import NoTrainingRowsError
-from kerbsight.frames import copy_chunks, literal_table, numbered_copies
+from kerbsight.frames import copy_chunks, literal_table, numbered_copies, with_columns_once
 from kerbsight.operators.features import feature_array
 from kerbsight.operators.tree_growth import MAX_DEPTH, grow_forest
 from kerbsight.operators.tree_votes import Tree, full_share, read_trees
@@ -75,6 +75,12 @@ class Forest:
         ship_package(rows.sparkSession)
         return rows.withColumn(output, full_share(self.trees, feature_array(inputs)))
 
+    def score_up_to(self, rows: DataFrame, limit: Column) -> DataFrame:
+        """Like `score`, but only the rows whose probability is at most their `limit` come out."""
+        ship_package(rows.sparkSession)
+        share = full_share(self.trees, feature_array(self.features), limit)
+        return with_columns_once(rows, {PROBABILITY: share}).where(F.col(PROBABILITY) <= limit)
+
     def ranked_importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, largest first; ties by position."""
         shares = dict(zip(self.features, self.model.featureImportances.toArray().tolist()))

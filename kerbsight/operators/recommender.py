@@ -41,6 +41,9 @@ from kerbsight.sources.scratch import materialize
 SHORTLIST_LENGTH = max(depth or 0 for depth in SEARCH_DEPTHS.values()) + 1
 SHOWN_DECIMALS = 4
 
+# One segment in this many is ranked first, and sets the mark that the others have to beat.
+_FIRST_HEAT = 64
+
 # The HTTP status that goes with each status of a response.
 STATUS_CODES = {"ok": 200, "unknown_segment": 404, "invalid_request": 422, "not_ready": 503}
 
@@ -88,7 +91,7 @@ class Recommender:
         """Score each segment with its row of `context`, which must cover all known segments."""
         weeks = segment_weeks(forecaster.profile).join(context.select(SEGMENT, *CONTEXT), SEGMENT)
         weeks = materialize(weeks, "weeks")
-        candidates = forecaster.score(segments_at(spread(weeks), slots))
+        candidates = _contenders(forecaster, spread(weeks), slots)
         return cls(weeks, _shortlists(candidates, SLOT), forest=forecaster.forest)
 
     def tables(self) -> dict[str, DataFrame]:
@@ -186,6 +189,26 @@ def least_full(candidates: DataFrame, per: Sequence[str], score: str, length: in
     return ranked.where(F.col("rank_no") <= length)
 
 
+def _contenders(forecaster: Forecaster, weeks: DataFrame, slots: DataFrame) -> DataFrame:
+    """Scored segments in each slot, among which are all that belong on its shortlist.
+
+    A segment that loses to a whole shortlist of others can't be listed. So it is scored only until
+    that is certain, and is never sorted. Which segments go first changes no result.
+    """
+    if forecaster.forest is None:
+        return forecaster.score(segments_at(weeks, slots))
+    goes_first, columns = F.xxhash64(SEGMENT) % _FIRST_HEAT == 0, (*SLOT, PROBABILITY, SEGMENT)
+    first = forecaster.score(segments_at(weeks.where(goes_first), slots)).select(*columns)
+    first = materialize(least_full(first, SLOT, PROBABILITY, SHORTLIST_LENGTH), "first-heat")
+    standing = F.struct(PROBABILITY, SEGMENT)
+    marks = first.where(F.col("rank_no") == SHORTLIST_LENGTH).select(*SLOT, standing.alias("mark"))
+    others = segments_at(weeks.where(~goes_first), slots)
+    others = others.join(F.broadcast(marks), list(SLOT), "left")
+    close = forecaster.forest.score_up_to(others, F.nvl(F.col("mark")[PROBABILITY], F.lit(1.0)))
+    better = close.where(F.isnull("mark") | (standing < F.col("mark")))
+    return first.select(*columns).unionByName(better.select(*columns))
+
+
 def _without_segment(shortlist: Column, segment: Column) -> Column:
     """Remove a segment's entry. `filter` would do it too, but falls out of generated code."""
     place = F.array_position(shortlist[SEGMENT], segment).cast("int")

@@ -5,6 +5,7 @@ passes one tree at a time. The votes are summed in the same order, so the result
 """
 
 from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_TREES_PER_CHECK = 4
+_ROUNDING_MARGIN = 1 + 1e-9
+
 
 class Tree(NamedTuple):
     """Node n is at 2n and 2n + 1, which lead to its right and left child. Leaves lead back."""
@@ -53,24 +57,36 @@ def read_trees(spark: SparkSession, folder: str) -> tuple[Tree, ...]:
     return tuple(map(_tree, *(np.split(column, roots) for column in columns)))
 
 
-def full_share(trees: Sequence[Tree], features: Column) -> Column:
-    """The probability of being full, from an array of features."""
+def full_share(trees: Sequence[Tree], features: Column, limit: Column | float = 1.0) -> Column:
+    """The probability of being full, from an array of features.
+
+    Votes only add up, so a row that has passed its `limit` is taken no further, and gets null.
+    """
 
     @F.arrow_udf("double")
-    def forest_votes(rows: pa.Array) -> pa.Array:
-        return _full_shares(trees, rows)
+    def forest_votes(rows: pa.Array, limits: pa.Array) -> pa.Array:
+        return _full_shares(trees, rows, limits.to_numpy(False))
 
-    return forest_votes(features)
+    return forest_votes(features, F.lit(limit))
 
 
-def _full_shares(trees: Sequence[Tree], rows: pa.Array) -> pa.Array:
+def _full_shares(trees: Sequence[Tree], rows: pa.Array, limits: np.ndarray) -> pa.Array:
     if rows.flatten().null_count:
         raise ValueError("a row with a null feature cannot be scored")
     values, starts = rows.values.to_numpy(False), rows.offsets.to_numpy()[:-1].astype(np.intp)
+    most, running = limits * len(trees) * _ROUNDING_MARGIN, np.arange(len(rows))
     votes = np.zeros((len(rows), 2))
-    for tree in trees:
-        votes += tree.vote(values, starts)
-    return pa.array(votes[:, 1] / votes.sum(axis=1))
+    for some in batched(trees, _TREES_PER_CHECK):
+        for tree in some:
+            votes += tree.vote(values, starts)
+        if (is_past := votes[:, 1] > most).any():
+            kept = np.flatnonzero(~is_past)
+            running, starts, most, votes = (take(of, kept) for of in (running, starts, most, votes))
+        if not len(running):
+            break
+    shares = np.full(len(rows), np.nan)
+    shares[running] = votes[:, 1] / votes.sum(axis=1)
+    return pa.array(shares, mask=np.isnan(shares))
 
 
 def _tree(feature: np.ndarray, threshold: np.ndarray, *pairs: np.ndarray) -> Tree:
