@@ -83,7 +83,7 @@ def compare_forests(fold: Fold, candidates: Sequence[ForestSettings]) -> DataFra
     Ties go to the forest with fewer trees, then to the shallower one.
     """
     spark = fold.history.sparkSession
-    validation = fold.encoded_held_out
+    validation = spread(materialize(fold.encoded_held_out, "validation"))
     by_ratio = score_quality(as_tallies(validation, RATIO)).first()
     shared = (fold.history_rows, by_ratio.row_count, by_ratio.auc)
 

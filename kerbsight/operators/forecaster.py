@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from functools import cached_property
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +77,7 @@ class Fold:
     def __init__(self, rows: DataFrame, is_history: Column):
         self.history = rows.where(is_history)
         self.held_out = rows.where(~is_history)
+        self._preparing = Lock()
 
     @classmethod
     def by_hash(cls, raw: Sources, split: Split = DEFAULT_SPLIT) -> Self:
@@ -119,6 +121,7 @@ class Fold:
         return encode(spread(self.held_out), self.profile)
 
     def fit(self, settings: ForestSettings = DEFAULT_FOREST) -> Forecaster:
-        """Fit a forest to the history, from scratch."""
-        forest = fit_forest(self.fit_rows, self.history_rows, settings)
-        return Forecaster(self.profile, forest, utc_now())
+        """Fit a forest to the history, from scratch. Concurrent fits share their rows."""
+        with self._preparing:
+            rows, row_count = self.fit_rows, self.history_rows
+        return Forecaster(self.profile, fit_forest(rows, row_count, settings), utc_now())

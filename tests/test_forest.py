@@ -164,3 +164,14 @@ def test_a_bound_on_the_training_rows_leaves_the_profile_whole(fold, monkeypatch
     bounded = fold.fit(replace(SMALL_FOREST, max_training_rows=400))
     assert fitted_to == [pytest.approx(400, rel=0.15)]
     assert bounded.summary().first().training_rows == fold.history_rows > 2000
+
+
+def test_candidates_that_are_fitted_side_by_side_share_one_table(fold, forecaster, monkeypatch):
+    def noting(rows, *_):
+        tables.append({path.rpartition("/")[0] for path in rows.inputFiles()})
+        return forecaster.forest
+
+    tables, candidates = [], [ForestSettings(num_trees) for num_trees in (1, 2)]
+    monkeypatch.setattr("kerbsight.operators.forecaster.fit_forest", noting)
+    experiments.compare_forests(Fold.by_time(fold.history, date(2025, 5, 1)), candidates)
+    assert len(tables) == 2 and len(set.union(*tables)) == 1
