@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.sources.scratch import materialize, scope
+from kerbsight.totals import running_totals
 
 MAX_STEPS = 16
 
@@ -28,8 +29,9 @@ MAX_STEPS = 16
 class RiskLimit:
     """The guarantee, and how labelled rows are spent on it.
 
-    A third of them, but at most `max_fit_rows`, is collected to propose cutoffs. All others are the
-    holdout. Strata with under `min_fit_rows` clean rows in the former are pooled into one stratum.
+    A third of them, however many, proposes cutoffs. All others are the holdout. Strata with under
+    `min_fit_rows` clean rows in the former are pooled into one stratum. Up to `max_fit_rows` are
+    searched on the driver, and more on the cluster, with the same result.
     """
 
     false_rejection: float = 0.05
@@ -64,22 +66,9 @@ def select_cutoffs(observations: DataFrame, rules: int, limit: RiskLimit) -> Cut
     """Calibrate on rows of `stratum`, `clean`, `values` (one per rule) and a random `draw`."""
     with scope(observations.sparkSession):
         observations = materialize(observations, "observations")
-        lowest_third = observations.where(F.col("draw") < -(2**63) // 3)
-        fit = lowest_third.orderBy("draw").limit(limit.max_fit_rows).collect()
-        sizes = Counter(row.stratum for row in fit if row.clean and row.stratum is not None)
-        own = [name for name, size in sizes.items() if size >= limit.min_fit_rows]
-        members = {name: [] for name in [*own, None]}
-        for row in fit:
-            members.get(row.stratum, members[None]).append(row)
-        sequences = {
-            name: propose(
-                np.array([row.values for row in rows]).reshape(-1, rules),
-                np.array([row.clean for row in rows], bool),
-            )
-            for name, rows in members.items()
-        }
-        holdout = observations.where(F.col("draw") > fit[-1].draw) if fit else observations
-        tallies = _steps_survived(holdout.where("clean"), sequences)
+        in_lowest_third = F.col("draw") < -(2**63) // 3
+        sequences = _propose_by_stratum(observations.where(in_lowest_third), rules, limit)
+        tallies = _steps_survived(observations.where(~in_lowest_third).where("clean"), sequences)
 
     level = (1 - limit.confidence) / len(sequences)
     return Cutoffs(
@@ -138,16 +127,66 @@ def binomial_p_value(rejected: int, tested: int, rate: float) -> float:
     return min(1.0, float(np.exp(np.logaddexp.reduce(log_terms))))
 
 
+def _propose_by_stratum(fit: DataFrame, rules: int, limit: RiskLimit) -> dict[str | None, list]:
+    """What `propose` gives for all rows of each large stratum, and for the pool of the others."""
+    sizes = fit.where(F.col("clean") & F.isnotnull("stratum")).groupBy("stratum").count()
+    large = sizes.where(F.col("count") >= limit.min_fit_rows)
+    names = [*(row.stratum for row in large.collect()), None]
+    group = _by_stratum(F.col("stratum"), {name: [n] for n, name in enumerate(names)}, "array<int>")
+    fit = fit.select(group[0].alias("group"), "clean", "values")
+    if fit.count() > limit.max_fit_rows:
+        return dict(zip(names, _propose_on_cluster(fit, len(names), rules)))
+    groups, clean, values = (column.combine_chunks() for column in fit.toArrow().columns)
+    values, clean = values.flatten().to_numpy().reshape(-1, rules), clean.to_numpy(False)
+    members = (groups.to_numpy() == number for number in range(len(names)))
+    return {name: propose(values[rows], clean[rows]) for name, rows in zip(names, members)}
+
+
+def _propose_on_cluster(fit: DataFrame, groups: int, rules: int) -> list[list[list[float]]]:
+    """`propose` for all groups at once. Each step sends one row per group to the driver."""
+    sequences = [[[math.inf] * rules] for _ in range(groups)]
+    unfinished = range(groups)
+    for _ in range(MAX_STEPS):
+        latest = {str(group): sequences[group][-1] for group in unfinished} | {None: []}
+        passes = _passes(_by_stratum(F.col("group"), latest, "array<double>"))
+        with scope(fit.sparkSession):
+            steps = _best_steps(fit.where(F.col("group").isin(*unfinished) & passes)).collect()
+        for group, rule, cutoff in steps:
+            last = sequences[group][-1]
+            sequences[group].append([*last[:rule], cutoff, *last[rule + 1 :]])
+        unfinished = [step.group for step in steps]
+        if not unfinished:
+            break
+    return sequences
+
+
+def _best_steps(rows: DataFrame) -> DataFrame:
+    """The rule and the cutoff of the next step, for each group that has one."""
+    values = rows.select("group", "clean", F.posexplode("values").alias("rule", "value"))
+    tallies = values.groupBy("group", "rule", "value").agg(
+        F.count_if("clean").alias("clean"), F.count("*").alias("rows")
+    )
+    ranked = running_totals(tallies, ["group", "rule"], F.desc("value"), ["clean", "rows"])
+    rejected, lost = F.col("rows_so_far"), F.col("clean_so_far")
+    caught = rejected - lost
+    preference = F.struct(-caught / (lost + 1), rejected, "rule", F.col("value").alias("above"))
+    steps = ranked.where((rejected < F.col("rows_total")) & (caught > lost))
+    best = steps.groupBy("group").agg(F.min(preference).alias("best"))
+    best = best.select("group", "best.rule", "best.above")
+    below = values.join(F.broadcast(best), ["group", "rule"]).where("value < above")
+    return below.groupBy("group", "rule").agg((F.max("above") + F.max("value")) / 2)
+
+
+def _passes(step: Column) -> Column:
+    return ~F.array_contains(F.zip_with("values", step, lambda value, most: value > most), True)
+
+
 def _steps_survived(rows: DataFrame, sequences: dict) -> dict[str | None, Counter]:
     """For each stratum, how many rows pass how many steps of its sequence."""
     own = [name for name in sequences if name is not None]
     steps = _by_stratum(F.col("stratum"), sequences, "array<array<double>>")
-
-    def passes(step: Column) -> Column:
-        return ~F.array_contains(F.zip_with("values", step, lambda value, most: value > most), True)
-
     pooled = F.when(F.col("stratum").isin(own), F.col("stratum"))
-    survived = rows.select(pooled.alias("name"), F.size(F.filter(steps, passes)).alias("steps"))
+    survived = rows.select(pooled.alias("name"), F.size(F.filter(steps, _passes)).alias("steps"))
     tallies = {name: Counter() for name in sequences}
     for name, passed, count in survived.groupBy("name", "steps").count().collect():
         tallies[name][passed] = count

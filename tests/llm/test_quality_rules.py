@@ -84,4 +84,19 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_own_holdout_bears_out(spark
     found = select_cutoffs(observations, 1, RiskLimit(max_fit_rows=1000)).certificates
     cutoffs = {name: certificate.cutoffs for name, certificate in found.items()}
     assert cutoffs == {"apart": (0.5,), "mixed": (math.inf,), None: (0.5,)}
-    assert sum(certificate.tested for certificate in found.values()) > 5900
+    holdout = observations.where(F.col("clean") & (F.col("draw") >= -(2**63) // 3))
+    assert sum(certificate.tested for certificate in found.values()) == holdout.count()
+
+
+def test_cutoffs_do_not_depend_on_how_many_rows_the_driver_may_hold(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    observations = spark.range(4000).selectExpr(
+        "if(id % 3 = 0, NULL, 'own') AS stratum",
+        "id % 5 > 0 AS clean",
+        "array(pmod(hash(id), 997) / 997 + if(id % 10 = 0, 0.98D, 0),"
+        " pmod(hash(-id), 101) / 101 + if(id % 10 = 5, 0.99D, 0)) AS values",
+        "xxhash64(id) AS draw",
+    )
+    found = select_cutoffs(observations, 2, RiskLimit(max_fit_rows=20))
+    assert found == select_cutoffs(observations, 2, RiskLimit())
+    assert all(max(found.certificates[name].cutoffs) < 1.1 for name in ("own", None))
