@@ -1,5 +1,6 @@
 """From the three raw sources to the training table."""
 
+import math
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -7,30 +8,35 @@ from pyspark.sql import DataFrame
 from kerbsight.concurrency import map_concurrently
 from kerbsight.frames import Sources
 from kerbsight.functions.rules import is_complete, is_plausible
-from kerbsight.operators.joins import HotKeys, hot_keys, lookup_join, salted_join
+from kerbsight.operators.joins import HotKeys, lookup_join, salted_join, size_and_hot_keys
 from kerbsight.schemas import OBSERVED_AT, ROW_NO, SEGMENT, TRAINING_COLUMNS, Feed
 
 # Time comes first because Spark sorts fastest on a leading column with few ties.
 _MOMENT_KEY = [OBSERVED_AT, SEGMENT]
 
+# A task holds its counts and readings in hash tables, so their number is kept to about this.
+ROWS_PER_TASK = 600_000
+
 
 class Skew(NamedTuple):
-    """The hot keys that a merge has to split: moments of either table, and segments."""
+    """The hot moments and segments that a merge has to split, and about how many rows it has."""
 
     count_moments: HotKeys
     weather_moments: HotKeys
     segments: HotKeys
+    rows: int
 
     @classmethod
     def of(cls, sources: Sources) -> Self:
         """Find them all in one sample of the counts' keys and one of the weather's."""
 
-        def sample(rows: DataFrame) -> list[HotKeys]:
-            return hot_keys(complete_rows(rows.select(_MOMENT_KEY)), _MOMENT_KEY, [SEGMENT])
+        def sample(rows: DataFrame) -> tuple[int, list[HotKeys]]:
+            keys = complete_rows(rows.select(_MOMENT_KEY))
+            return size_and_hot_keys(keys, _MOMENT_KEY, [SEGMENT])
 
         large = (sources.observations, sources.weather)
-        counts, weather = map_concurrently(sources.roads.sparkSession, sample, large)
-        return cls(counts[0], weather[0], weather[1] | counts[1])
+        sizes, (counts, weather) = zip(*map_concurrently(sources.roads.sparkSession, sample, large))
+        return cls(counts[0], weather[0], weather[1] | counts[1], sum(sizes))
 
 
 def complete_rows(raw: DataFrame) -> DataFrame:
@@ -59,12 +65,18 @@ def by_moment(raw: Sources, skew: Skew | None = None) -> Sources:
     That one shuffle then serves de-duplication, the join, and any grouping by moment. It would put
     a flood of rows for a single moment into one task, though. If there is one, the rows are left
     where they are, so that each later step can combine copies before it moves them.
+
+    Tasks follow the number of rows, since adaptive execution sees only their compressed size.
     """
     observations, roads, weather = complete = Sources(*map(complete_rows, raw))
     skew = skew or Skew.of(raw)
     if skew.count_moments or skew.weather_moments:
         return complete
-    return Sources(observations.repartition(*_MOMENT_KEY), roads, weather.repartition(*_MOMENT_KEY))
+    layout = _MOMENT_KEY
+    if skew.rows > ROWS_PER_TASK:
+        cores = roads.sparkSession.sparkContext.defaultParallelism
+        layout = [cores * math.ceil(skew.rows / ROWS_PER_TASK / cores), *_MOMENT_KEY]
+    return Sources(observations.repartition(*layout), roads, weather.repartition(*layout))
 
 
 def clean_sources(raw: Sources, skew: Skew | None = None) -> Sources:

@@ -92,6 +92,11 @@ def hot_keys(rows: DataFrame, *key_lists: Sequence[str]) -> list[HotKeys]:
     There can be at most two such keys per partition, which bounds the result. All are found in one
     sample, which decides only where rows are joined and never whether.
     """
+    return size_and_hot_keys(rows, *key_lists)[1]
+
+
+def size_and_hot_keys(rows: DataFrame, *key_lists: Sequence[str]) -> tuple[int, list[HotKeys]]:
+    """About how many rows there are, or 0 if few, and their `hot_keys` from the same pass."""
     slices = 2 * shuffle_partitions(rows.sparkSession)
     smallest_slice = MIN_ROWS_PER_SALT * KEY_SAMPLE_FRACTION
     # Every row also counts towards a constant key, which so gives their total.
@@ -104,7 +109,7 @@ def hot_keys(rows: DataFrame, *key_lists: Sequence[str]) -> list[HotKeys]:
         salts = math.ceil(count / max(largest[0]["count"] / slices, smallest_slice))
         if place < len(found) and salts > 1:
             found[place][key] = salts
-    return found
+    return round(largest[0]["count"] / KEY_SAMPLE_FRACTION) if largest else 0, found
 
 
 def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -59,6 +59,16 @@ def test_counts_and_weather_are_shuffled_once_and_filtered_at_the_scan(town, con
     assert "GreaterThan(temp_c,-20.0)" in plan and "GreaterThanOrEqual(occupied,0)" in plan
 
 
+def test_the_rows_of_a_merging_task_do_not_grow_with_the_sources(town, monkeypatch):
+    whole = training_table(town)
+    monkeypatch.setattr("kerbsight.operators.joins.KEY_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr("kerbsight.operators.joins.MIN_ROWS_PER_SALT", 100)
+    monkeypatch.setattr("kerbsight.operators.cleaning.ROWS_PER_TASK", 200)
+    per_task = valid_sources(town).observations.select(F.spark_partition_id().alias("task"))
+    assert per_task.groupBy("task").count().agg(F.max("count")).first()[0] <= 200
+    assert_same_rows(training_table(town), whole)
+
+
 def test_a_flood_of_copies_is_combined_before_it_is_shuffled(spark, as_if_large):
     flooded = builders.with_partners([count(1)] * 50 + [count(n) for n in range(2, 100)])
     table = training_table(sources(spark, flooded))
