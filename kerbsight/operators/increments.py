@@ -13,7 +13,7 @@ from kerbsight.concurrency import map_concurrently
 from kerbsight.frames import Sources, union_all
 from kerbsight.operators.cleaning import Skew, usable_rows, valid_rows, with_roads, with_weather
 from kerbsight.operators.context import greatest_row_per_segment
-from kerbsight.operators.joins import matching_rows
+from kerbsight.operators.joins import matching_rows, possible_matches
 from kerbsight.schemas import CELL, MOMENT, ROAD_MEASURES, ROW_NO, SEGMENT
 from kerbsight.sources.scratch import materialize, materialize_sources
 
@@ -23,9 +23,9 @@ NEW_FLAGS = ("new_observation", "new_road", "new_weather")
 def unseen_rows(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The arrivals whose key is not stored yet.
 
-    An anti join can only broadcast its right side, so that is first narrowed to the matches.
+    An anti join can only broadcast its right side, so that is first narrowed to likely matches.
     """
-    return arrived.join(matching_rows(stored, arrived, keys), list(keys), "left_anti")
+    return arrived.join(possible_matches(stored, arrived, keys), list(keys), "left_anti")
 
 
 def added_training_rows(

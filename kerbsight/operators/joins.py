@@ -23,6 +23,8 @@ MIN_ROWS_PER_SALT = 20_000
 
 # A key filter has at most this many 64-bit words, which take about 80 MB as a hash table.
 FILTER_WORDS = 1 << 21
+_MIN_FILTER_WORDS = 1 << 14
+_KEYS_PER_FILTER_WORD = 4
 _FILTER_BITS_PER_KEY = 4
 
 # The hash of each hot key, with the number of tasks that its rows should be dealt over.
@@ -115,20 +117,23 @@ def size_and_hot_keys(rows: DataFrame, *key_lists: Sequence[str]) -> tuple[int,
 def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in `wanted`. Hardly any others are shuffled to find them.
 
-    `wanted` should be a written table, since it is read twice.
+    `wanted` should be a written table, since it is read several times. It is measured before it is
+    broadcast, because its files can be many times smaller than its rows.
     """
-    candidates = possible_matches(stored, wanted, keys)
-    return candidates.join(wanted.select(*keys), list(keys), "left_semi")
+    candidates, wanted = possible_matches(stored, wanted, keys), wanted.select(*keys)
+    strategy = "broadcast" if fits_broadcast(wanted) else "merge"
+    return candidates.join(wanted.hint(strategy), list(keys), "left_semi")
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in `wanted`, and a few others, without shuffling `rows`.
 
-    `wanted` becomes a blocked Bloom filter, whose size is bounded however many keys it holds. It
+    `wanted` becomes a blocked Bloom filter of 16 bits a key, but of `FILTER_WORDS` at most. It
     lets under 1% of the other rows through up to 10 million keys, and more from there on.
     """
     key_hash = _key_hash(keys, typed_like=rows)
-    word = F.shiftrightunsigned(key_hash, 6 * _FILTER_BITS_PER_KEY) % FILTER_WORDS
+    size = min(FILTER_WORDS, max(_MIN_FILTER_WORDS, wanted.count() // _KEYS_PER_FILTER_WORD))
+    word = F.shiftrightunsigned(key_hash, 6 * _FILTER_BITS_PER_KEY) % size
     places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS_PER_KEY))
     one = F.lit(1).cast("long")
     masks = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
