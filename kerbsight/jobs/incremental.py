@@ -199,7 +199,7 @@ class TrainingTable(MergedTable):
         """Append the rows that a batch of raw source rows completes, and return them."""
         with self.ledger.batch() as batch:
             added = self._absorb(batch, raw)
-            batch.write(self.table, added)
+            batch.write(self.table, added, rebalance=False)
         return batch.rows(self.table)
 
     def _schema_for(self, fields: dict[str, StructField]) -> StructType:
@@ -269,7 +269,7 @@ def _insert_unseen(batch: Batch, table: Table, arrived: DataFrame) -> DataFrame:
     if batch.number > 0:
         arrived = materialize(arrived, "arrived")
         arrived = unseen_rows(arrived, batch.ledger.read_days(table, like=arrived), table.key)
-    batch.write(table, arrived)
+    batch.write(table, arrived, rebalance=False)
     return batch.rows(table)
 
 

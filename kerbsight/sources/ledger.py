@@ -167,17 +167,21 @@ class Batch:
     number: int
     folder: str
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the batch."""
+    def write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows to the batch.
+
+        Rebalancing gives each month few files, and splits a large month over many tasks. Rows that
+        have just been shuffled can do without, at a file per task and month until they are merged.
+        """
         schema = StructType.fromDDL(table.schema)
         rows = rows.select(schema.names).to(schema)
         if table.upserted:
             rows = rows.withColumn("batch_no", F.lit(self.number).cast("bigint"))
         writer = rows.write
         if table.time:
-            # Rebalancing gives each month few files, and splits a large month over many tasks.
             by_month = rows.withColumn("month", year_month(F.col(table.time)))
-            writer = by_month.hint("rebalance", "month").write.partitionBy("month")
+            by_month = by_month.hint("rebalance", "month") if rebalance else by_month
+            writer = by_month.write.partitionBy("month")
         writer.save(
             f"{self.folder}/{table.name}", table.file_format, "append", ignoreNullFields=False
         )

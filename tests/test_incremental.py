@@ -176,3 +176,12 @@ def test_text_ids_and_extra_columns_are_stored_and_count_in_cleaning(spark, tmp_
     assert_same_rows(table.read().drop(*NEW_FLAGS), training_table(first.append(second)))
     with pytest.raises(SourceError, match="sensor"):
         table.add(sources(spark, Rows([count()])))
+
+
+def test_merged_rows_are_stored_by_month_without_another_shuffle(spark, tmp_path, monkeypatch):
+    frame, hints = type(spark.range(0)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda rows, *how: hints.append(how[0]) or hint(rows, *how))
+    added = TrainingTable(spark, str(tmp_path)).add(sources(spark, STORED))
+    assert "rebalance" not in hints and list(tmp_path.glob("batch-*/training_table/month=*"))
+    assert_same_rows(added.drop(*NEW_FLAGS), training_table(sources(spark, STORED)))
