@@ -127,21 +127,7 @@ def permutation_drops(encoded: DataFrame, forest: Forest, seed: int = SCRAMBLE_S
     which is common, since many features take few values.
     """
     features, row_count = forest.features, encoded.count()
-    positions = F.sequence(F.lit(1), F.lit(len(features)))
-    rows = with_donors(encoded, features, row_count, seed)
-    changed = F.filter(positions, lambda at: F.element_at("own", at) != F.element_at("donor", at))
-
-    # Variant 0 is the row as it is; variant n has the donor's value at position n.
-    variants = rows.withColumn("changed", changed).withColumn(
-        "variant", F.explode(F.array_prepend("changed", 0))
-    )
-    inputs = {
-        name: F.when(F.col("variant") == at, F.element_at("donor", at)).otherwise(F.col(name))
-        for at, name in enumerate(features, start=1)
-    }
-    unchanged = F.array_except(F.array_prepend(positions, 0), "changed")
-    stands_for = F.when(F.col("variant") == 0, unchanged).otherwise(F.array("variant"))
-    scored = forest.score(variants.withColumns(inputs)).withColumn("at", F.explode(stands_for))
+    scored = forest.score_swaps(with_donors(encoded, features, row_count, seed), F.col("donor"))
     quality = score_quality(as_tallies(scored, PROBABILITY, "at"), ["at"])
 
     aucs = dict(quality.select("at", "auc").collect())

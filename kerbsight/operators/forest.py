@@ -13,7 +13,7 @@ from kerbsight.errors import NoTrainingRowsError
 from kerbsight.frames import copy_chunks, literal_table, numbered_copies, with_columns_once
 from kerbsight.operators.features import feature_array
 from kerbsight.operators.tree_growth import MAX_DEPTH, grow_forest
-from kerbsight.operators.tree_votes import Tree, full_share, read_trees
+from kerbsight.operators.tree_votes import Tree, full_share, read_trees, swapped_shares
 from kerbsight.schemas import FEATURES, LABEL, PROBABILITY
 from kerbsight.sources.scratch import new_folder, scope
 from kerbsight.workers import ship_package
@@ -81,6 +81,12 @@ class Forest:
         share = full_share(self.trees, feature_array(self.features), limit)
         return with_columns_once(rows, {PROBABILITY: share}).where(F.col(PROBABILITY) <= limit)
 
+    def score_swaps(self, rows: DataFrame, others: Column) -> DataFrame:
+        """Score each row as it is, `at` 0, and with its feature `at` n taken from `others`."""
+        ship_package(rows.sparkSession)
+        shares = swapped_shares(self.trees, feature_array(self.features), others)
+        return rows.select("*", F.posexplode(shares).alias("at", PROBABILITY))
+
     def ranked_importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, largest first; ties by position."""
         shares = dict(zip(self.features, self.model.featureImportances.toArray().tolist()))

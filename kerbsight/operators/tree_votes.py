@@ -13,7 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from kerbsight.operators.tree_tops import TOP_LEVELS, Tops, take
+
 _TREES_PER_CHECK = 4
+_DROPPED_AT_ONCE = 0.3
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
@@ -26,18 +29,35 @@ class Tree(NamedTuple):
     child: np.ndarray
     shares: np.ndarray
 
-    def vote(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The shares of free and full in the leaves of the rows that begin at `starts`."""
-        node = np.zeros(1, np.intp)
-        for _ in range(self.depth):
-            value = take(values, take(self.feature, node) + starts)
+    def top(self, levels: int) -> np.ndarray:
+        """The places of the nodes down to that level, numbered as in `Tops`."""
+        places = np.zeros(2, np.intp)
+        for level in range(levels):
+            places = np.append(places, self.child[places[1 << level :, None] + (1, 0)])
+        return places
+
+    def vote(self, values: np.ndarray, node: np.ndarray, level: int) -> np.ndarray:
+        """The shares of free and full in the leaves of rows that are at `node` on that level."""
+        starts = np.arange(0, values.size, values.shape[1])
+        for _ in range(level, self.depth):
+            value = take(values.ravel(), take(self.feature, node) + starts)
             node = take(self.child, node + (value <= take(self.threshold, node)))
         return take(self.shares, node)
 
 
-def take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """No place is out of range, and numpy is faster if it need not be ready to raise."""
-    return values.take(places, axis=0, mode="wrap")
+class _Voters:
+    """A forest's trees with their tops, and each tree's nodes just below its top."""
+
+    def __init__(self, trees: Sequence[Tree]):
+        levels = min(TOP_LEVELS, max(tree.depth for tree in trees))
+        asking, self.below = np.hsplit(np.stack([tree.top(levels) for tree in trees]), 2)
+        splits = [(tree.feature[top], tree.threshold[top]) for tree, top in zip(trees, asking)]
+        self.trees, self.tops = trees, Tops.of(*map(np.stack, zip(*splits)))
+
+    def vote(self, tree: int, values: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        """The shares of free and full that the numbered tree gives each row."""
+        node = take(self.below[tree], self.tops.exits(tree, answers)[: len(values)])
+        return self.trees[tree].vote(values, node, self.tops.levels)
 
 
 def read_trees(spark: SparkSession, folder: str) -> tuple[Tree, ...]:
@@ -62,31 +82,67 @@ def full_share(trees: Sequence[Tree], features: Column, limit: Column | float =
 
     Votes only add up, so a row that has passed its `limit` is taken no further, and gets null.
     """
+    voters = _Voters(trees)
 
     @F.arrow_udf("double")
     def forest_votes(rows: pa.Array, limits: pa.Array) -> pa.Array:
-        return _full_shares(trees, rows, limits.to_numpy(False))
+        shares = _full_shares(voters, _matrix(rows), limits.to_numpy(False))
+        return pa.array(shares, mask=np.isnan(shares))
 
     return forest_votes(features, F.lit(limit))
 
 
-def _full_shares(trees: Sequence[Tree], rows: pa.Array, limits: np.ndarray) -> pa.Array:
-    if rows.flatten().null_count:
+def swapped_shares(trees: Sequence[Tree], features: Column, others: Column) -> Column:
+    """An array of probabilities: at 0 the row's own, at n that with the nth of `others` put in.
+
+    A row crosses to Python once for all its variants, and those that equal it are not scored.
+    """
+    voters = _Voters(trees)
+
+    @F.arrow_udf("array<double>")
+    def swapped_votes(rows: pa.Array, donors: pa.Array) -> pa.Array:
+        shares = _swapped_shares(voters, _matrix(rows), _matrix(donors))
+        offsets = np.arange(len(shares) + 1, dtype=np.int32) * shares.shape[1]
+        return pa.ListArray.from_arrays(offsets, shares.ravel())
+
+    return swapped_votes(features, others)
+
+
+def _matrix(rows: pa.Array) -> np.ndarray:
+    values = rows.flatten()
+    if values.null_count:
         raise ValueError("a row with a null feature cannot be scored")
-    values, starts = rows.values.to_numpy(False), rows.offsets.to_numpy()[:-1].astype(np.intp)
-    most, running = limits * len(trees) * _ROUNDING_MARGIN, np.arange(len(rows))
-    votes = np.zeros((len(rows), 2))
-    for some in batched(trees, _TREES_PER_CHECK):
+    return values.to_numpy(False).reshape(len(rows), len(values) // max(len(rows), 1))
+
+
+def _swapped_shares(voters: _Voters, values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    shares = _full_shares(voters, values)[:, None].repeat(1 + values.shape[1], axis=1)
+    for feature, other in enumerate(others.T):
+        changed = np.flatnonzero(values[:, feature] != other)
+        variants = take(values, changed)
+        variants[:, feature] = other[changed]
+        shares[changed, 1 + feature] = _full_shares(voters, variants)
+    return shares
+
+
+def _full_shares(voters: _Voters, values: np.ndarray, limits: np.ndarray | float = 1) -> np.ndarray:
+    shares, running = np.full(len(values), np.nan), np.arange(len(values))
+    if not len(values):
+        return shares
+    most = np.full(len(values), limits * len(voters.trees) * _ROUNDING_MARGIN)
+    votes, answers = np.zeros((len(values), 2)), voters.tops.answers(values)
+    for some in batched(range(len(voters.trees)), _TREES_PER_CHECK):
         for tree in some:
-            votes += tree.vote(values, starts)
-        if (is_past := votes[:, 1] > most).any():
+            votes += voters.vote(tree, values, answers)
+        # The rows that stay need new answers, which pays only once many have dropped out.
+        if (is_past := votes[:, 1] > most).mean() > _DROPPED_AT_ONCE:
             kept = np.flatnonzero(~is_past)
-            running, starts, most, votes = (take(of, kept) for of in (running, starts, most, votes))
-        if not len(running):
-            break
-    shares = np.full(len(rows), np.nan)
-    shares[running] = votes[:, 1] / votes.sum(axis=1)
-    return pa.array(shares, mask=np.isnan(shares))
+            running, values, most, votes = (take(of, kept) for of in (running, values, most, votes))
+            if not len(running):
+                break
+            answers = voters.tops.answers(values)
+    shares[running] = np.where(votes[:, 1] > most, np.nan, votes[:, 1] / votes.sum(axis=1))
+    return shares
 
 
 def _tree(feature: np.ndarray, threshold: np.ndarray, *pairs: np.ndarray) -> Tree:

@@ -2,9 +2,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from kerbsight.operators.forest import ForestSettings
+from kerbsight.operators.tree_tops import TOP_LEVELS
 from kerbsight.schemas import PROBABILITY, RATIO
 from tests.brute_force import forest_probability
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_rows, physical_plan
 
 
 def test_batches_get_exactly_the_probabilities_that_mllib_gives_each_row(fold, forecaster):
@@ -19,3 +21,25 @@ def test_batches_get_exactly_the_probabilities_that_mllib_gives_each_row(fold, f
 def test_a_null_feature_is_refused(fold, forecaster):
     with pytest.raises(PythonException, match="null feature"):
         forecaster.score(fold.encoded_held_out.withColumn(RATIO, F.lit(None))).collect()
+
+
+def test_trees_that_reach_below_their_tops_vote_as_in_mllib_and_keep_to_a_limit(fold):
+    forest = fold.fit(ForestSettings(num_trees=9, max_depth=11)).forest
+    assert max(tree.depth for tree in forest.trees) > TOP_LEVELS
+    scored = forest.score(fold.encoded_held_out).collect()
+    assert all(row[PROBABILITY] == forest_probability(forest, row) for row in scored)
+    low = [row for row in scored if row[PROBABILITY] <= 0.2]
+    assert 0 < len(low) < len(scored)
+    assert_same_rows(forest.score_up_to(fold.encoded_held_out, F.lit(0.2)), low)
+
+
+def test_a_row_goes_to_python_once_for_all_its_swapped_features(fold, forecaster):
+    forest, others = forecaster.forest, [0.9, 3.0, float("nan"), *[0.0] * 15]
+    scored = forest.score_swaps(fold.encoded_held_out.limit(10), F.lit(others))
+    after, before = physical_plan(scored).split("ArrowEvalPython")
+    assert "Generate" in after and "Generate" not in before
+    swaps = [{}, *({name: value} for name, value in zip(forest.features, others))]
+    rows = scored.collect()
+    assert sorted(row.at for row in rows) == sorted([*range(19)] * 10)
+    for row in rows:
+        assert row[PROBABILITY] == forest_probability(forest, row.asDict() | swaps[row.at])
