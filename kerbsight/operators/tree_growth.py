@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from kerbsight.errors import SourceError
 from kerbsight.frames import copy_chunks
 from kerbsight.operators.features import feature_array
-from kerbsight.operators.tree_votes import take
+from kerbsight.operators.tree_tops import Tops, take
 from kerbsight.schemas import LABEL
 from kerbsight.sources import storage
 from kerbsight.sources.scratch import materialize, scope
@@ -46,6 +46,9 @@ _ROWS_PER_FILE = 500_000
 _CHUNK_ROWS = 3_000_000
 _BLOCK_ROWS = 32_768
 
+# A block is counted for as many trees at a time as have this many histogram cells in all.
+_HELD_CELLS = 1 << 24
+
 _SPLIT_SCHEMA = (
     "tree bigint, node bigint, feature bigint, last_left bigint, gain double, "
     "left_free bigint, left_full bigint, right_free bigint, right_full bigint"
@@ -209,24 +212,29 @@ class _Block:
         self.copies_offsets = copies.to_numpy() << _DRAW_BITS
         self.draws = draws.to_numpy().view(np.uint64)
 
-    def count_into(self, histograms: np.ndarray, level: _Level, tree: int) -> None:
-        """Add the tree's bootstrap sample to its counts by candidate, node, label and bin."""
-        quantiles = (self.draws * level.keys[tree] >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
+    def count_into(self, histograms: dict[int, np.ndarray], level: _Level, tops: Tops) -> None:
+        """Add each tree's bootstrap sample to its counts by candidate, node, label and bin."""
+        answers = tops.answers(self.bins.reshape(-1, self.width))
+        for tree, counts in histograms.items():
+            rows, weights = self._sample(level.keys[tree])
+            starts, node = rows * self.width, np.zeros(1, np.intp)
+            if tops.levels:
+                node = take(tops.exits(tree, answers), rows).astype(np.intp)
+            for depth in range(tops.levels, level.candidates.shape[2].bit_length() - 1):
+                bins = self._bins_at(level.feature[tree, 1 << depth :], node, starts)
+                node = node + node + (bins > take(level.last_left[tree, 1 << depth :], node))
+            cells = node * (2 * BINS) + take(self.label_offsets, rows)
+            for histogram, features in zip(counts, level.candidates[tree]):
+                np.add.at(histogram, cells + self._bins_at(features, node, starts), weights)
+
+    def _sample(self, key: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        quantiles = (self.draws * key >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
         drawn = take(_bootstrap_counts(), quantiles + self.copies_offsets)
         rows = np.flatnonzero(drawn > 0)
-        weights, starts = take(drawn, rows).astype(histograms.dtype), rows * self.width
-
-        def bins_at(features: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            return take(self.bins, take(features.astype(np.intp), nodes) + starts)
+        return rows, take(drawn, rows).astype(np.uint32)
 
-        node, node_count = np.ones(1, np.intp), level.candidates.shape[2]
-        for _ in range(node_count.bit_length() - 1):
-            goes_right = bins_at(level.feature[tree], node) > take(level.last_left[tree], node)
-            node = node + node + goes_right
-        node -= node_count
-        cells = node * (2 * BINS) + take(self.label_offsets, rows)
-        for histogram, features in zip(histograms, level.candidates[tree]):
-            np.add.at(histogram, cells + bins_at(features, node), weights)
+    def _bins_at(self, features: np.ndarray, node: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return take(self.bins, take(features.astype(np.intp), node) + starts)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
@@ -242,12 +250,15 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
 
 def _count_rows(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     num_trees, tried, nodes = level.candidates.shape
+    tops, shape = Tops.of(level.feature, level.last_left), (tried, nodes * 2 * BINS)
     for chunk in batched(_blocks(batches), _CHUNK_ROWS // _BLOCK_ROWS):
-        for tree in range(num_trees):
-            histograms = np.zeros((tried, nodes * 2 * BINS), np.uint32)
+        for trees in batched(range(num_trees), max(1, _HELD_CELLS // math.prod(shape))):
+            histograms = {tree: np.zeros(shape, np.uint32) for tree in trees}
             for block in chunk:
-                block.count_into(histograms, level, tree)
-            yield pa.record_batch({"tree": np.int32([tree]), "counts": [histograms.tobytes()]})
+                block.count_into(histograms, level, tops)
+            for tree in trees:
+                counts = histograms.pop(tree).tobytes()
+                yield pa.record_batch({"tree": np.int32([tree]), "counts": [counts]})
 
 
 def _choose_splits(

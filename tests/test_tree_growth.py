@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
@@ -80,3 +81,38 @@ def test_equal_rows_are_drawn_as_often_as_if_they_were_apart(copies):
     drawn = tree_growth._bootstrap_counts().reshape(65, -1)[copies]
     assert (drawn.mean(), drawn.var()) == pytest.approx((copies, copies), rel=0.001)
     assert np.mean(drawn == 0) == pytest.approx(math.exp(-copies), abs=1e-4)
+
+
+@pytest.mark.parametrize("depth, row_steps", [(0, 0), (3, 0), (8, 0), (10, 2)])
+def test_counts_equal_a_walk_though_rows_skip_the_top_levels(monkeypatch, depth, row_steps):
+    random, nodes = np.random.default_rng(depth), 1 << depth
+    bins = random.integers(32, size=(150, 4), dtype=np.uint8)
+    labels, draws = random.integers(2, size=150, dtype=np.int8), random.integers(2**63, size=150)
+    level = tree_growth._Level(
+        random.integers(2**64, size=3, dtype=np.uint64),
+        random.integers(4, size=(3, nodes), dtype=np.int16),
+        random.integers(33, size=(3, nodes), dtype=np.uint8),
+        random.integers(4, size=(3, 2, nodes), dtype=np.int16),
+    )
+    expected = np.zeros((3, 2, nodes, 2, 32), np.uint32)
+    for tree, key in enumerate(level.keys.tolist()):
+        for row, label, draw in zip(bins, labels, draws.tolist()):
+            node = 1
+            while node < nodes:
+                node = 2 * node + int(row[level.feature[tree, node]] > level.last_left[tree, node])
+            weight = tree_growth._bootstrap_counts().reshape(65, -1)[1, draw * key % 2**64 >> 48]
+            for place, feature in enumerate(level.candidates[tree, :, node - nodes]):
+                expected[tree, place, node - nodes, label, row[feature]] += weight
+
+    def noting(values, places):
+        reads.append(values.shape == (bins.size,))
+        return values[places]
+
+    reads = []
+    monkeypatch.setattr(tree_growth, "take", noting)
+    monkeypatch.setattr(tree_growth, "_HELD_CELLS", 2 * expected[0].size)
+    columns = [list(map(bytes, bins)), labels, np.ones(150, np.int32), draws]
+    batch = pa.record_batch(columns, ["bins", LABEL, "copies", "draw"])
+    counted = pa.Table.from_batches(tree_growth._count_rows(level, [batch])).to_pydict()
+    assert counted == {"tree": [0, 1, 2], "counts": [each.tobytes() for each in expected]}
+    assert sum(reads) == 3 * (2 + row_steps)
