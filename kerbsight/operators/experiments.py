@@ -17,12 +17,15 @@ from kerbsight.operators.forest import DEFAULT_FOREST, Forest, ForestSettings
 from kerbsight.operators.metrics import as_tallies, exact_auc, score_quality
 from kerbsight.operators.profiles import encode
 from kerbsight.schemas import LABEL, PROBABILITY, RATIO
-from kerbsight.sources.scratch import materialize
+from kerbsight.sources.scratch import materialize, scope
 
 SCRAMBLE_SEED = 42
 ROWS_PER_RING = 2_000
 RINGS_PER_TASK = 50
 
+# Up to this many examples, one fit leaves cores idle and needs little disk.
+MAX_ROWS_SIDE_BY_SIDE = 500_000
+
 
 def forest_against_ratio(fold: Fold, forecaster: Forecaster) -> DataFrame:
     """AUC and Brier score of the forest and of the plain ratio, on `train` and on `test` rows."""
@@ -56,12 +59,16 @@ def real_against_default_context(encoded: DataFrame, forest: Forest) -> DataFram
 def quality_by_model_age(
     rows: DataFrame, cutoffs: Sequence[date], settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Train on the examples before each cutoff, and test all models on those after the last."""
-    recent = spread(Fold.by_time(rows, max(cutoffs)).held_out)
+    """Train on the examples before each cutoff, and test all models on those after the last.
+
+    On a long history the models take turns, so that only one's scratch tables are on disk at once.
+    """
+    recent = Fold.by_time(rows, max(cutoffs)).held_out
 
+    @scope(rows.sparkSession)
     def evaluate(cutoff: date) -> tuple:
         fold = Fold.by_time(rows, cutoff)
-        encoded = encode(recent, fold.profile)
+        encoded = spread(materialize(encode(recent, fold.profile), "recent"))
         tallies = as_tallies(encoded, RATIO, F.col("is_fallback").cast("bigint"))
         by_ratio = score_quality(tallies).first()
         aucs = (None, None)
@@ -69,9 +76,13 @@ def quality_by_model_age(
             aucs = (by_ratio.auc, _forest_auc(fold.fit(settings).forest, encoded))
         return (cutoff, fold.history_rows, by_ratio.row_count, by_ratio.is_fallback or 0, *aucs)
 
+    if rows.count() > MAX_ROWS_SIDE_BY_SIDE:
+        results = map(evaluate, cutoffs)
+    else:
+        results = map_concurrently(rows.sparkSession, evaluate, cutoffs)
     return literal_table(
         rows.sparkSession,
-        map_concurrently(rows.sparkSession, evaluate, cutoffs),
+        results,
         "trained_until date, history_rows bigint, test_rows bigint, fallback_rows bigint, "
         "ratio_auc double, forest_auc double",
     )

@@ -12,6 +12,7 @@ from kerbsight.operators.forecaster import Fold, examples
 from kerbsight.operators.forest import ForestSettings, fit_forest
 from kerbsight.plans import features, forests
 from kerbsight.schemas import FEATURES, LABEL, MOMENT, PROBABILITY, RATIO
+from kerbsight.sources import storage
 from kerbsight.sources.scratch import materialize
 from tests.brute_force import pairwise_auc
 from tests.builders import SMALL_FOREST
@@ -175,3 +176,18 @@ def test_candidates_that_are_fitted_side_by_side_share_one_table(fold, forecaste
     monkeypatch.setattr("kerbsight.operators.forecaster.fit_forest", noting)
     experiments.compare_forests(Fold.by_time(fold.history, date(2025, 5, 1)), candidates)
     assert len(tables) == 2 and len(set.union(*tables)) == 1
+
+
+def test_each_models_scratch_tables_are_gone_before_the_next_is_fitted(
+    spark, fold, forecaster, monkeypatch
+):
+    def noting(rows, *_):
+        files.append(rows.inputFiles()[0])
+        on_disk.append(sum(storage.exists(spark, path) for path in files))
+        return forecaster.forest
+
+    files, on_disk = [], []
+    monkeypatch.setattr(experiments, "MAX_ROWS_SIDE_BY_SIDE", 100)
+    monkeypatch.setattr("kerbsight.operators.forecaster.fit_forest", noting)
+    experiments.quality_by_model_age(fold.history, [date(2025, 2, 1), date(2025, 6, 1)])
+    assert on_disk == [1, 1] and not any(storage.exists(spark, path) for path in files)
