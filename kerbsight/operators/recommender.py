@@ -44,6 +44,9 @@ SHOWN_DECIMALS = 4
 # One segment in this many is ranked first, and sets the mark that the others have to beat.
 _FIRST_HEAT = 64
 
+# A row with a map of twelve 4-byte months to 8-byte probabilities, and its keys.
+_YEAR_ROW_BYTES = 12 * 12 + 80
+
 # The HTTP status that goes with each status of a response.
 STATUS_CODES = {"ok": 200, "unknown_segment": 404, "invalid_request": 422, "not_ready": 503}
 
@@ -101,12 +104,14 @@ class Recommender:
 
     def forecasts(self) -> DataFrame:
         """Every known segment in every slot: its ratio, probability and rank in the shortlist."""
-        grid = segments_at(spread(self.weeks), all_slots(self.weeks.sparkSession))
         slot = self.shortlists.drop("shortlist").columns
-        listed = self._score_targets(grid).join(F.broadcast(self.shortlists), slot, "left")
-        place = F.array_position(F.col("shortlist")[SEGMENT], F.col(SEGMENT).cast("string"))
-        rank = F.nullif(place, F.lit(0)).cast("int").alias("shortlist_rank")
-        return listed.select(SEGMENT, *SLOT, RATIO, PROBABILITY, rank)
+        ranks = self.shortlists.select(*slot, F.posexplode(F.col("shortlist")[SEGMENT])).select(
+            *slot,
+            F.col("col").cast(self.weeks.schema[SEGMENT].dataType).alias(SEGMENT),
+            (F.col("pos") + 1).alias("shortlist_rank"),
+        )
+        ranked = self._scored_grid().join(F.broadcast(ranks), [*slot, SEGMENT], "left")
+        return ranked.select(SEGMENT, *SLOT, RATIO, PROBABILITY, "shortlist_rank")
 
     def answer(self, checked: DataFrame) -> DataFrame:
         """Add `status`, the target's probability and `top_alternatives` to checked requests.
@@ -150,6 +155,17 @@ class Recommender:
             }
         )
 
+    def _scored_grid(self) -> DataFrame:
+        """A cell looks up all its months at once, and is unfolded into them after any shuffle."""
+        weeks = spread(self.weeks)
+        if self.scores is None:
+            return self._score_targets(segments_at(weeks, all_slots(weeks.sparkSession)))
+        keys, months = [*WEEK_HOUR, RATIO], F.collect_list(F.struct("month", PROBABILITY))
+        years = self.scores.groupBy(*keys).agg(F.map_from_entries(months).alias("year"))
+        cells = lookup_join(every_week_hour(weeks), years, keys, "left", row_bytes=_YEAR_ROW_BYTES)
+        grid = cells.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        return grid.withColumn(PROBABILITY, F.try_element_at("year", F.col("month")))
+
     def _score_targets(self, targets: DataFrame) -> DataFrame:
         if self.scores is not None:
             return lookup_join(targets, self.scores, [*SLOT, RATIO], "left")

@@ -6,9 +6,19 @@ from kerbsight.errors import NoModelError
 from kerbsight.jobs import serving
 from kerbsight.operators.cleaning import training_table
 from kerbsight.operators.context import DEFAULT_CONTEXT, own_context, with_default_context
-from kerbsight.operators.recommender import Recommender
+from kerbsight.operators.outlook import all_slots, segments_at
+from kerbsight.operators.recommender import Recommender, least_full
 from kerbsight.operators.requests import check_requests
-from kerbsight.schemas import FORECAST_COLUMNS, MESSAGE_SCHEMA, RATIO, REQUEST_SCHEMA, SEGMENT
+from kerbsight.schemas import (
+    FORECAST_COLUMNS,
+    MESSAGE_SCHEMA,
+    PROBABILITY,
+    RATIO,
+    REQUEST_SCHEMA,
+    SEGMENT,
+    SLOT,
+)
+from kerbsight.sources.model_store import ModelStore
 from kerbsight.sources.sinks import read_result
 from tests import builders
 from tests.brute_force import ANSWER, assert_answered_one_by_one, network_scorer
@@ -124,3 +134,17 @@ def test_a_saved_model_scores_rows_like_the_trained_one(
     forecasts = serving.score_observations(model_dir, training_table(town), str(tmp_path))
     expected = forecaster.forecast(fold.history.union(fold.held_out))
     assert_same_rows(forecasts, expected.select(*FORECAST_COLUMNS))
+
+
+def test_published_forecasts_are_unfolded_into_months_after_the_last_shuffle(
+    spark, forecaster, model_dir, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    published = ModelStore(spark, model_dir).recommender()
+    forecasts = published.forecasts()
+    assert "Generate explode" in physical_plan(forecasts).partition("Exchange")[0]
+    grid = forecaster.score(with_default_context(segments_at(published.weeks, all_slots(spark))))
+    expected = least_full(grid, SLOT, PROBABILITY, published.weeks.count()).selectExpr(
+        SEGMENT, *SLOT, RATIO, PROBABILITY, "if(rank_no <= 11, rank_no, NULL)"
+    )
+    assert_same_rows(forecasts, expected)
