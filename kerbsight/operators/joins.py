@@ -21,6 +21,9 @@ KEY_SAMPLE_FRACTION = 0.001
 # A key with fewer rows than this is never worth dividing, whatever its share.
 MIN_ROWS_PER_SALT = 20_000
 
+# A lookup that is too large to broadcast is divided into hash tables of about this many bytes.
+LOOKUP_BYTES_PER_TASK = 16 << 20
+
 # A key filter has at most this many 64-bit words, which take about 80 MB as a hash table.
 FILTER_WORDS = 1 << 21
 _MIN_FILTER_WORDS = 1 << 14
@@ -44,14 +47,18 @@ def lookup_join(
     """Inner or left join of many rows, perhaps with hot keys, to a table with few rows per key.
 
     The lookup is measured, and broadcast if it is small. If not, the rows of each hot key are dealt
-    over several tasks, which all get that key's lookup rows.
+    over several tasks, which all get that key's lookup rows. A task then holds only its part of
+    the lookup, and `rows` stream past it unsorted, however many they are.
 
     `row_bytes` is the size of a lookup row, if that has nested values. `sized_like` is a cheaper
     table that is no smaller than `lookup`. `hot` spares the pass over `rows` that finds hot keys.
     """
-    if fits_broadcast(lookup if sized_like is None else sized_like, row_bytes):
+    size = _measure(lookup if sized_like is None else sized_like, row_bytes)
+    if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, hot_keys(rows, keys)[0] if hot is None else hot)
+    hot = hot_keys(rows, keys)[0] if hot is None else hot
+    rows, lookup, salts = _with_salts(rows, lookup, keys, hot)
+    return _streaming_join(rows, lookup, [*keys, *salts], how, size).drop(*salts)
 
 
 def salted_join(
@@ -66,6 +73,34 @@ def salted_join(
 
     Only an inner join can have its right side dealt.
     """
+    left, right, salts = _with_salts(left, right, keys, left_hot, right_hot)
+    return left.join(right, [*keys, *salts], how).drop(*salts)
+
+
+def _streaming_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, lookup_bytes: float
+) -> DataFrame:
+    """A hash join, if its tables can be kept small. They cannot spill, so otherwise Spark sorts."""
+    spark = rows.sparkSession
+    cores, parts = spark.sparkContext.defaultParallelism, lookup_bytes / LOOKUP_BYTES_PER_TASK
+    if parts > min(cores, shuffle_partitions(spark)):
+        # Spark keeps no layout by keys that it has to cast or normalize before it compares them.
+        types = rows.select(keys).dtypes
+        has_floats = any(kind in ("float", "double") for _, kind in types)
+        if math.isinf(parts) or has_floats or types != lookup.select(keys).dtypes:
+            return rows.join(lookup, keys, how)
+        tasks = cores * math.ceil(parts / cores)
+        rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
+    return rows.join(lookup.hint("shuffle_hash"), keys, how)
+
+
+def _with_salts(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_hot: HotKeys,
+    right_hot: HotKeys | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
     key_hash = _key_hash(keys, typed_like=left)
 
     def salted(table: DataFrame, hot: HotKeys, name: str, is_dealt: bool) -> DataFrame:
@@ -85,7 +120,7 @@ def salted_join(
             left = salted(left, hot, name, deals_left)
             right = salted(right, hot, name, not deals_left)
             salt_names.append(name)
-    return left.join(right, [*keys, *salt_names], how).drop(*salt_names)
+    return left, right, salt_names
 
 
 def hot_keys(rows: DataFrame, *key_lists: Sequence[str]) -> list[HotKeys]:
@@ -146,11 +181,17 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
 def fits_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
     """Measure `table`, and tell whether it is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = _broadcast_limit(table.sparkSession)
+    return limit > 0 and _measure(table, row_bytes) <= limit
+
+
+def _measure(table: DataFrame, row_bytes: int | None) -> float:
+    """About how many bytes the rows take; infinite if they have nested values of unknown size."""
+    if not row_bytes and any("<" in kind for _, kind in table.dtypes):
+        return math.inf
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     size = F.lit(row_bytes or 8 * (len(table.columns) + 1)).cast("long")
     size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), size)
-    is_measurable = row_bytes or not any("<" in kind for _, kind in table.dtypes)
-    return limit > 0 and bool(is_measurable) and (table.agg(F.sum(size)).first()[0] or 0) <= limit
+    return table.agg(F.sum(size)).first()[0] or 0
 
 
 def _key_hash(keys: Sequence[str], typed_like: DataFrame) -> Column:
