@@ -94,6 +94,7 @@ def compare_forests(fold: Fold, candidates: Sequence[ForestSettings]) -> DataFra
     Ties go to the forest with fewer trees, then to the shallower one.
     """
     spark = fold.history.sparkSession
+    fold.expect_several_fits()
     validation = spread(materialize(fold.encoded_held_out, "validation"))
     by_ratio = score_quality(as_tallies(validation, RATIO)).first()
     shared = (fold.history_rows, by_ratio.row_count, by_ratio.auc)
@@ -118,6 +119,7 @@ def eliminate_features(
 
     Importances come from the history alone; the held-out rows only measure each fit.
     """
+    fold.expect_several_fits()
     held_out = spread(materialize(fold.encoded_held_out, "held-out"))
     test_rows = fold.held_out.count()
     features, fits = settings.features, []

@@ -13,7 +13,7 @@ from kerbsight.frames import Sources, spread
 from kerbsight.functions.clock import wall_time
 from kerbsight.functions.splits import DEFAULT_SPLIT, Split
 from kerbsight.operators.cleaning import training_table
-from kerbsight.operators.forest import DEFAULT_FOREST, Forest, ForestSettings, fit_forest
+from kerbsight.operators.forest import DEFAULT_FOREST, Forest, ForestSettings, fit_forest, is_grown
 from kerbsight.operators.profiles import encode, labelled, occupancy_profile, training_profile
 from kerbsight.schemas import CONTEXT, LABEL, MOMENT, OBSERVED_AT, PROBABILITY, RATIO, SEGMENT, SLOT
 from kerbsight.sources.scratch import materialize
@@ -78,6 +78,7 @@ class Fold:
         self.history = rows.where(is_history)
         self.held_out = rows.where(~is_history)
         self._preparing = Lock()
+        self._has_several_fits = False
 
     @classmethod
     def by_hash(cls, raw: Sources, split: Split = DEFAULT_SPLIT) -> Self:
@@ -120,8 +121,14 @@ class Fold:
         """The held-out rows with all features."""
         return encode(spread(self.held_out), self.profile)
 
+    def expect_several_fits(self) -> None:
+        """Have all fits share `fit_rows`, also those that read their rows only once."""
+        self._has_several_fits = True
+
     def fit(self, settings: ForestSettings = DEFAULT_FOREST) -> Forecaster:
-        """Fit a forest to the history, from scratch. Concurrent fits share their rows."""
+        """Fit a forest to the history, from scratch. Rows that are read once are not written."""
         with self._preparing:
-            rows, row_count = self.fit_rows, self.history_rows
+            row_count = self.history_rows
+            is_read_once = is_grown(row_count, settings) and not self._has_several_fits
+            rows = self.encoded_history if is_read_once else self.fit_rows
         return Forecaster(self.profile, fit_forest(rows, row_count, settings), utc_now())

@@ -119,7 +119,7 @@ def fit_forest(
     spark, features = encoded.sparkSession, settings.features
     with scope(spark):
         folder = f"{new_folder(spark, 'forest')}/model"
-        if row_count > _MAX_CACHED_ROWS and 0 < settings.max_depth <= MAX_DEPTH:
+        if is_grown(row_count, settings):
             size = (settings.num_trees, settings.max_depth)
             grow_forest(encoded, row_count, features, *size, settings.seed, folder)
             return Forest.load(spark, folder, features)
@@ -128,6 +128,12 @@ def fit_forest(
         return Forest(model, features, read_trees(spark, folder))
 
 
+def is_grown(row_count: int, settings: ForestSettings) -> bool:
+    """Whether a fit to that many rows grows its trees from binned rows, and so reads them once."""
+    used = min(row_count, settings.max_training_rows or row_count)
+    return used > _MAX_CACHED_ROWS and 0 < settings.max_depth <= MAX_DEPTH
+
+
 def _fit_cached(
     encoded: DataFrame, row_count: int, settings: ForestSettings
 ) -> RandomForestClassificationModel:

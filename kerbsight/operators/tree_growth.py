@@ -12,7 +12,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, partial
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +24,20 @@ from pyspark.sql.types import StructType
 
 from kerbsight.errors import SourceError
 from kerbsight.frames import copy_chunks
-from kerbsight.operators.features import feature_array
+from kerbsight.operators.row_blocks import (
+    BLOCK_ROWS,
+    coded_blocks,
+    coded_columns,
+    in_blocks,
+    packed_blocks,
+    unpack,
+    value_counts,
+)
 from kerbsight.operators.tree_tops import Tops, take
 from kerbsight.schemas import LABEL
 from kerbsight.sources import storage
 from kerbsight.sources.scratch import materialize, scope
 from kerbsight.totals import running_totals
-from kerbsight.workers import ship_package
 
 BINS = 32
 
@@ -42,9 +49,8 @@ _MAX_COPIES = 64
 _DRAW_BITS = 16
 _ROWS_PER_FILE = 500_000
 
-# A task holds one chunk of rows at a time, and works through it in blocks that fit the CPU's cache.
+# A task holds one chunk of rows at a time, and works through it block by block.
 _CHUNK_ROWS = 3_000_000
-_BLOCK_ROWS = 32_768
 
 # A block is counted for as many trees at a time as have this many histogram cells in all.
 _HELD_CELLS = 1 << 24
@@ -111,24 +117,23 @@ def grow_forest(
 ) -> None:
     """Fit trees of depth 1 to `MAX_DEPTH` to all labelled rows, and save them as an MLlib forest.
 
-    The rows are read twice. All counts are whole numbers and all draws are hashes, so the forest
+    The rows are read once. All counts are whole numbers and all draws are hashes, so the forest
     does not depend on how the rows are ordered or partitioned.
     """
     spark, random = rows.sparkSession, np.random.default_rng(seed % 2**64)
-    ship_package(spark)
     tried = len(features) if num_trees == 1 else math.ceil(math.sqrt(len(features)))
     keys = random.integers(2**64, size=num_trees, dtype=np.uint64) | np.uint64(1)
     trees = _Trees(num_trees, max_depth)
     with scope(spark):
-        cuts = quantile_cuts(rows, features)
-        draw = F.xxhash64(F.lit(seed), "bins", LABEL, "first_copy").alias("draw")
-        stored = _binned_rows(rows, row_count, features, cuts).select("bins", LABEL, "copies", draw)
+        coded = coded_blocks(rows, [*features, LABEL])
+        cuts = _coded_cuts(coded, features)
+        stored = packed_blocks(_binned_rows(coded, row_count, cuts, seed))
         for depth in range(max_depth):
             nodes = 1 << depth
             order = random.random((num_trees, len(features), nodes)).argsort(axis=1)
             candidates = order[:, :tried].astype(np.int16)
             level = _Level(keys, trees.feature[:, :nodes], trees.last_left[:, :nodes], candidates)
-            counted = stored.mapInArrow(partial(_count_rows, level), "tree int, counts binary")
+            counted = stored.mapInArrow(partial(_count_blocks, level), "tree int, counts binary")
             by_tree = counted.repartitionById(spark.sparkContext.defaultParallelism, "tree")
             splits = by_tree.mapInArrow(partial(_choose_splits, candidates), _SPLIT_SCHEMA)
             trees.add(splits.toArrow())
@@ -143,8 +148,14 @@ def quantile_cuts(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
 
     A feature with no more values than that gets a bin for each.
     """
-    values = rows.select(F.posexplode(feature_array(features)).alias("feature", "value"))
-    tallies = values.groupBy("feature", "value").count().withColumn("values", F.lit(1))
+    with scope(rows.sparkSession):
+        return _coded_cuts(coded_blocks(rows, features), features)
+
+
+def _coded_cuts(coded: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+    """The `quantile_cuts` of blocks whose first columns are the features."""
+    tallies = value_counts(coded).withColumnRenamed("column", "feature")
+    tallies = tallies.where(F.col("feature") < len(features)).withColumn("values", F.lit(1))
     ranked = running_totals(tallies, ["feature"], F.col("value"), ["count", "values"])
     middle = (F.col("count_so_far") - F.col("count") / 2) / F.col("count_total")
     own = F.when(F.col("values_total") <= BINS, F.col("values_so_far"))
@@ -167,29 +178,33 @@ def _between(low: float, high: float) -> float:
 
 
 def _binned_rows(
-    rows: DataFrame, row_count: int, features: Sequence[str], cuts: Sequence[np.ndarray]
+    coded: DataFrame, row_count: int, cuts: Sequence[np.ndarray], seed: int
 ) -> DataFrame:
-    """A scratch table of `bins` and label, where each row stands for `copies` training rows."""
-    values = rows.select(*(F.col(name).cast("double") for name in features), LABEL)
-    binned = values.mapInArrow(partial(_bin_rows, cuts), f"bins binary, {LABEL} tinyint")
-    chunks = copy_chunks(binned.groupBy("bins", LABEL).count(), F.col("count"), _MAX_COPIES)
-    copies = (F.col("end_copy") - F.col("first_copy")).cast("int").alias("copies")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    """`bins`, label and a random `draw`, where each row stands for `copies` training rows."""
+    schema = f"bins binary, {LABEL} tinyint, count bigint"
+    binned = coded.drop("counts").mapInArrow(partial(_bin_rows, cuts), schema)
+    cores = coded.sparkSession.sparkContext.defaultParallelism
     files = cores * math.ceil(row_count / _ROWS_PER_FILE / cores)
-    stored = chunks.select("bins", LABEL, "first_copy", copies)
-    return materialize(stored.repartition(files, "bins", "first_copy"), "binned")
+    equals = binned.repartition(files, "bins").groupBy("bins", LABEL)
+    chunks = copy_chunks(equals.agg(F.sum("count").alias("count")), F.col("count"), _MAX_COPIES)
+    copies = (F.col("end_copy") - F.col("first_copy")).cast("tinyint").alias("copies")
+    draw = F.xxhash64(F.lit(seed), "bins", LABEL, "first_copy").alias("draw")
+    return chunks.select("bins", LABEL, copies, draw)
 
 
 def _bin_rows(
     cuts: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        *values, labels = batch.columns
-        bins = np.empty((len(batch), len(cuts)), np.uint8)
-        for feature, column in enumerate(values):
-            bins[:, feature] = cuts[feature].searchsorted(column.to_numpy())
+    """A block's equal rows come out as one, so that a frequent row floods no task."""
+    for *columns, (labels, label_codes) in chain.from_iterable(map(coded_columns, batches)):
+        bins = np.empty((len(label_codes), len(cuts)), np.uint8)
+        for feature, (values, codes) in enumerate(columns):
+            bins[:, feature] = cuts[feature].searchsorted(values)[codes]
         packed = pa.Array.from_buffers(pa.binary(len(cuts)), len(bins), [None, pa.py_buffer(bins)])
-        yield pa.record_batch({"bins": packed.cast(pa.binary()), LABEL: labels.cast(pa.int8())})
+        label = pa.array(labels).cast(pa.int8()).take(label_codes)
+        rows = pa.table({"bins": packed.cast(pa.binary()), LABEL: label})
+        equals = rows.group_by(["bins", LABEL], use_threads=False).aggregate([([], "count_all")])
+        yield from equals.rename_columns({"count_all": "count"}).to_batches()
 
 
 @cache
@@ -202,56 +217,60 @@ def _bootstrap_counts() -> np.ndarray:
 
 
 class _Block:
-    """Some binned rows as arrays."""
+    """Some binned rows as arrays.
+
+    The bins lie feature by feature, so that a tree reads only those it asks about. Steps work in
+    place where they can, since each new array pushes another out of the CPU's cache.
+    """
 
-    def __init__(self, rows: pa.Table):
-        bins, labels, copies, draws = (part.combine_chunks() for part in rows.sort_by("copies"))
-        self.width = len(bins[0].as_py())
-        self.bins = np.frombuffer(bins.buffers()[2], np.uint8, len(bins) * self.width)
+    def __init__(self, rows: pa.RecordBatch):
+        bins, labels, copies, draws = rows.sort_by("copies").columns
+        by_row = np.frombuffer(bins.buffers()[2], np.uint8, len(rows) * len(bins[0].as_py()))
+        self.length, self.bins = len(rows), by_row.reshape(len(rows), -1).T.ravel()
         self.label_offsets = labels.to_numpy().view(np.uint8) * np.uint8(BINS)
-        self.copies_offsets = copies.to_numpy() << _DRAW_BITS
+        self.copies_offsets = copies.to_numpy().astype(np.int32) << _DRAW_BITS
         self.draws = draws.to_numpy().view(np.uint64)
 
     def count_into(self, histograms: dict[int, np.ndarray], level: _Level, tops: Tops) -> None:
         """Add each tree's bootstrap sample to its counts by candidate, node, label and bin."""
-        answers = tops.answers(self.bins.reshape(-1, self.width))
+        answers, nodes = tops.answers(self.bins.reshape(-1, self.length).T), level.feature.shape[1]
+        cell_type = np.min_scalar_type(nodes * 2 * BINS - 1)
         for tree, counts in histograms.items():
             rows, weights = self._sample(level.keys[tree])
-            starts, node = rows * self.width, np.zeros(1, np.intp)
-            if tops.levels:
-                node = take(tops.exits(tree, answers), rows).astype(np.intp)
-            for depth in range(tops.levels, level.candidates.shape[2].bit_length() - 1):
-                bins = self._bins_at(level.feature[tree, 1 << depth :], node, starts)
-                node = node + node + (bins > take(level.last_left[tree, 1 << depth :], node))
-            cells = node * (2 * BINS) + take(self.label_offsets, rows)
+            node = take(tops.exits(tree, answers), rows).astype(np.intp)
+            for depth in range(tops.levels, nodes.bit_length() - 1):
+                bins = self._bins_at(level.feature[tree, 1 << depth :], node, rows)
+                goes_right = bins > take(level.last_left[tree, 1 << depth :], node)
+                node += node
+                node += goes_right
+            cells = node.astype(cell_type) * (2 * BINS) + take(self.label_offsets, rows)
             for histogram, features in zip(counts, level.candidates[tree]):
-                np.add.at(histogram, cells + self._bins_at(features, node, starts), weights)
+                places = cells + self._bins_at(features, node, rows)
+                np.add.at(histogram, places.astype(np.intp), weights)
 
     def _sample(self, key: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-        quantiles = (self.draws * key >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
-        drawn = take(_bootstrap_counts(), quantiles + self.copies_offsets)
+        quantiles = self.draws * key
+        quantiles >>= np.uint64(64 - _DRAW_BITS)
+        places = quantiles.view(np.int64)
+        places += self.copies_offsets
+        drawn = take(_bootstrap_counts(), places)
         rows = np.flatnonzero(drawn > 0)
         return rows, take(drawn, rows).astype(np.uint32)
 
-    def _bins_at(self, features: np.ndarray, node: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return take(self.bins, take(features.astype(np.intp), node) + starts)
+    def _bins_at(self, features: np.ndarray, node: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        places = take(features.astype(np.intp) * self.length, node)
+        places += rows
+        return take(self.bins, places)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
-    held = []
-    for batch in filter(len, batches):
-        held.append(batch)
-        if sum(map(len, held)) + len(batch) > _BLOCK_ROWS:
-            yield _Block(pa.Table.from_batches(held))
-            held = []
-    if held:
-        yield _Block(pa.Table.from_batches(held))
+def _count_blocks(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _count_rows(level, unpack(batches))
 
 
 def _count_rows(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     num_trees, tried, nodes = level.candidates.shape
     tops, shape = Tops.of(level.feature, level.last_left), (tried, nodes * 2 * BINS)
-    for chunk in batched(_blocks(batches), _CHUNK_ROWS // _BLOCK_ROWS):
+    for chunk in batched(map(_Block, in_blocks(batches)), _CHUNK_ROWS // BLOCK_ROWS):
         for trees in batched(range(num_trees), max(1, _HELD_CELLS // math.prod(shape))):
             histograms = {tree: np.zeros(shape, np.uint32) for tree in trees}
             for block in chunk:

@@ -51,13 +51,14 @@ class Tops(NamedTuple):
         nodes, path = np.ones(1, np.intp), np.zeros(64 * answers.shape[1], np.uint8)
         for _ in range(self.levels):
             left, right = reached[: len(nodes)], reached[len(nodes) : 2 * len(nodes)]
-            np.bitwise_and(left, take(answers, self.questions[tree][nodes]), out=right)
+            take(answers, self.questions[tree][nodes], out=right)
+            right &= left
             left ^= right
             path += path + np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8))
             nodes = np.concatenate([2 * nodes, 2 * nodes + 1])
         return path
 
 
-def take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+def take(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """No place is out of range, and numpy is faster if it need not be ready to raise."""
-    return values.take(places, axis=0, mode="wrap")
+    return values.take(places, axis=0, out=out, mode="wrap")

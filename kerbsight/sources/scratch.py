@@ -7,7 +7,7 @@ executors, and it is never mistaken for the result of the same plan over newer f
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -58,11 +58,13 @@ def scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, parquet_options: Mapping[str, int] | None = None
+) -> DataFrame:
     """Compute `rows` now, and return them as a scratch table with no lineage behind it."""
     spark = rows.sparkSession
     path = f"{new_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

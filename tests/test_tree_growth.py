@@ -116,3 +116,27 @@ def test_counts_equal_a_walk_though_rows_skip_the_top_levels(monkeypatch, depth,
     counted = pa.Table.from_batches(tree_growth._count_rows(level, [batch])).to_pydict()
     assert counted == {"tree": [0, 1, 2], "counts": [each.tobytes() for each in expected]}
     assert sum(reads) == 3 * (2 + row_steps)
+
+
+def test_rows_are_read_once_and_every_level_gets_them_in_blocks(spark, monkeypatch):
+    read, counted = (spark.sparkContext.accumulator(0) for _ in range(2))
+    map_in_arrow = type(spark.range(0)).mapInArrow
+
+    def metered(rows, meter):
+        def note(batches):
+            for batch in batches:
+                meter.add(len(batch))
+                yield batch
+
+        return map_in_arrow(rows, note, rows.schema)
+
+    def noting(rows, work, schema):
+        is_level = schema.startswith("tree int")
+        return map_in_arrow(metered(rows, counted) if is_level else rows, work, schema)
+
+    rows = spark.range(5000).selectExpr("id % 31 AS x", "id % 29 AS y", f"int(x > y) AS {LABEL}")
+    monkeypatch.setattr(type(rows), "mapInArrow", noting)
+    monkeypatch.setattr("kerbsight.operators.forest._MAX_CACHED_ROWS", 0)
+    fit_forest(metered(rows, read), 5000, ForestSettings(3, 2, features=("x", "y")))
+    assert read.value == 5000
+    assert 2 <= counted.value <= 2 * spark.sparkContext.defaultParallelism
