@@ -86,7 +86,7 @@ class Recommender:
         scores = ratio_scores(forecaster, slots, {PROBABILITY: overrides})
         # Segments with equal ratios tie and ties go by id, so only the first few can be listed.
         tie = [*WEEK_HOUR, RATIO]
-        contenders = least_full(every_week_hour(weeks), tie, RATIO, SHORTLIST_LENGTH)
+        contenders = least_full(_listable_cells(weeks), tie, RATIO, SHORTLIST_LENGTH)
         return cls(weeks, _shortlists(contenders.join(scores, tie), SLOT), scores=scores)
 
     @classmethod
@@ -205,6 +205,21 @@ def least_full(candidates: DataFrame, per: Sequence[str], score: str, length: in
     return ranked.where(F.col("rank_no") <= length)
 
 
+def _listable_cells(weeks: DataFrame) -> DataFrame:
+    """The segments in every hour of the week, less most of those that have no history there.
+
+    These all tie, so one whose id comes after a whole shortlist of others is dropped unsorted.
+    Which segments set that mark changes no result.
+    """
+    first = every_week_hour(weeks.where(F.xxhash64(SEGMENT) % _FIRST_HEAT == 0))
+    first = least_full(first.where("is_fallback"), WEEK_HOUR, RATIO, SHORTLIST_LENGTH)
+    last = first.where(F.col("rank_no") == SHORTLIST_LENGTH)
+    marks = last.select(*WEEK_HOUR, F.col(SEGMENT).alias("mark"))
+    cells = every_week_hour(weeks).join(F.broadcast(marks), list(WEEK_HOUR), "left")
+    is_beaten = F.col("is_fallback") & (F.col(SEGMENT) > F.col("mark"))
+    return cells.where(~F.coalesce(is_beaten, F.lit(False))).drop("mark")
+
+
 def _contenders(forecaster: Forecaster, weeks: DataFrame, slots: DataFrame) -> DataFrame:
     """Scored segments in each slot, among which are all that belong on its shortlist.
 

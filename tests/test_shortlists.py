@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from kerbsight.operators import recommender
 from kerbsight.operators.context import with_default_context
 from kerbsight.operators.outlook import all_slots, segments_at
-from kerbsight.schemas import PROBABILITY, SEGMENT, SLOT
+from kerbsight.operators.profiles import every_week_hour
+from kerbsight.schemas import PROBABILITY, RATIO, SEGMENT, SLOT, WEEK_HOUR
 from tests.comparison import assert_same_rows
 
 
@@ -23,3 +24,15 @@ def test_few_segments_are_ranked_and_the_shortlists_equal_ranking_all(spark, for
     assert contenders.count() < 4000
     best = (recommender.least_full(rows, SLOT, PROBABILITY, 11) for rows in (contenders, everyone))
     assert_same_rows(*best)
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_most_cells_without_history_are_dropped_and_every_tie_keeps_its_head(spark, id_type):
+    weeks = spark.range(4000).select(
+        F.col("id").cast(id_type).alias(SEGMENT),
+        F.expr("map(0, id % 3 / 2, if(id < 3995, 1, 2), id % 5 / 4)").alias("week"),
+    )
+    cells, everyone = recommender._listable_cells(weeks), every_week_hour(weeks)
+    assert cells.count() < everyone.count() / 3
+    tie = [*WEEK_HOUR, RATIO]
+    assert_same_rows(*(recommender.least_full(rows, tie, RATIO, 11) for rows in (cells, everyone)))
