@@ -94,15 +94,14 @@ def answer_stream(
             groups = _by_version(rows, store.versions())
         else:
             groups = [(store.version().number, rows)]
-        responses = []
+        parts = []
         for number, group in groups:
             checked = check_requests(group.withColumn("version", F.lit(number).cast("int")))
-            responses.append(
-                answerer(number)(with_iso_weekday(checked) if iso_weekday else checked)
-            )
+            parts.append((answerer(number), with_iso_weekday(checked) if iso_weekday else checked))
         with ledger.batch(batch_no) as batch:
-            for part in responses:
-                batch.write(ResponseTable.table, part)
+            for answer, checked in parts:
+                # Each join to a large table first samples its input, which would parse it again.
+                batch.write(ResponseTable.table, answer(materialize(checked, "checked")))
 
     return start_stream(requests, ledger, apply, trigger)
 

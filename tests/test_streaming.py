@@ -144,6 +144,26 @@ def test_streamed_answers_equal_the_batch_jobs(spark, model_dir, tmp_path, crash
     assert_same_rows(ResponseTable(spark, output).read().drop("version"), in_one_go)
 
 
+def test_a_request_is_parsed_once_however_large_the_model(
+    spark, model_dir, tmp_path, as_if_large, monkeypatch
+):
+    parsed, check_requests = spark.sparkContext.accumulator(0), answering.check_requests
+
+    def note(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(
+        answering, "check_requests", lambda rows: check_requests(rows.mapInArrow(note, rows.schema))
+    )
+    requests, inbox, output = builders.town_requests(), tmp_path / "inbox", str(tmp_path / "out")
+    write_parquet(inbox / "a.parquet", REQUEST_SCHEMA, requests)
+    stream = readers.stream_requests(spark, str(inbox))
+    answer_stream(model_dir, stream, output, trigger=AVAILABLE_NOW).awaitTermination()
+    assert parsed.value == len(requests) == ResponseTable(spark, output).read().count()
+
+
 def test_a_late_request_gets_the_version_of_its_arrival(spark, forecaster, tmp_path):
     store, inbox = ModelStore(spark, str(tmp_path / "model")), tmp_path / "inbox"
     output, may, june = str(tmp_path / "out"), datetime(2025, 5, 1), datetime(2025, 6, 1)
