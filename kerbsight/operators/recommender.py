@@ -215,9 +215,10 @@ def _listable_cells(weeks: DataFrame) -> DataFrame:
     first = least_full(first.where("is_fallback"), WEEK_HOUR, RATIO, SHORTLIST_LENGTH)
     last = first.where(F.col("rank_no") == SHORTLIST_LENGTH)
     marks = last.select(*WEEK_HOUR, F.col(SEGMENT).alias("mark"))
-    cells = every_week_hour(weeks).join(F.broadcast(marks), list(WEEK_HOUR), "left")
+    cells = every_week_hour(weeks)
+    marked = cells.join(F.broadcast(marks), list(WEEK_HOUR), "left")
     is_beaten = F.col("is_fallback") & (F.col(SEGMENT) > F.col("mark"))
-    return cells.where(~F.coalesce(is_beaten, F.lit(False))).drop("mark")
+    return marked.where(~F.coalesce(is_beaten, F.lit(False))).select(cells.columns)
 
 
 def _contenders(forecaster: Forecaster, weeks: DataFrame, slots: DataFrame) -> DataFrame:
