@@ -124,11 +124,15 @@ def _read_text(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
 def _headers(files: DataFrame) -> DataFrame:
     """The `path` and first non-empty line of each file. Only its first split is looked at."""
     starts = files.where("_metadata.file_block_start = 0 AND value != ''").select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("row"),
         "value",
     )
-    return starts.groupBy("path").agg(F.min_by("value", "row").alias("header"))
+    # For `min_by` of a text alone, Spark sorts all lines. Beside a set, it keeps one line per file.
+    firsts = starts.groupBy("file").agg(
+        F.collect_set("file")[0].alias("path"), F.min_by("value", "row").alias("header")
+    )
+    return firsts.drop("file")
 
 
 def _declared_header(feed: Feed) -> list[str]:

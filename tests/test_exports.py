@@ -11,13 +11,14 @@ from kerbsight.jobs.preparation import build_training_table, load_exports
 from kerbsight.operators.cleaning import training_table
 from kerbsight.operators.csv_lines import type_lines
 from kerbsight.schemas import FEEDS, OBSERVATIONS, TRAINING_COLUMNS, WEATHER
+from kerbsight.sources import exports
 from kerbsight.sources.exports import read_delivery, read_export, read_inferred_export
 from kerbsight.sources.sinks import read_result
 from kerbsight.sources.tables import SourcePaths
 from kerbsight.streaming.readers import stream_export
 from tests import builders
 from tests.builders import FRIDAY, NAN, Rows, count, reading, road, write_export
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 AT = str(FRIDAY)
 HEADER = "road_segment_id,timestamp,max_capacity,occupied,available"
@@ -188,3 +189,13 @@ def test_inference_names_a_column_that_holds_text_or_is_missing(spark, tmp_path,
     (tmp_path / "bad.csv").write_text(content)
     with pytest.raises(SourceError, match=message):
         read_inferred_export(spark, OBSERVATIONS, str(tmp_path))
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    texts = {"a.csv": "z,y\n1,2\n3,4\n", "b.csv": "\n\ny,z\n2,1\n", "empty.csv": "\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    headers = exports._headers(spark.read.text(str(tmp_path)))
+    assert "Sort" not in physical_plan(headers)
+    found = {os.path.basename(path): header for path, header in headers.collect()}
+    assert found == {"a.csv": "z,y", "b.csv": "y,z"}
