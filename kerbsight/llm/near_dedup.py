@@ -21,7 +21,7 @@ from kerbsight.llm.components import connect
 from kerbsight.llm.dart_minhash import band_keys, signatures
 from kerbsight.llm.groups import filter_by_ids, with_group_values
 from kerbsight.llm.shingles import occurrences, shingle_sets, similar_classes
-from kerbsight.llm.tasks import annotate, result_of, whole_text
+from kerbsight.llm.tasks import annotate, map_groups, result_of, whole_text
 from kerbsight.sources.scratch import materialize
 
 # A large group's blocks form a tree with this many children to a node.
@@ -165,7 +165,7 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
     key = ["doc_id", "version"]
     fetched = tiles.join(filter_by_ids(texts, tiles).dropDuplicates(key), key)
-    return fetched.groupBy("leader", "tile").applyInArrow(compare, "node long, other long")
+    return map_groups(fetched.groupBy("leader", "tile"), compare, "node long, other long")
 
 
 def _with_class(rows: DataFrame, stars: DataFrame) -> DataFrame:

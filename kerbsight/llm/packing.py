@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbsight.llm.tasks import annotate, whole_text
+from kerbsight.llm.tasks import annotate, map_groups, whole_text
 from kerbsight.llm.vocabularies import ID_BYTES, encode_strings, read_vocabulary, worker_cache
 from kerbsight.llm.words import split_words
 from kerbsight.operators.joins import lookup_join
 from kerbsight.sources.scratch import materialize
-from kerbsight.workers import ship_package
 
 
 @dataclass(frozen=True)
@@ -102,20 +101,21 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 8192) ->
     `doc_id` and `start`. Null and repeated ids are packed like any other, however many rows have
     them, though their places may follow the partitioning. Sequence ids have gaps.
     """
-    ship_package(pieces.sparkSession)
     pooled, pools = _in_pools(pieces.drop("sequence_id", "offset"), pool_size)
 
-    def pack_pool(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        own = rows["piece"].combine_chunks()
-        own = own.take(pc.sort_indices(own, [("doc_id", "ascending"), ("start", "ascending")]))
-        lengths, losses = (own.field(name).to_numpy() for name in ("length", "loss_tokens"))
-        numbers, offsets = place(lengths, losses, limits)
-        sequence_ids = numbers * pools + key[0].as_py()
-        return pa.table({"piece": own, "sequence_id": sequence_ids, "offset": offsets})
+    def pack_pool(rows: pa.Table) -> pa.Table:
+        # Only the sizes are put in order. The ids go back uncopied, in the batches they came in.
+        own = pa.Table.from_struct_array(rows["piece"])
+        order = pc.sort_indices(own, [("doc_id", "ascending"), ("start", "ascending")]).to_numpy()
+        lengths, losses = (own[name].to_numpy()[order] for name in ("length", "loss_tokens"))
+        numbers, offsets = np.empty((2, len(rows)), np.int64)
+        numbers[order], offsets[order] = place(lengths, losses, limits)
+        sequence_ids = numbers * pools + rows["pool"][0].as_py()
+        return pa.table({"piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
     added = StructType.fromDDL("sequence_id long, offset long")
     schema = StructType([pooled.schema["piece"], *added])
-    return pooled.groupBy("pool").applyInArrow(pack_pool, schema).select("piece.*", *added.names)
+    return map_groups(pooled.groupBy("pool"), pack_pool, schema).select("piece.*", *added.names)
 
 
 def assemble(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from kerbsight.frames import union_all
 from kerbsight.llm.groups import gathered_if_few, with_group_values, with_running_total
+from kerbsight.llm.tasks import map_groups
 from kerbsight.sources.scratch import materialize
-from kerbsight.workers import ship_package
 
 _SYMBOL_BANDS = 1 << 14
 
@@ -113,13 +113,12 @@ class SuffixArray:
         earliest suffix goes on, to blocks `block` times as wide, so no task sees a large one whole.
         """
         rows = self.lcp_array().withColumn("match", F.lit(0).cast("long"))
-        ship_package(rows.sparkSession)
         schema = "rank long, position long, lcp long, match long, open boolean"
         resolved, width = [], 1
         while width < self.length:
             width *= block
             blocks = rows.withColumn("block", F.expr(f"rank DIV {width}")).groupBy("block")
-            scanned = materialize(blocks.applyInArrow(_resolve_block, schema), "intervals")
+            scanned = materialize(map_groups(blocks, _resolve_block, schema), "intervals")
             resolved.append(scanned.where("NOT open"))
             rows = scanned.where("open").drop("open")
         firsts = union_all([*resolved, rows]).select("position", "match")

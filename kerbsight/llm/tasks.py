@@ -6,7 +6,7 @@ from functools import cache, lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +50,7 @@ def annotate(
         _turn_to(step)
         for columns in slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
             yield _batch(work(*columns), layout).to_struct_array()
+        _release_memory()
 
     arguments = F.struct(*(column.alias(f"_{i}") for i, column in enumerate(inputs)))
     # A filter is not pushed through a generator, which keeps it from running `compute` again.
@@ -67,10 +68,24 @@ def map_slices(
         _turn_to(step)
         for columns in slices(batches, slice_bytes):
             yield _batch(work(*columns), layout)
+        _release_memory()
 
     return rows.mapInArrow(compute, schema)
 
 
+def map_groups(
+    groups: GroupedData, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Replace the rows of each group, which must be of bounded size, by what `work` makes of it."""
+    step = _new_step(groups.session)
+
+    def compute(rows: pa.Table) -> pa.Table:
+        _turn_to(step)
+        return work(rows)
+
+    return groups.applyInArrow(compute, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[list[pa.Array]]:
     """The columns of consecutive rows whose first column has at most `slice_bytes` together.
 
@@ -88,7 +103,7 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[list
 
 
 def cached_for_step(function: Callable) -> Callable:
-    """Cache results across a worker's tasks, until it turns to another `annotate` or `map_slices`.
+    """Cache results across a worker's tasks, until it turns to another step of this module.
 
     Spark reuses workers, which would otherwise carry every earlier operator's tables along.
     """
@@ -118,6 +133,14 @@ def _turn_to(step: str) -> None:
     """Being cached itself, this runs only if the worker's last task was of another step."""
     for cached in _step_caches:
         cached.cache_clear()
+    _release_memory()
+    # Arrow's own allocator holds on to freed pages, and numpy cannot use them.
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def _release_memory() -> None:
+    """Give freed pages back. A resting worker counts towards its executor's memory too."""
+    pa.default_memory_pool().release_unused()
 
 
 def _other_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
