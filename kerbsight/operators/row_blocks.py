@@ -18,7 +18,7 @@ from kerbsight.workers import ship_package
 BLOCK_ROWS = 65_536
 
 # A reader holds a whole row group, and by default a writer checks its size only every 100 rows.
-_SMALL_ROW_GROUPS = {
+SMALL_ROW_GROUPS = {
     "parquet.block.size": 4 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
@@ -43,7 +43,7 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def packed_blocks(rows: DataFrame) -> DataFrame:
     """A scratch table of all rows, which `unpack` turns back into batches."""
     ship_package(rows.sparkSession)
-    return materialize(rows.mapInArrow(_pack, "block binary"), "packed", _SMALL_ROW_GROUPS)
+    return materialize(rows.mapInArrow(_pack, "block binary"), "packed", SMALL_ROW_GROUPS)
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +60,7 @@ def coded_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     ship_package(rows.sparkSession)
     numbers = rows.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("row"))
-    return materialize(numbers.mapInArrow(_encode, _CODED_SCHEMA), "coded", _SMALL_ROW_GROUPS)
+    return materialize(numbers.mapInArrow(_encode, _CODED_SCHEMA), "coded", SMALL_ROW_GROUPS)
 
 
 def value_counts(coded: DataFrame) -> DataFrame:

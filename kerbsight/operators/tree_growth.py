@@ -3,6 +3,7 @@
 MLlib keeps a bootstrap count and a node id for every row and tree, over a kilobyte a row. Here a
 row is stored once, as a byte per feature, and both are worked out anew wherever it is read. Tasks
 count their rows into histograms, Spark shuffles these by tree, and only splits reach the driver.
+Of two siblings just the smaller is counted: the other's histogram is the parent's less that one.
 
 The method is MLlib's: Poisson bootstrap, 32 quantile bins, the square root of the features at each
 node, Gini impurity, and no two sibling leaves of one class. The random draws are not the same.
@@ -12,7 +13,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, partial
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +25,10 @@ from pyspark.sql.types import StructType
 
 from kerbsight.errors import SourceError
 from kerbsight.frames import copy_chunks
+from kerbsight.operators.bundles import bundle_features
 from kerbsight.operators.row_blocks import (
     BLOCK_ROWS,
+    SMALL_ROW_GROUPS,
     coded_blocks,
     coded_columns,
     in_blocks,
@@ -55,10 +58,23 @@ _CHUNK_ROWS = 3_000_000
 # A block is counted for as many trees at a time as have this many histogram cells in all.
 _HELD_CELLS = 1 << 24
 
+# Subtracting takes histograms of all features. With more bins than this in all, it is cheaper to
+# count every node, but only for the few features that it may use.
+_MAX_SUBTRACTED_BINS = 1024
+
+# The rows of smaller siblings are picked from this many blocks for this many trees, then counted.
+_PICKED_BLOCKS = 4
+_PICKING_TREES = 20
+
+# Below this many nodes, it is cheaper to follow just the sampled rows while picking.
+_PICKING_TOP = 128
+
 _SPLIT_SCHEMA = (
     "tree bigint, node bigint, feature bigint, last_left bigint, gain double, "
     "left_free bigint, left_full bigint, right_free bigint, right_full bigint"
 )
+_COUNT_SCHEMA = "tree int, counts binary"
+_LEVEL_SCHEMA = f"splits array<struct<{_SPLIT_SCHEMA}>>, {_COUNT_SCHEMA}"
 _NODE_SCHEMA = (
     "treeID int, nodeData struct<id: int, prediction: double, impurity: double, "
     "impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int, "
@@ -76,6 +92,18 @@ class _Level(NamedTuple):
     candidates: np.ndarray
 
 
+class _Siblings(NamedTuple):
+    """Each feature's number of bins, and by tree whether each node of a level is to be counted."""
+
+    widths: list[int]
+    is_counted: np.ndarray
+
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        """A tree's counts lie by the bins of all features, by parent and by label."""
+        return sum(self.widths), max(self.is_counted.shape[1] // 2, 1), 2
+
+
 class _Trees:
     """Arrays by tree and node. The root is node 1, and node n has the children 2n and 2n + 1."""
 
@@ -97,6 +125,14 @@ class _Trees:
         self.last_left[tree, node] = np.where(is_split, last_left, BINS)
         self.gain[tree, node] = gain * is_split
 
+    def smaller_siblings(self, nodes: int) -> np.ndarray:
+        """By tree, the node of each pair that has fewer rows. A leaf sends all its rows left."""
+        if nodes == 1:
+            return np.ones((len(self.gain), 1), bool)
+        sizes = self.counts[:, nodes : 2 * nodes].sum(axis=2)
+        is_left = (sizes[:, ::2] < sizes[:, 1::2]) & (self.gain[:, nodes // 2 : nodes] > 0)
+        return np.stack([is_left, ~is_left], axis=2).reshape(-1, nodes)
+
     def prune(self) -> None:
         """From the bottom up, undo each split into two leaves of the same class."""
         classes = self.counts.argmax(axis=2)
@@ -128,14 +164,18 @@ def grow_forest(
         coded = coded_blocks(rows, [*features, LABEL])
         cuts = _coded_cuts(coded, features)
         stored = packed_blocks(_binned_rows(coded, row_count, cuts, seed))
+        widths, parents = [len(each) + 1 for each in cuts], None
         for depth in range(max_depth):
             nodes = 1 << depth
             order = random.random((num_trees, len(features), nodes)).argsort(axis=1)
             candidates = order[:, :tried].astype(np.int16)
             level = _Level(keys, trees.feature[:, :nodes], trees.last_left[:, :nodes], candidates)
-            counted = stored.mapInArrow(partial(_count_blocks, level), "tree int, counts binary")
-            by_tree = counted.repartitionById(spark.sparkContext.defaultParallelism, "tree")
-            splits = by_tree.mapInArrow(partial(_choose_splits, candidates), _SPLIT_SCHEMA)
+            if sum(widths) > _MAX_SUBTRACTED_BINS:
+                splits = _splits_by_counting(stored, level)
+            else:
+                siblings = _Siblings(widths, trees.smaller_siblings(nodes))
+                is_last = depth == max_depth - 1
+                splits, parents = _splits_by_subtracting(stored, level, siblings, parents, is_last)
             trees.add(splits.toArrow())
             if not trees.gain[:, nodes:].any():
                 break
@@ -143,6 +183,31 @@ def grow_forest(
     _save(spark, trees, cuts, {"impurity": "gini", "maxDepth": max_depth, "seed": seed}, folder)
 
 
+def _splits_by_counting(stored: DataFrame, level: _Level) -> DataFrame:
+    counted = stored.mapInArrow(partial(_count_blocks, level), _COUNT_SCHEMA)
+    return _by_tree(counted).mapInArrow(partial(_choose_splits, level.candidates), _SPLIT_SCHEMA)
+
+
+def _splits_by_subtracting(
+    stored: DataFrame, level: _Level, siblings: _Siblings, parents: DataFrame | None, is_last: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """A level's splits, and the histograms of its nodes, which are the next one's `parents`."""
+    counted = stored.mapInArrow(partial(_count_siblings, level, siblings), _COUNT_SCHEMA)
+    counted = counted.withColumn("is_parent", F.lit(False))
+    if parents is not None:
+        counted = counted.union(parents.withColumn("is_parent", F.lit(True)))
+    work = partial(_subtract_and_choose, level.candidates, siblings, is_last)
+    trees = _by_tree(counted).mapInArrow(work, _LEVEL_SCHEMA)
+    if is_last:
+        return trees.select(F.inline("splits")), None
+    trees = materialize(trees, "histograms", SMALL_ROW_GROUPS)
+    return trees.select(F.inline("splits")), trees.drop("splits")
+
+
+def _by_tree(counted: DataFrame) -> DataFrame:
+    return counted.repartitionById(counted.sparkSession.sparkContext.defaultParallelism, "tree")
+
+
 def quantile_cuts(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
     """For each feature, the thresholds between at most `BINS` bins, from the ranks of all rows.
 
@@ -227,8 +292,9 @@ class _Block:
         bins, labels, copies, draws = rows.sort_by("copies").columns
         by_row = np.frombuffer(bins.buffers()[2], np.uint8, len(rows) * len(bins[0].as_py()))
         self.length, self.bins = len(rows), by_row.reshape(len(rows), -1).T.ravel()
-        self.label_offsets = labels.to_numpy().view(np.uint8) * np.uint8(BINS)
-        self.copies_offsets = copies.to_numpy().astype(np.int32) << _DRAW_BITS
+        self.labels = labels.to_numpy().view(np.uint8)
+        self.singles = copies.to_numpy().searchsorted(2)
+        self.copies_offsets = (copies.to_numpy()[self.singles :].astype(np.int64) - 1) << _DRAW_BITS
         self.draws = draws.to_numpy().view(np.uint64)
 
     def count_into(self, histograms: dict[int, np.ndarray], level: _Level, tops: Tops) -> None:
@@ -237,25 +303,56 @@ class _Block:
         cell_type = np.min_scalar_type(nodes * 2 * BINS - 1)
         for tree, counts in histograms.items():
             rows, weights = self._sample(level.keys[tree])
-            node = take(tops.exits(tree, answers), rows).astype(np.intp)
-            for depth in range(tops.levels, nodes.bit_length() - 1):
-                bins = self._bins_at(level.feature[tree, 1 << depth :], node, rows)
-                goes_right = bins > take(level.last_left[tree, 1 << depth :], node)
-                node += node
-                node += goes_right
-            cells = node.astype(cell_type) * (2 * BINS) + take(self.label_offsets, rows)
+            node = self._descend(level, tree, tops.levels, tops.exits(tree, answers), rows)
+            cells = node.astype(cell_type) * (2 * BINS) + take(self.labels, rows) * BINS
+            weights = weights.astype(counts.dtype)
             for histogram, features in zip(counts, level.candidates[tree]):
                 places = cells + self._bins_at(features, node, rows)
                 np.add.at(histogram, places.astype(np.intp), weights)
 
-    def _sample(self, key: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-        quantiles = self.draws * key
+    def pick(
+        self, trees: Iterable[int], level: _Level, siblings: _Siblings, tops: Tops
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each tree's sampled rows in counted nodes, their parent and label in one, and weights."""
+        answers = tops.answers(self.bins.reshape(-1, self.length).T)
+        for tree in trees:
+            exits, is_counted = tops.exits(tree, answers), siblings.is_counted[tree]
+            if len(is_counted) == 1 << tops.levels:
+                rows = np.flatnonzero(take(is_counted, exits[: self.length]))
+                kept, weights = self._sample(level.keys[tree], rows)
+                rows = take(rows, kept)
+                node = take(exits, rows)
+            else:
+                rows, weights = self._sample(level.keys[tree])
+                node = self._descend(level, tree, tops.levels, exits, rows)
+                kept = np.flatnonzero(take(is_counted, node))
+                rows, weights, node = (take(each, kept) for each in (rows, weights, node))
+            yield rows, node.astype(np.uint16) & ~np.uint16(1) | take(self.labels, rows), weights
+
+    def _descend(
+        self, level: _Level, tree: int, top_levels: int, exits: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        node = take(exits, rows).astype(np.intp)
+        for depth in range(top_levels, level.feature.shape[1].bit_length() - 1):
+            bins = self._bins_at(level.feature[tree, 1 << depth :], node, rows)
+            goes_right = bins > take(level.last_left[tree, 1 << depth :], node)
+            node += node
+            node += goes_right
+        return node
+
+    def _sample(self, key: np.uint64, among: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """The places of the drawn rows, `among` some or all, and how often each is drawn."""
+        draws, offsets = self.draws, self.copies_offsets
+        if among is not None:
+            repeated = among[among.searchsorted(self.singles) :] - self.singles
+            draws, offsets = take(draws, among), take(offsets, repeated)
+        quantiles = draws * key
         quantiles >>= np.uint64(64 - _DRAW_BITS)
         places = quantiles.view(np.int64)
-        places += self.copies_offsets
-        drawn = take(_bootstrap_counts(), places)
+        places[len(places) - len(offsets) :] += offsets
+        drawn = take(_bootstrap_counts()[1 << _DRAW_BITS :], places)
         rows = np.flatnonzero(drawn > 0)
-        return rows, take(drawn, rows).astype(np.uint32)
+        return rows, take(drawn, rows)
 
     def _bins_at(self, features: np.ndarray, node: np.ndarray, rows: np.ndarray) -> np.ndarray:
         places = take(features.astype(np.intp) * self.length, node)
@@ -276,8 +373,67 @@ def _count_rows(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             for block in chunk:
                 block.count_into(histograms, level, tops)
             for tree in trees:
-                counts = histograms.pop(tree).tobytes()
-                yield pa.record_batch({"tree": np.int32([tree]), "counts": [counts]})
+                yield _count_batch(tree, histograms.pop(tree).tobytes())
+
+
+def _count_siblings(
+    level: _Level, siblings: _Siblings, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each tree's bootstrap sample in its counted nodes, by the bins of all features."""
+    tops = Tops.of(level.feature[:, :_PICKING_TOP], level.last_left[:, :_PICKING_TOP])
+    shape = (siblings.shape[0], 2 * siblings.shape[1])
+    bundles = bundle_features(siblings.widths, shape[1])
+
+    def count_into(histograms: dict[int, np.ndarray], blocks: Sequence[_Block]) -> None:
+        columns = [block.bins.reshape(-1, block.length) for block in blocks]
+        codes = [np.concatenate(list(map(bundle.encode, columns))) for bundle in bundles]
+        picks = [block.pick(list(histograms), level, siblings, tops) for block in blocks]
+        for trees in batched(histograms, _PICKING_TREES):
+            by_block = [list(islice(own, len(trees))) for own in picks]
+            for tree, *picked in zip(trees, *by_block):
+                rows, groups, weights = zip(*picked)
+                rows = np.concatenate([own + n * BLOCK_ROWS for n, own in enumerate(rows)])
+                groups, weights = np.concatenate(groups), np.concatenate(weights, dtype=float)
+                for bundle, own in zip(bundles, codes):
+                    bundle.count_into(histograms[tree], take(own, rows) + groups, weights)
+
+    for chunk in batched(map(_Block, in_blocks(unpack(batches))), _CHUNK_ROWS // BLOCK_ROWS):
+        for trees in batched(range(len(level.keys)), max(1, _HELD_CELLS // math.prod(shape))):
+            histograms = {tree: np.zeros(shape, np.int32) for tree in trees}
+            for blocks in batched(chunk, _PICKED_BLOCKS):
+                count_into(histograms, blocks)
+            for tree in trees:
+                yield _count_batch(tree, histograms.pop(tree).tobytes())
+
+
+def _count_batch(tree: int, counts: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"tree": np.int32([tree]), "counts": [counts]})
+
+
+def _subtract_and_choose(
+    candidates: np.ndarray, siblings: _Siblings, is_last: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row per tree: its best splits and, unless the level is the last, all nodes' histograms."""
+    sums, parents = {}, {}
+    for batch in batches:
+        for tree, counts, is_parent in zip(*batch.to_pydict().values()):
+            if is_parent:
+                parents[tree] = np.frombuffer(counts, np.int64).reshape(siblings.shape)
+            else:
+                sums[tree] = sums.get(tree, np.int64(0)) + np.frombuffer(counts, np.int32)
+    widths, nodes = np.array(siblings.widths), np.arange(candidates.shape[2])[:, None]
+    has_bin = np.arange(BINS) < widths[:, None]
+    places = ((widths.cumsum() - widths)[:, None] + np.arange(BINS)) * has_bin
+    for tree, counts in sums.items():
+        counts, own = counts.reshape(siblings.shape), candidates[tree]
+        if tree in parents:
+            both = np.concatenate([parents.pop(tree) - counts, counts], axis=1)
+            counts = both.take(nodes[:, 0] // 2 + siblings.is_counted[tree] * counts.shape[1], 1)
+        tried = counts[places[own], nodes] * has_bin[own][..., None]
+        splits = _best_splits(tree, own, tried.swapaxes(2, 3)).to_struct_array()
+        listed = pa.ListArray.from_arrays([0, len(splits)], splits)
+        kept = _count_batch(tree, b"" if is_last else counts.tobytes())
+        yield kept.add_column(0, "splits", listed)
 
 
 def _choose_splits(
@@ -291,13 +447,19 @@ def _choose_splits(
             sums[tree] = sums.get(tree, np.int64(0)) + more
     _, tried, nodes = candidates.shape
     for tree, counts in sums.items():
-        left = counts.reshape(tried, nodes, 2, BINS).transpose(2, 1, 0, 3).cumsum(axis=3)
-        sides = np.concatenate([left, left[..., -1:] - left]).reshape(4, nodes, tried * BINS)
-        gains, node = _gini_gains(*sides.astype(float)), np.arange(nodes)
-        best = gains.argmax(axis=1)
-        feature = candidates[tree, best // BINS, node].astype(np.int64)
-        split = [np.full(nodes, tree), nodes + node, feature, best % BINS, gains[node, best]]
-        yield pa.record_batch([*split, *sides[:, node, best]], _SPLIT_SCHEMA.split()[::2])
+        yield _best_splits(tree, candidates[tree], counts.reshape(tried, nodes, 2, BINS))
+
+
+def _best_splits(tree: int, candidates: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """From a tree's counts by candidate, node, label and bin."""
+    tried, nodes = candidates.shape
+    left = counts.transpose(2, 1, 0, 3).cumsum(axis=3)
+    sides = np.concatenate([left, left[..., -1:] - left]).reshape(4, nodes, tried * BINS)
+    gains, node = _gini_gains(*sides.astype(float)), np.arange(nodes)
+    best = gains.argmax(axis=1)
+    feature = candidates[best // BINS, node].astype(np.int64)
+    split = [np.full(nodes, tree), nodes + node, feature, best % BINS, gains[node, best]]
+    return pa.record_batch([*split, *sides[:, node, best]], _SPLIT_SCHEMA.split()[::2])
 
 
 def _gini_gains(

@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from kerbsight.errors import SourceError
-from kerbsight.operators import tree_growth
+from kerbsight.operators import row_blocks, tree_growth
 from kerbsight.operators.forest import ForestSettings, fit_forest
 from kerbsight.schemas import LABEL, PROBABILITY, RATIO
 from tests.brute_force import pairwise_auc
@@ -140,3 +140,55 @@ def test_rows_are_read_once_and_every_level_gets_them_in_blocks(spark, monkeypat
     fit_forest(metered(rows, read), 5000, ForestSettings(3, 2, features=("x", "y")))
     assert read.value == 5000
     assert 2 <= counted.value <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_subtracting_grows_the_forest_that_counting_every_node_does(spark, monkeypatch):
+    features = {"fixed": 1, "flag": 2, "few": 7, "some": 20, "many": 1000}
+    rows = spark.range(6000).selectExpr(
+        *(f"pmod(hash(id, {size}), {size}) AS {name}" for name, size in features.items()),
+        f"int(few > 1 AND pmod(hash(id), 1200) < many + 200 * flag) AS {LABEL}",
+    )
+    settings = ForestSettings(4, 9, features=tuple(features))
+    monkeypatch.setattr("kerbsight.operators.forest._MAX_CACHED_ROWS", 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(tree_growth, "_count_blocks", None)
+        subtracted = fit_forest(rows, 6000, settings)
+    monkeypatch.setattr(tree_growth, "_MAX_SUBTRACTED_BINS", 0)
+    np.testing.assert_equal(subtracted.trees, fit_forest(rows, 6000, settings).trees)
+    assert max(tree.depth for tree in subtracted.trees) == 9
+
+
+@pytest.mark.parametrize("depth", [0, 1, 7, 8, 11])
+def test_only_the_smaller_siblings_are_counted_and_for_every_feature(monkeypatch, depth):
+    for name, value in {"BLOCK_ROWS": 100, "_CHUNK_ROWS": 600, "_PICKING_TREES": 2}.items():
+        monkeypatch.setattr(tree_growth, name, value)
+    monkeypatch.setattr(row_blocks, "BLOCK_ROWS", 100)
+    random, nodes, widths = np.random.default_rng(depth), 1 << depth, [32, 1, 5, 17]
+    bins = random.integers(widths, size=(950, 4), dtype=np.uint8)
+    labels, copies = (random.choice(np.int8(among), 950) for among in ([0, 1], [1, 1, 2, 64]))
+    columns = [list(map(bytes, bins)), labels, copies, random.integers(2**63, size=950)]
+    trees = tree_growth._Trees(3, depth + 1)
+    trees.feature[:] = random.integers(4, size=trees.feature.shape)
+    trees.last_left[:] = random.integers(np.array(widths)[trees.feature])
+    trees.gain[:] = 1
+    keys = random.integers(2**64, size=3, dtype=np.uint64)
+    walked, starts = np.zeros((3, nodes, sum(widths), 2), int), np.cumsum(widths) - widths
+    for tree, key in enumerate(keys.tolist()):
+        for row, label, times, draw in zip(bins, labels, copies, columns[3].tolist()):
+            node = 1
+            while node < nodes:
+                node = 2 * node + int(row[trees.feature[tree, node]] > trees.last_left[tree, node])
+            drawn = tree_growth._bootstrap_counts().reshape(65, -1)[times, draw * key % 2**64 >> 48]
+            walked[tree, node - nodes, starts + row, label] += drawn
+            trees.counts[tree, node, label] += drawn
+
+    level = tree_growth._Level(keys, trees.feature[:, :nodes], trees.last_left[:, :nodes], None)
+    siblings = tree_growth._Siblings(widths, trees.smaller_siblings(nodes))
+    blocks = row_blocks._pack([pa.record_batch(columns, ["bins", LABEL, "copies", "draw"])])
+    found = np.zeros((3, *siblings.shape), int)
+    for batch in tree_growth._count_siblings(level, siblings, blocks):
+        for part in batch.to_pylist():
+            found[part["tree"]] += np.frombuffer(part["counts"], np.int32).reshape(siblings.shape)
+    for own, everything, is_counted in zip(found, walked, siblings.is_counted):
+        np.testing.assert_array_equal(own.swapaxes(0, 1), everything[is_counted])
+        assert own.sum() <= everything.sum() / min(nodes, 2)
